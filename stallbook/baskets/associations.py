@@ -6,56 +6,36 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.baskets.frequent_pairs import FrequentPairs, basket_items, count_baskets
+from stallbook.baskets.frequent_pairs import Baskets, FrequentPairs
 from stallbook.operators.joins import lookup, union_all
 from stallbook.operators.windows import top_per_group
 from stallbook.sources.scratch import pinned
 
 
-def best_companions(items: DataFrame, min_baskets: int, k: int) -> DataFrame:
+def also_bought_rules(baskets: Baskets, min_baskets: int, k: int) -> DataFrame:
     """For each product, the ``k`` others that share most baskets with it, at least the minimum.
 
-    Gives ``rule_rank``, ``shared_baskets``, and the ``baskets`` and ``other_baskets`` of the two.
-    """
-
-    def direction(own: str, other: str):
-        return F.struct(
-            F.col(f"{own}_id").alias("product_id"),
-            F.col(f"{other}_id").alias("other_product_id"),
-            F.col(f"{own}_baskets").alias("baskets"),
-            F.col(f"{other}_baskets").alias("other_baskets"),
-        )
-
-    both_ways = F.inline(F.array(direction("rare", "common"), direction("common", "rare")))
-    rules = FrequentPairs(items, min_baskets).counts().select(both_ways, "shared_baskets")
-    order = [F.desc("shared_baskets"), "other_product_id"]
-    return top_per_group(rules, ["product_id"], order, k, "rule_rank")
-
-
-def also_bought_rules(sales: DataFrame, min_baskets: int, k: int) -> DataFrame:
-    """``best_companions`` with their confidence and lift.
-
     Confidence is the share of a product's baskets that hold the other too. Lift is how many
     times that exceeds the other's share of all baskets.
     """
-    items = basket_items(sales)
+    rules = FrequentPairs(baskets, min_baskets).rules()
+    order = [F.desc("shared_baskets"), "other_product_id"]
     confidence = F.col("shared_baskets") / F.col("baskets")
-    return best_companions(items, min_baskets, k).select(
+    return top_per_group(rules, ["product_id"], order, k, "rule_rank").select(
         "product_id",
         "rule_rank",
         "other_product_id",
         "shared_baskets",
         confidence.alias("confidence"),
-        (confidence * count_baskets(items) / F.col("other_baskets")).alias("lift"),
+        (confidence * baskets.count() / F.col("other_baskets")).alias("lift"),
     )
 
 
-def frequent_product_sets(sales: DataFrame, min_baskets: int, one_basket_in: int) -> DataFrame:
+def frequent_product_sets(baskets: Baskets, min_baskets: int, one_basket_in: int) -> DataFrame:
     """Every set of two or more products that is in enough baskets by both measures."""
-    items = basket_items(sales)
-    all_baskets = count_baskets(items)
+    all_baskets = baskets.count()
     threshold = max(min_baskets, ceil(all_baskets / one_basket_in))
-    return union_all(_sets_by_size(items, threshold)).select(
+    return union_all(_sets_by_size(baskets, threshold)).select(
         F.array_join(F.sort_array("products").cast("array<string>"), ",").alias("product_ids"),
         F.size("products").alias("set_size"),
         "baskets",
@@ -63,14 +43,14 @@ def frequent_product_sets(sales: DataFrame, min_baskets: int, one_basket_in: int
     )
 
 
-def _sets_by_size(items: DataFrame, threshold: int) -> Iterator[DataFrame]:
+def _sets_by_size(baskets: Baskets, threshold: int) -> Iterator[DataFrame]:
     """The frequent ``(products, baskets)`` of size 2, then 3, and so on, by pattern growth.
 
     A branch is a frequent set, its ``stem``, with the ``shoots`` that some baskets could extend
     it by. Shoots are only ever products known to be frequent with the stem, so a branch stays
     short however large its basket is. Baskets with the same branch are merged into one row.
     """
-    pairs = FrequentPairs(items, threshold)
+    pairs = FrequentPairs(baskets, threshold)
     counts = pinned(pairs.counts())
     yield counts.select(
         F.array("rare_id", "common_id").alias("products"), F.col("shared_baskets").alias("baskets")
@@ -99,6 +79,5 @@ def _sets_by_size(items: DataFrame, threshold: int) -> Iterator[DataFrame]:
         )
         yield frequent.select(F.array_append("stem", F.col("shoot")).alias("products"), "baskets")
         viable = frequent.groupBy("stem").agg(F.collect_list("shoot").alias("viable"))
-        branches = lookup(grown, viable, "stem", spread_by="shoots", sized_like=frequent).withColumn(
-            "shoots", F.array_intersect("shoots", "viable")
-        )
+        alive = lookup(grown, viable, "stem", spread_by="shoots", sized_like=frequent)
+        branches = alive.withColumn("shoots", F.array_intersect("shoots", "viable"))

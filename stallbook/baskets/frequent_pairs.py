@@ -12,11 +12,11 @@ The largest basket of all, even one with a third of the sales, is on the shelf o
 products, and so yields no pairs to enumerate.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup
-from stallbook.operators.pairs import match_within
+from stallbook.operators.pairs import anchored_pairs
 from stallbook.operators.windows import top_per_group
 from stallbook.sources.scratch import pinned
 
@@ -25,26 +25,40 @@ SMALL_BASKET = 32
 SHELF_SIZE = 8
 
 
-def basket_items(sales: DataFrame) -> DataFrame:
-    """Each ``(basket_id, product_id)`` once, pinned for the several passes over it."""
-    return pinned(sales.dropna(subset="basket_id").select("basket_id", "product_id").distinct())
+class Baskets:
+    """The baskets of some sales as sets of products, pinned for the several passes over them.
 
+    ``items`` has each ``(basket_id, product_id)`` once, and ``large`` the ``size`` of each basket
+    that has over ``small_basket`` products.
+    """
+
+    def __init__(self, sales: DataFrame, small_basket: int = SMALL_BASKET):
+        self.items = pinned(sales.select("basket_id", "product_id").dropna().distinct())
+        # All small baskets fall into one row without an id, where they are only counted.
+        self._sizes = pinned(
+            self.items.groupBy("basket_id")
+            .count()
+            .groupBy(F.when(F.col("count") > small_basket, F.col("basket_id")).alias("basket_id"))
+            .agg(F.max("count").alias("size"), F.count("*").alias("baskets"))
+        )
+        self.large = self._sizes.select("basket_id", "size").dropna()
 
-def count_baskets(items: DataFrame) -> int:
-    return items.select("basket_id").distinct().count()
+    def count(self) -> int:
+        return self._sizes.agg(F.zeroifnull(F.sum("baskets"))).first()[0]
 
 
 class FrequentPairs:
-    """The pairs of ``basket_items`` that are in at least ``min_baskets`` baskets.
+    """The pairs of products that are in at least ``min_baskets`` of the baskets.
 
     A pair is written as ``rare_id``, the product in fewer baskets, and ``common_id``. In that
     direction even a product that is bought with everything has few partners.
     """
 
-    def __init__(self, items: DataFrame, min_baskets: int, small_basket: int = SMALL_BASKET):
+    def __init__(self, baskets: Baskets, min_baskets: int):
         self._min_baskets = min_baskets
-        products = pinned(_frequent_products(items, min_baskets, small_basket))
-        self._sightings = _sightings(lookup(items, products, "product_id", spread_by="basket_id"))
+        products = pinned(_frequent_products(baskets, min_baskets))
+        members = lookup(baskets.items, products, "product_id", spread_by="basket_id")
+        self._sightings = _sightings(members)
 
     def counts(self) -> DataFrame:
         """Each pair's ``shared_baskets``, beside the ``rare_baskets`` and ``common_baskets``."""
@@ -56,22 +70,35 @@ class FrequentPairs:
             .where(F.col("shared_baskets") >= self._min_baskets)
         )
 
+    def rules(self) -> DataFrame:
+        """Each pair both ways: ``product_id`` and ``other_product_id`` with ``shared_baskets``.
+
+        ``baskets`` and ``other_baskets`` count the baskets that each of the two is in.
+        """
+
+        def direction(own: str, other: str) -> Column:
+            return F.struct(
+                F.col(f"{own}_id").alias("product_id"),
+                F.col(f"{other}_id").alias("other_product_id"),
+                F.col(f"{own}_baskets").alias("baskets"),
+                F.col(f"{other}_baskets").alias("other_baskets"),
+            )
+
+        both_ways = F.array(direction("rare", "common"), direction("common", "rare"))
+        return self.counts().select(F.inline(both_ways), "shared_baskets")
+
     def occurrences(self, counts: DataFrame) -> DataFrame:
         """One ``(basket_id, rare_id, common_id)`` for each basket of each pair in ``counts``."""
         pair = ["rare_id", "common_id"]
         seen = self._sightings.select("basket_id", *pair)
-        shelved = counts.select(F.explode("shelved").alias("basket_id"), *pair)
-        return lookup(seen, counts.select(pair), pair, "left_semi", spread_by="basket_id").unionByName(
-            shelved
-        )
+        frequent = lookup(seen, counts.select(pair), pair, "left_semi", spread_by="basket_id")
+        return frequent.unionByName(counts.select(F.explode("shelved").alias("basket_id"), *pair))
 
 
-def _frequent_products(items: DataFrame, min_baskets: int, small_basket: int) -> DataFrame:
+def _frequent_products(baskets: Baskets, min_baskets: int) -> DataFrame:
     """The products in enough ``baskets``, each with its ``shelf`` of basket ids or null."""
-    sizes = items.groupBy("basket_id").agg(F.count("*").alias("size"))
-    large = pinned(sizes.where(F.col("size") > small_basket))
     shelved = top_per_group(
-        lookup(items, large, "basket_id", spread_by="product_id"),
+        lookup(baskets.items, baskets.large, "basket_id", spread_by="product_id"),
         ["product_id"],
         [F.desc("size"), "basket_id"],
         min(min_baskets - 1, SHELF_SIZE),
@@ -81,7 +108,7 @@ def _frequent_products(items: DataFrame, min_baskets: int, small_basket: int) ->
         F.sort_array(F.collect_list("basket_id")).alias("shelf")
     )
     return (
-        items.groupBy("product_id")
+        baskets.items.groupBy("product_id")
         .agg(F.count("*").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
         .join(shelves, "product_id", "left")
@@ -89,21 +116,16 @@ def _frequent_products(items: DataFrame, min_baskets: int, small_basket: int) ->
 
 
 def _sightings(members: DataFrame) -> DataFrame:
-    """Each pair once per basket that one of the two has not shelved, with those that both have."""
-    members = members.withColumn("is_shelved", F.array_contains("shelf", F.col("basket_id")).eqNullSafe(True))
-    left, right = (
-        F.struct(f"{side}.baskets", f"{side}.product_id") for side in ("left", "right")
-    )
+    """Each pair in each basket that not both have shelved, with the baskets that both have."""
+    is_shelved = F.array_contains("shelf", F.col("basket_id")).eqNullSafe(True)
+    members = members.withColumn("is_open", ~is_shelved)
+    left, right = (F.struct(f"{side}.baskets", f"{side}.product_id") for side in ("left", "right"))
     rare, common = F.least(left, right), F.greatest(left, right)
-    return (
-        match_within(members.where(~F.col("is_shelved")), members, "basket_id", "product_id")
-        .where(F.col("right.is_shelved") | (F.col("left.product_id") < F.col("right.product_id")))
-        .select(
-            "basket_id",
-            rare["product_id"].alias("rare_id"),
-            common["product_id"].alias("common_id"),
-            rare["baskets"].alias("rare_baskets"),
-            common["baskets"].alias("common_baskets"),
-            F.array_intersect("left.shelf", "right.shelf").alias("shelved"),
-        )
+    return anchored_pairs(members, "basket_id", "product_id", "is_open").select(
+        "basket_id",
+        rare["product_id"].alias("rare_id"),
+        common["product_id"].alias("common_id"),
+        rare["baskets"].alias("rare_baskets"),
+        common["baskets"].alias("common_baskets"),
+        F.array_intersect("left.shelf", "right.shelf").alias("shelved"),
     )

@@ -3,26 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.baskets import associations, top_pairs
+from stallbook.baskets.frequent_pairs import Baskets
 from stallbook.defaults import YEAR
 from stallbook.sales.star import SalesStar
 from stallbook.sources.exports import Exports
 
 
-def basket_pairs(spark: SparkSession, source_dir: str, *, year: int = YEAR, k: int = 10) -> DataFrame:
+def basket_pairs(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    year: int = YEAR,
+    k: int = 10,
+) -> DataFrame:
     """Name the products that the year's baskets most often had side by side."""
-    return top_pairs.basket_pairs(SalesStar.from_exports(Exports(spark, source_dir), year), k)
+    return top_pairs.basket_pairs(SalesStar.open(spark, source_dir, warehouse_dir, year), k)
 
 
 def also_bought_rules(
     spark: SparkSession, source_dir: str, *, min_baskets: int = 3, k: int = 5
 ) -> DataFrame:
     """List for each product what its buyers most often took along, for cross-selling."""
-    return associations.also_bought_rules(Exports(spark, source_dir).sales, min_baskets, k)
+    return associations.also_bought_rules(Baskets(Exports(spark, source_dir).sales), min_baskets, k)
 
 
 def frequent_product_sets(
     spark: SparkSession, source_dir: str, *, min_baskets: int = 5, one_basket_in: int = 10_000
 ) -> DataFrame:
     """List the combinations of products, of any size, that recur in baskets, for bundling."""
-    sales = Exports(spark, source_dir).sales
-    return associations.frequent_product_sets(sales, min_baskets, one_basket_in)
+    baskets = Baskets(Exports(spark, source_dir).sales)
+    return associations.frequent_product_sets(baskets, min_baskets, one_basket_in)

@@ -1,89 +1,123 @@
 """The pairs of product names that are most often bought together.
 
 Pairing every line of a basket with every other is quadratic in the basket, and nearly all of it
-is wasted on a top ten. So each name first gets a ceiling on the count of any pair it is in, from
-linear work. Only names whose ceiling reaches the k-th best count are ever paired.
+is wasted on a top ten. If a name has n(a) lines in a basket, a pair's count is at most the sum
+of n(a) * n(b) over all baskets. Two bounds on that sum take linear work:
+
+* A name's *ceiling* is the sum of n(a) times the basket's highest n. A count is at most the
+  ceiling of both of its names.
+* A name's *weight* is the sum of n(a) squared. A count is at most the geometric mean of its two
+  names' weights, by the Cauchy-Schwarz inequality.
+
+Only pairs that these bounds leave a chance are ever formed, and the result is exact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup
-from stallbook.operators.pairs import match_within
+from stallbook.operators.pairs import anchored_pairs
 from stallbook.sales.star import SalesStar
 from stallbook.sources.scratch import pinned
 
 FIRST_CONTENDERS = 256
 
 
-def basket_pairs(star: SalesStar, k: int = 10, first_contenders: int = FIRST_CONTENDERS) -> DataFrame:
+def basket_pairs(
+    star: SalesStar, k: int = 10, first_contenders: int = FIRST_CONTENDERS
+) -> DataFrame:
     """The ``k`` name pairs with the most pairs of lines in one basket; ties go by name.
 
     Two lines pair if their products differ, and ``product_a`` names the one with the lower id.
 
-    The names with the highest ceilings, ``first_contenders`` of them, are counted first. Their
-    k-th best count is a floor for the answer. If another name's ceiling reaches that floor, the
-    count is repeated with every such name, so the result never depends on that number.
+    The ``first_contenders`` names with the highest ceilings are counted first, and their k-th
+    pair is the one to beat. If the ceiling of any other name reaches it, all pairs that could
+    beat it are counted, so the result never depends on that number.
     """
-    products = star.products.select(
-        "product_key", "product_id", "product_name", F.xxhash64("product_name").alias("name_hash")
-    )
-    lines = star.facts.dropna(subset="basket_id").select("basket_id", "product_key", "transaction_id")
-    ceilings = _ceilings(lines, products)
-
-    highest = ceilings.orderBy(F.desc("ceiling")).take(first_contenders + 1)
-    leading = F.col("name_hash").isin([row.name_hash for row in highest[:first_contenders]])
-    best = _best_pairs(lines, products.where(leading), k)
-    if len(highest) > first_contenders:
-        best = pinned(best)
-        found, lowest = best.agg(F.count("*"), F.min("co_occurrence")).first()
-        floor = lowest if found == k else 1
-        if highest[-1].ceiling >= floor:
-            contenders = ceilings.where(F.col("ceiling") >= floor).select("name_hash")
-            contending = lookup(
-                products, pinned(contenders), "name_hash", "left_semi", spread_by="product_id"
-            )
-            best = _best_pairs(lines, contending, k)
-    return best.orderBy(F.desc("co_occurrence"), "product_a", "product_b")
-
-
-def _ceilings(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per ``name_hash``, a count that no pair with that name can exceed.
-
-    Within a basket, a line pairs with no other name more often than that basket's most repeated
-    name has lines. Names that share a hash are lumped together, which only raises a ceiling.
+    products = star.products.select("product_key", "product_id", "product_name")
+    lines = star.facts.select("basket_id", "product_key", "transaction_id").dropna()
+    repeats = pinned(_repeated_names(lines, products))
+    bounds = _ceilings(lines, products, repeats)
+
+    highest = bounds.orderBy(F.desc("ceiling"), "product_name").take(first_contenders + 1)
+    leading = F.col("product_name").isin([row.product_name for row in highest[:first_contenders]])
+    best = _best_pairs(lines, products.where(leading).withColumn("is_anchor", F.lit(True)), k)
+    if len(highest) <= first_contenders:
+        return best
+
+    best = pinned(best).orderBy(*_ranking())
+    kth = best.offset(k - 1).first()
+    count_to_beat = kth.co_occurrence if kth else 0
+    if highest[-1].ceiling < count_to_beat:
+        return best
+
+    wins_ties = F.col("product_name") <= (kth.product_a if kth else "")
+    is_anchor = (F.col("weight") > count_to_beat) | ((F.col("weight") == count_to_beat) & wins_ties)
+    weighed = _with_weights(bounds.where(F.col("ceiling") >= count_to_beat), repeats)
+    contenders = pinned(weighed.select("product_name", is_anchor.alias("is_anchor")))
+    contending = lookup(products, contenders, "product_name", spread_by="product_id")
+    return _best_pairs(lines, contending, k)
+
+
+def _repeated_names(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``count`` of a name's lines in a basket, wherever it is above one.
+
+    Names travel as hashes. Should two share one, that only raises their bounds.
     """
-    names = products.select("product_key", "name_hash")
-    named = lookup(lines, names, "product_key", spread_by="transaction_id")
-    repeats = (
-        named.groupBy("basket_id", "name_hash")
+    hashed = products.select("product_key", _name_hash())
+    return (
+        lookup(lines, hashed, "product_key", spread_by="transaction_id")
+        .groupBy("basket_id", "name_hash")
         .count()
         .where(F.col("count") > 1)
-        .groupBy("basket_id")
-        .agg(F.max("count").alias("most_lines"))
     )
+
+
+def _ceilings(lines: DataFrame, products: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Each name's ``ceiling`` and number of ``lines``."""
+    most = repeats.groupBy("basket_id").agg(F.max("count").alias("most"))
+    return (
+        lookup(lines, most, "basket_id", "left", spread_by="transaction_id")
+        .groupBy("product_key")
+        .agg(F.sum(F.coalesce("most", F.lit(1))).alias("ceiling"), F.count("*").alias("lines"))
+        .join(products, "product_key")
+        .groupBy("product_name")
+        .agg(F.sum("ceiling").alias("ceiling"), F.sum("lines").alias("lines"))
+    )
+
+
+def _with_weights(bounds: DataFrame, repeats: DataFrame) -> DataFrame:
+    count = F.col("count").cast("decimal(19,0)")
+    surplus = repeats.groupBy("name_hash").agg(F.sum(count * (count - 1)).alias("surplus"))
     return (
-        lookup(named, pinned(repeats), "basket_id", "left", spread_by="transaction_id")
-        .groupBy("name_hash")
-        .agg(F.sum(F.coalesce("most_lines", F.lit(1))).alias("ceiling"))
+        bounds.select("*", _name_hash())
+        .join(surplus, "name_hash", "left")
+        .withColumn("weight", F.col("lines") + F.zeroifnull("surplus"))
     )
 
 
 def _best_pairs(lines: DataFrame, contenders: DataFrame, k: int) -> DataFrame:
-    """The top pairs among the given products. Repeated lines are multiplied, not enumerated."""
+    """The top pairs of the products that include an anchor. Repeated lines are multiplied out."""
     held = (
         lookup(lines, pinned(contenders), "product_key", spread_by="transaction_id")
-        .groupBy("basket_id", "product_id", "product_name")
+        .groupBy("basket_id", "product_id", "product_name", "is_anchor")
         .agg(F.count("*").alias("lines"))
     )
     return (
-        match_within(held, held, "basket_id", "product_id")
-        .where(F.col("left.product_id") < F.col("right.product_id"))
+        anchored_pairs(held, "basket_id", "product_id", "is_anchor")
         .groupBy(
-            F.col("left.product_name").alias("product_a"),
-            F.col("right.product_name").alias("product_b"),
+            F.least("left", "right")["product_name"].alias("product_a"),
+            F.greatest("left", "right")["product_name"].alias("product_b"),
         )
         .agg(F.sum(F.col("left.lines") * F.col("right.lines")).alias("co_occurrence"))
-        .orderBy(F.desc("co_occurrence"), "product_a", "product_b")
+        .orderBy(*_ranking())
         .limit(k)
     )
+
+
+def _name_hash() -> Column:
+    return F.xxhash64("product_name").alias("name_hash")
+
+
+def _ranking() -> list[Column]:
+    return [F.desc("co_occurrence"), F.asc("product_a"), F.asc("product_b")]

@@ -52,10 +52,10 @@ def load_operational_tables(warehouse: Warehouse, exports: Exports) -> dict[str,
         )
         broken = dict(zip(incoming, side_by_side(change.spark, *checks), strict=True))
         if not any(broken.values()):
-            side_by_side(
-                change.spark,
-                *(partial(change.append, table, incoming[table.name]) for table in OPERATIONAL_TABLES),
+            appends = (
+                partial(change.append, table, incoming[table.name]) for table in OPERATIONAL_TABLES
             )
+            side_by_side(change.spark, *appends)
     return broken
 
 

@@ -50,7 +50,9 @@ class Layout:
 PRODUCTS_BY_STORE = Layout(
     "products_by_store", PRODUCTS, ("store_id", "price", "status"), "price", descending=("price",)
 )
-PRODUCTS_BY_CATEGORY = Layout("products_by_category", PRODUCTS, ("category_id", "store_id"), "price")
+PRODUCTS_BY_CATEGORY = Layout(
+    "products_by_category", PRODUCTS, ("category_id", "store_id"), "price"
+)
 INVENTORY_BY_PRODUCT = Layout(
     "inventory_by_product",
     INVENTORY,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stallbook.catalog.changes import current
 from stallbook.catalog.views import category_names, listings, store_names
 from stallbook.operators.constraints import Problem, breaks_any, rules_of
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import lookup, lookup_each
 from stallbook.operators.keys import assign_keys, highest_key
 from stallbook.operators.merge import absent, apply_defaults
 from stallbook.operators.quarantine import REASON, accepted, quarantine
@@ -26,15 +26,15 @@ REFUSED_LISTINGS = "refused_listings"
 INSERTED_LISTINGS = Table("inserted_listings", (DELIVERY_ID, Field("product_id", "bigint")))
 
 
-def judge_listings(
+def screen_listings(
     messages: DataFrame, products: DataFrame, stores: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """Distinct product messages with the first ``REASON`` to refuse each, if any.
 
     A SKU goes to the earliest message that is otherwise sound, unless a product already has it.
     """
-    named = lookup(messages, store_names(stores), "store_id", "left", spread_by="delivery_id")
-    named = lookup(named, category_names(categories), "category_id", "left", spread_by="delivery_id")
+    names = {"category_id": category_names(categories), "store_id": store_names(stores)}
+    named = lookup_each(messages, names, "left", spread_by="delivery_id")
     price = PRODUCT_FEED["price"]
     texts = [PRODUCT_FEED["name"], PRODUCT_FEED["sku"]]
     unknown_category = F.col("category_id").isNotNull() & F.col("category_name").isNull()
@@ -46,12 +46,13 @@ def judge_listings(
         .when(breaks_any(rules_of(PRODUCT_FEED.fields, Problem.NOT_ALLOWED)), "bad_status")
         .when(F.col("store_name").isNull() | unknown_category, "orphan")
     )
-    judged = named.select(*messages.columns, flaw.alias(REASON))
+    screened = named.select(*messages.columns, flaw.alias(REASON))
 
-    claims = accepted(judged).dropna(subset="sku").groupBy("sku")
+    claims = accepted(screened).dropna(subset="sku").groupBy("sku")
     owners = absent(claims.agg(F.min("delivery_id").alias("owner")), products, "sku")
     taken = F.col("sku").isNotNull() & ~F.col("owner").eqNullSafe(F.col("delivery_id"))
-    return lookup(judged, owners, "sku", "left", spread_by="delivery_id", sized_like=messages).select(
+    claimed = lookup(screened, owners, "sku", "left", spread_by="delivery_id", sized_like=messages)
+    return claimed.select(
         *messages.columns, F.coalesce(REASON, F.when(taken, "duplicate_sku")).alias(REASON)
     )
 
@@ -67,19 +68,19 @@ def insert_listings(
     products, earlier = change.read(PRODUCTS), change.read(INSERTED_LISTINGS)
 
     unseen = absent(messages.distinct(), earlier, "delivery_id")
-    judged = pinned(judge_listings(unseen, products, read(STORES.name), read(CATEGORIES.name)))
+    screened = pinned(screen_listings(unseen, products, read(STORES.name), read(CATEGORIES.name)))
     last_id = highest_key(products.select("id").union(earlier.select("product_id")), "id")
-    new = assign_keys(accepted(judged).drop("product_id"), "id", ["delivery_id"], last_id + 1)
+    new = assign_keys(accepted(screened).drop("product_id"), "id", ["delivery_id"], last_id + 1)
     side_by_side(
         change.spark,
         lambda: change.append(PRODUCTS, apply_defaults(new, PRODUCTS, run_time)),
         lambda: change.append(INSERTED_LISTINGS, listings(new)),
-        lambda: quarantine(change, REFUSED_LISTINGS, judged, "delivery_id"),
+        lambda: quarantine(change, REFUSED_LISTINGS, screened, "delivery_id"),
     )
 
 
 def listing_outcomes(snapshot: Snapshot) -> DataFrame:
-    """Each message's outcome and, if it was inserted, the values that its product is stored with."""
+    """Each message's outcome and, if it was inserted, its product's stored values."""
     inserted = snapshot.read(INSERTED_LISTINGS)
     stored = inserted.join(listings(snapshot.read(PRODUCTS)), "product_id").select(
         "delivery_id",

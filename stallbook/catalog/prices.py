@@ -11,26 +11,26 @@ from stallbook.operators.windows import OrderedGroups, nulls_last
 
 def store_price_rank(products: DataFrame, stores: DataFrame) -> DataFrame:
     """Each store's active products from the dearest down; equal prices share their ranks."""
-    priced = _in_stores(products.where(is_active()), store_names(stores), "price")
+    priced = _listed(products.where(is_active()), "store_id", "price")
     by_price = OrderedGroups(priced, ["store_id"], [-F.col("price")], "product_id")
-    ranked = by_price.ranks("price_rank", "price_dense_rank")
+    ranked = _named(by_price.ranks("price_rank", "price_dense_rank"), store_names(stores), priced)
     return ranked.orderBy("store_name", "price_rank", "product_id")
 
 
 def product_entry_order(products: DataFrame, stores: DataFrame) -> DataFrame:
     """Each store's products, of any status, numbered by creation time; unknown times last."""
-    dated = _in_stores(products, store_names(stores), "created_at")
+    dated = _listed(products, "store_id", "created_at")
     by_age = OrderedGroups(dated, ["store_id"], nulls_last("created_at"), "product_id")
-    return by_age.row_number("entry_order").orderBy("store_name", "entry_order", "product_id")
+    numbered = _named(by_age.row_number("entry_order"), store_names(stores), dated)
+    return numbered.orderBy("store_name", "entry_order", "product_id")
 
 
 def category_price_neighbors(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The prices just below and above each active product in its category, which may tie."""
-    active = listings(products).where(is_active())
-    priced = lookup(active, category_names(categories), "category_id", spread_by="product_id")
-    priced = priced.select("category_id", "category_name", "product_id", "product_name", "price")
+    priced = _listed(products.where(is_active()), "category_id", "price")
     by_price = OrderedGroups(priced, ["category_id"], [F.col("price")], "product_id")
-    return by_price.neighbors(F.col("price"), "cheaper_than_current", "more_expensive_than_current")
+    near = by_price.neighbors(F.col("price"), "cheaper_than_current", "more_expensive_than_current")
+    return _named(near, category_names(categories), priced)
 
 
 def large_store_products(products: DataFrame, stores: DataFrame, more_than: int = 3) -> DataFrame:
@@ -39,7 +39,8 @@ def large_store_products(products: DataFrame, stores: DataFrame, more_than: int
     large = store_names(stores).join(
         ranges.where(F.col("count") > more_than), "store_id", "left_semi"
     )
-    return _in_stores(products, large, "price").orderBy("store_name", F.desc("price"), "product_id")
+    priced = _listed(products, "store_id", "price")
+    return _named(priced, large, priced).orderBy("store_name", F.desc("price"), "product_id")
 
 
 def above_category_average(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -81,6 +82,12 @@ def is_above_category_mean() -> Column:
     return F.col("price") * F.col("active_products") > F.col("active_price_total")
 
 
-def _in_stores(products: DataFrame, named_stores: DataFrame, detail: str) -> DataFrame:
-    named = lookup(listings(products), named_stores, "store_id", spread_by="product_id")
-    return named.select("store_id", "store_name", "product_id", "product_name", detail)
+def _listed(products: DataFrame, group: str, detail: str) -> DataFrame:
+    return listings(products).select(group, "product_id", "product_name", detail)
+
+
+def _named(rows: DataFrame, names: DataFrame, listed: DataFrame) -> DataFrame:
+    """Those of ``rows``, computed from ``listed``, whose group has a name; id and name lead."""
+    group, name = names.columns
+    named = lookup(rows, names, group, spread_by="product_id", keys_like=listed)
+    return named.select(group, name, *rows.drop(group).columns)

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH screened AS (
     SELECT 'stores' AS table_name, id,
            name IS NULL OR length(name) > 255 OR length(phone) > 20 AS broken
     FROM stores
@@ -33,7 +33,7 @@ WITH judged AS (
     FROM sales_transactions
 ), keyed AS (
     SELECT table_name, broken OR count(id) OVER (PARTITION BY table_name, id) <> 1 AS broken
-    FROM judged
+    FROM screened
 ), counted AS (
     SELECT loaded.table_name, count(keyed.table_name) AS rows_read,
            count(*) FILTER (broken) AS rows_broken

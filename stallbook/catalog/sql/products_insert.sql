@@ -10,7 +10,7 @@ WITH checked AS (
         WHEN sku IN (SELECT sku FROM products) THEN 'duplicate_sku'
     END AS flaw
     FROM (SELECT DISTINCT * FROM product_feed WHERE product_id IS NULL)
-), judged AS (
+), screened AS (
     SELECT *, count(sku) OVER (PARTITION BY sku, flaw ORDER BY delivery_id) > 1 AS too_late,
            flaw IS NULL AND NOT too_late AS inserted
     FROM checked
@@ -22,4 +22,4 @@ SELECT delivery_id, coalesce(flaw, if(too_late, 'duplicate_sku', 'inserted')) AS
        if(inserted, status, NULL) AS status,
        if(inserted, stock_quantity, NULL) AS stock_quantity,
        if(inserted, TIMESTAMP '2026-10-01', NULL) AS updated_at
-FROM judged
+FROM screened

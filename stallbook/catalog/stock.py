@@ -12,6 +12,7 @@ from stallbook.functions.dates import Period
 from stallbook.functions.money import MONEY_TOTAL, money_sum
 from stallbook.operators.joins import lookup, lookup_totals
 from stallbook.operators.windows import OrderedGroups, nulls_last
+from stallbook.sources.scratch import pinned
 
 # The names that stand in for "every store" and "every category" in total rows.
 ALL_STORES = "All stores"
@@ -37,7 +38,9 @@ def stock_totals(products: DataFrame, inventory: DataFrame, *by: str) -> DataFra
     )
 
 
-def store_inventory_value(products: DataFrame, stores: DataFrame, inventory: DataFrame) -> DataFrame:
+def store_inventory_value(
+    products: DataFrame, stores: DataFrame, inventory: DataFrame
+) -> DataFrame:
     """Each store's stocked active products, their units and their value at list price."""
     return (
         stock_totals(products, inventory, "store_id")
@@ -91,7 +94,9 @@ def inventory_moving_average(inventory: DataFrame) -> DataFrame:
         F.col("id").alias("inventory_id"), "product_id", "quantity", "last_updated"
     )
     history = OrderedGroups(records, ["product_id"], nulls_last("last_updated"), "inventory_id")
-    smoothed = history.moving_average(F.col("quantity"), MOVING_AVERAGE_RECORDS, "moving_avg_3steps")
+    smoothed = history.moving_average(
+        F.col("quantity"), MOVING_AVERAGE_RECORDS, "moving_avg_3steps"
+    )
     return smoothed.orderBy("product_id", F.asc_nulls_last("last_updated"), "inventory_id")
 
 
@@ -103,16 +108,20 @@ def cumulative_inventory_value(
     All records of a product show the same running value, so it is accumulated over products and
     only then handed to their records.
     """
-    stocked = _stocked_listings(products, inventory)
-    stocked = lookup(stocked, store_names(stores), "store_id", spread_by="product_id").select(
-        "store_id", "store_name", "product_id", "product_name", "price", "units"
+    stocked = pinned(
+        _stocked_listings(products, inventory).select(
+            "store_id", "product_id", "product_name", "price", "units"
+        )
     )
     running = OrderedGroups(stocked, ["store_id"], [], "product_id").running_sum(
         F.col("price") * F.col("units"), "running_value"
     )
+    named = lookup(
+        running, store_names(stores), "store_id", spread_by="product_id", keys_like=stocked
+    )
     records = inventory.select(F.col("id").alias("inventory_id"), "product_id", "quantity")
     return (
-        lookup(records, running, "product_id", spread_by="inventory_id", sized_like=products)
+        lookup(records, named, "product_id", spread_by="inventory_id", sized_like=products)
         .select(
             "inventory_id",
             "store_id",
@@ -135,7 +144,9 @@ def stock_cover(
     ``stock_gap`` is what the count shows beyond the stock that the product itself claims.
     """
     recency = F.struct(*nulls_last("last_updated"), "id")
-    counted = inventory.groupBy("product_id").agg(F.max_by("quantity", recency).alias("counted_stock"))
+    counted = inventory.groupBy("product_id").agg(
+        F.max_by("quantity", recency).alias("counted_stock")
+    )
     sold = (
         sales.where(period.covers("sale_date"))
         .groupBy("product_id")

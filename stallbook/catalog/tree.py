@@ -31,7 +31,7 @@ def delete_subtrees(
 ) -> tuple[DataFrame, DataFrame]:
     """Delete the categories in the one-column frame ``ids`` with everything below them.
 
-    Each request is judged alone: ``unknown``, ``blocked`` if a product uses any category of its
+    Each request is decided alone: ``unknown``, ``blocked`` if a product uses any category of its
     subtree, or ``deleted``. Returns those outcomes and the categories that remain.
     """
     members = subtrees(categories)
@@ -53,6 +53,6 @@ def delete_subtrees(
         F.zeroifnull("subtree_size").alias("subtree_size"),
         F.zeroifnull("products_in_use").alias("products_in_use"),
     )
-    granted = outcomes.where(F.col("outcome") == "deleted").select(F.col("category_id").alias("top_id"))
+    granted = outcomes.where(F.col("outcome") == "deleted").selectExpr("category_id AS top_id")
     doomed = lookup(members, granted, "top_id", spread_by="member_id", sized_like=categories)
-    return outcomes, categories.join(doomed.select(F.col("member_id").alias("id")), "id", "left_anti")
+    return outcomes, categories.join(doomed.selectExpr("member_id AS id"), "id", "left_anti")

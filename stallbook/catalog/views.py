@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import lookup_each
 
 
 def is_active() -> Column:
@@ -24,8 +24,8 @@ def category_names(categories: DataFrame) -> DataFrame:
 
 def placed_listings(products: DataFrame, stores: DataFrame, categories: DataFrame) -> DataFrame:
     """The listings, of any status, whose store and category both exist."""
-    placed = listings(products)
-    for key, table in (("category_id", categories), ("store_id", stores)):
-        ids = table.select(F.col("id").alias(key))
-        placed = lookup(placed, ids, key, "left_semi", spread_by="product_id")
-    return placed
+    ids = {
+        "category_id": category_names(categories).select("category_id"),
+        "store_id": store_names(stores).select("store_id"),
+    }
+    return lookup_each(listings(products), ids, "left_semi", spread_by="product_id")

@@ -1,6 +1,6 @@
-"""Customers who buy across stores, and customers who have just registered."""
+"""Customers who buy across stores, who have just registered, and who keep coming back."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.catalog.prices import is_above_category_mean, with_category_mean
@@ -81,6 +81,25 @@ def new_customer_sales(exports: Exports, period: Period) -> DataFrame:
     )
 
 
+def customer_retention(exports: Exports, period: Period) -> DataFrame:
+    """Of the customers who first bought in a month of the period, how many bought n months on."""
+    months = (
+        exports.sales.where(period.covers("sale_date"))
+        .dropna(subset="customer_id")
+        .groupBy("customer_id")
+        .agg(F.collect_set(month_start("sale_date")).alias("months"))
+        .select(F.array_min("months").alias("first_month"), F.explode("months").alias("month"))
+    )
+    months_on = F.months_between("month", "first_month").cast("int")
+    cohort_size = F.max("customers").over(Window.partitionBy("first_month"))
+    return (
+        months.groupBy("first_month", months_on.alias("months_on"))
+        .agg(F.count("*").alias("customers"))
+        .withColumn("retention", F.col("customers") / cohort_size)
+        .orderBy("first_month", "months_on")
+    )
+
+
 def _buys_across_stores() -> Column:
     return (F.col("purchases") >= MIN_PURCHASES) & (F.col("stores") >= MIN_STORES)
 
@@ -108,8 +127,9 @@ def _profiles(exports: Exports, period: Period) -> DataFrame:
         )
     )
     of_store, of_category = F.col("store_id").isNotNull(), F.col("category_id").isNotNull()
-    purchases = F.when(F.col("basket_id").isNotNull(), 1).when(~of_store & ~of_category, F.col("sales"))
-    favour = F.when(of_category, F.struct(-F.col("revenue"), "category_id"))
+    of_basket = F.col("basket_id").isNotNull()
+    purchases = F.when(of_basket, 1).when(~of_store & ~of_category, F.col("sales"))
+    favor = F.when(of_category, F.struct(-F.col("revenue"), "category_id"))
     return (
         subtotals.groupBy("customer_id")
         .agg(
@@ -118,7 +138,7 @@ def _profiles(exports: Exports, period: Period) -> DataFrame:
             *(F.sum(F.when(of_store, F.col(name))).alias(name) for name in amounts),
             money_sum(F.when(of_store, F.col("revenue"))).alias("revenue"),
             F.max("last_sale_date").alias("last_sale_date"),
-            F.min(favour)["category_id"].alias("top_category_id"),
+            F.min(favor)["category_id"].alias("top_category_id"),
         )
         .join(exports.customers, "customer_id")
     )
@@ -127,10 +147,10 @@ def _profiles(exports: Exports, period: Period) -> DataFrame:
 def _customer_sales(exports: Exports, period: Period) -> DataFrame:
     """The period's sales that name a customer, and whose product, store and category exist."""
     products = exports.products.select("id", "store_id", "category_id", "price", "status")
-    judged = with_category_mean(listings(products), exports.categories).select(
+    marked = with_category_mean(listings(products), exports.categories).select(
         "product_id", "store_id", "category_id", is_above_category_mean().alias("is_premium")
     )
     stores = store_names(exports.stores).select("store_id")
-    placed = lookup(judged, stores, "store_id", "left_semi", spread_by="product_id")
+    placed = lookup(marked, stores, "store_id", "left_semi", spread_by="product_id")
     sales = exports.sales.where(period.covers("sale_date")).dropna(subset="customer_id")
     return lookup(sales, placed, "product_id", spread_by="id", sized_like=products)

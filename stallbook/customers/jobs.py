@@ -41,6 +41,11 @@ def new_customer_sales(spark: SparkSession, source_dir: str, *, year: int = YEAR
     return cohorts.new_customer_sales(Exports(spark, source_dir), Period.year(year))
 
 
+def customer_retention(spark: SparkSession, source_dir: str, *, year: int = YEAR) -> DataFrame:
+    """Follow the customers who first bought in each month of the year through the later months."""
+    return cohorts.customer_retention(Exports(spark, source_dir), Period.year(year))
+
+
 def customer_segments(
     spark: SparkSession, source_dir: str, *, year: int = YEAR, month: int = MONTH, count: int = 5
 ) -> DataFrame:
@@ -59,7 +64,7 @@ def repeat_purchase_prediction(
     month: int = MONTH,
     months: int = 2,
 ) -> DataFrame:
-    """Score who will buy in the last ``months``, which are held out, and report how well that did."""
+    """Score who will buy in the last ``months``, which are held out, and report the accuracy."""
     shop = Exports(spark, source_dir)
     cutoff = Period.months(year, month, months).first
     scored = repeat_purchase.predict_repeat_purchases(shop.sales, shop.customers, cutoff, months)

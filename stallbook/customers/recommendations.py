@@ -8,8 +8,7 @@ Only rule targets and the most popular products are scored, never all products f
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.baskets.associations import best_companions
-from stallbook.baskets.frequent_pairs import basket_items
+from stallbook.baskets.frequent_pairs import Baskets, FrequentPairs
 from stallbook.catalog.views import is_active, listings
 from stallbook.operators.joins import lookup, union_all
 from stallbook.operators.keys import assign_keys
@@ -17,9 +16,9 @@ from stallbook.operators.windows import top_per_group
 from stallbook.session import side_by_side
 from stallbook.sources.scratch import pinned
 
-# The model keeps each product's nearest neighbors, among those seen with it this often.
-NEIGHBORS = 20
+# What it takes for a pair of products to count as a rule and not as chance.
 MIN_SHARED_BASKETS = 2
+MIN_CONFIDENCE = 0.05
 # Added to a product's baskets, so that a rule seen only a few times carries less weight.
 SHRINKAGE_BASKETS = 5
 POPULARITY_WEIGHT = 0.5
@@ -61,7 +60,9 @@ def score_candidates(history: DataFrame, products: DataFrame, k: int) -> DataFra
 
 def best_picks(candidates: DataFrame, k: int) -> DataFrame:
     """Each customer's ``k`` highest-scoring candidates."""
-    picks = top_per_group(candidates, ["customer_id"], [F.desc("score"), "popularity"], k, "pick_rank")
+    picks = top_per_group(
+        candidates, ["customer_id"], [F.desc("score"), "popularity"], k, "pick_rank"
+    )
     return picks.select("customer_id", "pick_rank", "product_id", "score")
 
 
@@ -98,8 +99,11 @@ def _purchases(history: DataFrame, products: DataFrame) -> tuple[DataFrame, Data
 def _rules(history: DataFrame) -> DataFrame:
     """Weights are decimals, so that their sums do not depend on the order of addition."""
     weight = F.col("shared_baskets") / (F.col("baskets") + SHRINKAGE_BASKETS)
-    return best_companions(basket_items(history), MIN_SHARED_BASKETS, NEIGHBORS).select(
-        "product_id", "other_product_id", weight.cast("decimal(8,7)").alias("weight")
+    return (
+        FrequentPairs(Baskets(history), MIN_SHARED_BASKETS)
+        .rules()
+        .where(weight >= MIN_CONFIDENCE)
+        .select("product_id", "other_product_id", weight.cast("decimal(8,7)").alias("weight"))
     )
 
 

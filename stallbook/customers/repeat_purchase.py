@@ -54,14 +54,17 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
             F.count_if(~F.col("bought_again")).cast("double").alias("away"),
         )
     )
-    ranked = OrderedGroups(levels, ["predictor"], [], "level").running_sum(F.col("away"), "away_so_far")
+    by_level = OrderedGroups(levels, ["predictor"], [], "level")
+    ranked = by_level.running_sum(F.col("away"), "away_so_far")
     wins = F.sum(F.col("returned") * (F.col("away_so_far") - F.col("away") / 2))
     return ranked.groupBy("predictor").agg(
         F.try_divide(wins, F.sum("returned") * F.sum("away")).alias("area_under_roc")
     )
 
 
-def _histories(sales: DataFrame, customers: DataFrame, cutoff: date, horizon_months: int) -> DataFrame:
+def _histories(
+    sales: DataFrame, customers: DataFrame, cutoff: date, horizon_months: int
+) -> DataFrame:
     """The ``FEATURES`` as of ``cutoff``, and the outcome. A visit is a day with sales."""
     day = F.col("sale_date")
     past = day < cutoff

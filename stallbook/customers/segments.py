@@ -50,7 +50,8 @@ def with_segments(habits: DataFrame, segments: int) -> DataFrame:
         stages=[
             VectorAssembler(inputCols=list(logarithms), outputCol="point"),
             StandardScaler(inputCol="point", outputCol="features", withMean=True),
-            KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE),
+            # The default solver fails where there are fewer distinct points than segments.
+            KMeans(k=segments, solver="row", seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE),
         ]
     ).fit(points)
     frequencies = [center[FEATURES.index("sales")] for center in model.stages[-1].clusterCenters()]

@@ -11,6 +11,8 @@ NAME_WIDTH = 9
 # Sunday and Saturday, as ``day_of_week`` numbers them.
 WEEKEND_DAYS = (0, 6)
 
+_A_SUNDAY = date(2023, 1, 1)
+
 
 @dataclass(frozen=True)
 class Period:
@@ -65,10 +67,16 @@ def day_of_week(day: Column | str) -> Column:
     return F.dayofweek(day) - 1
 
 
+def weekday_name(weekday: Column | str) -> Column:
+    """The ``day_name`` for a result of ``day_of_week``."""
+    return day_name(F.date_add(F.lit(_A_SUNDAY), weekday))
+
+
 def wall_clock(moment: datetime) -> Column:
     """A timestamp literal without a zone; ``lit`` alone would attach the machine's."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def micros_between(start: Column | str, end: Column | str) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)
+def micros_between(start: Column, end: Column) -> Column:
+    """Wall clock time elapsed; ``timestamp_diff`` would apply the session zone's clock changes."""
+    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))

@@ -11,11 +11,14 @@ NEXT_UNIT_AT = 10240
 def format_bytes(size: Column) -> Column:
     """A size such as ``10239 bytes`` or ``11 kB``, rounded with halves away from zero."""
     choices = []
-    for power, unit in enumerate(UNITS):
-        unit_bytes = 1024**power
-        limit = NEXT_UNIT_AT * unit_bytes - unit_bytes // 2
-        half = F.when(size < 0, -(unit_bytes // 2)).otherwise(unit_bytes // 2)
-        units = F.call_function("div", size.cast("decimal(20,0)") + half, F.lit(unit_bytes))
-        text = F.concat(units.cast("string"), F.lit(f" {unit}"))
-        choices.append(text if unit == UNITS[-1] else F.when((size > -limit) & (size < limit), text))
-    return F.coalesce(*choices)
+    for power in range(len(UNITS) - 1):
+        limit = NEXT_UNIT_AT * 1024**power - 1024**power // 2
+        choices.append(F.when((size > -limit) & (size < limit), _in_unit(size, power)))
+    return F.coalesce(*choices, _in_unit(size, len(UNITS) - 1))
+
+
+def _in_unit(size: Column, power: int) -> Column:
+    half = 1024**power // 2
+    nudged = size.cast("decimal(20,0)") + F.when(size < 0, -half).otherwise(half)
+    units = F.call_function("div", nudged, F.lit(1024**power))
+    return F.concat(units.cast("string"), F.lit(f" {UNITS[power]}"))

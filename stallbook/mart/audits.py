@@ -1,7 +1,5 @@
 """Looking a stored mart over after a load."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,12 +44,16 @@ def preview(mart: Snapshot, rows: int) -> DataFrame:
     ).orderBy("transaction_id")
 
 
-def reconcile(mart: Snapshot, sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+def reconcile(
+    mart: Snapshot, sales: DataFrame, products: DataFrame, stores: DataFrame
+) -> DataFrame:
     """Each store's operational sales per month beside those in the mart, and what is missing."""
     key = ["store_id", "sale_month"]
 
     def figures(totals: DataFrame, side: str) -> DataFrame:
-        return totals.select(*key, "sales", "revenue").toDF(*key, f"{side}_sales", f"{side}_revenue")
+        return totals.select(*key, "sales", "revenue").toDF(
+            *key, f"{side}_sales", f"{side}_revenue"
+        )
 
     source = figures(store_month_totals(sales, products, stores), "source")
     loaded = figures(SalesStar.from_mart(mart).totals(*key), "mart")
@@ -66,11 +68,11 @@ def reconcile(mart: Snapshot, sales: DataFrame, products: DataFrame, stores: Dat
 
 def growth_since_rebuild(mart: Snapshot) -> DataFrame:
     """Per store and category: the facts of the last rebuild, those appended since, and revenue."""
-    star = SalesStar.from_mart(mart)
     is_new = F.col("sales_key") > mart.note(FACT_SALES, RELOADED_THROUGH)
     place = ["store_id", "category_id", "store_name", "category_name"]
     return (
-        replace(star, facts=star.facts.withColumn("is_new", is_new))
+        SalesStar.from_mart(mart)
+        .with_column("is_new", is_new)
         .totals(*place, "is_new")
         .groupBy(*place)
         .agg(

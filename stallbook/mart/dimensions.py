@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import WEEKEND_DAYS, Period, day_name, day_of_week, month_name
 from stallbook.mart.tables import DIM_TIME, natural_key
 from stallbook.operators.constraints import require_valid
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import lookup, lookup_each
 from stallbook.operators.keys import append_with_keys, assign_keys
 from stallbook.operators.merge import absent
 from stallbook.sources.schema import Table
@@ -47,13 +47,16 @@ def product_rows(listings: DataFrame, stores: DataFrame, categories: DataFrame)
 
     An id that is not found there becomes null, and the product stays.
     """
-    for key, name, known in (
-        ("category_id", "category_name", categories),
-        ("store_id", "store_name", stores),
-    ):
-        named = lookup(listings, known.select(key, name), key, "left", spread_by="product_id")
-        listings = named.withColumn(key, F.when(F.col(name).isNotNull(), F.col(key)))
-    return listings
+    names = {
+        "category_id": categories.select("category_id", "category_name"),
+        "store_id": stores.select("store_id", "store_name"),
+    }
+    return lookup_each(listings, names, "left", spread_by="product_id").withColumns(
+        {
+            "category_id": F.when(F.col("category_name").isNotNull(), F.col("category_id")),
+            "store_id": F.when(F.col("store_name").isNotNull(), F.col("store_id")),
+        }
+    )
 
 
 def load_dimension(change: Change, dimension: Table, rows: DataFrame) -> None:

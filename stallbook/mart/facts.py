@@ -20,11 +20,11 @@ from stallbook.mart.tables import (
     natural_key,
 )
 from stallbook.operators.constraints import require_valid
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import lookup, lookup_each
 from stallbook.operators.keys import LAST_KEY, append_with_keys, assign_keys
 from stallbook.operators.merge import absent, apply_defaults, first_per_key
 from stallbook.operators.quarantine import accepted, quarantine
-from stallbook.sales.deliveries import judge_deliveries
+from stallbook.sales.deliveries import screen_deliveries
 from stallbook.session import side_by_side
 from stallbook.sources.schema import Table
 from stallbook.sources.scratch import pinned
@@ -73,14 +73,14 @@ def append_deliveries(change: Change, feed: DataFrame) -> DataFrame:
 
     Messages that break a rule, or that the dimensions do not cover, are quarantined.
     """
-    first_day, last_day = change.read(DIM_TIME).agg(F.min("full_date"), F.max("full_date")).first()
+    years = change.read(DIM_TIME).agg(F.collect_set("year")).first()[0]
     placed = change.read(DIM_PRODUCT).dropna(subset=["store_id", "category_id"])
-    judged = pinned(judge_deliveries(feed, placed.select("product_id"), Period(first_day, last_day)))
-    earliest = first_per_key(accepted(judged), "transaction_id", "delivery_id")
+    screened = pinned(screen_deliveries(feed, placed.select("product_id"), years))
+    earliest = first_per_key(accepted(screened), "transaction_id", "delivery_id")
     added, _ = side_by_side(
         change.spark,
         lambda: append_facts(change, earliest),
-        lambda: quarantine(change, REFUSED_DELIVERIES, judged, "delivery_id"),
+        lambda: quarantine(change, REFUSED_DELIVERIES, screened, "delivery_id"),
     )
     return added
 
@@ -99,14 +99,16 @@ def track_customers(change: Change, customers: DataFrame, run_time: datetime) ->
 
 def with_natural_keys(facts: DataFrame, mart: Snapshot, *dimensions: Table) -> DataFrame:
     """The facts with the source ids that their keys lead to; null for a null key."""
-    for dimension in dimensions:
-        ids = mart.read(dimension).select(dimension.key, natural_key(dimension))
-        facts = lookup(facts, ids, dimension.key, "left", spread_by="transaction_id")
-    return facts
+    ids = {dimension.key: _key_pairs(mart, dimension) for dimension in dimensions}
+    return lookup_each(facts, ids, "left", spread_by="transaction_id")
 
 
 def rejected_sales(
-    sales: DataFrame, products: DataFrame, stores: DataFrame, categories: DataFrame, calendar: Period
+    sales: DataFrame,
+    products: DataFrame,
+    stores: DataFrame,
+    categories: DataFrame,
+    calendar: Period,
 ) -> DataFrame:
     """The operational sales that a full load leaves out, each with the first reason why."""
     placement = product_rows(listings(products), store_names(stores), category_names(categories))
@@ -142,12 +144,9 @@ def _fact_rows(mart: Snapshot, sales: DataFrame) -> DataFrame:
     that can need a shuffle.
     """
     products = mart.read(DIM_PRODUCT).select("product_id", "product_key", "store_id", "category_id")
-    keys = products
-    for dimension in (DIM_CATEGORY, DIM_STORE):
-        source_id = natural_key(dimension)
-        known = mart.read(dimension).select(source_id, dimension.key)
-        keys = lookup(keys, known, source_id, spread_by="product_id").drop(source_id)
-    days = mart.read(DIM_TIME).select(F.col("full_date").alias("sale_date"), "time_key")
+    places = {natural_key(table): _key_pairs(mart, table) for table in (DIM_CATEGORY, DIM_STORE)}
+    keys = lookup_each(products, places, spread_by="product_id").drop(*places)
+    days = _key_pairs(mart, DIM_TIME).withColumnRenamed("full_date", "sale_date")
 
     dated = lookup(sales, days, "sale_date", spread_by="transaction_id")
     covered = lookup(dated, keys, "product_id", spread_by="transaction_id", sized_like=products)
@@ -158,3 +157,7 @@ def _fact_rows(mart: Snapshot, sales: DataFrame) -> DataFrame:
             "sale_month": month_start("sale_date"),
         }
     ).withColumnRenamed("unit_price_at_sale", "unit_price")
+
+
+def _key_pairs(mart: Snapshot, dimension: Table) -> DataFrame:
+    return mart.read(dimension).select(dimension.key, natural_key(dimension))

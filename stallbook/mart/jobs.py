@@ -125,12 +125,22 @@ def mart_rebuild(
     return row_counts(mart.read, (table.name for table in MART_TABLES))
 
 
+def mart_row_counts(
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
+) -> DataFrame:
+    """Count the rows of the mart as it stands, and total its facts, without changing it."""
+    mart = loads.ensure_mart(Warehouse(spark, warehouse_dir), Exports(spark, source_dir), year)
+    return audits.contents(mart)
+
+
 def fact_sales_load(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
     """Rebuild the mart, and list its facts with the source ids that their keys stand for."""
     mart = _rebuilt(Warehouse(spark, warehouse_dir), Exports(spark, source_dir), year)
-    traced = facts.with_natural_keys(mart.read(FACT_SALES), mart, DIM_CATEGORY, DIM_STORE, DIM_PRODUCT)
+    traced = facts.with_natural_keys(
+        mart.read(FACT_SALES), mart, DIM_CATEGORY, DIM_STORE, DIM_PRODUCT
+    )
     return traced.select(*FACT_SALES.columns, *_SOURCE_IDS).drop(FACT_SALES.partition_by)
 
 
@@ -200,7 +210,9 @@ def fact_clustered_write(
     """Store the fact by month and store, and total one month per day and store from its files."""
     mart = loads.ensure_mart(Warehouse(spark, warehouse_dir), Exports(spark, source_dir), year)
     in_month = SalesStar.from_mart(mart).during(Period.months(year, month))
-    return in_month.totals("sale_date", "store_id").select("sale_date", "store_id", "sales", "revenue")
+    return in_month.totals("sale_date", "store_id").select(
+        "sale_date", "store_id", "sales", "revenue"
+    )
 
 
 def source_mart_reconciliation(

@@ -66,7 +66,9 @@ def upsert_products(
 def latest_product_states(change: Change, feed: DataFrame) -> DataFrame:
     """Each product's last message that is fit for the dimension; the unfit are quarantined."""
     checked = [PRODUCT_FEED["name"], PRODUCT_FEED["price"], PRODUCT_FEED["status"]]
-    latest = _latest_sound(change, REFUSED_PRODUCT_CHANGES, feed, PRODUCT_FEED["product_id"], checked)
+    latest = _latest_sound(
+        change, REFUSED_PRODUCT_CHANGES, feed, PRODUCT_FEED["product_id"], checked
+    )
     return latest.withColumnRenamed("name", "product_name")
 
 
@@ -96,10 +98,10 @@ def _latest_sound(
     change: Change, refused: str, messages: DataFrame, key: Field, checked: Sequence[Field]
 ) -> DataFrame:
     rules = rules_of([replace(key, required=True), *checked])
-    judged = messages.withColumn(REASON, first_broken(rules))
+    screened = messages.withColumn(REASON, first_broken(rules))
     latest, _ = side_by_side(
         change.spark,
-        lambda: pinned(last_per_key(accepted(judged), key.name, "delivery_id")),
-        lambda: quarantine(change, refused, judged, "delivery_id"),
+        lambda: pinned(last_per_key(accepted(screened), key.name, "delivery_id")),
+        lambda: quarantine(change, refused, screened, "delivery_id"),
     )
     return latest

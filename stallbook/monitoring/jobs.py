@@ -6,11 +6,20 @@ from stallbook.monitoring import reports
 from stallbook.sources.exports import Exports
 
 
-def least_used_indexes(spark: SparkSession, source_dir: str, *, schema: str = "public") -> DataFrame:
+def least_used_indexes(
+    spark: SparkSession, source_dir: str, *, schema: str = "public"
+) -> DataFrame:
     """List the indexes that cost most space for least use, across all databases."""
     return reports.least_used_indexes(Exports(spark, source_dir).index_usage, schema)
 
 
+def unused_index_space(
+    spark: SparkSession, source_dir: str, *, schema: str = "public"
+) -> DataFrame:
+    """Rank the databases by the space that their never-used indexes take up."""
+    return reports.unused_index_space(Exports(spark, source_dir).index_usage, schema)
+
+
 def long_running_sessions(
     spark: SparkSession, source_dir: str, *, slow_micros: int = reports.SLOW_MICROS
 ) -> DataFrame:

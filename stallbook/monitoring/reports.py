@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import micros_between
 from stallbook.functions.sizes import format_bytes
+from stallbook.operators.layout import sorted_with_copies
 
 # A LIKE pattern for the statements that the monitor itself takes its samples with.
 MONITOR_STATEMENT = "%pg_stat_activity%"
@@ -13,38 +14,52 @@ SLOW_MICROS = 100_000
 
 def least_used_indexes(usage: DataFrame, schema: str) -> DataFrame:
     """One schema's indexes, the least used first and among those the largest."""
+    indexes = usage.where(F.col("schemaname") == schema).select(
+        "database_name",
+        F.col("schemaname").alias("schema_name"),
+        F.col("relname").alias("table_name"),
+        F.col("indexrelname").alias("index_name"),
+        F.col("idx_scan").alias("use_count"),
+        "size_bytes",
+    )
+    in_order = sorted_with_copies(indexes, "use_count", F.desc_nulls_first("size_bytes"))
+    return in_order.withColumn("size", format_bytes(F.col("size_bytes")))
+
+
+def unused_index_space(usage: DataFrame, schema: str) -> DataFrame:
+    """Per database with never-used indexes in the schema: how much space dropping them frees.
+
+    An index that was exported more than once counts once, and as unused only if it always was.
+    """
     return (
         usage.where(F.col("schemaname") == schema)
-        .select(
-            "database_name",
-            F.col("schemaname").alias("schema_name"),
-            F.col("relname").alias("table_name"),
-            F.col("indexrelname").alias("index_name"),
-            F.col("idx_scan").alias("use_count"),
-            "size_bytes",
+        .groupBy("database_name", "relname", "indexrelname")
+        .agg(F.max("idx_scan").alias("uses"), F.max("size_bytes").alias("size_bytes"))
+        .where(F.col("uses") == 0)
+        .groupBy("database_name")
+        .agg(
+            F.count("*").alias("unused_indexes"),
+            F.zeroifnull(F.sum("size_bytes")).alias("size_bytes"),
         )
-        .orderBy("use_count", F.desc_nulls_first("size_bytes"), "database_name", "index_name")
+        .orderBy(F.desc("size_bytes"), "database_name")
         .withColumn("size", format_bytes(F.col("size_bytes")))
     )
 
 
 def long_running_sessions(activity: DataFrame, slow_micros: int = SLOW_MICROS) -> DataFrame:
     """Every sample of a statement that had been running for too long, the longest first."""
-    return (
-        _slow_samples(activity, slow_micros)
-        .select(
-            "database_name",
-            "pid",
-            "usename",
-            "application_name",
-            "client_addr",
-            "state",
-            "query_text",
-            "sampled_at",
-            "duration_micros",
-        )
-        .orderBy(F.desc("duration_micros"), "pid", "sampled_at")
+    sessions = _slow_samples(activity, slow_micros).select(
+        "database_name",
+        "pid",
+        "usename",
+        "application_name",
+        "client_addr",
+        "state",
+        "query_text",
+        "sampled_at",
+        "duration_micros",
     )
+    return sorted_with_copies(sessions, F.desc("duration_micros"))
 
 
 def slowest_statements(activity: DataFrame, k: int, slow_micros: int = SLOW_MICROS) -> DataFrame:
@@ -69,5 +84,6 @@ def slowest_statements(activity: DataFrame, k: int, slow_micros: int = SLOW_MICR
 
 def _slow_samples(activity: DataFrame, slow_micros: int) -> DataFrame:
     running = (F.col("state") == "active") & ~F.col("query_text").like(MONITOR_STATEMENT)
-    timed = activity.withColumn("duration_micros", micros_between("query_start", "sampled_at"))
-    return timed.where((F.col("duration_micros") > slow_micros) & running)
+    duration = micros_between(F.col("query_start"), F.col("sampled_at"))
+    slow = activity.where((duration > slow_micros) & running)
+    return slow.withColumn("duration_micros", duration)

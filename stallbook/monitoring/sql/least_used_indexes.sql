@@ -7,4 +7,3 @@ SELECT database_name, schemaname AS schema_name, relname AS table_name, indexrel
        idx_scan AS use_count, size_bytes,
        in_units[unit] || ' ' || ['bytes', 'kB', 'MB', 'GB', 'TB', 'PB'][unit] AS size
 FROM scaled
-ORDER BY use_count, size_bytes DESC NULLS FIRST, database_name, index_name

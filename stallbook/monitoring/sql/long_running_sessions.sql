@@ -1,3 +1,2 @@
 -- with monitoring/slow_samples
 SELECT database_name, pid, * EXCLUDE (database_name, pid, query_start) FROM slow_samples
-ORDER BY duration_micros DESC, pid, sampled_at

@@ -79,7 +79,9 @@ def reference_violations(rows: DataFrame, table: Table, read: TableReader) -> Da
 
     def orphans(field: Field) -> DataFrame:
         referring = rows.select(table.key, field.name).dropna(subset=field.name)
-        found = lookup(referring, _targets(field, read), field.name, "left_anti", spread_by=table.key)
+        found = lookup(
+            referring, _targets(field, read), field.name, "left_anti", spread_by=table.key
+        )
         return _as_violations(found, table, F.lit(field.name))
 
     return union_all(orphans(field) for field in table.fields if field.refers_to)
@@ -93,10 +95,12 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def broken_rules(rows: DataFrame, table: Table, read: TableReader | None = None) -> list[str]:
     """The names of the table's rules that any row breaks. ``read`` gives the tables referred to."""
+    evidence = dict(_offending_keys(rows, table, read))
+    for key in table.unique:
+        if [table[column].type for column in key] == ["bigint"]:
+            evidence[rule_name(Problem.DUPLICATE, *key)] = _crowded_words(rows, *key)
     on_rows = rows.select(first_broken(rules_of(table.fields)).alias("rule")).dropna()
-    on_keys = [
-        keys.select(F.lit(name).alias("rule")) for name, keys in _offending_keys(rows, table, read)
-    ]
+    on_keys = [found.select(F.lit(name).alias("rule")) for name, found in evidence.items()]
     return sorted(union_all([on_rows, *on_keys]).agg(F.collect_set("rule")).first()[0])
 
 
@@ -155,6 +159,19 @@ def _offending_keys(
             yield rule_name(Problem.UNKNOWN, field.name), unknown
 
 
+def _crowded_words(rows: DataFrame, key: str) -> DataFrame:
+    """The runs of 64 integer keys that have more rows than different keys.
+
+    There is one exactly if a key repeats. Keys that lie close together, as generated ones do,
+    shrink to a bit each ahead of the shuffle.
+    """
+    bit = F.expr(f"shiftleft(1L, int(`{key}` & 63))")
+    words = rows.groupBy(F.shiftright(key, 6)).agg(
+        (F.count(key) > F.bit_count(F.bit_or(bit))).alias("is_crowded")
+    )
+    return words.where("is_crowded")
+
+
 def _targets(field: Field, read: TableReader) -> DataFrame:
     return read(field.refers_to.table).select(F.col(field.refers_to.column).alias(field.name))
 

@@ -1,11 +1,11 @@
 """Many-to-one joins that hold up when one key has a third of the rows.
 
 The one side is broadcast if a size check allows it. Beyond that, ``lookup`` salts the hot keys
-and ``lookup_totals`` adds the rows up until no key is hot any more.
+and ``lookup_totals`` adds a key's rows up before they are shuffled.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from math import ceil
 
@@ -26,6 +26,7 @@ def lookup(
     *,
     spread_by: str,
     sized_like: DataFrame | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table that has one row, or a bounded few, per key.
 
@@ -35,14 +36,19 @@ def lookup(
             each row's salt, so a repeated task sends every row to the same place again.
         sized_like: A frame at least as large as ``table``, to check the size of in its place.
             Spark takes the size of a join to be the product of its sides.
+        keys_like: A frame that is cheaper to compute than ``rows`` and has all their keys and
+            ``spread_by`` values, to look at the keys in its place.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table if sized_like is None else sized_like):
         return rows.join(F.broadcast(table), keys, how)
 
+    keyed = rows if keys_like is None else keys_like
+    if how != "inner":
+        table = narrowed_to(table, keyed, *keys)
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
-    hot = _tasks_per_hot_key(rows, key_hash, spread_by)
+    hot = _tasks_per_hot_key(keyed, key_hash, spread_by)
     if not hot:
         return rows.join(table, keys, how)
 
@@ -53,17 +59,39 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_each(
+    rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """``lookup`` several columns of ``rows``, each in the table given under its name."""
+    joined = rows
+    for key, table in tables.items():
+        joined = lookup(joined, table, key, how, spread_by=spread_by, keys_like=rows)
+    return joined
+
+
 def lookup_totals(rows: DataFrame, table: DataFrame, on: str, amounts: Sequence[str]) -> DataFrame:
     """Inner-join rows that will be summed afterwards to a table with one row per key.
 
     Rows that differ only in ``amounts`` may come back added up. That is done ahead of a shuffle
-    join, which then moves totals instead of rows.
+    join, which then moves subtotals instead of rows. Should one key still have very many of them,
+    both sides are plain shuffles, which Spark's adaptive skew join splits.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on)
     return add_up(rows, amounts).join(table, on)
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """``table``, less the rows whose key is not in ``batch`` if they can be dropped at the scan.
+
+    A small batch can then be joined to a very large table without shuffling that table.
+    """
+    wanted = batch.select(*keys)
+    if fits_broadcast(table) or not fits_broadcast(wanted):
+        return table
+    return table.join(F.broadcast(wanted), list(keys), "left_semi")
+
+
 def add_up(rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """Sum ``amounts`` over the rows that agree in every other column."""
     grain = [column for column in rows.columns if column not in amounts]

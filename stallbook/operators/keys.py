@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import integer_array
@@ -24,10 +24,10 @@ def assign_keys(rows: DataFrame, name: str, order_by: Sequence[str], start: int
     *leading, row_id = order_by
     slices = slice_rows(rows, [], [F.col(column) for column in leading], row_id)
     sizes = dict(slices.rows.groupBy(SLICE).count().collect()) if slices.count > 1 else {}
-    offsets = accumulate((sizes.get(n, 0) for n in range(1, slices.count)), initial=start - 1)
-    within_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order_by))
-    key = F.element_at(integer_array(offsets), F.col(SLICE)) + within_slice
-    return slices.one_per_task().select(key.alias(name), *rows.columns)
+    firsts = accumulate((sizes.get(number, 0) for number in range(slices.count)), initial=start)
+    key = F.get(integer_array(firsts), F.col(SLICE)) + _position_in_partition()
+    in_order = slices.one_per_task().sortWithinPartitions(*order_by)
+    return in_order.select(key.alias(name), *rows.columns)
 
 
 def highest_key(rows: DataFrame, name: str) -> int:
@@ -49,3 +49,12 @@ def append_with_keys(
     added = change.append(table, assign_keys(rows, table.key, order_by, start=last_key + 1))
     change.set_note(table, LAST_KEY, last_key + added.count())
     return added
+
+
+def _position_in_partition() -> Column:
+    """A row's position from 0, which Spark documents as the lower 33 bits of its increasing ids.
+
+    Here a partition is one slice in a total order, so the position is as stable as a window's
+    row number, without a window's buffering of the whole slice.
+    """
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)

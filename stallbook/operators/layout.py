@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def clustered(rows: DataFrame, order: Sequence[Column | str], row_id: str) -> DataFrame:
@@ -17,3 +18,12 @@ def clustered(rows: DataFrame, order: Sequence[Column | str], row_id: str) -> Da
 def gathered(rows: DataFrame, partition_column: str) -> DataFrame:
     """The rows arranged so that each table partition is written as few, evenly sized files."""
     return rows.hint("rebalance", partition_column)
+
+
+def sorted_with_copies(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows that come straight from files and have no key to break ties with.
+
+    Their place in the scan serves as one, so that a mass of equal rows spreads over many tasks.
+    """
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    return placed.orderBy(*order, "_place").drop("_place")

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import wall_clock
+from stallbook.operators.joins import narrowed_to
 from stallbook.operators.keys import assign_keys, highest_key
-from stallbook.operators.sizing import fits_broadcast
 from stallbook.sources.schema import Table
 from stallbook.sources.warehouse import Change
 
@@ -31,25 +31,14 @@ def apply_defaults(rows: DataFrame, table: Table, run_time: datetime) -> DataFra
 
 def first_per_key(rows: DataFrame, key: str, order_by: str) -> DataFrame:
     """Each key's row with the lowest ``order_by``, reduced ahead of the shuffle."""
-    whole_row = F.struct(*rows.columns)
-    return rows.groupBy(key).agg(F.min_by(whole_row, order_by).alias("row")).select("row.*")
+    rest = F.struct(*rows.drop(key).columns)
+    return rows.groupBy(key).agg(F.min_by(rest, order_by).alias("rest")).select(key, "rest.*")
 
 
 def last_per_key(rows: DataFrame, key: str, order_by: str) -> DataFrame:
     """Each key's row with the highest ``order_by``, reduced ahead of the shuffle."""
-    whole_row = F.struct(*rows.columns)
-    return rows.groupBy(key).agg(F.max_by(whole_row, order_by).alias("row")).select("row.*")
-
-
-def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """``stored``, less rows whose key is not in ``batch`` if they can be dropped at the scan.
-
-    A small batch can then be joined to a very large table without shuffling that table.
-    """
-    keys = batch.select(key)
-    if fits_broadcast(stored) or not fits_broadcast(keys):
-        return stored
-    return stored.join(F.broadcast(keys), key, "left_semi")
+    rest = F.struct(*rows.drop(key).columns)
+    return rows.groupBy(key).agg(F.max_by(rest, order_by).alias("rest")).select(key, "rest.*")
 
 
 def absent(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -1,56 +1,63 @@
-"""Matching two row sets within their groups, without giving a large group to a single task."""
+"""Pairing chosen members of a group with the others, without giving a large group to one task."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup
+from stallbook.operators.sizing import SAMPLES_PER_TASK, thinned
 from stallbook.sources.scratch import pinned
 
 TILE_ROWS = 1024
 
 
-def match_within(
-    left: DataFrame, right: DataFrame, group: str, member: str, tile_rows: int = TILE_ROWS
+def anchored_pairs(
+    members: DataFrame, group: str, member: str, anchor: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Each left row with each right row of its group, as ``(group, left, right)`` with structs.
+    """Once each, the pairs within a group that include an anchor, as ``(group, left, right)``.
 
-    The work is the product of the two sides' group sizes, so callers prune both sides first.
-    What is left of a large group is cut into tiles of about ``tile_rows`` by ``tile_rows``, by
-    the hash of ``member``, and the tiles are joined independently.
+    ``members`` has one row per ``group`` and ``member``, and a boolean column ``anchor``. The
+    structs ``left``, which is an anchor, and ``right`` hold all columns but the group.
+
+    The work is a group's anchors times its members, so callers prove as many members as they
+    can to be neither. Whatever remains of a large group is cut into tiles of about ``tile_rows``
+    by ``tile_rows``, which are joined independently.
     """
-    sides = left.select(group, F.lit(True).alias("is_left")).unionByName(
-        right.select(group, F.lit(False).alias("is_left"))
-    )
-    large = (
-        sides.groupBy(group)
+    sides = {"left": members.where(anchor), "right": members}
+    large = _large_groups(members, group, member, anchor, tile_rows)
+    tile = [group]
+    if not large.isEmpty():
+        large = pinned(large)
+        sides = {side: _in_tiles(rows, large, group, member, side) for side, rows in sides.items()}
+        tile += ["left_band", "right_band"]
+
+    packed = F.struct(*members.drop(group).columns)
+    left, right = (rows.select(*tile, packed.alias(side)) for side, rows in sides.items())
+    once = ~F.col("right")[anchor] | (F.col("left")[member] < F.col("right")[member])
+    return left.join(right, tile).where(once).select(group, "left", "right")
+
+
+def _large_groups(
+    members: DataFrame, group: str, member: str, anchor: str, tile_rows: int
+) -> DataFrame:
+    """The groups that a sample shows to exceed a tile, and how many bands each side needs."""
+    one_in = max(1, tile_rows // SAMPLES_PER_TASK)
+    return (
+        thinned(members, F.col(member), one_in)
+        .groupBy(group)
         .agg(
-            F.ceil(F.count_if("is_left") / tile_rows).alias("left_bands"),
-            F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("right_bands"),
+            F.ceil(F.count_if(anchor) * one_in / tile_rows).alias("left_bands"),
+            F.ceil(F.count("*") * one_in / tile_rows).alias("right_bands"),
         )
-        .where(F.greatest("left_bands", "right_bands") > 1)
+        .where(F.col("right_bands") > 1)
     )
-    if large.isEmpty():
-        return left.select(group, _packed(left, group).alias("left")).join(
-            right.select(group, _packed(right, group).alias("right")), group
-        )
 
-    large = pinned(large)
-
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        """Each row in one band of its own side, once for every band of the other side."""
-        own_bands, other_bands = (F.coalesce(f"{side}_bands", F.lit(1)) for side in (own, other))
-        banded = lookup(rows, large, group, "left", spread_by=member).where(other_bands > 0)
-        return banded.select(
-            group,
-            _packed(rows, group).alias(own),
-            F.pmod(F.xxhash64(member), own_bands).alias(f"{own}_band"),
-            F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(f"{other}_band"),
-        )
-
-    tile = [group, "left_band", "right_band"]
-    matched = tiled(left, "left", "right").join(tiled(right, "right", "left"), tile)
-    return matched.select(group, "left", "right")
 
-
-def _packed(rows: DataFrame, group: str) -> Column:
-    return F.struct(*(column for column in rows.columns if column != group))
+def _in_tiles(rows: DataFrame, large: DataFrame, group: str, member: str, own: str) -> DataFrame:
+    """Each row in one band of its own side, once for every band of the other side."""
+    other = "right" if own == "left" else "left"
+    own_bands, other_bands = (F.greatest(f"{side}_bands", F.lit(1)) for side in (own, other))
+    return lookup(rows, large, group, "left", spread_by=member).select(
+        *rows.columns,
+        F.pmod(F.hash(member), own_bands).alias(f"{own}_band"),
+        F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(f"{other}_band"),
+    )

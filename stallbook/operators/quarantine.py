@@ -9,11 +9,11 @@ from stallbook.sources.warehouse import Change
 REASON = "reason"
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(screened: DataFrame) -> DataFrame:
     """The rows that have no ``REASON`` against them."""
-    return judged.where(F.col(REASON).isNull()).drop(REASON)
+    return screened.where(F.col(REASON).isNull()).drop(REASON)
 
 
-def quarantine(change: Change, name: str, judged: DataFrame, key: str) -> None:
+def quarantine(change: Change, name: str, screened: DataFrame, key: str) -> None:
     """Add the rows that have a ``REASON`` to the named table, each ``key`` once over all runs."""
-    append_absent(change, name, judged.dropna(subset=REASON).distinct(), key)
+    append_absent(change, name, screened.dropna(subset=REASON).distinct(), key)

@@ -75,5 +75,6 @@ def thinned(rows: DataFrame, identity: Column, one_in: int) -> DataFrame:
 
 
 def _bytes_setting(spark: SparkSession, name: str) -> int:
-    number, prefix = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    text = spark.conf.get(name).strip().lower()
+    number, prefix = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(prefix)

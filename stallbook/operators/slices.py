@@ -24,7 +24,7 @@ _FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class Slices:
-    """Rows with a ``SLICE`` number, from 1 to ``count``, that never falls along a group's order.
+    """Rows with a ``SLICE`` number, from 0 and below ``count``, that rises with their order.
 
     ``is_cut`` holds for the rows of groups that may span several slices: one group per cut.
     """
@@ -45,22 +45,20 @@ def slice_rows(
     parts = [group_hash, *order, F.col(row_id)]
     position = F.struct(*(part.alias(f"p{i}") for i, part in enumerate(parts)))
     placed = rows.withColumns({"_position": position, SLICE: F.lit(0)})
-    cuts = _choose_cuts(placed, row_id)
-
-    # The first slice starts at a position of nulls, which no row precedes.
-    starts = F.from_json(
-        F.lit("[" + ",".join(["{}", *(text for _, text in cuts)]) + "]"),
+    chosen = _choose_cuts(placed, row_id)
+    cuts = F.from_json(
+        F.lit("[" + ",".join(text for _, text in chosen) + "]"),
         f"array<{dict(placed.dtypes)['_position']}>",
         _FULL_PRECISION,
     )
-    count = len(cuts) + 1
-    # A binary search, one projection per step so that it stays in generated code.
-    for power in reversed(range(count.bit_length())):
+    # A binary search for the number of cuts up to the row, one projection per step so that it
+    # stays in generated code.
+    for power in reversed(range(len(chosen).bit_length())):
         further = F.col(SLICE) + 2**power
-        has_begun = F.get(starts, further - 1) <= F.col("_position")
-        placed = placed.withColumn(SLICE, F.when(has_begun, further).otherwise(F.col(SLICE)))
-    cut_groups = sorted({cut_group for cut_group, _ in cuts})
-    return Slices(placed.drop("_position"), count, group_hash.isin(cut_groups))
+        is_past = F.get(cuts, further - 1) <= F.col("_position")
+        placed = placed.withColumn(SLICE, F.when(is_past, further).otherwise(F.col(SLICE)))
+    cut_groups = sorted({cut_group for cut_group, _ in chosen})
+    return Slices(placed.drop("_position"), len(chosen) + 1, group_hash.isin(cut_groups))
 
 
 def _choose_cuts(placed: DataFrame, row_id: str) -> list[tuple[int, str]]:
@@ -77,8 +75,9 @@ def _choose_cuts(placed: DataFrame, row_id: str) -> list[tuple[int, str]]:
         .agg(F.sort_array(F.collect_list("_position")).alias("positions"))
     )
     sampled = F.size("positions")
-    even_share = F.least(F.ceil(sampled / size.parallelism), F.lit(size.most_rows // one_in))
-    step = F.greatest(even_share, F.ceil(sampled / MAX_SLICES), F.lit(size.fewest_rows // one_in))
+    waves = F.ceil(sampled / (size.parallelism * size.most_rows // one_in))
+    slices = F.least(F.greatest(waves, F.lit(1)) * size.parallelism, F.lit(MAX_SLICES))
+    step = F.greatest(F.ceil(sampled / slices), F.lit(size.fewest_rows // one_in))
     cuts = F.filter("positions", lambda _, index: (index > 0) & (index % step == 0))
     return (
         sample.select(F.explode(cuts).alias("cut"))

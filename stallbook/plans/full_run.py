@@ -21,19 +21,17 @@ from stallbook.sources.exports import Exports
 from stallbook.sources.schema import Table
 from stallbook.sources.warehouse import Change, Warehouse
 from stallbook.staging import offers
-from stallbook.staging.loads import quarantine_unreadable
-from stallbook.summaries import definitions
-from stallbook.summaries.refresh import recompute_monthly_store_sales, store_summary
+from stallbook.staging.loads import UNREADABLE_IMPORTS, quarantine_unreadable
+from stallbook.summaries import refresh
 from stallbook.summaries.tables import (
     MONTHLY_STORE_CATEGORY_SALES,
     MONTHLY_STORE_SALES,
     STORE_CATEGORY_INVENTORY,
+    SUMMARIES,
 )
 
 Reports = dict[str, Callable[[], DataFrame]]
 
-SUMMARIES = (STORE_CATEGORY_INVENTORY, MONTHLY_STORE_SALES, MONTHLY_STORE_CATEGORY_SALES)
-
 
 def warehouse_full_run(
     spark: SparkSession,
@@ -86,7 +84,7 @@ def operational_reports(shop: Exports) -> Reports:
         ),
         "large_store_products": lambda: prices.large_store_products(products, stores),
         "above_category_average": lambda: prices.above_category_average(products, categories),
-        "clean_imports": lambda: offers.cleaned(offers.judge_pending(staging)),
+        "clean_imports": lambda: offers.cleaned(offers.screen_pending(staging)),
         "inventory_rollup": lambda: stock.inventory_rollup(products, stores, categories, inventory),
     }
 
@@ -108,37 +106,31 @@ def sales_reports(star: SalesStar, month: Period) -> Reports:
 
 
 def _write_operational_outputs(change: Change, shop: Exports) -> list[str]:
-    def stock_summary() -> None:
-        tables = shop.products, shop.stores, shop.categories, shop.inventory
-        store_summary(change, STORE_CATEGORY_INVENTORY, definitions.store_category_inventory(*tables))
-
-    quarantine_unreadable(change, shop.staging)
-    summaries = {
-        MONTHLY_STORE_SALES.name: lambda: recompute_monthly_store_sales(change, shop),
-        STORE_CATEGORY_INVENTORY.name: stock_summary,
+    others = {
+        MONTHLY_STORE_SALES.name: partial(refresh.recompute_monthly_store_sales, change, shop),
+        STORE_CATEGORY_INVENTORY.name: partial(
+            refresh.recompute_store_category_inventory, change, shop, shop.products
+        ),
+        UNREADABLE_IMPORTS: partial(quarantine_unreadable, change, shop.staging),
     }
-    return _write(change, summaries, operational_reports(shop))
+    return _write(change, others, operational_reports(shop))
 
 
 def _write_mart_outputs(change: Change, shop: Exports, year: int, month: int) -> list[str]:
     rebuild_mart(change, shop, shop.sales, year)
     star = SalesStar.from_mart(change)
-
-    def sales_summary() -> None:
-        rows = definitions.monthly_store_category_sales(star)
-        store_summary(change, MONTHLY_STORE_CATEGORY_SALES, rows)
-
-    summaries = {MONTHLY_STORE_CATEGORY_SALES.name: sales_summary}
-    return _write(change, summaries, sales_reports(star, Period.months(year, month)))
+    summarize = partial(refresh.recompute_monthly_store_category_sales, change, star)
+    others = {MONTHLY_STORE_CATEGORY_SALES.name: summarize}
+    return _write(change, others, sales_reports(star, Period.months(year, month)))
 
 
-def _write(change: Change, summaries: dict[str, Callable[[], None]], wanted: Reports) -> list[str]:
-    """Write the summaries and reports that this run still lacks; return the reports' names."""
+def _write(change: Change, others: dict[str, Callable[[], None]], wanted: Reports) -> list[str]:
+    """Write the reports and other tables that this run still lacks; return the reports' names."""
 
     def store_report(name: str) -> None:
         rows = wanted[name]()
         change.replace(Table.like(name, rows), rows)
 
-    loads = summaries | {name: partial(store_report, name) for name in wanted}
+    loads = others | {name: partial(store_report, name) for name in wanted}
     side_by_side(change.spark, *(partial(change.once, name, load) for name, load in loads.items()))
     return list(wanted)

@@ -26,7 +26,8 @@
 SELECT table_name AS output_name, 'mart' AS kind, row_count FROM mart_rebuild
 UNION ALL SELECT 'store_category_inventory', 'summary', count(*) FROM store_category_inventory
 UNION ALL SELECT 'monthly_store_sales', 'summary', count(*) FROM monthly_store_sales
-UNION ALL SELECT 'monthly_store_category_sales', 'summary', count(*) FROM monthly_store_category_sales
+UNION ALL
+SELECT 'monthly_store_category_sales', 'summary', count(*) FROM monthly_store_category_sales
 UNION ALL SELECT 'store_inventory_value', 'report', count(*) FROM store_inventory_value
 UNION ALL SELECT 'pending_imports', 'report', count(*) FROM pending_imports
 UNION ALL SELECT 'store_price_rank', 'report', count(*) FROM store_price_rank

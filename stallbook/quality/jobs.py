@@ -1,6 +1,6 @@
 """Checks that list what a load would trip over, each run on a folder of exports.
 
-The rules come from the table declarations. Except for ``check_unique``, a check returns one
+The rules come from the table declarations. A check of single rows returns one
 ``(table_name, rule, row_key)`` per offending row and column; copies of a message count once.
 """
 
@@ -56,7 +56,9 @@ def check_allowed(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the values too long or too large for their column, and payloads that are not JSON."""
     not_json = Rule(Problem.NOT_ALLOWED, "raw_data", ~is_json(F.col("raw_data")))
-    return _check(Exports(spark, source_dir), _feed_rules(Problem.TOO_LARGE) | {STAGING: [not_json]})
+    return _check(
+        Exports(spark, source_dir), _feed_rules(Problem.TOO_LARGE) | {STAGING: [not_json]}
+    )
 
 
 def check_references(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,11 +97,34 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def check_double_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List stock records and basket lines that were entered again, unchanged, under another id.
+
+    No key catches these, and every report counts them. Each group is named by its lowest id.
+    """
+    shop = Exports(spark, source_dir)
+    entries = {
+        INVENTORY: shop.inventory.dropna(subset="last_updated"),
+        SALES: shop.sales.dropna(subset="basket_id"),
+    }
+    return union_all(
+        rows.groupBy(*rows.drop(table.key).columns)
+        .agg(F.min(table.key).alias("first_id"), F.count("*").alias("entries"))
+        .where(F.col("entries") > 1)
+        .select(F.lit(table.name).alias("table_name"), "first_id", "entries")
+        for table, rows in entries.items()
+    )
+
+
 def _feed_rules(problem: Problem) -> dict[Table, list[Rule]]:
-    rules = {feed: rules_of(feed.fields, problem) for feed in (PRODUCT_FEED, SALES_FEED, CATALOG_EDITS)}
+    rules = {
+        feed: rules_of(feed.fields, problem) for feed in (PRODUCT_FEED, SALES_FEED, CATALOG_EDITS)
+    }
     for kind, target in (("put_store", STORES), ("put_category", CATEGORIES)):
         of_kind = F.col("edit_kind") == kind
-        rules[CATALOG_EDITS] += [rule.only_where(of_kind) for rule in rules_of([target["name"]], problem)]
+        rules[CATALOG_EDITS] += [
+            rule.only_where(of_kind) for rule in rules_of([target["name"]], problem)
+        ]
     return rules
 
 

@@ -13,7 +13,8 @@ WITH checked AS (
            ])
     FROM catalog_edits
     UNION
-    SELECT 'sales_feed', delivery_id, 'unit_price_at_sale', abs(unit_price_at_sale) >= 10000000000000
+    SELECT 'sales_feed', delivery_id, 'unit_price_at_sale',
+           abs(unit_price_at_sale) >= 10000000000000
     FROM sales_feed
     UNION
     SELECT 'staging_raw_imports', id, 'raw_data', NOT json_valid(raw_data) FROM staging_raw_imports

@@ -1,9 +1,10 @@
-"""Judging the messages of the sales feed."""
+"""Screening the messages of the sales feed."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.dates import Period
 from stallbook.functions.money import MONEY_LIMIT, sale_amount
 from stallbook.operators.constraints import Problem, Rule, first_broken, rules_of
 from stallbook.operators.joins import lookup
@@ -11,21 +12,21 @@ from stallbook.operators.quarantine import REASON
 from stallbook.sources.tables import SALES_FEED
 
 
-def judge_deliveries(
-    feed: DataFrame, products: DataFrame, calendar: Period | None = None
+def screen_deliveries(
+    feed: DataFrame, products: DataFrame, years: Collection[int] | None = None
 ) -> DataFrame:
     """Each message once, with the columns of its product and any ``REASON`` to refuse it.
 
-    A message must make a valid sale, of a ``product_id`` that is in ``products``, on a day in
-    ``calendar`` if there is one.
+    A message must make a valid sale, of a ``product_id`` that is in ``products``, in one of
+    the ``years`` if any are given.
     """
     rules = [
         *rules_of(SALES_FEED.fields),
         Rule(Problem.TOO_LARGE, "amount", sale_amount() >= MONEY_LIMIT),
         Rule(Problem.UNKNOWN, "product_id", F.col("_known").isNull()),
     ]
-    if calendar:
-        rules.append(Rule(Problem.UNKNOWN, "sale_date", ~calendar.covers("sale_date")))
+    if years is not None:
+        rules.append(Rule(Problem.UNKNOWN, "sale_date", ~F.year("sale_date").isin(*years)))
     known = products.withColumn("_known", F.lit(True))
     matched = lookup(feed.distinct(), known, "product_id", "left", spread_by="delivery_id")
     return matched.withColumn(REASON, first_broken(rules)).drop("_known")

@@ -58,12 +58,15 @@ def best_sellers(sales: DataFrame, share: float = 0.002) -> DataFrame:
         F.count("*").alias("sales"),
         F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"),
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no sales, where there would be no sketch to combine.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("sales").alias("all_sales"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )
     return (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")), "all_sales")
+        merged.select(
+            F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")), "all_sales"
+        )
         .toDF("product_id", "approx_sales", "all_sales")
         .where(F.col("approx_sales") >= 0.75 * share * F.col("all_sales"))
     )

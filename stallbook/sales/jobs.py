@@ -1,7 +1,4 @@
-"""Sales reports, each run straight on a folder of exports.
-
-``plans.full_run`` runs the same reports on the stored mart.
-"""
+"""Sales reports, each run on a folder of exports or, given a warehouse, on its stored mart."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,69 +9,123 @@ from stallbook.sales.star import SalesStar
 from stallbook.sources.exports import Exports
 
 
-def monthly_category_sales(spark: SparkSession, source_dir: str, *, year: int = YEAR) -> DataFrame:
+def monthly_category_sales(
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
+) -> DataFrame:
     """Total each category's revenue and units month by month."""
-    return reports.monthly_category_sales(_star(spark, source_dir, year))
+    return reports.monthly_category_sales(SalesStar.open(spark, source_dir, warehouse_dir, year))
 
 
 def top_products(
-    spark: SparkSession, source_dir: str, *, year: int = YEAR, month: int = MONTH, k: int = 10
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    year: int = YEAR,
+    month: int = MONTH,
+    k: int = 10,
 ) -> DataFrame:
     """Name a month's best sellers by units."""
-    return reports.top_products(_star(spark, source_dir, year).during(Period.months(year, month)), k)
+    star = SalesStar.open(spark, source_dir, warehouse_dir, year)
+    return reports.top_products(star.during(Period.months(year, month)), k)
 
 
 def month_summary(
-    spark: SparkSession, source_dir: str, *, year: int = YEAR, month: int = MONTH
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    year: int = YEAR,
+    month: int = MONTH,
 ) -> DataFrame:
     """Give a month's number of transactions and its revenue."""
-    return reports.month_summary(_star(spark, source_dir, year).during(Period.months(year, month)))
+    star = SalesStar.open(spark, source_dir, warehouse_dir, year)
+    return reports.month_summary(star.during(Period.months(year, month)))
+
+
+def daily_sales(
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
+) -> DataFrame:
+    """Chart sales day by day, days without any included, with a weekly mean."""
+    return reports.daily_sales(SalesStar.open(spark, source_dir, warehouse_dir, year))
+
+
+def category_revenue_share(
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
+) -> DataFrame:
+    """Show each category's part in the year's revenue."""
+    return reports.category_revenue_share(SalesStar.open(spark, source_dir, warehouse_dir, year))
+
+
+def store_core_range(
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
+) -> DataFrame:
+    """Count how few of each store's products bring in most of its revenue."""
+    return reports.store_core_range(SalesStar.open(spark, source_dir, warehouse_dir, year))
 
 
-def store_monthly_growth(spark: SparkSession, source_dir: str, *, year: int = YEAR) -> DataFrame:
+def store_monthly_growth(
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
+) -> DataFrame:
     """Show by how many percent each store's revenue moved from one selling month to the next."""
-    return reports.store_monthly_growth(_star(spark, source_dir, year))
+    return reports.store_monthly_growth(SalesStar.open(spark, source_dir, warehouse_dir, year))
 
 
-def store_cumulative_revenue(spark: SparkSession, source_dir: str, *, year: int = YEAR) -> DataFrame:
+def store_cumulative_revenue(
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
+) -> DataFrame:
     """Run up each store's revenue through the year."""
-    return reports.store_cumulative_revenue(_star(spark, source_dir, year))
+    return reports.store_cumulative_revenue(SalesStar.open(spark, source_dir, warehouse_dir, year))
 
 
-def category_average_price(spark: SparkSession, source_dir: str, *, year: int = YEAR) -> DataFrame:
+def category_average_price(
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
+) -> DataFrame:
     """Order categories by the mean price that their products sold at."""
-    return reports.category_average_price(_star(spark, source_dir, year))
+    return reports.category_average_price(SalesStar.open(spark, source_dir, warehouse_dir, year))
 
 
-def weekday_sales(spark: SparkSession, source_dir: str, *, year: int = YEAR) -> DataFrame:
+def weekday_sales(
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
+) -> DataFrame:
     """Compare the days of the week by number and value of sales."""
-    return reports.weekday_sales(_star(spark, source_dir, year))
+    return reports.weekday_sales(SalesStar.open(spark, source_dir, warehouse_dir, year))
 
 
-def price_versus_volume(spark: SparkSession, source_dir: str, *, year: int = YEAR) -> DataFrame:
+def price_versus_volume(
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
+) -> DataFrame:
     """List how much each product sold, from the highest list price down."""
-    return reports.price_versus_volume(_star(spark, source_dir, year))
+    return reports.price_versus_volume(SalesStar.open(spark, source_dir, warehouse_dir, year))
 
 
-def price_volume_correlation(spark: SparkSession, source_dir: str, *, year: int = YEAR) -> DataFrame:
+def price_volume_correlation(
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
+) -> DataFrame:
     """Tell for each category whether its dearer products sell more or less."""
-    return reports.price_volume_correlation(_star(spark, source_dir, year))
+    return reports.price_volume_correlation(SalesStar.open(spark, source_dir, warehouse_dir, year))
 
 
-def revenue_forecast(spark: SparkSession, source_dir: str, *, year: int = YEAR) -> DataFrame:
+def revenue_forecast(
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
+) -> DataFrame:
     """Extend the year's revenue trend by one month."""
-    return reports.revenue_forecast(_star(spark, source_dir, year))
+    return reports.revenue_forecast(SalesStar.open(spark, source_dir, warehouse_dir, year))
 
 
-def store_revenue_forecast(spark: SparkSession, source_dir: str, *, year: int = YEAR) -> DataFrame:
+def store_revenue_forecast(
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
+) -> DataFrame:
     """Extend every store's revenue trend by one month."""
-    return reports.store_revenue_forecast(_star(spark, source_dir, year))
+    return reports.store_revenue_forecast(SalesStar.open(spark, source_dir, warehouse_dir, year))
 
 
-def category_tree_sales(spark: SparkSession, source_dir: str, *, year: int = YEAR) -> DataFrame:
+def category_tree_sales(
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
+) -> DataFrame:
     """Total each category's sales together with those of all categories below it."""
-    shop = Exports(spark, source_dir)
-    return reports.category_tree_sales(SalesStar.from_exports(shop, year), shop.categories)
+    star = SalesStar.open(spark, source_dir, warehouse_dir, year)
+    return reports.category_tree_sales(star, Exports(spark, source_dir).categories)
 
 
 def monthly_store_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,7 +151,3 @@ def approx_sale_price_quantiles(
 def approx_best_sellers(spark: SparkSession, source_dir: str, *, share: float = 0.002) -> DataFrame:
     """Find the products that dominate the sales, in one pass and without counting every product."""
     return estimates.best_sellers(Exports(spark, source_dir).sales, share)
-
-
-def _star(spark: SparkSession, source_dir: str, year: int) -> SalesStar:
-    return SalesStar.from_exports(Exports(spark, source_dir), year)

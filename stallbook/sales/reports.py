@@ -1,14 +1,17 @@
 """Reports on the mart's sales. Where one groups by name, namesakes count as one."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stallbook.catalog.views import category_names
-from stallbook.functions.dates import day_name, day_of_week, month_name
+from stallbook.functions.dates import day_of_week, month_name, weekday_name
 from stallbook.functions.money import money_sum, percent_change, rounded_ratio
 from stallbook.operators.hierarchy import subtrees
+from stallbook.operators.joins import lookup
 from stallbook.operators.trend import linear_trend
+from stallbook.operators.windows import OrderedGroups
 from stallbook.sales.star import SalesStar
+from stallbook.sources.scratch import pinned
 
 
 def monthly_category_sales(star: SalesStar) -> DataFrame:
@@ -54,6 +57,57 @@ def month_summary(star: SalesStar) -> DataFrame:
     )
 
 
+def daily_sales(star: SalesStar) -> DataFrame:
+    """Every day from a year's first sale to its last, with its past week's mean revenue."""
+    sold = star.totals("sale_date")
+    span = F.sequence(F.min("sale_date"), F.max("sale_date"))
+    days = sold.groupBy(F.year("sale_date")).agg(span.alias("span"))
+    week = Window.partitionBy(F.year("sale_date")).orderBy("sale_date").rowsBetween(-6, 0)
+    weekly_mean = rounded_ratio(F.col("week_revenue"), F.col("week_days"), places=2)
+    return (
+        days.select(F.explode("span").alias("sale_date"))
+        .join(sold, "sale_date", "left")
+        .select("sale_date", *(F.zeroifnull(name).alias(name) for name in ("sales", "revenue")))
+        .withColumns(
+            {"week_revenue": F.sum("revenue").over(week), "week_days": F.count("*").over(week)}
+        )
+        .select("sale_date", "sales", "revenue", weekly_mean.alias("weekly_mean_revenue"))
+        .orderBy("sale_date")
+    )
+
+
+def category_revenue_share(star: SalesStar) -> DataFrame:
+    """Each category's revenue, also in percent of all revenue, the greatest first."""
+    totals = pinned(star.totals("category_id", "category_name"))
+    overall = totals.agg(F.sum("revenue")).scalar()
+    share = rounded_ratio(F.col("revenue") * 100, F.col("overall"), places=2)
+    return (
+        totals.withColumn("overall", overall)
+        .select("category_id", "category_name", "revenue", share.alias("share_percent"))
+        .orderBy(F.desc("revenue"), "category_id")
+    )
+
+
+def store_core_range(star: SalesStar, percent: int = 80) -> DataFrame:
+    """Per store, its sold products and the fewest of them that earn ``percent`` of its revenue."""
+    earned = pinned(
+        star.totals("store_id", "product_key").select("store_id", "product_key", "revenue")
+    )
+    best_first = OrderedGroups(earned, ["store_id"], [-F.col("revenue")], "product_key")
+    store_totals = earned.groupBy("store_id").agg(F.sum("revenue").alias("store_revenue"))
+    running = best_first.running_sum(F.col("revenue"), "so_far")
+    is_needed = (F.col("so_far") - F.col("revenue")) * 100 < F.col("store_revenue") * percent
+    return (
+        lookup(running, store_totals, "store_id", spread_by="product_key", keys_like=earned)
+        .groupBy("store_id")
+        .agg(
+            F.count("*").alias("sold_products"),
+            F.count_if(is_needed).alias("core_products"),
+            money_sum("revenue").alias("revenue"),
+        )
+    )
+
+
 def store_monthly_growth(star: SalesStar) -> DataFrame:
     """Each store name's monthly revenue against its last earlier month with sales that year."""
     return (
@@ -101,13 +155,16 @@ def category_average_price(star: SalesStar) -> DataFrame:
 
 def weekday_sales(star: SalesStar) -> DataFrame:
     """The number, revenue and mean amount of sales on each day of the week, from Sunday on."""
-    mean = rounded_ratio(F.col("total_revenue"), F.col("number_of_sales"))
     return (
-        star.totals("sale_date")
-        .groupBy(day_of_week("sale_date").alias("weekday"), day_name("sale_date").alias("day_name"))
-        .agg(F.sum("sales").alias("number_of_sales"), money_sum("revenue").alias("total_revenue"))
+        star.with_column("weekday", day_of_week("sale_date"))
+        .totals("weekday")
         .orderBy("weekday")
-        .select("day_name", "number_of_sales", "total_revenue", mean.alias("avg_order_value"))
+        .select(
+            weekday_name("weekday").alias("day_name"),
+            F.col("sales").alias("number_of_sales"),
+            F.col("revenue").alias("total_revenue"),
+            rounded_ratio(F.col("revenue"), F.col("sales")).alias("avg_order_value"),
+        )
     )
 
 
@@ -128,16 +185,17 @@ def price_versus_volume(star: SalesStar) -> DataFrame:
 def price_volume_correlation(star: SalesStar) -> DataFrame:
     """Per category, the Pearson correlation of its sold products' list prices and units.
 
-    Null where either does not vary, which is judged on the exact values.
+    Null where either does not vary, which is decided on the exact values.
     """
     varies = (F.min("price") < F.max("price")) & (F.min("units") < F.max("units"))
     spread = F.stddev_pop("price") * F.stddev_pop("units")
+    correlation = F.try_divide(F.covar_pop("price", "units"), spread)
     return (
         star.totals("category_id", "category_name", "product_key", "price")
         .groupBy("category_id", "category_name")
         .agg(
             F.count("*").alias("products"),
-            F.when(varies, F.try_divide(F.covar_pop("price", "units"), spread)).alias("correlation"),
+            F.when(varies, correlation).alias("correlation"),
         )
     )
 
@@ -153,7 +211,9 @@ def revenue_forecast(star: SalesStar) -> DataFrame:
 
 def store_revenue_forecast(star: SalesStar) -> DataFrame:
     """Each store's trend line through its months that have sales, and its next value."""
-    trend = linear_trend(star.totals("store_id", "sale_month"), ["store_id"], "sale_month", "revenue")
+    trend = linear_trend(
+        star.totals("store_id", "sale_month"), ["store_id"], "sale_month", "revenue"
+    )
     return trend.withColumnsRenamed({"periods": "months", "forecast": "predicted_revenue"})
 
 
@@ -182,6 +242,6 @@ def _store_months(star: SalesStar) -> DataFrame:
     return star.totals("store_name", "sale_month").withColumn("year", F.year("sale_month"))
 
 
-def _months_of_year():
+def _months_of_year() -> WindowSpec:
     """A window of at most twelve rows, however much a store sells."""
     return Window.partitionBy("store_name", "year").orderBy("sale_month")

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.catalog.views import category_names, placed_listings, store_names
@@ -11,7 +11,7 @@ from stallbook.functions.money import MONEY_TOTAL, sale_amount
 from stallbook.mart.tables import DIM_CATEGORY, DIM_PRODUCT, DIM_STORE, FACT_SALES
 from stallbook.operators.joins import add_up, lookup_totals
 from stallbook.sources.exports import Exports
-from stallbook.sources.warehouse import Snapshot
+from stallbook.sources.warehouse import Snapshot, Warehouse
 
 _AMOUNTS = ("sales", "units", "revenue", "price_total")
 
@@ -30,6 +30,15 @@ class SalesStar:
     stores: DataFrame
     categories: DataFrame
 
+    @classmethod
+    def open(
+        cls, spark: SparkSession, source_dir: str, warehouse_dir: str | None, year: int
+    ) -> "SalesStar":
+        """A year's sales from the warehouse's mart if there is one, otherwise from the exports."""
+        if warehouse_dir and FACT_SALES in (mart := Warehouse(spark, warehouse_dir).snapshot()):
+            return cls.from_mart(mart).during(Period.year(year))
+        return cls.from_exports(Exports(spark, source_dir), year)
+
     @classmethod
     def from_mart(cls, mart: Snapshot) -> "SalesStar":
         return cls(
@@ -40,7 +49,9 @@ class SalesStar:
         )
 
     @classmethod
-    def from_exports(cls, exports: Exports, year: int, sales: DataFrame | None = None) -> "SalesStar":
+    def from_exports(
+        cls, exports: Exports, year: int, sales: DataFrame | None = None
+    ) -> "SalesStar":
         """The star of the exported sales, or of the given ones, over the exported catalog."""
         sales = exports.sales if sales is None else sales
         stores, categories = exports.stores, exports.categories
@@ -74,6 +85,10 @@ class SalesStar:
         months = F.col("sale_month").between(period.first.replace(day=1), period.last)
         return replace(self, facts=self.facts.where(period.covers("sale_date") & months))
 
+    def with_column(self, name: str, value: Column) -> "SalesStar":
+        """The star with a column derived from the facts, to total by."""
+        return replace(self, facts=self.facts.withColumn(name, value))
+
     def totals(self, *by: str) -> DataFrame:
         """Totals per combination of the columns ``by``, which are the facts' or any dimension's.
 

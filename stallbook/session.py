@@ -38,8 +38,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
 
     Returns their results in order. A failure is raised only after all steps have ended.
     """
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
-        ]
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in running]

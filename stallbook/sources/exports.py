@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.sources import tables
+from stallbook.sources.files import Folder
 from stallbook.sources.schema import Table
 
 _BY_NAME = {table.name: table for table in tables.EXPORTED_TABLES}
@@ -21,6 +22,11 @@ class Exports:
         table = _BY_NAME[table] if isinstance(table, str) else table
         return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.name}.parquet")
 
+    def present(self) -> list[Table]:
+        """The declared tables that this folder has an export of."""
+        folder = Folder(self.spark, self.folder)
+        return [table for name, table in _BY_NAME.items() if folder.exists(f"{name}.parquet")]
+
     def stream(self, table: Table, files_per_batch: int) -> DataFrame:
         """The table as a stream that takes up each of its files once."""
         # A file stream refuses the path of a single file, but accepts a pattern matching one.

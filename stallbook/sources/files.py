@@ -22,6 +22,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(location))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The name that sorts last among the files matching a glob pattern, if there are any."""
+        matches = self._files.globStatus(self._locate(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 

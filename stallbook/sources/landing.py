@@ -11,16 +11,19 @@ CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def landed_records(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+def landed_records(
+    spark: SparkSession, folder: str, files_per_batch: int, csv_line_end: str | None = None
+) -> DataFrame:
     """A stream of the records in all ``.csv`` and ``.json`` files under ``folder``.
 
-    Each file is taken up once. JSON files hold one record per line.
+    Each file is taken up once. JSON files hold one record per line. A CSV file's line end is
+    detected, and if it is CRLF then a CRLF inside a value is read as LF; naming the line end in
+    ``csv_line_end`` keeps even those as they are.
     """
 
     def reader(suffix: str):
@@ -32,6 +35,6 @@ def landed_records(spark: SparkSession, folder: str, files_per_batch: int) -> Da
         )
 
     # CSV has one spelling for empty and absent, and an upload always has the payload column.
-    uploads = reader("csv").options(**CSV_DIALECT).csv(folder)
+    uploads = reader("csv").options(**CSV_DIALECT).csv(folder, lineSep=csv_line_end)
     uploads = uploads.withColumn("raw_data", F.coalesce("raw_data", F.lit("")))
     return uploads.unionByName(reader("json").json(folder))

@@ -1,0 +1,18 @@
+"""The tables as Spark SQL views, for questions that no job answers."""
+
+from stallbook.sources.exports import Exports
+from stallbook.sources.warehouse import Warehouse
+
+
+def register_views(exports: Exports, warehouse: Warehouse | None = None) -> None:
+    """Make a temporary view of each exported table, and of each table in the warehouse.
+
+    A stored table takes the place of an export of the same name. The views stay on the version
+    that is current now.
+    """
+    for table in exports.present():
+        exports.read(table).createOrReplaceTempView(table.name)
+    if warehouse:
+        snapshot = warehouse.snapshot()
+        for name in snapshot.tables:
+            snapshot.read(name).createOrReplaceTempView(name)

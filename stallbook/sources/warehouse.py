@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from hashlib import sha256
+from itertools import compress
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,18 +32,24 @@ class StoredTable:
     """A manifest's entry for one table. Its ``notes`` last until the table is replaced."""
 
     types: dict[str, str]
+    partition_by: str | None
     folders: list[str]
     notes: dict[str, int]
 
+    @property
+    def partitions(self) -> list[str]:
+        """Each folder's partition value as text; the empty text if there are no partitions."""
+        return [folder.partition(f"/{self.partition_by}=")[2] for folder in self.folders]
+
 
 class Snapshot:
     """All tables as of one version. ``batches`` holds the last batch id of each stream."""
 
-    def __init__(self, root: Folder):
+    def __init__(self, root: Folder, version: int | None = None):
         self._root = root
         self.spark = root.spark
-        versions = root.names("versions")
-        manifest = json.loads(root.read_text(f"versions/{versions[-1]}")) if versions else {}
+        name = root.last_match("versions/*.json") if version is None else _manifest_name(version)
+        manifest = json.loads(root.read_text(f"versions/{name}")) if name else {}
         self.version: int = manifest.get("version", 0)
         self.batches: dict[str, int] = manifest.get("batches", {})
         self.tables = {
@@ -83,7 +90,7 @@ class Change(Snapshot):
 
     def create(self, table: Table) -> None:
         """Add an empty typed table. An existing one is left alone."""
-        self.tables.setdefault(table.name, StoredTable(_types(table), [], {}))
+        self.tables.setdefault(table.name, _stored(table, []))
 
     def drop(self, table: Table) -> None:
         self.tables.pop(table.name, None)
@@ -107,10 +114,10 @@ class Change(Snapshot):
         """Add ``rows`` in place of the partitions with the given date or integer values."""
         self.create(table)
         stored = self.tables[table.name]
-        if not _types(table).items() <= stored.types.items():
+        if not table.types.items() <= stored.types.items():
             raise ValueError(f"{table.name} is stored as {stored.types}, not as ({table.ddl})")
-        outdated = tuple(f"/{table.partition_by}={value}" for value in values)
-        kept = [folder for folder in stored.folders if not folder.endswith(outdated)]
+        outdated = {str(value) for value in values}
+        kept = list(compress(stored.folders, (part not in outdated for part in stored.partitions)))
         written = self._write(table, rows)
         self.tables[table.name] = replace(stored, folders=kept + written.folders)
         return self._read(table.name, written)
@@ -136,7 +143,7 @@ class Change(Snapshot):
             self._root.create_text(receipt, json.dumps(asdict(self.tables[name])))
 
     def _write(self, table: Table, rows: DataFrame) -> StoredTable:
-        load = f"load_id=v{self.version + 1}-{uuid4().hex}"
+        load = _load_name(self.version + 1)
         location = f"tables/{table.name}/{load}"
         table.typed(rows).write.parquet(
             f"{self._root.path}/{location}", partitionBy=table.partition_by
@@ -144,7 +151,7 @@ class Change(Snapshot):
         folders = [load]
         if table.partition_by:
             folders = [f"{load}/{partition}" for partition in self._root.names(location)]
-        return StoredTable(_types(table), folders, {})
+        return _stored(table, folders)
 
 
 class Warehouse:
@@ -165,6 +172,27 @@ class Warehouse:
     def __contains__(self, table: Table) -> bool:
         return table in self.snapshot()
 
+    def stale_folders(self, keep_versions: int = 2) -> list[str]:
+        """The load folders that none of the last versions uses, for a retention policy to remove.
+
+        Folders written for the next version are never listed, as their run may still finish.
+        """
+        if keep_versions < 1:
+            raise ValueError("the latest version must be kept")
+        latest = self.snapshot().version
+        in_use = {
+            (name, folder.partition("/")[0])
+            for version in range(max(1, latest - keep_versions + 1), latest + 1)
+            for name, stored in Snapshot(self._root, version).tables.items()
+            for folder in stored.folders
+        }
+        return [
+            f"{self.folder}/tables/{name}/{load}"
+            for name in self._root.names("tables")
+            for load in self._root.names(f"tables/{name}")
+            if (name, load) not in in_use and _version_of(load) <= latest
+        ]
+
     @contextmanager
     def change(self, run_id: str | None = None) -> Iterator[Change]:
         """Publish everything that the block writes as one version, or nothing if it raises.
@@ -176,8 +204,20 @@ class Warehouse:
         version = change.version + 1
         tables = {name: asdict(stored) for name, stored in change.tables.items()}
         manifest = {"version": version, "batches": change.batches, "tables": tables}
-        self._root.create_text(f"versions/{version:010d}.json", json.dumps(manifest, indent=1))
+        self._root.create_text(f"versions/{_manifest_name(version)}", json.dumps(manifest))
+
+
+def _load_name(version: int) -> str:
+    return f"load_id=v{version}-{uuid4().hex}"
+
+
+def _version_of(load_name: str) -> int:
+    return int(load_name.removeprefix("load_id=v").partition("-")[0])
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
-def _types(table: Table) -> dict[str, str]:
-    return {field.name: field.type for field in table.fields}
+def _stored(table: Table, folders: list[str]) -> StoredTable:
+    return StoredTable(table.types, table.partition_by, folders, notes={})

@@ -6,15 +6,22 @@ tables, and share no code with the jobs, which the tests hold against them. A li
 """
 
 import re
+from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _INCLUDE = re.compile(r"^-- with (\w+/(\w+))$", re.MULTILINE)
 
 
+def statement_for(job: Callable) -> str | None:
+    """The statement beside a job, if its result can be stated exactly."""
+    path = f"{job.__module__.split('.')[1]}/{job.__name__}"
+    return statement(path) if _file(path).is_file() else None
+
+
 def statement(path: str) -> str:
     """The whole statement for a path such as ``sales/top_products``."""
-    package, name = path.split("/")
-    return with_includes((files(f"stallbook.{package}") / "sql" / f"{name}.sql").read_text("utf-8"))
+    return with_includes(_file(path).read_text("utf-8"))
 
 
 def with_includes(text: str) -> str:
@@ -25,3 +32,8 @@ def with_includes(text: str) -> str:
     body, has_own = re.subn(r"^WITH (?:RECURSIVE )?", ", ", text, count=1, flags=re.MULTILINE)
     keyword = "WITH RECURSIVE" if has_own and "WITH RECURSIVE" in text else "WITH"
     return f"{keyword} {', '.join(subqueries)}\n{body}"
+
+
+def _file(path: str) -> Traversable:
+    package, name = path.split("/")
+    return files(f"stallbook.{package}") / "sql" / f"{name}.sql"

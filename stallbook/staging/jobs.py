@@ -1,15 +1,18 @@
 """Staging jobs, run on a folder of exports or, for ingestion, on the landing folder."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.catalog.changes import current
 from stallbook.defaults import RUN_TIME
 from stallbook.sources.exports import Exports
+from stallbook.sources.landing import landed_records
 from stallbook.sources.tables import STAGING
 from stallbook.sources.warehouse import Warehouse
 from stallbook.staging import loads, offers
+from stallbook.streaming.runner import FILES_PER_BATCH, run_stream
 
 
 def staging_file_ingest(
@@ -18,10 +21,12 @@ def staging_file_ingest(
     *,
     warehouse_dir: str | None = None,
     run_time: datetime = RUN_TIME,
+    csv_line_end: str | None = None,
 ) -> DataFrame:
     """Stage the new CSV and JSON files of a landing folder, and tell what became of each record."""
     warehouse = Warehouse(spark, warehouse_dir)
-    loads.ingest_landing(warehouse, landing_dir, run_time)
+    records = landed_records(spark, landing_dir, FILES_PER_BATCH, csv_line_end)
+    run_stream(records, warehouse, "landing", partial(loads.stage_records, run_time=run_time))
     return loads.landing_outcomes(warehouse.snapshot())
 
 
@@ -30,6 +35,11 @@ def pending_imports(spark: SparkSession, source_dir: str) -> DataFrame:
     return offers.pending_imports(Exports(spark, source_dir).staging)
 
 
+def import_quality_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show which source systems send the waiting offers that cannot be used as they are."""
+    return offers.quality_by_source(offers.screen_pending(Exports(spark, source_dir).staging))
+
+
 def clean_imports(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:

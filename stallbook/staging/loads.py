@@ -6,18 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.payloads import is_json
-from stallbook.operators.constraints import first_broken, rules_of
 from stallbook.operators.keys import append_with_keys
 from stallbook.operators.merge import append_absent, apply_defaults
 from stallbook.operators.quarantine import REASON, accepted, quarantine
 from stallbook.session import side_by_side
-from stallbook.sources.landing import landed_records
 from stallbook.sources.schema import Field, Table
 from stallbook.sources.scratch import pinned
 from stallbook.sources.tables import STAGING
-from stallbook.sources.warehouse import Change, Snapshot, Warehouse
+from stallbook.sources.warehouse import Change, Snapshot
 from stallbook.staging import offers
-from stallbook.streaming.runner import FILES_PER_BATCH, run_stream
 
 CLEANED_IMPORTS = "cleaned_imports"
 UNREADABLE_IMPORTS = "unreadable_imports"
@@ -29,31 +26,20 @@ REFUSED_RECORDS = "refused_records"
 SOURCE_ID = Field("source_id", "bigint")
 
 
-def ingest_landing(warehouse: Warehouse, landing_dir: str, run_time: datetime) -> None:
-    """Stage the records of all landed files that no earlier run has taken up."""
-    records = landed_records(warehouse.spark, landing_dir, FILES_PER_BATCH)
-    run_stream(
-        records, warehouse, "landing", lambda change, batch: stage_records(change, batch, run_time)
-    )
-
-
 def stage_records(change: Change, records: DataFrame, run_time: datetime) -> None:
     """Append landed records as pending rows under new ids; set aside those that are not JSON."""
-    reason = F.coalesce(
-        F.when(F.col("unparsed").isNotNull(), "unparsed_record"),
-        first_broken(rules_of([STAGING["source_system"], STAGING["raw_data"]])),
-        F.when(~is_json(F.col("raw_data")), "not_json"),
-    )
+    holds_json = is_json(F.col("raw_data")).eqNullSafe(True)
+    reason = F.when(F.col("unparsed").isNotNull(), "unparsed_record").when(~holds_json, "not_json")
     # Senders' ids may repeat or be missing. Once pinned, this number tells any two records apart.
-    judged = pinned(
+    screened = pinned(
         records.withColumnRenamed("id", SOURCE_ID.name).withColumns(
             {REASON: reason, "_record": F.monotonically_increasing_id()}
         )
     )
-    refused = judged.dropna(subset=REASON).drop("_record")
+    refused = screened.dropna(subset=REASON).drop("_record")
     change.create(STAGING)
     change.add_column(STAGING, SOURCE_ID)
-    rows = apply_defaults(accepted(judged), STAGING, run_time)
+    rows = apply_defaults(accepted(screened), STAGING, run_time)
     side_by_side(
         change.spark,
         lambda: append_with_keys(
@@ -82,22 +68,24 @@ def store_cleaned(change: Change, staging: DataFrame) -> None:
     """Add the readable pending offers to the cleaned imports, and quarantine the others."""
     side_by_side(
         change.spark,
-        lambda: append_absent(change, CLEANED_IMPORTS, offers.cleaned(offers.judge_pending(staging)), "id"),
+        lambda: append_absent(
+            change, CLEANED_IMPORTS, offers.cleaned(offers.screen_pending(staging)), "id"
+        ),
         lambda: quarantine_unreadable(change, staging),
     )
 
 
 def quarantine_unreadable(change: Change, staging: DataFrame) -> None:
-    judged = offers.judge_pending(staging)
-    quarantine(change, UNREADABLE_IMPORTS, judged.select(*STAGING.columns, REASON), "id")
+    screened = offers.screen_pending(staging)
+    quarantine(change, UNREADABLE_IMPORTS, screened.select(*STAGING.columns, REASON), "id")
 
 
 def store_as_products(change: Change, staging: DataFrame, categories: DataFrame) -> None:
     """Add the pending offers that make a product to the imported ones; quarantine the others."""
-    judged = offers.judge_as_products(staging)
-    products = offers.as_products(judged, categories)
+    screened = offers.screen_as_products(staging)
+    products = offers.as_products(screened, categories)
     side_by_side(
         change.spark,
         lambda: append_absent(change, IMPORTED_PRODUCTS, products, "import_id"),
-        lambda: quarantine(change, UNFIT_IMPORTS, judged.select(*STAGING.columns, REASON), "id"),
+        lambda: quarantine(change, UNFIT_IMPORTS, screened.select(*STAGING.columns, REASON), "id"),
     )

@@ -31,14 +31,14 @@ def pending_imports(staging: DataFrame) -> DataFrame:
     )
 
 
-def judge_pending(staging: DataFrame) -> DataFrame:
+def screen_pending(staging: DataFrame) -> DataFrame:
     """The pending rows with their ``offer``, and the ``REASON`` if it is unreadable."""
     return _with_offer(staging.where(is_pending())).withColumn(REASON, _flaw())
 
 
-def cleaned(judged: DataFrame) -> DataFrame:
-    """The readable offers of ``judge_pending``, typed, with negative numbers raised to 0."""
-    return accepted(judged).select(
+def cleaned(screened: DataFrame) -> DataFrame:
+    """The readable offers of ``screen_pending``, typed, with negative numbers raised to 0."""
+    return accepted(screened).select(
         "id",
         "offer.product_name",
         _price().alias("raw_price"),
@@ -48,6 +48,17 @@ def cleaned(judged: DataFrame) -> DataFrame:
     )
 
 
+def quality_by_source(screened: DataFrame) -> DataFrame:
+    """Per source system: its offers in ``screen_pending``, the unreadable, and those to correct."""
+    has_negatives = F.col(REASON).isNull() & ((_price() < 0) | (_stock() < 0))
+    return screened.groupBy("source_system").agg(
+        F.count("*").alias("offers"),
+        F.count(REASON).alias("unreadable"),
+        F.count_if(has_negatives).alias("corrected"),
+        F.max("imported_at").alias("last_imported_at"),
+    )
+
+
 def processed(staging: DataFrame, run_time: datetime) -> DataFrame:
     """The staging rows with each pending one marked ``success`` or, with the reason, ``failed``."""
     pending = is_pending()
@@ -59,38 +70,43 @@ def processed(staging: DataFrame, run_time: datetime) -> DataFrame:
     return (
         _with_offer(staging, only_where=pending)
         .withColumn(REASON, _flaw())
-        .withColumns({name: F.when(pending, new).otherwise(F.col(name)) for name, new in outcome.items()})
+        .withColumns(
+            {name: F.when(pending, new).otherwise(F.col(name)) for name, new in outcome.items()}
+        )
         .select(staging.columns)
     )
 
 
-def judge_as_products(staging: DataFrame) -> DataFrame:
-    """As ``judge_pending``, but an offer also needs a name and a price fit for a product."""
+def screen_as_products(staging: DataFrame) -> DataFrame:
+    """As ``screen_pending``, but an offer also needs a name and a price fit for a product."""
     name = only_if_string(F.col("raw_data"), "product_name", F.col("offer.product_name"))
     name_fits = F.length(name) <= PRODUCTS["name"].max_length
     price_fits = (_price() > -MONEY_LIMIT) & (_price() < MONEY_LIMIT)
     misfit = F.when(~name_fits.eqNullSafe(True), "bad_name").when(
         ~price_fits.eqNullSafe(True), "bad_price"
     )
-    return judge_pending(staging).withColumn(REASON, F.coalesce(REASON, misfit))
+    return screen_pending(staging).withColumn(REASON, F.coalesce(REASON, misfit))
 
 
-def as_products(judged: DataFrame, categories: DataFrame) -> DataFrame:
-    """The fit offers of ``judge_as_products`` in the form of products, without a store.
+def as_products(screened: DataFrame, categories: DataFrame) -> DataFrame:
+    """The fit offers of ``screen_as_products`` in the form of products, without a store.
 
     Of several categories with the offer's category name, the one with the lowest id is taken.
     """
     raw = F.col("raw_data")
     omits_stock = F.col("offer.stock").isNull() & ~has_key(raw, "stock")
-    stock = F.when(omits_stock, PRODUCTS["stock_quantity"].default).otherwise(at_least_zero(_stock()))
-    offers = accepted(judged).select(
+    default_stock = PRODUCTS["stock_quantity"].default
+    stock = F.when(omits_stock, default_stock).otherwise(at_least_zero(_stock()))
+    offers = accepted(screened).select(
         F.col("id").alias("import_id"),
         F.col("offer.product_name").alias("name"),
         at_least_zero(_price()).cast(MONEY).alias("price"),
         stock.alias("stock_quantity"),
         only_if_string(raw, "category", F.col("offer.category")).alias("category"),
     )
-    by_name = categories.groupBy(F.col("name").alias("category")).agg(F.min("id").alias("category_id"))
+    by_name = categories.groupBy(F.col("name").alias("category")).agg(
+        F.min("id").alias("category_id")
+    )
     return (
         lookup(offers, by_name, "category", "left", spread_by="import_id")
         .drop("category")

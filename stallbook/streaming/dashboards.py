@@ -50,7 +50,9 @@ LIVE_STOCK = Table(
 )
 
 
-def add_store_sales(change: Change, sales: DataFrame, products: DataFrame, stores: DataFrame) -> None:
+def add_store_sales(
+    change: Change, sales: DataFrame, products: DataFrame, stores: DataFrame
+) -> None:
     """Add a batch of sales to the totals per store and month."""
     increments = definitions.monthly_store_sales(sales, products, stores)
     accumulate(change, LIVE_STORE_SALES, increments, definitions.MONTHLY_STORE_AMOUNTS.values())
@@ -59,7 +61,8 @@ def add_store_sales(change: Change, sales: DataFrame, products: DataFrame, store
 def add_product_sales(change: Change, batch: SalesStar, k: int) -> None:
     """Add a batch of sales to the totals per product, and rank the months that it touched anew."""
     amounts = {"units": "total_sold", "revenue": "total_revenue"}
-    increments = batch.totals("sale_month", "product_name", "store_name").withColumnsRenamed(amounts)
+    totals = batch.totals("sale_month", "product_name", "store_name")
+    increments = totals.withColumnsRenamed(amounts)
     touched = accumulate(change, LIVE_PRODUCT_SALES, increments, amounts.values())
     order = [F.desc("total_sold"), "product_name", "store_name"]
     ranking = top_per_group(touched, ["sale_month"], order, k, "sales_rank")

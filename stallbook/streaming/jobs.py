@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.catalog.views import category_names, placed_listings, store_names
 from stallbook.defaults import YEAR
-from stallbook.functions.dates import Period
 from stallbook.mart.jobs import dim_product_load
 from stallbook.mart.tables import DIM_PRODUCT
 from stallbook.sales.star import SalesStar
@@ -30,7 +29,8 @@ def stream_clean_imports(
 ) -> DataFrame:
     """Clean staged offers as they come in, setting the unreadable aside."""
     shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
-    return _follow(shop, STAGING, warehouse, CLEANED_IMPORTS, store_cleaned, every).read(CLEANED_IMPORTS)
+    cleaned = _follow(shop, STAGING, warehouse, CLEANED_IMPORTS, store_cleaned, every)
+    return cleaned.read(CLEANED_IMPORTS)
 
 
 def stream_fact_sales(
@@ -47,7 +47,7 @@ def stream_fact_sales(
     def step(change: Change, feed: DataFrame) -> None:
         placed = placed_listings(shop.products, shop.stores, shop.categories)
         products = placed.select("product_id", "store_id", "category_id")
-        live_facts.load_deliveries(change, feed, products, Period.year(year))
+        live_facts.load_deliveries(change, feed, products, year)
 
     loaded = _follow(shop, SALES_FEED, warehouse, live_facts.LIVE_FACTS.name, step, every)
     return live_facts.current_facts(loaded).drop("delivery_id", "sale_month")
@@ -124,7 +124,12 @@ def stream_stock_trend(
 
 
 def _follow(
-    shop: Exports, source: Table, warehouse: Warehouse, name: str, step: BatchStep, every: str | None
+    shop: Exports,
+    source: Table,
+    warehouse: Warehouse,
+    name: str,
+    step: BatchStep,
+    every: str | None,
 ) -> Snapshot:
     run_stream(shop.stream(source, FILES_PER_BATCH), warehouse, name, step, every)
     return warehouse.snapshot()

@@ -8,14 +8,15 @@ under the same sales key, and the delivery that it displaces is noted for reader
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.dates import Period, month_start
+from stallbook.functions.dates import month_start
 from stallbook.functions.money import sale_amount
 from stallbook.mart.tables import FACT_SALES
+from stallbook.operators.joins import narrowed_to
 from stallbook.operators.keys import append_with_keys
 from stallbook.operators.layout import gathered
-from stallbook.operators.merge import first_per_key, narrowed_to
+from stallbook.operators.merge import first_per_key
 from stallbook.operators.quarantine import accepted, quarantine
-from stallbook.sales.deliveries import judge_deliveries
+from stallbook.sales.deliveries import screen_deliveries
 from stallbook.session import side_by_side
 from stallbook.sources.schema import Field, Table
 from stallbook.sources.scratch import pinned
@@ -48,15 +49,15 @@ def current_facts(snapshot: Snapshot) -> DataFrame:
     return snapshot.read(LIVE_FACTS).join(snapshot.read(DISPLACED), "delivery_id", "left_anti")
 
 
-def load_deliveries(change: Change, feed: DataFrame, products: DataFrame, calendar: Period) -> None:
+def load_deliveries(change: Change, feed: DataFrame, products: DataFrame, year: int) -> None:
     """Load a batch of the sales feed, given the ``product_id``, store and category of products."""
     change.create(LIVE_FACTS)
     change.create(DISPLACED)
-    judged = pinned(judge_deliveries(feed, products, calendar))
+    screened = pinned(screen_deliveries(feed, products, [year]))
     side_by_side(
         change.spark,
-        lambda: _store_earliest(change, accepted(judged)),
-        lambda: quarantine(change, REFUSED_LIVE_DELIVERIES, judged, "delivery_id"),
+        lambda: _store_earliest(change, accepted(screened)),
+        lambda: quarantine(change, REFUSED_LIVE_DELIVERIES, screened, "delivery_id"),
     )
 
 

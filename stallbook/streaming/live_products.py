@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stallbook.mart.dimensions import product_rows
 from stallbook.mart.tables import DIM_PRODUCT
 from stallbook.mart.upserts import latest_product_states, merge_into
-from stallbook.operators.merge import narrowed_to
+from stallbook.operators.joins import narrowed_to
 from stallbook.sources.schema import Field
 from stallbook.sources.warehouse import Change
 
@@ -42,4 +42,6 @@ def merge_product_changes(
             }
         )
     )
-    merge_into(change, LIVE_DIM_PRODUCT, product_rows(newer, stores, categories), keep=_FROM_FEED.name)
+    merge_into(
+        change, LIVE_DIM_PRODUCT, product_rows(newer, stores, categories), keep=_FROM_FEED.name
+    )

@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from stallbook.sources.schema import Table
 from stallbook.sources.scratch import scratch_scope
 from stallbook.sources.warehouse import Change, Warehouse
 
@@ -32,9 +33,15 @@ def run_stream(
         .start()
         .awaitTermination()
     )
+    if name not in warehouse.snapshot().batches:
+        # Nothing has ever arrived. An empty batch gives readers the stream's tables regardless.
+        with warehouse.change() as change:
+            step(change, Table.like(name, stream).empty(warehouse.spark))
 
 
-def exactly_once(warehouse: Warehouse, name: str, step: BatchStep) -> Callable[[DataFrame, int], None]:
+def exactly_once(
+    warehouse: Warehouse, name: str, step: BatchStep
+) -> Callable[[DataFrame, int], None]:
     """``step`` as a function for ``foreachBatch`` that ignores a batch it has already published."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:

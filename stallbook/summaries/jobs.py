@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from stallbook.defaults import YEAR
 from stallbook.functions.dates import month_number
-from stallbook.mart.tables import FACT_SALES
+from stallbook.operators.counts import row_counts
 from stallbook.sales.star import SalesStar
+from stallbook.session import side_by_side
 from stallbook.sources.exports import Exports
 from stallbook.sources.warehouse import Warehouse
-from stallbook.summaries import definitions, refresh
+from stallbook.summaries import refresh
 from stallbook.summaries.tables import (
     MONTHLY_STORE_CATEGORY_SALES,
     MONTHLY_STORE_SALES,
     STORE_CATEGORY_INVENTORY,
+    SUMMARIES,
 )
 
 
@@ -35,7 +37,9 @@ def store_category_inventory_refresh(
         _store_stock_summary(warehouse, shop, shop.products)
     key = ["store_id", "category_id"]
     stale = warehouse.read(STORE_CATEGORY_INVENTORY)
-    fresh = _store_stock_summary(warehouse, shop, refresh.repriced(shop.products, shop.product_feed))
+    fresh = _store_stock_summary(
+        warehouse, shop, refresh.repriced(shop.products, shop.product_feed)
+    )
     return stale.select(*key, F.col("total_value").alias("stale_value")).join(
         fresh.drop("store_name", "category_name"), key, "full"
     )
@@ -100,10 +104,25 @@ def store_sales_lookup(
     )
 
 
+def refresh_summaries(
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
+) -> DataFrame:
+    """Recompute all three summaries, publish them together, and count their rows."""
+    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    star = SalesStar.open(spark, source_dir, warehouse_dir, year)
+    with warehouse.change() as change:
+        side_by_side(
+            spark,
+            lambda: refresh.recompute_store_category_inventory(change, shop, shop.products),
+            lambda: refresh.recompute_monthly_store_sales(change, shop),
+            lambda: refresh.recompute_monthly_store_category_sales(change, star),
+        )
+    return row_counts(warehouse.snapshot().read, (summary.name for summary in SUMMARIES))
+
+
 def _store_stock_summary(warehouse: Warehouse, shop: Exports, products: DataFrame) -> DataFrame:
-    rows = definitions.store_category_inventory(products, shop.stores, shop.categories, shop.inventory)
     with warehouse.change() as change:
-        refresh.store_summary(change, STORE_CATEGORY_INVENTORY, rows)
+        refresh.recompute_store_category_inventory(change, shop, products)
     return warehouse.read(STORE_CATEGORY_INVENTORY)
 
 
@@ -111,8 +130,6 @@ def _mart_summary(warehouse: Warehouse, shop: Exports, year: int) -> DataFrame:
     """The stored summary, made first from the stored mart or, without one, from the exports."""
     if MONTHLY_STORE_CATEGORY_SALES not in warehouse:
         with warehouse.change() as change:
-            has_mart = FACT_SALES in change
-            star = SalesStar.from_mart(change) if has_mart else SalesStar.from_exports(shop, year)
-            rows = definitions.monthly_store_category_sales(star)
-            refresh.store_summary(change, MONTHLY_STORE_CATEGORY_SALES, rows)
+            star = SalesStar.open(shop.spark, shop.folder, warehouse.folder, year)
+            refresh.recompute_monthly_store_category_sales(change, star)
     return warehouse.read(MONTHLY_STORE_CATEGORY_SALES)

@@ -11,7 +11,8 @@ from stallbook.operators.constraints import breaks_any, require_valid, rules_of
 from stallbook.operators.layout import gathered
 from stallbook.operators.merge import absent, first_per_key, last_per_key, overwrite
 from stallbook.operators.quarantine import accepted, quarantine
-from stallbook.sales.deliveries import judge_deliveries
+from stallbook.sales.deliveries import screen_deliveries
+from stallbook.sales.star import SalesStar
 from stallbook.session import side_by_side
 from stallbook.sources.exports import Exports
 from stallbook.sources.schema import Table
@@ -19,7 +20,12 @@ from stallbook.sources.scratch import pinned
 from stallbook.sources.tables import PRODUCT_FEED, SALES
 from stallbook.sources.warehouse import Change
 from stallbook.summaries import definitions
-from stallbook.summaries.tables import ADDED_SALES, MONTHLY_STORE_SALES
+from stallbook.summaries.tables import (
+    ADDED_SALES,
+    MONTHLY_STORE_CATEGORY_SALES,
+    MONTHLY_STORE_SALES,
+    STORE_CATEGORY_INVENTORY,
+)
 
 REFUSED_SALES = "refused_sales"
 
@@ -27,22 +33,31 @@ REFUSED_SALES = "refused_sales"
 SUMMED_THROUGH = "summed_through"
 
 
-def store_summary(change: Change, summary: Table, rows: DataFrame) -> None:
-    """Replace a summary in full, provided that its key is unique."""
-    require_valid(change.replace(summary, rows), summary)
+def recompute_store_category_inventory(
+    change: Change, exports: Exports, products: DataFrame
+) -> None:
+    """Compute the stock summary in full, for the exported products or a later state of them."""
+    others = exports.stores, exports.categories, exports.inventory
+    _store(
+        change, STORE_CATEGORY_INVENTORY, definitions.store_category_inventory(products, *others)
+    )
+
+
+def recompute_monthly_store_category_sales(change: Change, star: SalesStar) -> None:
+    _store(change, MONTHLY_STORE_CATEGORY_SALES, definitions.monthly_store_category_sales(star))
 
 
 def add_sales(change: Change, exports: Exports, feed: DataFrame) -> None:
     """Record the first valid message of each unseen transaction. No summary changes yet."""
     change.create(ADDED_SALES)
     seen = exports.sales.select("id").union(change.read(ADDED_SALES).select("id"))
-    judged = pinned(judge_deliveries(feed, listings(exports.products).select("product_id")))
-    earliest = first_per_key(accepted(judged), "transaction_id", "delivery_id")
+    screened = pinned(screen_deliveries(feed, listings(exports.products).select("product_id")))
+    earliest = first_per_key(accepted(screened), "transaction_id", "delivery_id")
     new = absent(earliest.withColumnRenamed("transaction_id", "id"), seen, "id")
     side_by_side(
         change.spark,
         lambda: change.append(ADDED_SALES, new.withColumn("added_in", F.lit(change.version + 1))),
-        lambda: quarantine(change, REFUSED_SALES, judged, "delivery_id"),
+        lambda: quarantine(change, REFUSED_SALES, screened, "delivery_id"),
     )
 
 
@@ -52,7 +67,7 @@ def recompute_monthly_store_sales(change: Change, exports: Exports) -> None:
     if ADDED_SALES in change:
         sales = sales.union(absent(change.read(ADDED_SALES), sales, "id").select(SALES.columns))
     rows = definitions.monthly_store_sales(sales, exports.products, exports.stores)
-    store_summary(change, MONTHLY_STORE_SALES, gathered(rows, MONTHLY_STORE_SALES.partition_by))
+    _store(change, MONTHLY_STORE_SALES, gathered(rows, MONTHLY_STORE_SALES.partition_by))
     change.set_note(MONTHLY_STORE_SALES, SUMMED_THROUGH, change.version + 1)
 
 
@@ -77,3 +92,8 @@ def repriced(products: DataFrame, feed: DataFrame) -> DataFrame:
         F.col("product_id").alias("id"), "price", "status", "delivery_id"
     )
     return overwrite(products, last_per_key(usable, "id", "delivery_id"), "id", ["price", "status"])
+
+
+def _store(change: Change, summary: Table, rows: DataFrame) -> None:
+    """Replace a summary in full, provided that its key is unique."""
+    require_valid(change.replace(summary, rows), summary)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.sources.schema import Table
 from stallbook.sources.tables import EXPORTED_TABLES
+from stallbook.sources.warehouse import Warehouse
 
 DATA_DIR = Path(os.environ["TEST_DATA_DIR"])
 TINY = str(DATA_DIR / "sf0.001")
@@ -38,6 +39,7 @@ def large_table_settings(rows_per_task: int) -> dict[str, str]:
     return {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(64 * rows_per_task),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
     }
 
 
@@ -67,6 +69,10 @@ def arrow_table(table: Table, rows: Sequence[Mapping]) -> pa.Table:
     return pa.table(columns)
 
 
+def frame(spark: SparkSession, table: Table, rows: Sequence[Mapping]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(table, rows), table.ddl)
+
+
 def write_exports(folder: Path, **rows: Sequence[Mapping]) -> str:
     """A folder with every exported table; those not given are empty."""
     assert set(rows) <= {table.name for table in EXPORTED_TABLES}
@@ -77,6 +83,34 @@ def write_exports(folder: Path, **rows: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def one_product_shop(folder: Path, **rows: Sequence[Mapping]) -> str:
+    """Exports with store 1, category 1 and product 1, and the given further tables."""
+    catalog = {
+        "stores": [{"id": 1, "name": "corner shop"}],
+        "categories": [{"id": 1, "name": "kitchen"}],
+        "products": [{"id": 1, "store_id": 1, "category_id": 1, "name": "kettle", "price": "5"}],
+    }
+    return write_exports(folder, **catalog | rows)
+
+
+def sale(number: int, **changes) -> dict:
+    """A sale of one unit of product 1."""
+    plain = {
+        "product_id": 1, "sale_date": "2026-08-01", "quantity_sold": 1, "unit_price_at_sale": "5"
+    }
+    return {"id": number, **plain, **changes}
+
+
+def stop(*_arguments, **_options):
+    """Stands in for any step, to interrupt a job there."""
+    raise InterruptedError
+
+
+def contents_of(warehouse: Warehouse) -> dict[str, list[tuple]]:
+    snapshot = warehouse.snapshot()
+    return {name: rows_of(snapshot.read(name)) for name in snapshot.tables}
+
+
 def run_sql(sql: str, folder: str) -> duckdb.DuckDBPyRelation:
     database = duckdb.connect()
     for table in EXPORTED_TABLES:
@@ -86,22 +120,26 @@ def run_sql(sql: str, folder: str) -> duckdb.DuckDBPyRelation:
     return database.sql(sql)
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order that copes with nulls."""
-    return _sorted(map(tuple, frame.select(*columns or "*").collect()))
+    return _sorted(map(tuple, result.select(*columns or "*").collect()))
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str, ignore: Sequence[str] = ()) -> None:
+def assert_matches_sql(
+    result: DataFrame, sql: str, folder: str, ignore: Sequence[str] = ()
+) -> None:
     """Same columns, types and rows; in the same order too if the statement ends with one."""
     relation = run_sql(sql, folder)
     types = [str(kind).lower() for kind in relation.types]
-    assert frame.dtypes == [
-        (name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(relation.columns, types, strict=True)
+    assert result.dtypes == [
+        (name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(
+            relation.columns, types, strict=True
+        )
     ]
-    kept = [index for index, name in enumerate(frame.columns) if name not in ignore]
+    kept = [index for index, name in enumerate(result.columns) if name not in ignore]
     actual, expected = (
         [tuple(row[index] for index in kept) for row in rows]
-        for rows in (frame.collect(), relation.fetchall())
+        for rows in (result.collect(), relation.fetchall())
     )
     if not re.search(r"\nORDER BY .*\n\Z", sql):
         actual, expected = _sorted(actual), _sorted(expected)
@@ -111,10 +149,10 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str, ignore: Sequence
             assert got == tuple(_tolerant(value) for value in wanted)
 
 
-def final_plan(frame: DataFrame) -> str:
+def final_plan(result: DataFrame) -> str:
     """The physical plan after running the query, with all adaptive decisions made."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def _tolerant(value):
