@@ -20,7 +20,7 @@ from stallbook.operators.pairs import anchored_pairs
 from stallbook.sales.star import SalesStar
 from stallbook.sources.scratch import pinned
 
-FIRST_CONTENDERS = 256
+FIRST_CONTENDERS = 128
 
 
 def basket_pairs(

@@ -97,7 +97,7 @@ def inventory_moving_average(inventory: DataFrame) -> DataFrame:
     smoothed = history.moving_average(
         F.col("quantity"), MOVING_AVERAGE_RECORDS, "moving_avg_3steps"
     )
-    return smoothed.orderBy("product_id", F.asc_nulls_last("last_updated"), "inventory_id")
+    return history.in_order(smoothed)
 
 
 def cumulative_inventory_value(

@@ -1,6 +1,6 @@
 """Customers who buy across stores, who have just registered, and who keep coming back."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.catalog.prices import is_above_category_mean, with_category_mean
@@ -12,19 +12,43 @@ from stallbook.sales.operational import placed_sales
 from stallbook.sources.exports import Exports
 
 MIN_PURCHASES = 2
-MIN_STORES = 2
 
 
-def cross_store_customers(exports: Exports, period: Period) -> DataFrame:
-    """Repeat buyers across stores against all other customers, by what they pay.
+def cross_store_customers(
+    exports: Exports, period: Period, min_purchases: int = MIN_PURCHASES
+) -> DataFrame:
+    """Registered customers who bought repeatedly and in several stores, against all others.
 
-    ``premium_share`` is the share of units whose product is listed above the mean active price
-    of its category.
+    A purchase is a basket, or a sale without one. ``premium_share`` is the share of units whose
+    product is listed above the mean active price of its category.
     """
-    cohort = F.when(_buys_across_stores(), "cross_store").otherwise("other")
+    lines = _sales_with_premium(exports, period).select(
+        "customer_id",
+        "basket_id",
+        F.lit(1).alias("sales"),
+        F.col("quantity_sold").alias("units"),
+        F.when(F.col("is_premium"), F.col("quantity_sold")).otherwise(0).alias("premium_units"),
+        F.col("unit_price_at_sale").alias("price_total"),
+        sale_amount().alias("revenue"),
+        F.col("store_id").alias("lowest_store"),
+        F.col("store_id").alias("highest_store"),
+    )
+    amounts = ("sales", "units", "premium_units", "price_total", "revenue")
+    figures = [
+        *(F.sum(name).alias(name) for name in amounts),
+        F.min("lowest_store").alias("lowest_store"),
+        F.max("highest_store").alias("highest_store"),
+    ]
+    purchases = F.sum(F.when(F.col("basket_id").isNull(), F.col("sales")).otherwise(1))
+    is_repeat = F.col("purchases") >= min_purchases
+    is_spread = F.col("lowest_store") < F.col("highest_store")
     return (
-        _profiles(exports, period)
-        .groupBy(cohort.alias("cohort"))
+        lines.groupBy("customer_id", "basket_id")
+        .agg(*figures)
+        .groupBy("customer_id")
+        .agg(purchases.alias("purchases"), *figures)
+        .join(exports.customers, "customer_id", "left_semi")
+        .groupBy(F.when(is_repeat & is_spread, "cross_store").otherwise("other").alias("cohort"))
         .agg(
             F.count("*").alias("customers"),
             F.sum("purchases").alias("purchases"),
@@ -35,22 +59,38 @@ def cross_store_customers(exports: Exports, period: Period) -> DataFrame:
     )
 
 
-def cross_store_buying_patterns(exports: Exports, period: Period) -> DataFrame:
-    """Each repeat buyer across stores, with the category that they spent most in."""
-    return (
-        _profiles(exports, period)
-        .where(_buys_across_stores())
-        .select(
-            "customer_id",
-            "city",
-            "age_group",
-            "purchases",
-            "stores",
-            "revenue",
-            "last_sale_date",
-            "top_category_id",
+def cross_store_buying_patterns(
+    exports: Exports, period: Period, min_purchases: int = MIN_PURCHASES
+) -> DataFrame:
+    """Each customer of the ``cross_store`` cohort, with the category that they spent most in.
+
+    One pass subtotals a customer's sales by basket, by store and by category.
+    """
+    grains = ("basket_id", "store_id", "category_id")
+    of_basket, of_store, of_category = (F.col(grain).isNotNull() for grain in grains)
+    purchases = F.when(of_basket, 1).when(~of_store & ~of_category, F.col("sales"))
+    favor = F.when(of_category, F.struct(-F.col("revenue"), "category_id"))
+    patterns = (
+        placed_sales(exports, period, "store_id", "category_id")
+        .dropna(subset="customer_id")
+        .groupingSets([("customer_id", grain) for grain in grains], "customer_id", *grains)
+        .agg(
+            F.count("*").alias("sales"),
+            F.sum(sale_amount()).alias("revenue"),
+            F.max("sale_date").alias("last_sale_date"),
         )
+        .groupBy("customer_id")
+        .agg(
+            F.sum(purchases).alias("purchases"),
+            F.count("store_id").alias("stores"),
+            money_sum(F.when(of_category, F.col("revenue"))).alias("revenue"),
+            F.max("last_sale_date").alias("last_sale_date"),
+            F.min(favor)["category_id"].alias("top_category_id"),
+        )
+        .where((F.col("purchases") >= min_purchases) & (F.col("stores") > 1))
     )
+    accounts = exports.customers.select("customer_id", "city", "age_group")
+    return accounts.join(patterns, "customer_id")
 
 
 def new_customer_sales(exports: Exports, period: Period) -> DataFrame:
@@ -100,55 +140,11 @@ def customer_retention(exports: Exports, period: Period) -> DataFrame:
     )
 
 
-def _buys_across_stores() -> Column:
-    return (F.col("purchases") >= MIN_PURCHASES) & (F.col("stores") >= MIN_STORES)
-
-
-def _profiles(exports: Exports, period: Period) -> DataFrame:
-    """The account and the buying figures of each registered customer with sales in the period.
-
-    A purchase is a basket, or a sale without one. One pass subtotals the sales by basket, by
-    store and by category; each kind of subtotal adds up to all of the customer's sales.
-    """
-    amounts = {
-        "sales": F.lit(1),
-        "units": F.col("quantity_sold"),
-        "premium_units": F.when(F.col("is_premium"), F.col("quantity_sold")).otherwise(0),
-        "price_total": F.col("unit_price_at_sale"),
-    }
-    grains = ("basket_id", "store_id", "category_id")
-    subtotals = (
-        _customer_sales(exports, period)
-        .groupingSets([("customer_id", grain) for grain in grains], "customer_id", *grains)
-        .agg(
-            *(F.sum(amount).alias(name) for name, amount in amounts.items()),
-            F.sum(sale_amount()).alias("revenue"),
-            F.max("sale_date").alias("last_sale_date"),
-        )
-    )
-    of_store, of_category = F.col("store_id").isNotNull(), F.col("category_id").isNotNull()
-    of_basket = F.col("basket_id").isNotNull()
-    purchases = F.when(of_basket, 1).when(~of_store & ~of_category, F.col("sales"))
-    favor = F.when(of_category, F.struct(-F.col("revenue"), "category_id"))
-    return (
-        subtotals.groupBy("customer_id")
-        .agg(
-            F.sum(purchases).alias("purchases"),
-            F.count("store_id").alias("stores"),
-            *(F.sum(F.when(of_store, F.col(name))).alias(name) for name in amounts),
-            money_sum(F.when(of_store, F.col("revenue"))).alias("revenue"),
-            F.max("last_sale_date").alias("last_sale_date"),
-            F.min(favor)["category_id"].alias("top_category_id"),
-        )
-        .join(exports.customers, "customer_id")
-    )
-
-
-def _customer_sales(exports: Exports, period: Period) -> DataFrame:
-    """The period's sales that name a customer, and whose product, store and category exist."""
+def _sales_with_premium(exports: Exports, period: Period) -> DataFrame:
+    """The ``placed_sales`` that name a customer, with their store and ``is_premium``."""
     products = exports.products.select("id", "store_id", "category_id", "price", "status")
     marked = with_category_mean(listings(products), exports.categories).select(
-        "product_id", "store_id", "category_id", is_above_category_mean().alias("is_premium")
+        "product_id", "store_id", is_above_category_mean().alias("is_premium")
     )
     stores = store_names(exports.stores).select("store_id")
     placed = lookup(marked, stores, "store_id", "left_semi", spread_by="product_id")

@@ -4,7 +4,6 @@ The one side is broadcast if a size check allows it. Beyond that, ``lookup`` sal
 and ``lookup_totals`` adds a key's rows up before they are shuffled.
 """
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from math import ceil
@@ -12,6 +11,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.literals import integer_array
 from stallbook.operators.sizing import TaskSize, fits_broadcast, thinned
 
 # Any further key has under a 256th of the rows, and is left to Spark's adaptive skew join.
@@ -103,11 +103,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def integer_array(numbers: Iterable[int]) -> Column:
-    """An array literal that reaches Spark in one piece, not in one call per element."""
-    return F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")
-
-
 def _tasks_per_hot_key(rows: DataFrame, key_hash: Column, spread_by: str) -> dict[int, int]:
     """For each key with more rows than a task should get: how many tasks to spread it over."""
     size = TaskSize.of(rows.sparkSession)

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.joins import integer_array
+from stallbook.functions.literals import integer_array
 from stallbook.operators.slices import SLICE, slice_rows
 from stallbook.sources.schema import Table
 from stallbook.sources.warehouse import Change

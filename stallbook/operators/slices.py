@@ -6,19 +6,21 @@ many slices and small groups share one. Because the cuts are constants in the pl
 in the same slice on every pass and every retry, so nothing needs to be checkpointed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.literals import is_among
 from stallbook.operators.sizing import SAMPLES_PER_TASK, TaskSize, input_bytes, thinned
 
 SLICE = "_slice"
 MAX_SLICES = 32768
 MAX_SAMPLE_ROWS = MAX_SLICES * SAMPLES_PER_TASK
 
+# Cuts travel as JSON, which holds any type. A value that it rounded would still be a valid cut.
 _FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -26,46 +28,52 @@ _FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 class Slices:
     """Rows with a ``SLICE`` number, from 0 and below ``count``, that rises with their order.
 
-    ``is_cut`` holds for the rows of groups that may span several slices: one group per cut.
+    ``cut_rows`` are those of the groups that may span several slices: one group per cut.
     """
 
     rows: DataFrame
     count: int
-    is_cut: Column
+    cut_rows: DataFrame
 
     def one_per_task(self) -> DataFrame:
+        """The rows with slice n as partition n."""
         return self.rows.repartitionById(self.count, SLICE)
 
 
 def slice_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column], row_id: str
 ) -> Slices:
-    """Slice each group along ``order`` and then the unique ``row_id``: ascending, nulls first."""
-    group_hash = F.xxhash64(F.lit(0), *group)
-    parts = [group_hash, *order, F.col(row_id)]
+    """Slice along ``group``, ``order`` and the unique ``row_id``: ascending, with nulls first."""
+    size = TaskSize.of(rows.sparkSession)
+    rows = rows.withColumn(SLICE, F.lit(0))
+    if not size.worth_splitting(rows):
+        return Slices(rows, 1, rows.limit(0))
+
+    parts = [*map(F.col, group), *order, F.col(row_id)]
     position = F.struct(*(part.alias(f"p{i}") for i, part in enumerate(parts)))
-    placed = rows.withColumns({"_position": position, SLICE: F.lit(0)})
-    chosen = _choose_cuts(placed, row_id)
-    cuts = F.from_json(
-        F.lit("[" + ",".join(text for _, text in chosen) + "]"),
-        f"array<{dict(placed.dtypes)['_position']}>",
-        _FULL_PRECISION,
-    )
+    placed = rows.withColumn("_position", position)
+    position_type = dict(placed.dtypes)["_position"]
+    as_text = F.to_json("cut", _FULL_PRECISION)
+    as_used = F.from_json(as_text, position_type, _FULL_PRECISION)
+    cut_group = _hash_of(as_used[f"p{i}"] for i in range(len(group)))
+    chosen = _even_cuts(placed, row_id, size).select(as_text, cut_group).collect()
+
+    all_text = F.lit("[" + ",".join(text for text, _ in chosen) + "]")
+    cuts = F.from_json(all_text, f"array<{position_type}>", _FULL_PRECISION)
     # A binary search for the number of cuts up to the row, one projection per step so that it
     # stays in generated code.
     for power in reversed(range(len(chosen).bit_length())):
         further = F.col(SLICE) + 2**power
         is_past = F.get(cuts, further - 1) <= F.col("_position")
         placed = placed.withColumn(SLICE, F.when(is_past, further).otherwise(F.col(SLICE)))
-    cut_groups = sorted({cut_group for cut_group, _ in chosen})
-    return Slices(placed.drop("_position"), len(chosen) + 1, group_hash.isin(cut_groups))
+    sliced = placed.drop("_position")
+    is_cut = is_among("_group", {group_hash for _, group_hash in chosen})
+    cut_rows = sliced.withColumn("_group", _hash_of(group)).where(is_cut).drop("_group")
+    return Slices(sliced, len(chosen) + 1, cut_rows)
 
 
-def _choose_cuts(placed: DataFrame, row_id: str) -> list[tuple[int, str]]:
-    """Evenly spaced positions in ascending order, each as its group's hash and its JSON text."""
-    size = TaskSize.of(placed.sparkSession)
-    if not size.worth_splitting(placed):
-        return []
+def _even_cuts(placed: DataFrame, row_id: str, size: TaskSize) -> DataFrame:
+    """Fewer than ``MAX_SLICES`` evenly spaced positions, ascending, from a bounded sample."""
     one_in = size.sample_one_in
     if input_bytes(placed) > MAX_SAMPLE_ROWS * one_in:
         one_in *= max(1, ceil(thinned(placed, F.col(row_id), one_in).count() / MAX_SAMPLE_ROWS))
@@ -75,12 +83,12 @@ def _choose_cuts(placed: DataFrame, row_id: str) -> list[tuple[int, str]]:
         .agg(F.sort_array(F.collect_list("_position")).alias("positions"))
     )
     sampled = F.size("positions")
-    waves = F.ceil(sampled / (size.parallelism * size.most_rows // one_in))
+    waves = F.ceil(sampled * (one_in / (size.parallelism * size.most_rows)))
     slices = F.least(F.greatest(waves, F.lit(1)) * size.parallelism, F.lit(MAX_SLICES))
     step = F.greatest(F.ceil(sampled / slices), F.lit(size.fewest_rows // one_in))
     cuts = F.filter("positions", lambda _, index: (index > 0) & (index % step == 0))
-    return (
-        sample.select(F.explode(cuts).alias("cut"))
-        .select("cut.p0", F.to_json("cut", _FULL_PRECISION))
-        .collect()
-    )
+    return sample.select(F.explode(cuts).alias("cut"))
+
+
+def _hash_of(columns: Iterable[Column | str]) -> Column:
+    return F.xxhash64(F.lit(0), *columns)

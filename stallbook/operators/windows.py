@@ -47,7 +47,7 @@ class OrderedGroups:
         self._group = list(group)
         self._piece = [SLICE, *group] if self._is_sliced else self._group
         self._rows = slices.one_per_task() if self._is_sliced else rows
-        self._cut_rows = slices.rows.where(slices.is_cut)
+        self._cut_rows = slices.cut_rows
         self._within = Window.partitionBy(*self._piece).orderBy(*self._total_order)
         self._across = Window.partitionBy(*group).orderBy(SLICE)
         self._earlier = self._across.rowsBetween(Window.unboundedPreceding, -1)
@@ -165,6 +165,11 @@ class OrderedGroups:
         )
         return self._correct(partial, corrections, {name: mean})
 
+    def in_order(self, result: DataFrame) -> DataFrame:
+        """One of the results sorted by group and order. Slices need no further shuffle for that."""
+        sort = result.sortWithinPartitions if self._is_sliced else result.orderBy
+        return sort(*self._group, *self._total_order)
+
     def _accumulate(self, within_slice: Column, value: Column, name: str) -> DataFrame:
         partial = self._rows.withColumn(name, within_slice)
         if not self._is_sliced:

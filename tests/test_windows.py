@@ -64,6 +64,11 @@ def test_moving_average_reaches_over_several_slices(rows, by_time, length):
     assert rows_of(by_time.moving_average(F.col("v"), length, "m")) == rows_of(expected)
 
 
+def test_results_can_be_had_in_order(rows, by_time):
+    found = by_time.in_order(by_time.row_number("n")).select("id")
+    assert found.collect() == rows.orderBy("team", *nulls_last("at"), "id").select("id").collect()
+
+
 def test_a_hot_group_of_ties_is_spread_over_even_slices(spark):
     is_hot = F.col("id") % 3 == 0
     rows = pinned(spark.range(60_000).withColumn("team", F.when(is_hot, 0).otherwise(F.col("id"))))
