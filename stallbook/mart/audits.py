@@ -23,6 +23,20 @@ def contents(mart: Snapshot) -> DataFrame:
     return dimensions.unionByName(fact, allowMissingColumns=True)
 
 
+def customer_coverage(mart: Snapshot) -> DataFrame:
+    """Per month of a mart that tracks customers: its sales, those with a customer, and buyers."""
+    return (
+        mart.read(FACT_SALES)
+        .groupBy("sale_month")
+        .agg(
+            F.count("*").alias("sales"),
+            F.count("customer_key").alias("sales_with_customer"),
+            F.count_distinct("customer_key").alias("customers"),
+        )
+        .orderBy("sale_month")
+    )
+
+
 def preview(mart: Snapshot, rows: int) -> DataFrame:
     """The facts with the lowest transaction ids, spelled out through their dimensions."""
     first = mart.read(FACT_SALES).orderBy("transaction_id").limit(rows)

@@ -47,9 +47,9 @@ def transactions(sales: DataFrame) -> DataFrame:
 
 def reload_facts(change: Change, sales: DataFrame) -> None:
     """Replace the fact with the ``transactions`` that the dimensions cover; keys start at 1."""
-    keyed = assign_keys(_fact_rows(change, sales), FACT_SALES.key, FACT_ORDER)
-    stored = change.replace(FACT_SALES, keyed)
-    require_valid(stored, FACT_SALES, change.read)
+    table, rows = _with_tracked_customer(change, _fact_rows(change, sales), sales)
+    stored = change.replace(table, assign_keys(rows, table.key, FACT_ORDER))
+    require_valid(stored, table, change.read)
     last_key = stored.count()
     change.set_note(FACT_SALES, LAST_KEY, last_key)
     change.set_note(FACT_SALES, RELOADED_THROUGH, last_key)
@@ -57,12 +57,8 @@ def reload_facts(change: Change, sales: DataFrame) -> None:
 
 def append_facts(change: Change, sales: DataFrame) -> DataFrame:
     """Append the ``transactions``, one row per id, that the fact lacks; return the new facts."""
-    stored = change.read(FACT_SALES)
-    table, rows = FACT_SALES, _fact_rows(change, absent(sales, stored, "transaction_id"))
-    if CUSTOMER_KEY.name in stored.columns:
-        table = FACT_SALES.with_fields(CUSTOMER_KEY)
-        customers = change.read(DIM_CUSTOMER).select("customer_id", CUSTOMER_KEY.name)
-        rows = lookup(rows, customers, "customer_id", "left", spread_by="transaction_id")
+    unseen = absent(sales, change.read(FACT_SALES), "transaction_id")
+    table, rows = _with_tracked_customer(change, _fact_rows(change, unseen), sales)
     added = append_with_keys(change, table, pinned(rows), FACT_ORDER)
     require_valid(added, table, change.read)
     return added
@@ -86,7 +82,7 @@ def append_deliveries(change: Change, feed: DataFrame) -> DataFrame:
 
 
 def track_customers(change: Change, customers: DataFrame, run_time: datetime) -> None:
-    """Give new customers a dimension row, and have facts appended from now on carry their key.
+    """Give new customers a dimension row, and have facts loaded from now on carry their key.
 
     Facts that are already stored are not rewritten, and read null.
     """
@@ -97,6 +93,10 @@ def track_customers(change: Change, customers: DataFrame, run_time: datetime) ->
     change.add_column(FACT_SALES, CUSTOMER_KEY)
 
 
+def tracks_customers(mart: Snapshot) -> bool:
+    return FACT_SALES in mart and CUSTOMER_KEY.name in mart.tables[FACT_SALES.name].types
+
+
 def with_natural_keys(facts: DataFrame, mart: Snapshot, *dimensions: Table) -> DataFrame:
     """The facts with the source ids that their keys lead to; null for a null key."""
     ids = {dimension.key: _key_pairs(mart, dimension) for dimension in dimensions}
@@ -159,5 +159,17 @@ def _fact_rows(mart: Snapshot, sales: DataFrame) -> DataFrame:
     ).withColumnRenamed("unit_price_at_sale", "unit_price")
 
 
+def _with_tracked_customer(
+    mart: Snapshot, rows: DataFrame, sales: DataFrame
+) -> tuple[Table, DataFrame]:
+    """The fact's declaration and the ``_fact_rows`` of sales, with a customer key if it has one."""
+    if not tracks_customers(mart):
+        return FACT_SALES, rows
+    customers = _key_pairs(mart, DIM_CUSTOMER)
+    return FACT_SALES.with_fields(CUSTOMER_KEY), lookup(
+        rows, customers, "customer_id", "left", spread_by="transaction_id", keys_like=sales
+    )
+
+
 def _key_pairs(mart: Snapshot, dimension: Table) -> DataFrame:
     return mart.read(dimension).select(dimension.key, natural_key(dimension))

@@ -14,6 +14,7 @@ from stallbook.defaults import MONTH, RUN_TIME, YEAR
 from stallbook.functions.dates import Period
 from stallbook.mart import audits, dimensions, facts, loads, upserts
 from stallbook.mart.tables import (
+    CUSTOMER_KEY,
     DIM_CATEGORY,
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -28,7 +29,7 @@ from stallbook.operators.merge import apply_defaults
 from stallbook.sales.star import SalesStar
 from stallbook.sources.exports import Exports
 from stallbook.sources.schema import Table
-from stallbook.sources.warehouse import Snapshot, Warehouse
+from stallbook.sources.warehouse import Warehouse
 
 _SOURCE_IDS = ("product_id", "store_id", "category_id")
 
@@ -119,10 +120,13 @@ def mart_rebuild(
     warehouse_dir: str | None = None,
     year: int = YEAR,
     run_id: str | None = None,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Load the whole mart afresh in place of any earlier one, and count each table's rows."""
-    mart = _rebuilt(Warehouse(spark, warehouse_dir), Exports(spark, source_dir), year, run_id)
-    return row_counts(mart.read, (table.name for table in MART_TABLES))
+    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    with warehouse.change(run_id) as change:
+        loads.rebuild_mart(change, shop, shop.sales, year, run_time)
+    return row_counts(warehouse.snapshot().read, (table.name for table in MART_TABLES))
 
 
 def mart_row_counts(
@@ -137,7 +141,10 @@ def fact_sales_load(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
     """Rebuild the mart, and list its facts with the source ids that their keys stand for."""
-    mart = _rebuilt(Warehouse(spark, warehouse_dir), Exports(spark, source_dir), year)
+    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    with warehouse.change() as change:
+        loads.rebuild_mart(change, shop, shop.sales, year)
+    mart = warehouse.snapshot()
     traced = facts.with_natural_keys(
         mart.read(FACT_SALES), mart, DIM_CATEGORY, DIM_STORE, DIM_PRODUCT
     )
@@ -175,14 +182,36 @@ def fact_sales_append(
     )
 
 
+def fact_customer_backfill(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    year: int = YEAR,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Rebuild the mart with customer keys, which later loads keep up; show how many have one."""
+    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    with warehouse.change() as change:
+        change.create(FACT_SALES)
+        change.add_column(FACT_SALES, CUSTOMER_KEY)
+        loads.rebuild_mart(change, shop, shop.sales, year, run_time)
+    return audits.customer_coverage(warehouse.snapshot())
+
+
 def mart_incremental_load(
-    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    year: int = YEAR,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Apply all feeds to the mart at once, and set old against new sales by store and category."""
     shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
     loads.ensure_mart(warehouse, shop, year)
     with warehouse.change() as change:
-        loads.update_mart(change, shop)
+        loads.update_mart(change, shop, run_time)
     return audits.growth_since_rebuild(warehouse.snapshot())
 
 
@@ -239,9 +268,3 @@ def _merge(
         last_old_key = highest_key(change.read(dimension), dimension.key)
         applied = upsert(change, *inputs)
     return upserts.with_merge_result(dimension, warehouse.read(dimension), applied, last_old_key)
-
-
-def _rebuilt(warehouse: Warehouse, shop: Exports, year: int, run_id: str | None = None) -> Snapshot:
-    with warehouse.change(run_id) as change:
-        loads.rebuild_mart(change, shop, shop.sales, year)
-    return warehouse.snapshot()

@@ -1,13 +1,22 @@
 """Whole-mart loads. Each publishes all its tables as one version, or nothing if it fails."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from stallbook.catalog.views import category_names, listings, store_names
+from stallbook.defaults import RUN_TIME
 from stallbook.functions.dates import Period
 from stallbook.mart import dimensions, facts, upserts
-from stallbook.mart.tables import DIM_CATEGORY, DIM_PRODUCT, DIM_STORE, DIM_TIME, FACT_SALES
+from stallbook.mart.tables import (
+    DIM_CATEGORY,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIM_STORE,
+    DIM_TIME,
+    FACT_SALES,
+)
 from stallbook.session import side_by_side
 from stallbook.sources.exports import Exports
 from stallbook.sources.schema import Table
@@ -21,13 +30,17 @@ def product_dimension_rows(exports: Exports) -> DataFrame:
     )
 
 
-def rebuild_mart(change: Change, exports: Exports, sales: DataFrame, year: int) -> None:
+def rebuild_mart(
+    change: Change, exports: Exports, sales: DataFrame, year: int, run_time: datetime = RUN_TIME
+) -> None:
     """Replace the four dimensions and the fact, which gets the year's share of ``sales``.
 
     A change with a run id takes over the tables that an earlier attempt finished. The summary of
-    the old mart is dropped, as it no longer describes the facts.
+    the old mart is dropped, as it no longer describes the facts. A mart that tracks customers goes
+    on doing so, and ``run_time`` is when its new customers are recorded as loaded.
     """
     rebuild_dimensions(change, exports, year)
+    _add_new_customers(change, exports, run_time)
     in_calendar = facts.transactions(sales).where(Period.year(year).covers("sale_date"))
     change.once(FACT_SALES.name, lambda: facts.reload_facts(change, in_calendar))
     change.drop(MONTHLY_STORE_CATEGORY_SALES)
@@ -56,7 +69,7 @@ def ensure_mart(warehouse: Warehouse, exports: Exports, year: int) -> Snapshot:
     return warehouse.snapshot()
 
 
-def update_mart(change: Change, exports: Exports) -> None:
+def update_mart(change: Change, exports: Exports, run_time: datetime = RUN_TIME) -> None:
     """Apply the three feeds: stores and categories, then the products in them, then their sales.
 
     In that order a message can rely on anything that the earlier feeds introduce.
@@ -69,4 +82,11 @@ def update_mart(change: Change, exports: Exports) -> None:
     upserts.upsert_products(
         change, exports.product_feed, change.read(DIM_STORE), change.read(DIM_CATEGORY)
     )
+    _add_new_customers(change, exports, run_time)
     facts.append_deliveries(change, exports.sales_feed)
+
+
+def _add_new_customers(change: Change, exports: Exports, run_time: datetime) -> None:
+    if facts.tracks_customers(change):
+        track = partial(facts.track_customers, change, exports.customers, run_time)
+        change.once(DIM_CUSTOMER.name, track)

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from enum import StrEnum
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +60,8 @@ def rules_of(fields: Iterable[Field], *problems: Problem) -> list[Rule]:
 
 
 def breaks_any(rules: Iterable[Rule]) -> Column:
-    return first_broken(rules).isNotNull()
+    """True, else false or null. As a filter it lets Parquet skip row groups by their statistics."""
+    return reduce(or_, (rule.is_broken for rule in rules), F.lit(False))
 
 
 def first_broken(rules: Iterable[Rule]) -> Column:
@@ -99,7 +102,8 @@ def broken_rules(rows: DataFrame, table: Table, read: TableReader | None = None)
     for key in table.unique:
         if [table[column].type for column in key] == ["bigint"]:
             evidence[rule_name(Problem.DUPLICATE, *key)] = _crowded_words(rows, *key)
-    on_rows = rows.select(first_broken(rules_of(table.fields)).alias("rule")).dropna()
+    rules = rules_of(table.fields)
+    on_rows = rows.where(breaks_any(rules)).select(first_broken(rules).alias("rule"))
     on_keys = [found.select(F.lit(name).alias("rule")) for name, found in evidence.items()]
     return sorted(union_all([on_rows, *on_keys]).agg(F.collect_set("rule")).first()[0])
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import wall_clock
 from stallbook.operators.joins import narrowed_to
 from stallbook.operators.keys import assign_keys, highest_key
+from stallbook.operators.sizing import fits_broadcast
 from stallbook.sources.schema import Table
 from stallbook.sources.warehouse import Change
 
@@ -41,9 +42,21 @@ def last_per_key(rows: DataFrame, key: str, order_by: str) -> DataFrame:
     return rows.groupBy(key).agg(F.max_by(rest, order_by).alias("rest")).select(key, "rest.*")
 
 
+def near_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The part of a table that a batch's keys can be in.
+
+    New ids tend to lie together above the old ones, so the batch's key range lets the scan of a
+    large table skip most files.
+    """
+    if fits_broadcast(stored):
+        return stored
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return narrowed_to(stored.where(F.col(key).between(lowest, highest)), batch, key)
+
+
 def absent(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows of a batch, unique in ``key``, whose key is not stored. Null is never stored."""
-    return batch.join(narrowed_to(stored.select(key), batch, key), key, "left_anti")
+    return batch.join(near_batch(stored.select(key), batch, key), key, "left_anti")
 
 
 def append_absent(change: Change, name: str, batch: DataFrame, key: str) -> None:

@@ -45,9 +45,9 @@ def slice_rows(
 ) -> Slices:
     """Slice along ``group``, ``order`` and the unique ``row_id``: ascending, with nulls first."""
     size = TaskSize.of(rows.sparkSession)
-    rows = rows.withColumn(SLICE, F.lit(0))
     if not size.worth_splitting(rows):
-        return Slices(rows, 1, rows.limit(0))
+        whole = rows.withColumn(SLICE, F.lit(0))
+        return Slices(whole, 1, whole.limit(0))
 
     parts = [*map(F.col, group), *order, F.col(row_id)]
     position = F.struct(*(part.alias(f"p{i}") for i, part in enumerate(parts)))
@@ -58,15 +58,7 @@ def slice_rows(
     cut_group = _hash_of(as_used[f"p{i}"] for i in range(len(group)))
     chosen = _even_cuts(placed, row_id, size).select(as_text, cut_group).collect()
 
-    all_text = F.lit("[" + ",".join(text for text, _ in chosen) + "]")
-    cuts = F.from_json(all_text, f"array<{position_type}>", _FULL_PRECISION)
-    # A binary search for the number of cuts up to the row, one projection per step so that it
-    # stays in generated code.
-    for power in reversed(range(len(chosen).bit_length())):
-        further = F.col(SLICE) + 2**power
-        is_past = F.get(cuts, further - 1) <= F.col("_position")
-        placed = placed.withColumn(SLICE, F.when(is_past, further).otherwise(F.col(SLICE)))
-    sliced = placed.drop("_position")
+    sliced = _with_slice(placed, [text for text, _ in chosen], position_type).drop("_position")
     is_cut = is_among("_group", {group_hash for _, group_hash in chosen})
     cut_rows = sliced.withColumn("_group", _hash_of(group)).where(is_cut).drop("_group")
     return Slices(sliced, len(chosen) + 1, cut_rows)
@@ -90,5 +82,22 @@ def _even_cuts(placed: DataFrame, row_id: str, size: TaskSize) -> DataFrame:
     return sample.select(F.explode(cuts).alias("cut"))
 
 
+def _with_slice(placed: DataFrame, cuts: list[str], position_type: str) -> DataFrame:
+    """Count the cuts up to each row by binary search.
+
+    Each step is a projection, and so generated code, that finds the next bit of the count from
+    one level of the search tree.
+    """
+    placed = placed.withColumn("_node", F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        level_text = "[" + ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)]) + "]"
+        level = F.from_json(F.lit(level_text), f"array<{position_type}>", _FULL_PRECISION)
+        is_past = F.get(level, "_node") <= F.col("_position")
+        placed = placed.withColumn("_node", 2 * F.col("_node") + F.when(is_past, 1).otherwise(0))
+    # To trace a join key to its source, the optimizer would substitute each step into the next,
+    # doubling the expression every time. It stops at a generator.
+    return placed.withColumn(SLICE, F.explode(F.array("_node"))).drop("_node")
+
+
 def _hash_of(columns: Iterable[Column | str]) -> Column:
     return F.xxhash64(F.lit(0), *columns)

@@ -1,6 +1,7 @@
 """The nightly run: from the exports to the mart, the summaries and every standard report."""
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook.baskets.top_pairs import basket_pairs
 from stallbook.catalog import prices, stock
-from stallbook.defaults import MONTH, YEAR
+from stallbook.defaults import MONTH, RUN_TIME, YEAR
 from stallbook.functions.dates import Period
 from stallbook.mart.loads import rebuild_mart
 from stallbook.mart.tables import MART_TABLES
@@ -41,6 +42,7 @@ def warehouse_full_run(
     year: int = YEAR,
     month: int = MONTH,
     run_id: str | None = None,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Publish the mart, the summaries and all standard reports at once, and count their rows.
 
@@ -51,7 +53,7 @@ def warehouse_full_run(
     with warehouse.change(run_id) as change:
         from_mart, from_exports = side_by_side(
             spark,
-            lambda: _write_mart_outputs(change, shop, year, month),
+            lambda: _write_mart_outputs(change, shop, year, month, run_time),
             lambda: _write_operational_outputs(change, shop),
         )
     outputs = {
@@ -116,8 +118,10 @@ def _write_operational_outputs(change: Change, shop: Exports) -> list[str]:
     return _write(change, others, operational_reports(shop))
 
 
-def _write_mart_outputs(change: Change, shop: Exports, year: int, month: int) -> list[str]:
-    rebuild_mart(change, shop, shop.sales, year)
+def _write_mart_outputs(
+    change: Change, shop: Exports, year: int, month: int, run_time: datetime
+) -> list[str]:
+    rebuild_mart(change, shop, shop.sales, year, run_time)
     star = SalesStar.from_mart(change)
     summarize = partial(refresh.recompute_monthly_store_category_sales, change, star)
     others = {MONTHLY_STORE_CATEGORY_SALES.name: summarize}

@@ -59,7 +59,7 @@ def month_summary(star: SalesStar) -> DataFrame:
 
 def daily_sales(star: SalesStar) -> DataFrame:
     """Every day from a year's first sale to its last, with its past week's mean revenue."""
-    sold = star.totals("sale_date")
+    sold = pinned(star.totals("sale_date"))
     span = F.sequence(F.min("sale_date"), F.max("sale_date"))
     days = sold.groupBy(F.year("sale_date")).agg(span.alias("span"))
     week = Window.partitionBy(F.year("sale_date")).orderBy("sale_date").rowsBetween(-6, 0)
@@ -239,7 +239,9 @@ def category_tree_sales(star: SalesStar, categories: DataFrame) -> DataFrame:
 
 
 def _store_months(star: SalesStar) -> DataFrame:
-    return star.totals("store_name", "sale_month").withColumn("year", F.year("sale_month"))
+    """Monthly totals in ranges of store names, which serve both the window and the final sort."""
+    totals = star.totals("store_name", "sale_month").withColumn("year", F.year("sale_month"))
+    return totals.repartitionByRange("store_name")
 
 
 def _months_of_year() -> WindowSpec:

@@ -12,10 +12,11 @@ Nothing is ever deleted, so a reader keeps a consistent view for as long as it r
 takes one writer at a time.
 """
 
+import dataclasses
 import json
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from hashlib import sha256
 from itertools import compress
 from uuid import uuid4
@@ -101,7 +102,7 @@ class Change(Snapshot):
             raise ValueError(f"{field.name} cannot be required: stored rows have no value for it")
         stored = self.tables[table.name]
         if field.name not in stored.types:
-            self.tables[table.name] = replace(stored, types=stored.types | {field.name: field.type})
+            self._amend(table, types=stored.types | {field.name: field.type})
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         self.tables[table.name] = self._write(table, rows)
@@ -119,12 +120,11 @@ class Change(Snapshot):
         outdated = {str(value) for value in values}
         kept = list(compress(stored.folders, (part not in outdated for part in stored.partitions)))
         written = self._write(table, rows)
-        self.tables[table.name] = replace(stored, folders=kept + written.folders)
+        self._amend(table, folders=kept + written.folders)
         return self._read(table.name, written)
 
     def set_note(self, table: Table, note: str, value: int) -> None:
-        stored = self.tables[table.name]
-        self.tables[table.name] = replace(stored, notes=stored.notes | {note: value})
+        self._amend(table, notes=self.tables[table.name].notes | {note: value})
 
     def once(self, name: str, load: Callable[[], object]) -> None:
         """Call ``load``, which writes the named table, unless this run already got that far.
@@ -142,6 +142,9 @@ class Change(Snapshot):
             load()
             self._root.create_text(receipt, json.dumps(asdict(self.tables[name])))
 
+    def _amend(self, table: Table, **fields) -> None:
+        self.tables[table.name] = dataclasses.replace(self.tables[table.name], **fields)
+
     def _write(self, table: Table, rows: DataFrame) -> StoredTable:
         load = _load_name(self.version + 1)
         location = f"tables/{table.name}/{load}"
@@ -200,7 +203,10 @@ class Warehouse:
         Raises ``FileExistsError`` if another writer has published since the block began.
         """
         change = Change(self._root, run_id)
+        before = dict(change.tables), dict(change.batches)
         yield change
+        if (change.tables, change.batches) == before:
+            return
         version = change.version + 1
         tables = {name: asdict(stored) for name, stored in change.tables.items()}
         manifest = {"version": version, "batches": change.batches, "tables": tables}

@@ -48,6 +48,7 @@ LIVE_STOCK = Table(
         ),
     ),
 )
+_MERGED_ROWS = "rows_when_last_merged"
 
 
 def add_store_sales(
@@ -73,7 +74,11 @@ def add_product_sales(change: Change, batch: SalesStar, k: int) -> None:
 
 
 def add_stock_records(change: Change, inventory: DataFrame) -> None:
-    """Merge a batch of stock records into each product's count and last few records."""
+    """Append a batch's count and last few records for each of its products.
+
+    Readers merge a product's rows. The table itself is rewritten only once it has doubled, which
+    keeps the cost of a batch in proportion to the batch.
+    """
     undated = F.col("last_updated").isNull().alias("undated")
     records = inventory.select(
         "product_id", F.struct(undated, "last_updated", "id", "quantity").alias("record")
@@ -84,28 +89,33 @@ def add_stock_records(change: Change, inventory: DataFrame) -> None:
         .agg(F.collect_list("record").alias("latest"))
     )
     counts = inventory.groupBy("product_id").agg(F.count("*").alias("records"))
-    change.create(LIVE_STOCK)
-    newest_first = F.sort_array(F.flatten(F.collect_list("latest")), asc=False)
-    merged = (
-        change.read(LIVE_STOCK)
-        .unionByName(counts.join(latest, "product_id"))
-        .groupBy("product_id")
-        .agg(
-            F.sum("records").alias("records"),
-            F.slice(newest_first, 1, MOVING_AVERAGE_RECORDS).alias("latest"),
-        )
-    )
-    change.replace(LIVE_STOCK, merged)
+    change.append(LIVE_STOCK, counts.join(latest, "product_id"))
+
+    stored = change.read(LIVE_STOCK)
+    merged_rows = change.note(LIVE_STOCK, _MERGED_ROWS)
+    if merged_rows is None:
+        change.set_note(LIVE_STOCK, _MERGED_ROWS, stored.count())
+    elif stored.count() > 2 * merged_rows:
+        merged = change.replace(LIVE_STOCK, _one_row_per_product(stored))
+        change.set_note(LIVE_STOCK, _MERGED_ROWS, merged.count())
 
 
 def stock_trend(snapshot: Snapshot) -> DataFrame:
     """Each product's number of records, its last count, and the mean of its last few."""
     latest = F.col("latest")
     total = F.aggregate(latest["quantity"], F.lit(0.0), lambda so_far, quantity: so_far + quantity)
-    return snapshot.read(LIVE_STOCK).select(
+    return _one_row_per_product(snapshot.read(LIVE_STOCK)).select(
         "product_id",
         "records",
         latest[0]["quantity"].alias("latest_quantity"),
         latest[0]["last_updated"].alias("last_updated"),
         (total / F.size(latest)).alias("moving_avg_3steps"),
     )
+
+
+def _one_row_per_product(stock: DataFrame) -> DataFrame:
+    newest_first = F.sort_array(F.flatten(F.collect_list("latest")), asc=False)
+    return stock.groupBy("product_id").agg(
+        F.sum("records").alias("records"),
+        F.slice(newest_first, 1, MOVING_AVERAGE_RECORDS).alias("latest"),
+    )

@@ -11,14 +11,18 @@ from stallbook.defaults import YEAR
 from stallbook.mart.jobs import dim_product_load
 from stallbook.mart.tables import DIM_PRODUCT
 from stallbook.sales.star import SalesStar
+from stallbook.session import side_by_side
 from stallbook.sources.exports import Exports
 from stallbook.sources.schema import Table
 from stallbook.sources.tables import INVENTORY, PRODUCT_FEED, SALES, SALES_FEED, STAGING
 from stallbook.sources.warehouse import Change, Snapshot, Warehouse
-from stallbook.staging.loads import CLEANED_IMPORTS, store_cleaned
+from stallbook.staging import offers
+from stallbook.staging.loads import quarantine_unreadable
 from stallbook.streaming import dashboards, live_facts, live_products
 from stallbook.streaming.runner import FILES_PER_BATCH, BatchStep, run_stream
 
+LIVE_CLEANED_IMPORTS = "live_cleaned_imports"
+
 
 def stream_clean_imports(
     spark: SparkSession,
@@ -29,8 +33,17 @@ def stream_clean_imports(
 ) -> DataFrame:
     """Clean staged offers as they come in, setting the unreadable aside."""
     shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
-    cleaned = _follow(shop, STAGING, warehouse, CLEANED_IMPORTS, store_cleaned, every)
-    return cleaned.read(CLEANED_IMPORTS)
+
+    def step(change: Change, staging: DataFrame) -> None:
+        cleaned = offers.cleaned(offers.screen_pending(staging))
+        side_by_side(
+            spark,
+            lambda: change.append(Table.like(LIVE_CLEANED_IMPORTS, cleaned), cleaned),
+            lambda: quarantine_unreadable(change, staging),
+        )
+
+    published = _follow(shop, STAGING, warehouse, LIVE_CLEANED_IMPORTS, step, every)
+    return published.read(LIVE_CLEANED_IMPORTS)
 
 
 def stream_fact_sales(

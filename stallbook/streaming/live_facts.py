@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import month_start
 from stallbook.functions.money import sale_amount
 from stallbook.mart.tables import FACT_SALES
-from stallbook.operators.joins import narrowed_to
 from stallbook.operators.keys import append_with_keys
 from stallbook.operators.layout import gathered
-from stallbook.operators.merge import first_per_key
+from stallbook.operators.merge import first_per_key, near_batch
 from stallbook.operators.quarantine import accepted, quarantine
 from stallbook.sales.deliveries import screen_deliveries
 from stallbook.session import side_by_side
@@ -62,7 +61,7 @@ def load_deliveries(change: Change, feed: DataFrame, products: DataFrame, year:
 
 
 def _store_earliest(change: Change, deliveries: DataFrame) -> None:
-    stored = narrowed_to(current_facts(change), deliveries, "transaction_id").select(
+    stored = near_batch(current_facts(change), deliveries, "transaction_id").select(
         "transaction_id", "sales_key", F.col("delivery_id").alias("stored_delivery")
     )
     arrivals = pinned(

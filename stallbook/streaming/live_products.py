@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stallbook.mart.dimensions import product_rows
 from stallbook.mart.tables import DIM_PRODUCT
 from stallbook.mart.upserts import latest_product_states, merge_into
-from stallbook.operators.joins import narrowed_to
+from stallbook.operators.merge import near_batch
 from stallbook.sources.schema import Field
 from stallbook.sources.warehouse import Change
 
@@ -26,7 +26,7 @@ def merge_product_changes(
     change.add_column(DIM_PRODUCT, _APPLIED)
     change.add_column(DIM_PRODUCT, _FROM_FEED)
     latest = latest_product_states(change, feed)
-    stored = narrowed_to(change.read(DIM_PRODUCT), latest, "product_id").select(
+    stored = near_batch(change.read(DIM_PRODUCT), latest, "product_id").select(
         "product_id", F.struct(_APPLIED.name, _FROM_FEED.name, "created_at").alias("stored")
     )
     known = F.col("stored")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.catalog.views import listings
 from stallbook.operators.accumulate import accumulate
-from stallbook.operators.constraints import breaks_any, require_valid, rules_of
+from stallbook.operators.constraints import first_broken, require_valid, rules_of
 from stallbook.operators.layout import gathered
 from stallbook.operators.merge import absent, first_per_key, last_per_key, overwrite
 from stallbook.operators.quarantine import accepted, quarantine
@@ -88,7 +88,7 @@ def catch_up_monthly_store_sales(change: Change, exports: Exports) -> None:
 def repriced(products: DataFrame, feed: DataFrame) -> DataFrame:
     """The products with the price and status of their last message in which both are usable."""
     rules = rules_of([PRODUCT_FEED["price"], replace(PRODUCT_FEED["status"], required=True)])
-    usable = feed.where(F.col("product_id").isNotNull() & ~breaks_any(rules)).select(
+    usable = feed.where(F.col("product_id").isNotNull() & first_broken(rules).isNull()).select(
         F.col("product_id").alias("id"), "price", "status", "delivery_id"
     )
     return overwrite(products, last_per_key(usable, "id", "delivery_id"), "id", ["price", "status"])

@@ -186,6 +186,9 @@ def test_facts_carry_a_customer_only_once_customers_are_tracked(spark, warehouse
     ]
     assert set(old_files) < set(mart.read(FACT_SALES).inputFiles())
 
+    jobs.mart_rebuild(spark, shop, warehouse_dir=warehouse.folder)
+    assert rows_of(warehouse.read(FACT_SALES), "transaction_id", "customer_key") == [(1, 1)]
+
 
 def test_a_stopped_full_run_publishes_nothing_and_then_only_does_the_rest(
     spark, warehouse, awkward_dir, monkeypatch

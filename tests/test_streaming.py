@@ -17,9 +17,9 @@ from stallbook.sources.tables import (
     STAGING,
 )
 from stallbook.sql import statement_for
-from stallbook.streaming import jobs, runner
+from stallbook.streaming import dashboards, jobs, runner
 from tests.awkward_shop import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, rows_of
+from tests.support import arrow_table, assert_matches_sql, frame, rows_of
 
 # Each job with the table that it streams, and its generated key if it has one.
 STREAMS = [
@@ -86,6 +86,17 @@ def test_shuffled_batches_with_a_stop_give_the_batch_result(
         assert set(rows_of(early, *identity)) <= set(rows_of(final, *identity))
 
 
+def test_the_stock_table_is_rewritten_only_when_it_has_doubled(spark, warehouse):
+    sizes = []
+    for number in range(5):
+        batch = frame(spark, INVENTORY, [{"id": number, "product_id": 1, "quantity": number}])
+        with warehouse.change() as change:
+            dashboards.add_stock_records(change, batch)
+        sizes.append(warehouse.read(dashboards.LIVE_STOCK).count())
+    assert sizes == [1, 2, 1, 2, 1]
+    assert rows_of(dashboards.stock_trend(warehouse.snapshot())) == [(1, 5, 4, None, 3.0)]
+
+
 def test_a_batch_that_fails_midway_leaves_nothing_and_is_applied_again(spark, warehouse):
     numbers = Table("numbers", (Field("id", "bigint"),))
     failures = [InterruptedError]

@@ -138,6 +138,7 @@ def test_compaction_merges_crowded_partitions_and_keeps_rows_and_notes(spark, wa
     assert [len(stored.folders) for stored in tidy.tables.values()] == [1, 2]
     assert tidy.note(NUMBERS, "seen") == 4
     assert compact(warehouse, max_loads=2) == []
+    assert warehouse.snapshot().version == tidy.version
 
 
 def test_stale_folders_exclude_kept_versions_and_unfinished_runs(spark, warehouse):

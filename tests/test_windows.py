@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stallbook.operators.keys import assign_keys
-from stallbook.operators.slices import SLICE, slice_rows
+from stallbook.operators.slices import MAX_SLICES, SLICE, slice_rows
 from stallbook.operators.windows import OrderedGroups, nulls_last, top_per_group
 from stallbook.sources.scratch import pinned
 from tests.support import final_plan, large_table_settings, rows_of, settings
@@ -79,6 +79,13 @@ def test_a_hot_group_of_ties_is_spread_over_even_slices(spark):
     assert max(row["count"] for row in per_task) < 1.25 * 2048
 
 
+def test_the_greatest_number_of_slices_can_be_planned(spark):
+    rows = pinned(spark.range(2 * MAX_SLICES).withColumn("team", F.col("id") % 3))
+    with settings(spark, large_table_settings(1)):
+        numbered = OrderedGroups(rows, ["team"], [], "id").row_number("n")
+        assert f"), {MAX_SLICES})" in numbered._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_large_input_is_sampled_more_thinly(spark, rows, large_plan, monkeypatch):
     monkeypatch.setattr("stallbook.operators.slices.MAX_SAMPLE_ROWS", 40)
     monkeypatch.setattr("stallbook.operators.slices.MAX_SLICES", 4)
