@@ -50,15 +50,25 @@ def store_inventory_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return stock.store_inventory_value(shop.products, shop.stores, shop.inventory)
 
 
-def inventory_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def inventory_rollup(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    all_stores: str = stock.ALL_STORES,
+    all_categories: str = stock.ALL_CATEGORIES,
+) -> DataFrame:
     """Break active stock down by store and category, with subtotals and a grand total."""
     shop = Exports(spark, source_dir)
-    return stock.inventory_rollup(shop.products, shop.stores, shop.categories, shop.inventory)
+    return stock.inventory_rollup(
+        shop.products, shop.stores, shop.categories, shop.inventory, all_stores, all_categories
+    )
 
 
-def inventory_moving_average(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Average each product's stock counts over three records, to show their trend."""
-    return stock.inventory_moving_average(Exports(spark, source_dir).inventory)
+def inventory_moving_average(
+    spark: SparkSession, source_dir: str, *, length: int = stock.MOVING_AVERAGE_RECORDS
+) -> DataFrame:
+    """Average each product's stock counts over a few records, to show their trend."""
+    return stock.inventory_moving_average(Exports(spark, source_dir).inventory, length)
 
 
 def cumulative_inventory_value(spark: SparkSession, source_dir: str) -> DataFrame:

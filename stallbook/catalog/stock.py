@@ -57,7 +57,12 @@ def store_inventory_value(
 
 
 def inventory_rollup(
-    products: DataFrame, stores: DataFrame, categories: DataFrame, inventory: DataFrame
+    products: DataFrame,
+    stores: DataFrame,
+    categories: DataFrame,
+    inventory: DataFrame,
+    all_stores: str = ALL_STORES,
+    all_categories: str = ALL_CATEGORIES,
 ) -> DataFrame:
     """Active stock by store name and category name, with store subtotals and a grand total."""
     amounts = ["total_products", "total_stock", "total_value"]
@@ -79,8 +84,8 @@ def inventory_rollup(
         .orderBy(F.asc_nulls_last("store_name"), F.asc_nulls_last("category_name"))
         .select(
             F.bit_count("grouping_level").alias("grouping_level"),
-            F.coalesce("store_name", F.lit(ALL_STORES)).alias("store_name"),
-            F.coalesce("category_name", F.lit(ALL_CATEGORIES)).alias("category_name"),
+            F.coalesce("store_name", F.lit(all_stores)).alias("store_name"),
+            F.coalesce("category_name", F.lit(all_categories)).alias("category_name"),
             "product_count",
             "total_stock_quantity",
             "total_inventory_value",
@@ -88,15 +93,15 @@ def inventory_rollup(
     )
 
 
-def inventory_moving_average(inventory: DataFrame) -> DataFrame:
-    """Each stock record with the mean quantity of itself and the two counts before it."""
+def inventory_moving_average(
+    inventory: DataFrame, length: int = MOVING_AVERAGE_RECORDS
+) -> DataFrame:
+    """Each stock record with the mean quantity of the last ``length`` counts up to it."""
     records = inventory.select(
         F.col("id").alias("inventory_id"), "product_id", "quantity", "last_updated"
     )
     history = OrderedGroups(records, ["product_id"], nulls_last("last_updated"), "inventory_id")
-    smoothed = history.moving_average(
-        F.col("quantity"), MOVING_AVERAGE_RECORDS, "moving_avg_3steps"
-    )
+    smoothed = history.moving_average(F.col("quantity"), length, f"moving_avg_{length}steps")
     return history.in_order(smoothed)
 
 

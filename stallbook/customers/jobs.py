@@ -21,19 +21,31 @@ _log = logging.getLogger(__name__)
 
 
 def cross_store_customers(
-    spark: SparkSession, source_dir: str, *, year: int = YEAR, month: int = MONTH, months: int = 3
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    year: int = YEAR,
+    month: int = MONTH,
+    months: int = 3,
+    min_purchases: int = cohorts.MIN_PURCHASES,
 ) -> DataFrame:
     """Tell whether customers who lately bought repeatedly across stores choose dearer products."""
     period = Period.months(year, month, months)
-    return cohorts.cross_store_customers(Exports(spark, source_dir), period)
+    return cohorts.cross_store_customers(Exports(spark, source_dir), period, min_purchases)
 
 
 def cross_store_buying_patterns(
-    spark: SparkSession, source_dir: str, *, year: int = YEAR, month: int = MONTH, months: int = 3
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    year: int = YEAR,
+    month: int = MONTH,
+    months: int = 3,
+    min_purchases: int = cohorts.MIN_PURCHASES,
 ) -> DataFrame:
     """Profile each customer who lately bought repeatedly across stores."""
     period = Period.months(year, month, months)
-    return cohorts.cross_store_buying_patterns(Exports(spark, source_dir), period)
+    return cohorts.cross_store_buying_patterns(Exports(spark, source_dir), period, min_purchases)
 
 
 def new_customer_sales(spark: SparkSession, source_dir: str, *, year: int = YEAR) -> DataFrame:

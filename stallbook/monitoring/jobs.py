@@ -21,12 +21,18 @@ def unused_index_space(
 
 
 def long_running_sessions(
-    spark: SparkSession, source_dir: str, *, slow_micros: int = reports.SLOW_MICROS
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    slow_micros: int = reports.SLOW_MICROS,
+    exclude: str = reports.MONITOR_STATEMENT,
 ) -> DataFrame:
     """List the sessions that were caught running a slow statement."""
-    return reports.long_running_sessions(Exports(spark, source_dir).session_activity, slow_micros)
+    slow = reports.slow_samples(Exports(spark, source_dir).session_activity, slow_micros, exclude)
+    return reports.long_running_sessions(slow)
 
 
 def slowest_statements(spark: SparkSession, source_dir: str, *, k: int = 5) -> DataFrame:
     """Name the statements that the databases were seen to spend most time on."""
-    return reports.slowest_statements(Exports(spark, source_dir).session_activity, k)
+    slow = reports.slow_samples(Exports(spark, source_dir).session_activity)
+    return reports.slowest_statements(slow, k)

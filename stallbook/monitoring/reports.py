@@ -46,9 +46,9 @@ def unused_index_space(usage: DataFrame, schema: str) -> DataFrame:
     )
 
 
-def long_running_sessions(activity: DataFrame, slow_micros: int = SLOW_MICROS) -> DataFrame:
-    """Every sample of a statement that had been running for too long, the longest first."""
-    sessions = _slow_samples(activity, slow_micros).select(
+def long_running_sessions(slow: DataFrame) -> DataFrame:
+    """Every one of the ``slow_samples``, the longest first."""
+    sessions = slow.select(
         "database_name",
         "pid",
         "usename",
@@ -62,14 +62,13 @@ def long_running_sessions(activity: DataFrame, slow_micros: int = SLOW_MICROS) -
     return sorted_with_copies(sessions, F.desc("duration_micros"))
 
 
-def slowest_statements(activity: DataFrame, k: int, slow_micros: int = SLOW_MICROS) -> DataFrame:
-    """The ``k`` statements whose slow executions took longest in all.
+def slowest_statements(slow: DataFrame, k: int) -> DataFrame:
+    """The ``k`` statements whose executions among the ``slow_samples`` took longest in all.
 
     An execution that was sampled several times counts once, with its longest duration.
     """
     return (
-        _slow_samples(activity, slow_micros)
-        .groupBy("database_name", "pid", "query_start", "query_text")
+        slow.groupBy("database_name", "pid", "query_start", "query_text")
         .agg(F.max("duration_micros").alias("micros"))
         .groupBy("query_text")
         .agg(
@@ -82,8 +81,11 @@ def slowest_statements(activity: DataFrame, k: int, slow_micros: int = SLOW_MICR
     )
 
 
-def _slow_samples(activity: DataFrame, slow_micros: int) -> DataFrame:
-    running = (F.col("state") == "active") & ~F.col("query_text").like(MONITOR_STATEMENT)
+def slow_samples(
+    activity: DataFrame, slow_micros: int = SLOW_MICROS, exclude: str = MONITOR_STATEMENT
+) -> DataFrame:
+    """The samples of running statements, not like ``exclude``, that had taken too long so far."""
+    running = (F.col("state") == "active") & ~F.col("query_text").like(exclude)
     duration = micros_between(F.col("query_start"), F.col("sampled_at"))
     slow = activity.where((duration > slow_micros) & running)
     return slow.withColumn("duration_micros", duration)

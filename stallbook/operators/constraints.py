@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stallbook.operators.joins import lookup, union_all
 from stallbook.operators.sizing import fits_broadcast
 from stallbook.sources.schema import Field, Table
+from stallbook.sources.scratch import pinned
 
 TableReader = Callable[[str], DataFrame]
 
@@ -60,7 +61,7 @@ def rules_of(fields: Iterable[Field], *problems: Problem) -> list[Rule]:
 
 
 def breaks_any(rules: Iterable[Rule]) -> Column:
-    """True, else false or null. As a filter it lets Parquet skip row groups by their statistics."""
+    """A filter for rows that break a rule, in a form that Parquet can skip row groups by."""
     return reduce(or_, (rule.is_broken for rule in rules), F.lit(False))
 
 
@@ -78,13 +79,18 @@ def violations(rows: DataFrame, table: Table, rules: Sequence[Rule]) -> DataFram
 
 
 def reference_violations(rows: DataFrame, table: Table, read: TableReader) -> DataFrame:
-    """One ``(table_name, rule, row_key)`` per non-null reference that finds no row."""
+    """One ``(table_name, rule, row_key)`` per non-null reference that finds no row.
+
+    Against a large table, the unknown values are found first. They tend to be few enough to
+    broadcast, so the referring rows need no shuffle.
+    """
 
     def orphans(field: Field) -> DataFrame:
         referring = rows.select(table.key, field.name).dropna(subset=field.name)
-        found = lookup(
-            referring, _targets(field, read), field.name, "left_anti", spread_by=table.key
-        )
+        values, how = _targets(field, read), "left_anti"
+        if not fits_broadcast(values):
+            values, how = pinned(_unknown_values(rows, field, read)), "left_semi"
+        found = lookup(referring, values, field.name, how, spread_by=table.key)
         return _as_violations(found, table, F.lit(field.name))
 
     return union_all(orphans(field) for field in table.fields if field.refers_to)
@@ -115,22 +121,25 @@ def require_valid(rows: DataFrame, table: Table, read: TableReader | None = None
 
 
 def count_broken_rows(rows: DataFrame, table: Table, read: TableReader) -> int:
-    """How many rows break at least one rule. Rows are joined only to keys known to offend."""
+    """How many rows break at least one rule. Only the keys known to offend are looked up."""
     broken = broken_rules(rows, table, read)
     if not broken:
         return 0
-    flagged = rows.withColumns(
-        {"_broken": breaks_any(rules_of(table.fields)), "_row": F.xxhash64(*table.columns)}
+    offending = [keys for name, keys in _offending_keys(rows, table, read) if name in broken]
+    columns = sorted({column for keys in offending for column in keys.columns})
+    kinds = (
+        rows.groupBy(breaks_any(rules_of(table.fields)).alias("_broken"), *columns)
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_kind", F.xxhash64("_broken", *columns))
     )
-    for name, keys in _offending_keys(rows, table, read):
-        if name in broken:
-            offenders = keys.distinct().withColumn("_offends", F.lit(True))
-            flagged = (
-                lookup(flagged, offenders, keys.columns, "left", spread_by="_row")
-                .withColumn("_broken", F.col("_broken") | F.col("_offends").isNotNull())
-                .drop("_offends")
-            )
-    return flagged.where("_broken").count()
+    for keys in offending:
+        offenders = keys.distinct().withColumn("_offends", F.lit(True))
+        kinds = (
+            lookup(kinds, offenders, keys.columns, "left", spread_by="_kind")
+            .withColumn("_broken", F.col("_broken") | F.col("_offends"))
+            .drop("_offends")
+        )
+    return kinds.where("_broken").agg(F.sum("_rows")).first()[0]
 
 
 def _field_rules(field: Field) -> Iterator[Rule]:
@@ -155,12 +164,15 @@ def _offending_keys(
         yield rule_name(Problem.DUPLICATE, *key), duplicate_keys(rows, key).select(*key)
     for field in table.fields:
         if field.refers_to:
-            targets = _targets(field, read)
-            used = rows.select(field.name).dropna()
-            if not fits_broadcast(targets):
-                used = used.distinct()
-            unknown = used.join(targets, field.name, "left_anti")
-            yield rule_name(Problem.UNKNOWN, field.name), unknown
+            yield rule_name(Problem.UNKNOWN, field.name), _unknown_values(rows, field, read)
+
+
+def _unknown_values(rows: DataFrame, field: Field, read: TableReader) -> DataFrame:
+    """The field's values that refer to nothing. Only distinct ones go into a shuffle join."""
+    targets, used = _targets(field, read), rows.select(field.name).dropna()
+    if not fits_broadcast(targets):
+        used = used.distinct()
+    return used.join(targets, field.name, "left_anti")
 
 
 def _crowded_words(rows: DataFrame, key: str) -> DataFrame:

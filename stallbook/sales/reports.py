@@ -200,11 +200,11 @@ def price_volume_correlation(star: SalesStar) -> DataFrame:
     )
 
 
-def revenue_forecast(star: SalesStar) -> DataFrame:
+def revenue_forecast(star: SalesStar, label: str = "next_month") -> DataFrame:
     """Next month's revenue on the trend line through the year's months that have sales."""
     months = star.totals("sale_month").withColumn("year", F.year("sale_month"))
     return linear_trend(months, ["year"], "sale_month", "revenue").select(
-        F.lit("next_month").alias("prediction"),
+        F.lit(label).alias("prediction"),
         F.col("forecast").cast("double").alias("predicted_revenue"),
     )
 

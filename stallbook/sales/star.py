@@ -34,10 +34,10 @@ class SalesStar:
     def open(
         cls, spark: SparkSession, source_dir: str, warehouse_dir: str | None, year: int
     ) -> "SalesStar":
-        """A year's sales from the warehouse's mart if there is one, otherwise from the exports."""
-        if warehouse_dir and FACT_SALES in (mart := Warehouse(spark, warehouse_dir).snapshot()):
-            return cls.from_mart(mart).during(Period.year(year))
-        return cls.from_exports(Exports(spark, source_dir), year)
+        """A year's sales from the mart in a warehouse or, if none is named, from the exports."""
+        if warehouse_dir is None:
+            return cls.from_exports(Exports(spark, source_dir), year)
+        return cls.from_mart(Warehouse(spark, warehouse_dir).snapshot()).during(Period.year(year))
 
     @classmethod
     def from_mart(cls, mart: Snapshot) -> "SalesStar":
@@ -116,16 +116,20 @@ class SalesStar:
 
     def _joins_for(self, columns: tuple[str, ...]) -> dict[str, DataFrame]:
         """By join key and in join order, the parts of the dimensions that supply ``columns``."""
+
+        def wanted(*attributes: str) -> list[str]:
+            return [name for name in attributes if name in columns]
+
         joins = {}
-        wanted = {*columns} - {*self.facts.columns}
-        for key, dimension in (
-            ("category_key", self.categories),
-            ("store_key", self.stores),
-            ("product_key", self.products),
-        ):
-            supplied = [name for name in dimension.columns if name in wanted and name != key]
-            filters_facts = key == "product_key" and "store_key" not in self.facts.columns
-            if supplied or filters_facts:
-                joins = {key: dimension.select(key, *supplied), **joins}
-                wanted |= {key} - {*self.facts.columns}
+        if of_store := wanted("store_id", "store_name"):
+            joins["store_key"] = self.stores.select("store_key", *of_store)
+        if of_category := wanted("category_id", "category_name"):
+            joins["category_key"] = self.categories.select("category_key", *of_category)
+
+        of_product = wanted("product_id", "product_name", "price")
+        if "store_key" not in self.facts.columns:
+            # Exported sales always need their product: for the other keys, and as their filter.
+            return {"product_key": self.products.select("product_key", *of_product, *joins)} | joins
+        if of_product:
+            joins["product_key"] = self.products.select("product_key", *of_product)
         return joins

@@ -66,11 +66,10 @@ def process_queue(change: Change, staging: DataFrame, run_time: datetime) -> Dat
 
 def store_cleaned(change: Change, staging: DataFrame) -> None:
     """Add the readable pending offers to the cleaned imports, and quarantine the others."""
+    cleaned = offers.cleaned(offers.screen_pending(staging))
     side_by_side(
         change.spark,
-        lambda: append_absent(
-            change, CLEANED_IMPORTS, offers.cleaned(offers.screen_pending(staging)), "id"
-        ),
+        lambda: append_absent(change, CLEANED_IMPORTS, cleaned, "id"),
         lambda: quarantine_unreadable(change, staging),
     )
 

@@ -36,7 +36,7 @@ LIVE_TOP_PRODUCTS = Table(
     (LIVE_PRODUCT_SALES["sale_month"], Field("sales_rank", "int"), *LIVE_PRODUCT_SALES.fields[1:]),
 )
 
-# ``latest`` holds a product's last few records, newest first: all that a late one can displace.
+# ``latest`` holds a product's last few records, which are all that a late one can displace.
 LIVE_STOCK = Table(
     "live_stock",
     (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.defaults import YEAR
 from stallbook.functions.dates import month_number
+from stallbook.mart.tables import FACT_SALES
 from stallbook.operators.counts import row_counts
 from stallbook.sales.star import SalesStar
 from stallbook.session import side_by_side
@@ -109,7 +110,7 @@ def refresh_summaries(
 ) -> DataFrame:
     """Recompute all three summaries, publish them together, and count their rows."""
     shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
-    star = SalesStar.open(spark, source_dir, warehouse_dir, year)
+    star = _mart_sales(warehouse, shop, year)
     with warehouse.change() as change:
         side_by_side(
             spark,
@@ -127,9 +128,15 @@ def _store_stock_summary(warehouse: Warehouse, shop: Exports, products: DataFram
 
 
 def _mart_summary(warehouse: Warehouse, shop: Exports, year: int) -> DataFrame:
-    """The stored summary, made first from the stored mart or, without one, from the exports."""
+    """The stored summary, made first if there is none."""
     if MONTHLY_STORE_CATEGORY_SALES not in warehouse:
         with warehouse.change() as change:
-            star = SalesStar.open(shop.spark, shop.folder, warehouse.folder, year)
+            star = _mart_sales(warehouse, shop, year)
             refresh.recompute_monthly_store_category_sales(change, star)
     return warehouse.read(MONTHLY_STORE_CATEGORY_SALES)
+
+
+def _mart_sales(warehouse: Warehouse, shop: Exports, year: int) -> SalesStar:
+    """From the warehouse's mart, or from the exports if it holds nothing but summaries."""
+    mart_dir = warehouse.folder if FACT_SALES in warehouse else None
+    return SalesStar.open(shop.spark, shop.folder, mart_dir, year)

@@ -56,6 +56,11 @@ def test_reports_on_the_stored_mart_match_their_statements(spark, awkward_dir, s
     assert_matches_sql(result, statement_for(job), awkward_dir)
 
 
+def test_a_report_refuses_a_warehouse_without_a_mart(spark, awkward_dir, warehouse):
+    with pytest.raises(LookupError, match="has no table fact_sales"):
+        all_jobs()["top_products"](spark, awkward_dir, warehouse_dir=warehouse.folder)
+
+
 def test_every_sale_is_either_loaded_or_rejected(spark, awkward_dir, stored):
     rejects = jobs.fact_sales_rejects(spark, awkward_dir)
     both = stored.read(FACT_SALES).select("transaction_id").union(rejects.select("transaction_id"))

@@ -1,6 +1,8 @@
 """Streams end in the same tables however their input is batched, ordered or interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -86,6 +88,31 @@ def test_shuffled_batches_with_a_stop_give_the_batch_result(
         assert set(rows_of(early, *identity)) <= set(rows_of(final, *identity))
 
 
+def test_a_stream_with_an_interval_takes_up_files_until_it_is_stopped(spark, warehouse, tmp_path):
+    arriving = tmp_path / "inventory.parquet"
+    arriving.mkdir()
+
+    def arrive_and_wait(number):
+        record = {"id": number, "product_id": 1, "quantity": number}
+        pq.write_table(arrow_table(INVENTORY, [record]), tmp_path / "unfinished")
+        (tmp_path / "unfinished").rename(arriving / f"{number}.parquet")
+        deadline = time.monotonic() + 120
+        while warehouse.snapshot().version < number and time.monotonic() < deadline:
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        options = {"warehouse_dir": warehouse.folder, "every": "100 milliseconds"}
+        running = pool.submit(jobs.stream_stock_trend, spark, str(tmp_path), **options)
+        try:
+            arrive_and_wait(1)
+            arrive_and_wait(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(running.result()) == [(1, 2, 2, None, 1.5)]
+
+
 def test_the_stock_table_is_rewritten_only_when_it_has_doubled(spark, warehouse):
     sizes = []
     for number in range(5):
