@@ -9,14 +9,14 @@ of n(a) * n(b) over all baskets. Two bounds on that sum take linear work:
 * A name's *weight* is the sum of n(a) squared. A count is at most the geometric mean of its two
   names' weights, by the Cauchy-Schwarz inequality.
 
-Only pairs that these bounds leave a chance are ever formed, and the result is exact.
+Only names that these bounds leave a chance are counted, and the result is exact.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup
-from stallbook.operators.pairs import anchored_pairs
+from stallbook.operators.windows import OrderedGroups
 from stallbook.sales.star import SalesStar
 from stallbook.sources.scratch import pinned
 
@@ -97,19 +97,44 @@ def _with_weights(bounds: DataFrame, repeats: DataFrame) -> DataFrame:
 
 
 def _best_pairs(lines: DataFrame, contenders: DataFrame, k: int) -> DataFrame:
-    """The top pairs of the products that include an anchor. Repeated lines are multiplied out."""
+    """The top name pairs of the contending products in which at least one name ``is_anchor``.
+
+    No two products are ever matched, as very many can share a name. A product meets each anchor
+    name of its basket once, and a running sum in id order tells how many of that name's lines
+    come before it and how many after.
+    """
     held = (
         lookup(lines, pinned(contenders), "product_key", spread_by="transaction_id")
         .groupBy("basket_id", "product_id", "product_name", "is_anchor")
         .agg(F.count("*").alias("lines"))
+        .withColumn("item", F.xxhash64("basket_id", "product_id"))
     )
-    return (
-        anchored_pairs(held, "basket_id", "product_id", "is_anchor")
-        .groupBy(
-            F.least("left", "right")["product_name"].alias("product_a"),
-            F.greatest("left", "right")["product_name"].alias("product_b"),
+    anchors = (
+        held.where("is_anchor")
+        .groupBy("basket_id", F.col("product_name").alias("anchor"))
+        .agg(F.sum("lines").alias("anchor_lines"))
+    )
+    met = pinned(lookup(held, anchors, "basket_id", spread_by="item"))
+    own = F.when(F.col("product_name") == F.col("anchor"), F.col("lines")).otherwise(0)
+    by_id = OrderedGroups(met, ["basket_id", "anchor"], [F.col("product_id")], "item")
+
+    def pairs(first: str, second: str, partners: Column) -> Column:
+        return F.struct(
+            F.col(first).alias("product_a"),
+            F.col(second).alias("product_b"),
+            (F.col("lines") * partners).alias("pairs"),
         )
-        .agg(F.sum(F.col("left.lines") * F.col("right.lines")).alias("co_occurrence"))
+
+    before = F.col("so_far") - own
+    # Between two anchor names, the product with the higher id has counted the pair already.
+    after = F.when(~F.col("is_anchor"), F.col("anchor_lines") - F.col("so_far"))
+    both = F.array(pairs("anchor", "product_name", before), pairs("product_name", "anchor", after))
+    return (
+        by_id.running_sum(own, "so_far")
+        .select(F.inline(both))
+        .where(F.col("pairs") > 0)
+        .groupBy("product_a", "product_b")
+        .agg(F.sum("pairs").alias("co_occurrence"))
         .orderBy(*_ranking())
         .limit(k)
     )

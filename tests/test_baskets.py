@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from math import comb
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,6 +102,21 @@ def test_a_giant_basket_counts_towards_the_top_pairs(spark, giant_basket_sales,
     assert [(int(a), int(b), count) for a, b, count in best.collect()] == expected[:k]
 
 
+def test_a_giant_basket_of_namesakes_is_counted_without_pairing_them(spark):
+    half = 100_000
+    numbers = spark.range(2 * half)
+    facts = numbers.selectExpr("0L AS basket_id", "id AS product_key", "id AS transaction_id")
+    products = numbers.selectExpr(
+        "id AS product_key", "id AS product_id", "IF(id % 2 = 0, 'even', 'odd') AS product_name"
+    )
+    assert top_pairs.basket_pairs(SalesStar(facts, products, None, None)).collect() == [
+        ("even", "odd", comb(half + 1, 2)),
+        ("even", "even", comb(half, 2)),
+        ("odd", "even", comb(half, 2)),
+        ("odd", "odd", comb(half, 2)),
+    ]
+
+
 @pytest.mark.parametrize("first_contenders", [1, 6, 40])
 def test_top_pairs_do_not_depend_on_how_many_are_tried_first(spark, first_contenders):
     star = SalesStar.from_exports(Exports(spark, TINY), 2026)

@@ -19,9 +19,15 @@ FORBIDDEN_IN_PLANS = re.compile(
 )
 
 
+def check(job, spark, folder):
+    result = job(spark, folder)
+    assert not FORBIDDEN_IN_PLANS.search(result._jdf.queryExecution().executedPlan().toString())
+    assert_matches_sql(result, statement_for(job), folder)
+
+
 @pytest.fixture(scope="module", params=["exports", "awkward", "awkward_large_plan", "empty"])
 def runs(request, spark, awkward_dir, empty_dir):
-    """A folder of tables and the selected jobs' results on it, computed a few at a time."""
+    """The selected jobs' checks on one folder of tables, under way several at a time."""
     session = spark.newSession()
     folder = {"exports": TINY, "empty": empty_dir}.get(request.param, awkward_dir)
     if request.param == "awkward_large_plan":
@@ -33,14 +39,11 @@ def runs(request, spark, awkward_dir, empty_dir):
         for item in request.session.items
         if item.module is request.module and item.callspec.params["runs"] == request.param
     ]
-    pool = ThreadPoolExecutor(4)
-    yield folder, {name: pool.submit(JOBS[name], session, folder) for name in selected}
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(check, JOBS[name], session, folder) for name in selected}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_statement(runs, name):
-    folder, results = runs
-    result = results[name].result()
-    assert not FORBIDDEN_IN_PLANS.search(result._jdf.queryExecution().executedPlan().toString())
-    assert_matches_sql(result, statement_for(JOBS[name]), folder)
+    runs[name].result()
