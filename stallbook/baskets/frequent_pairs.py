@@ -73,7 +73,8 @@ class FrequentPairs:
     def rules(self) -> DataFrame:
         """Each pair both ways: ``product_id`` and ``other_product_id`` with ``shared_baskets``.
 
-        ``baskets`` and ``other_baskets`` count the baskets that each of the two is in.
+        ``baskets`` and ``other_baskets`` count the baskets that each of the two is in, and
+        ``shelved_baskets`` the shared ones that are among the largest of both.
         """
 
         def direction(own: str, other: str) -> Column:
@@ -85,7 +86,8 @@ class FrequentPairs:
             )
 
         both_ways = F.array(direction("rare", "common"), direction("common", "rare"))
-        return self.counts().select(F.inline(both_ways), "shared_baskets")
+        shelved = F.zeroifnull(F.array_size("shelved")).alias("shelved_baskets")
+        return self.counts().select(F.inline(both_ways), "shared_baskets", shelved)
 
     def occurrences(self, counts: DataFrame) -> DataFrame:
         """One ``(basket_id, rare_id, common_id)`` for each basket of each pair in ``counts``."""

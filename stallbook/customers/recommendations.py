@@ -75,8 +75,9 @@ def count_hits(later_sales: DataFrame, **picks: DataFrame) -> DataFrame:
     """For each named set of picks, the customers who went on to buy one of theirs."""
     key = ["customer_id", "product_id"]
     bought = later_sales.select(key).distinct()
+    # Picks compress so well that Spark would broadcast far too many in an inner join.
     return union_all(
-        chosen.join(bought, key).agg(
+        chosen.join(bought, key, "left_semi").agg(
             F.lit(method).alias("method"), F.count_distinct("customer_id").alias("hits")
         )
         for method, chosen in picks.items()
@@ -97,12 +98,16 @@ def _purchases(history: DataFrame, products: DataFrame) -> tuple[DataFrame, Data
 
 
 def _rules(history: DataFrame) -> DataFrame:
-    """Weights are decimals, so that their sums do not depend on the order of addition."""
-    weight = F.col("shared_baskets") / (F.col("baskets") + SHRINKAGE_BASKETS)
+    """The rules with their confidence as a decimal, whose sums do not depend on their order.
+
+    A bulk order that is the largest basket of both products is no evidence that they go together.
+    """
+    evidence = F.col("shared_baskets") - F.col("shelved_baskets")
+    weight = evidence / (F.col("baskets") + SHRINKAGE_BASKETS)
     return (
         FrequentPairs(Baskets(history), MIN_SHARED_BASKETS)
         .rules()
-        .where(weight >= MIN_CONFIDENCE)
+        .where((evidence >= MIN_SHARED_BASKETS) & (weight >= MIN_CONFIDENCE))
         .select("product_id", "other_product_id", weight.cast("decimal(8,7)").alias("weight"))
     )
 

@@ -122,6 +122,19 @@ def test_recommendations_beat_popularity_on_the_held_out_month(spark, warehouse)
     assert dict(rows_of(warehouse.read(jobs.RECOMMENDATION_QUALITY))) == hits
 
 
+def test_a_bulk_order_makes_no_rule(spark):
+    baskets = {1: range(50), 2: [0, 1], 3: [0, 2], 4: [0, 2], 5: [0], 6: [1], 7: [1]}
+    history = [
+        sale(0, customer_id=number, basket_id=number, product_id=product)
+        for number, products in baskets.items()
+        for product in products
+    ]
+    products = frame(spark, PRODUCTS, [{"id": n, "status": "active"} for n in (1, 2)])
+    candidates = recommendations.score_candidates(frame(spark, SALES, history), products, 10)
+    scores = dict(rows_of(candidates.where("customer_id = 5"), "product_id", "score"))
+    assert scores[2] > scores[1] == pytest.approx(recommendations.POPULARITY_WEIGHT * 4 / 7)
+
+
 def test_recommendations_are_complete_on_scant_data(spark, scant_dir, either_plan):
     Purchases(scant_dir).checked_picks(jobs.customer_recommendations(spark, scant_dir))
 
