@@ -164,3 +164,16 @@ def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spark, tm
         (rows,) = side_by_side(session, lambda: pinned(session.range(3)))
         assert str(tmp_path) in rows.inputFiles()[0]
     assert [path.name for path in tmp_path.iterdir()] == ["not ours"]
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.unset("spark.checkpoint.dir")
+    monkeypatch.setattr(session.sparkContext, "getCheckpointDir", lambda: None)
+    with scratch_scope(session):
+        assert pinned(session.range(3)).count() == 3
+
+    monkeypatch.setattr(session.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        pinned(session.range(3))
