@@ -38,12 +38,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all. An existing file is an error."""
         target = self._locate(name)
         unfinished = self._hadoop_path(target.getParent(), f"_{uuid4().hex}")
         stream = self._files.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(unfinished, target):

@@ -16,7 +16,7 @@ _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch", defau
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that all executors can reach, kept until the scope or application ends."""
-    folder = _scoped_folder.get() or _session_folder(spark)
+    folder = _scoped_folder.get() or session_folder(spark)
     return f"{folder.path}/{purpose}-{uuid4().hex}"
 
 
@@ -44,7 +44,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @cache
-def _session_folder(spark: SparkSession) -> TemporaryFolder:
+def session_folder(spark: SparkSession) -> TemporaryFolder:
+    """The scratch folder that lasts as long as the application, whatever the scope."""
     return TemporaryFolder(spark, _shared_folder(spark))
 
 
