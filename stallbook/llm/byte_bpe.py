@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from stallbook.llm.corpus import whole_text
 from stallbook.llm.perfect_hash import PerfectHash
-from stallbook.llm.pretokens import SPLIT_PATTERN, Memo, Splitter
-from stallbook.llm.workers import per_row
+from stallbook.llm.pretokens import SPLIT_PATTERN, Splitter
+from stallbook.llm.workers import Memo, per_row
 
 ID_TYPE = np.dtype("<u4")
 

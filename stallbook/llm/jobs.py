@@ -1,17 +1,20 @@
 """The operators applied to the tables of a corpus folder, with their production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.llm import byte_bpe
+from stallbook.llm import byte_bpe, decontamination, personal_data, substring_dedup, toxicity
 from stallbook.llm.corpus import read_table
 from stallbook.llm.line_dedup import without_repeated_lines
+from stallbook.llm.near_duplicates import near_duplicate_classes
+from stallbook.llm.personal_data_rules import RULES
 from stallbook.llm.pretokens import vocabulary_path
 from stallbook.llm.token_counts import with_token_counts
 from stallbook.llm.vector_search import neighbors_of_every
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_50k.tiktoken"
+FOLDS = 5
 
 
 def token_counts(
@@ -33,6 +36,53 @@ def bpe_round_trip(
     return byte_bpe.with_round_trip_digests(tokens, vocabulary).drop("token_ids")
 
 
+def repeated_passages(spark: SparkSession, folder: str, *, min_words: int = 50) -> DataFrame:
+    """Every long passage that an earlier document has too, exactly or with a few edits."""
+    search = substring_dedup.PassageSearch(min_words)
+    return substring_dedup.repeated_passages(_texts(spark, folder), search)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items, where, and how much of them."""
+    benchmark = read_table(spark, folder, "benchmark")
+    return decontamination.benchmark_leaks(_texts(spark, folder), benchmark)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity and offending sentences, by a model that never saw a fifth of them."""
+    scored = toxicity.with_toxicity(_texts(spark, folder), toxicity_model(spark, folder))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return scored.select(
+        "doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "offending"
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the base spans, and a list of all."""
+    docs = _texts(spark, folder)
+    found = personal_data.with_personal_data(docs, personal_data.train_span_classifier(docs))
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint")
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(places, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(rule.kind).alias(f"n_{rule.kind}") for rule in RULES if rule.is_base),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies, named after the member with the least id."""
+    return near_duplicate_classes(_texts(spark, folder)).select("doc_id", "class_id", "keep")
+
+
 def nearest_embeddings(
     spark: SparkSession, folder: str, *, step: int = 50, k: int = 5
 ) -> DataFrame:
@@ -47,5 +97,15 @@ def line_dedup(spark: SparkSession, folder: str, *, min_documents: int = 10) ->
     )
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model trained on the folder's labels, except for the fold that is held out to judge it."""
+    labels = read_table(spark, folder, "labels").where(~_is_held_out())
+    return toxicity.train_toxicity(_texts(spark, folder), labels)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

@@ -19,15 +19,20 @@ _LINE_HASH = ("high", "low")
 
 
 def without_repeated_lines(
-    docs: DataFrame, min_documents: int = 10, min_length: int = 1, keep_first: bool = False
+    docs: DataFrame,
+    min_documents: int = 10,
+    min_length: int = 1,
+    keep_first: bool = False,
+    with_counts: bool = True,
 ) -> DataFrame:
-    """``docs`` with repeated lines cut from ``text``, and ``n_lines`` and ``n_dropped`` added.
+    """``docs`` with repeated lines cut from ``text``, and the counts ``n_lines`` and ``n_dropped``.
 
     ``keep_bitmaps`` says which lines go. The others stay as they are, joined by line feeds. Every
     row comes back, be it repeated, without an id or left with no text. A null text is one empty
     line and comes back empty. An empty table stays empty.
     """
-    return apply_bitmaps(docs, pinned(keep_bitmaps(docs, min_documents, min_length, keep_first)))
+    bitmaps = pinned(keep_bitmaps(docs, min_documents, min_length, keep_first))
+    return apply_bitmaps(docs, bitmaps, with_counts)
 
 
 def keep_bitmaps(
@@ -57,8 +62,8 @@ def keep_bitmaps(
     return words.groupBy(*IDENTITY).agg(bitmap.alias("keep"))
 
 
-def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """``docs`` with only the lines that their bitmaps keep, and ``n_lines`` and ``n_dropped``."""
+def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, with_counts: bool = True) -> DataFrame:
+    """``docs`` with only the lines that their bitmaps keep."""
     words, lines, kept = spare_name(), spare_name(), spare_name()
 
     def stays(_: Column, position: Column) -> Column:
@@ -74,7 +79,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         "n_lines": F.size(lines).cast("bigint"),
         "n_dropped": (F.size(lines) - F.size(kept)).cast("bigint"),
     }
-    return with_text(marked, F.array_join(kept, "\n")).withColumns(counts).drop(words, lines, kept)
+    shortened = with_text(marked, F.array_join(kept, "\n"))
+    return (shortened.withColumns(counts) if with_counts else shortened).drop(words, lines, kept)
 
 
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:

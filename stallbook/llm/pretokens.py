@@ -4,7 +4,6 @@ import os
 import re
 import sys
 import unicodedata
-from collections.abc import Callable
 from functools import cache
 from itertools import groupby
 
@@ -39,24 +38,6 @@ class Splitter:
         return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
 
 
-class Memo(dict):
-    """Remembers a function's results for short strings, and starts afresh when it is full."""
-
-    CAPACITY = 750_000
-    LONGEST_KEY = 32
-
-    def __init__(self, function: Callable[[str], object]):
-        self._function = function
-
-    def __missing__(self, key: str):
-        value = self._function(key)
-        if len(key) <= self.LONGEST_KEY:
-            if len(self) >= self.CAPACITY:
-                self.clear()
-            self[key] = value
-        return value
-
-
 @cache
 def _letters_unknown_to_tokenizers() -> re.Pattern:
     """Matches the letters and digits that the ``tokenizers`` library takes for punctuation."""

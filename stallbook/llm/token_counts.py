@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stallbook.llm.corpus import whole_text
-from stallbook.llm.pretokens import Memo, Splitter
-from stallbook.llm.workers import per_row
+from stallbook.llm.pretokens import Splitter
+from stallbook.llm.workers import Memo, per_row
 
 # A vocabulary file spells these bytes as themselves, and the others in order from U+0100 on.
 _VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}

@@ -19,6 +19,23 @@ from stallbook.sources.scratch import session_folder
 ROWS_AT_ONCE = 128
 
 
+class Memo(dict):
+    """Remembers a function's results for short strings, and starts afresh when it is full."""
+
+    LONGEST_KEY = 32
+
+    def __init__(self, function: Callable[[str], object], capacity: int = 690_000):
+        self._function, self._capacity = function, capacity
+
+    def __missing__(self, key: str):
+        value = self._function(key)
+        if len(key) <= self.LONGEST_KEY:
+            if len(self) >= self._capacity:
+                self.clear()
+            self[key] = value
+        return value
+
+
 def per_row(
     spark: SparkSession, function: Callable, returns: str, model: object = None
 ) -> Callable[..., Column]:
