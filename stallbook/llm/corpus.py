@@ -41,8 +41,9 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """``docs`` with the other columns of a table keyed by ``IDENTITY``; null where it has no row.
 
-    Pin the findings first. Spark then broadcasts them if their true size allows it, and otherwise
-    can split the join partitions that a much repeated row makes large.
+    Findings grow with the corpus, so they are never broadcast. The texts stream past a hash table
+    of each partition's findings without being sorted. Pin the findings first: Spark can then split
+    the partitions that a much repeated row makes large.
     """
     id_name, hash_name, name = spare_name(), spare_name(), spare_name()
     packed = findings.select(
@@ -51,7 +52,8 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
         F.struct(*findings.drop(*IDENTITY).columns).alias(name),
     )
     same = F.col("doc_id").eqNullSafe(F.col(id_name)) & (F.xxhash64("text") == F.col(hash_name))
-    return _unpacked(docs.join(packed, same, "left").drop(id_name, hash_name), name)
+    joined = docs.join(packed.hint("shuffle_hash"), same, "left")
+    return _unpacked(joined.drop(id_name, hash_name), name)
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
