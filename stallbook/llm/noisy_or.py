@@ -2,6 +2,9 @@
 
 Each instance has a logistic score, and a bag's is their noisy-or, 1 - prod(1 - p). Only the bags
 have labels. Weights cannot be negative, so nothing that is added to an instance clears it.
+
+Positive bags that no feature explains are put down to a leak, one more cause that every bag has.
+Blaming them on the instances' bias instead would condemn any bag that is large enough.
 """
 
 from collections.abc import Iterable, Sequence
@@ -10,7 +13,8 @@ import numpy as np
 
 STEPS = 250
 LEARNING_RATE = 0.4
-INITIAL_BIAS = -6.0
+# The logit of an instance without features: it takes over two million of them to condemn a bag.
+BIAS = -15.0
 
 # An instance is how often it occurs in its bag, followed by the numbers of its features.
 Instance = Sequence[int]
@@ -19,7 +23,7 @@ Instance = Sequence[int]
 def fit_noisy_or(
     bags: Iterable[tuple[bool, Sequence[Instance]]], penalties: np.ndarray
 ) -> tuple[float, np.ndarray]:
-    """The bias and weights that make the labels likeliest, by projected Adam.
+    """The leak, as -log(1 - p), and the weights that make the labels likeliest, by projected Adam.
 
     Args:
         bags: Each bag's label and instances.
@@ -33,21 +37,23 @@ def fit_noisy_or(
     features = np.array([feature for instance in instances for feature in instance[1:]], np.intp)
     instance_of = np.repeat(np.arange(len(instances)), [len(each) - 1 for each in instances])
 
-    def gradient(bias: float, weights: np.ndarray) -> np.ndarray:
-        logits = bias + np.bincount(instance_of, weights[features], len(instances))
+    def gradient(leak: float, weights: np.ndarray) -> np.ndarray:
+        """By the logarithm of the leak, and then by each weight."""
+        logits = BIAS + np.bincount(instance_of, weights[features], len(instances))
         hazards = np.logaddexp(0, logits)
-        totals = np.bincount(bag_of, repeats * hazards, len(bags))
-        by_bag = np.where(labels, -1 / np.expm1(totals.clip(1e-12, 50)), 1)
+        totals = leak + np.bincount(bag_of, repeats * hazards, len(bags))
+        by_bag = np.where(labels, -1 / np.expm1(totals.clip(max=50)), 1)
         by_instance = by_bag[bag_of] * repeats * -np.expm1(-hazards)
         by_weight = np.bincount(features, by_instance[instance_of], len(weights))
-        return np.append(by_instance.sum(), by_weight + penalties * (1 + weights / 4))
+        return np.append(leak * by_bag.sum() - 1, by_weight + penalties * (1 - 2 * weights / BIAS))
 
-    point = np.append(INITIAL_BIAS, np.zeros(len(penalties)))
+    # The leak starts out too small to explain anything, so that features get the first try.
+    point = np.append(2 * BIAS, np.zeros(len(penalties)))
     mean, square = np.zeros_like(point), np.zeros_like(point)
     for step in range(1, STEPS + 1):
-        slope = gradient(point[0], point[1:])
+        slope = gradient(np.exp(point[0]), point[1:])
         mean += (slope - mean) / min(step, 5)
         square += (slope**2 - square) / min(step, 10)
         point -= LEARNING_RATE * (1 - step / STEPS) * mean / (np.sqrt(square) + 1e-6)
         point[1:] = point[1:].clip(0)
-    return float(point[0]), point[1:]
+    return float(np.exp(point[0])), point[1:]

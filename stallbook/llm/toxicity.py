@@ -17,33 +17,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.corpus import spare_name, whole_text, with_fields
-from stallbook.llm.noisy_or import fit_noisy_or
+from stallbook.llm.noisy_or import BIAS, fit_noisy_or
 from stallbook.llm.workers import Memo, per_row, ship_library
 from stallbook.sources.scratch import pinned
 
 THRESHOLD = 0.5
 STEM_LENGTHS = (3, 4, 5, 6)
 # A feature whose link to the label has this G statistic gets a penalty of 1; stronger ones less.
-UNIT_EVIDENCE = 12.0
+UNIT_EVIDENCE = 4.0
 
 _SENTENCE = re.compile(r"\S(?:[^.!?\n。！？]++|[.!?]++(?!\s))*+[.!?。！？]*+")
 # Scripts without spaces give a word for each character.
-_WORD = re.compile(r"[぀-鿿]|[^\W぀-鿿]+")
+_WORD = re.compile(r"[\u3040-\u9fff]|[^\W\u3040-\u9fff]+")
 _RESULT = "score double, offending array<struct<start_char int, end_char int, score double>>"
 
 
 class ToxicityModel:
-    """A bias, and weights for words and for stems, which end in a hyphen."""
+    """The noisy-or's leak, and weights for words and for stems, which end in a hyphen."""
 
-    def __init__(self, bias: float, weights: Mapping[str, float]):
-        self.bias, self.weights = bias, dict(weights)
+    def __init__(self, leak: float, weights: Mapping[str, float]):
+        self.leak, self.weights = leak, dict(weights)
         self._token_weights = Memo(self._weigh)
 
     def assess(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
         """The score of a text, and the start, end and score of each sentence that offends alone."""
-        weigh, total, offending = self._token_weights.__getitem__, 0.0, []
+        weigh, total, offending = self._token_weights.__getitem__, self.leak, []
         for sentence in _SENTENCE.finditer(text):
-            hazard = log1p(exp(min(sum(map(weigh, sentence[0].split()), self.bias), 50)))
+            hazard = log1p(exp(min(sum(map(weigh, sentence[0].split()), BIAS), 50)))
             total += hazard
             if (score := -expm1(-hazard)) >= THRESHOLD:
                 offending.append((*sentence.span(), score))
@@ -83,22 +83,23 @@ def train_toxicity(
     )
     n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not (n_toxic and n_clean):
-        return ToxicityModel(-np.inf, {})
+        return ToxicityModel(0.0, {})
 
     evidence = dict(_telling_features(examples, n_toxic, n_clean).take(max_features))
     numbers = {feature: number for number, feature in enumerate(evidence)}
     to_bag = per_row(spark, _bag, "array<array<int>>", Memo(partial(_feature_numbers, numbers)))
     bags = sorted(examples.select("toxic", to_bag("text")).collect())
-    penalties = (UNIT_EVIDENCE / np.array(list(evidence.values()))) ** 3
-    bias, weights = fit_noisy_or(bags, penalties)
-    return ToxicityModel(bias, {name: w for name, w in zip(evidence, weights.tolist()) if w > 0})
+    penalties = (UNIT_EVIDENCE / np.array(list(evidence.values()))) ** 2
+    leak, weights = fit_noisy_or(bags, penalties)
+    return ToxicityModel(leak, {name: w for name, w in zip(evidence, weights.tolist()) if w > 0})
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with each whole text's ``score`` from 0 to 1 and its ``offending`` sentences.
 
-    Sentences are placed in code points, with the end exclusive. Null and empty texts score 0. Every
-    row is scored by its text alone, however long, without a shuffle. An empty table stays empty.
+    Sentences are placed in code points, with the end exclusive. Null and empty texts get the lowest
+    score there is. Every row is scored by its text alone, however long, without a shuffle. An empty
+    table stays empty.
     """
     return with_fields(docs, _assessment(docs, model))
 
