@@ -101,7 +101,7 @@ class PassageSearch:
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """A row for each passage of a document that one with a smaller id has too.
 
-    The columns are ``doc_id``, ``source_doc_id``, ``start_word``, ``end_word``,
+    The columns are ``doc_id``, ``start_word``, ``end_word``, ``source_doc_id``,
     ``source_start_word``, ``source_end_word`` and ``similarity``. Words are counted from 0, and
     ends are exclusive. Passages may overlap, if their parts first occur in different documents.
 
@@ -134,11 +134,14 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
         "array<struct<start_word int, end_word int, source_start_word int, source_end_word int,"
         " similarity double>>",
     )
+    source = F.struct("source_doc_id", "source_start_word", "source_end_word", "similarity")
     return (
         chains.join(_excerpts(texts, chains, search), "chain_id")
         .select("doc_id", "source_doc_id", align("chain", "excerpt", "source").alias("passages"))
         .select("doc_id", "source_doc_id", F.inline("passages"))
-        .distinct()
+        .groupBy("doc_id", "start_word", "end_word")
+        .agg(F.min(source).alias("earliest"))
+        .select("doc_id", "start_word", "end_word", "earliest.*")
     )
 
 
