@@ -11,43 +11,72 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_UNLIMITED = str(2**31 - 1)
 _STRICT = {
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
+    "maxNestingDepth": _UNLIMITED,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# The parser's text for a value that is not a string starts like this.
+_NON_STRING = r'\A(?:[-0-9\[{"]|true\z|false\z)'
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 
 
 def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one strictly valid JSON value of any kind; null for null."""
-    return F.when(text.isNotNull(), _sole_value(text, "string").isNotNull())
+    """Whether ``text`` is exactly one strictly valid JSON value of any kind; null for null.
+
+    The parser only skips over it, at any depth: once as a member's value and once as an array's
+    content. Nothing but a single value fits in both places.
+    """
+    members = F.concat(F.lit('"member":'), text, F.lit(',"element":['), text, F.lit("]"))
+    return F.when(text.isNotNull(), F.size(_sealed(text, members)) == 1)
 
 
 def json_fields(text: Column, keys: Sequence[str]) -> Column:
     """A struct of top-level fields as text, or null unless ``text`` is a valid JSON object.
 
-    Strings are unescaped and other values appear as JSON text. A missing key and a JSON null
-    both give null. Keys are case-sensitive, and the last value of a repeated key counts.
+    Strings are unescaped and other values appear as JSON text, with fractions respelled; see
+    ``as_sent``. A missing key and a JSON null both give null. Keys are case-sensitive, and the last
+    value of a repeated key counts.
     """
     fields = ", ".join(f"`{key}`: string" for key in keys)
-    return F.get(_sole_value(text, f"struct<{fields}>"), 0)
+    members = F.concat(F.lit('"body":['), text, F.lit("]"))
+    bodies = _sealed(text, members, f"body array<struct<{fields}>>")["body"]
+    return F.get(F.get(F.filter(bodies, lambda body: F.size(body) == 1), 0), 0)
 
 
 def has_key(text: Column, key: str) -> Column:
     """Whether a JSON object has the top-level key, even with a null value."""
-    return F.array_contains(F.json_object_keys(text), key)
+    without_nulls = F.replace(text, F.lit("null"), F.lit("true"))
+    return _field(without_nulls, key.replace("null", "true")).isNotNull()
+
+
+def as_sent(text: Column, key: str, value: Column) -> Column:
+    """``value``, which ``json_fields`` read for ``key``, with its numbers spelled as in ``text``.
+
+    The parser takes a fraction through a double. So where the value may hold one, the object is
+    parsed again with every number turned into a string between two marks, which are then removed.
+    """
+    mark = F.concat(F.lit("#"), F.xxhash64(text).cast("string"), F.lit("#"))
+    next_number = rf'\G((?:[^"0-9-]++|"{_STRING_BODY}")*+)(-?[0-9][0-9.eE+-]*+)'
+    in_marks = F.concat(F.lit('$1"<'), mark, F.lit("$2"), mark, F.lit('>"'))
+    marks = F.concat(F.lit('"?<'), mark, F.lit("|"), mark, F.lit('>"?'))
+    marked = _field(F.regexp_replace(text, next_number, in_marks), key)
+    return F.when(value.rlike(_NON_STRING), F.regexp_replace(marked, marks, "")).otherwise(value)
 
 
 def only_if_string(text: Column, key: str, value: Column) -> Column:
     """``value``, which ``json_fields`` read for ``key``, if it was a JSON string; else null.
 
-    The object is parsed again only where the value could be the text of a non-string.
+    Where it could be the text of something else, the object is parsed again with a letter put at
+    the start of every string.
     """
-    ambiguous = value.rlike(r'\A(?:[-0-9\[{"]|true\z|false\z)')
-    typed = F.from_json(text, f"`{key}` variant")[key]
-    is_string = (F.schema_of_variant(typed) == "STRING") & (typed.cast("string") == value)
-    return F.when(~ambiguous | is_string, value)
+    marked = F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"')
+    return F.when(~value.rlike(_NON_STRING) | _field(marked, f"s{key}").startswith("s"), value)
 
 
 def whole_number(value: Column, integer_type: str) -> Column:
@@ -59,18 +88,14 @@ def whole_number(value: Column, integer_type: str) -> Column:
     return F.when(value.rlike(_WHOLE_NUMBER), value.try_cast(integer_type))
 
 
-def _sole_value(text: Column, value_type: str) -> Column:
-    """A one-element array of the parsed value, or null if ``text`` is not one such value."""
+def _field(text: Column, key: str) -> Column:
+    return F.from_json(text, f"`{key}` string", _STRICT)[key]
+
+
+def _sealed(text: Column, members: Column, *wanted: str) -> Column:
+    """The envelope around ``members`` as an array of one struct, or of none unless it is intact."""
     seal = F.xxhash64(text)
-    envelope = F.concat(
-        F.lit('{"body":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}")
-    )
-    parsed = F.from_json(
-        envelope, f"body array<{value_type}>, seal bigint, unparsed string", _STRICT
-    )
-    # Filtering a one-element array lets three conditions look at a single parse.
-    intact = F.filter(
-        F.array(parsed),
-        lambda it: it["unparsed"].isNull() & (it["seal"] == seal) & (F.size(it["body"]) == 1),
-    )
-    return F.get(intact, 0)["body"]
+    envelope = F.concat(F.lit("{"), members, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    parsed = F.from_json(envelope, ", ".join([*wanted, "seal bigint", "unparsed string"]), _STRICT)
+    # Filtering a one-element array lets several conditions look at a single parse.
+    return F.filter(F.array(parsed), lambda it: it["unparsed"].isNull() & (it["seal"] == seal))

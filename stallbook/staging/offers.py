@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import wall_clock
 from stallbook.functions.money import MONEY, MONEY_LIMIT, at_least_zero
-from stallbook.functions.payloads import has_key, json_fields, only_if_string, whole_number
+from stallbook.functions.payloads import as_sent, has_key, json_fields, only_if_string, whole_number
 from stallbook.operators.joins import lookup
 from stallbook.operators.quarantine import REASON, accepted
 from stallbook.sources.tables import PRODUCTS
@@ -25,7 +25,7 @@ def pending_imports(staging: DataFrame) -> DataFrame:
     return _with_offer(staging.where(is_pending())).select(
         "id",
         "source_system",
-        F.col("offer.product_name").alias("extracted_name"),
+        _name().alias("extracted_name"),
         _price().alias("extracted_price"),
         "imported_at",
     )
@@ -40,7 +40,7 @@ def cleaned(screened: DataFrame) -> DataFrame:
     """The readable offers of ``screen_pending``, typed, with negative numbers raised to 0."""
     return accepted(screened).select(
         "id",
-        "offer.product_name",
+        _name().alias("product_name"),
         _price().alias("raw_price"),
         _stock().alias("raw_stock"),
         at_least_zero(_price()).alias("cleaned_price"),
@@ -123,6 +123,10 @@ def _with_offer(staging: DataFrame, only_where: Column | None = None) -> DataFra
     return staging.withColumn("offer", F.explode_outer(F.array(offer)))
 
 
+def _name() -> Column:
+    return as_sent(F.col("raw_data"), "product_name", F.col("offer.product_name"))
+
+
 def _price() -> Column:
     return whole_number(F.col("offer.price"), "bigint")
 
