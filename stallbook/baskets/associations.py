@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.baskets.frequent_pairs import Baskets, FrequentPairs
+from stallbook.baskets.frequent_pairs import Baskets, FrequentPairs, both_ways
 from stallbook.operators.joins import lookup, union_all
 from stallbook.operators.windows import top_per_group
 from stallbook.sources.scratch import pinned
@@ -18,7 +18,7 @@ def also_bought_rules(baskets: Baskets, min_baskets: int, k: int) -> DataFrame:
     Confidence is the share of a product's baskets that hold the other too. Lift is how many
     times that exceeds the other's share of all baskets.
     """
-    rules = FrequentPairs(baskets, min_baskets).rules()
+    rules = both_ways(FrequentPairs(baskets, min_baskets).counts())
     order = [F.desc("shared_baskets"), "other_product_id"]
     confidence = F.col("shared_baskets") / F.col("baskets")
     return top_per_group(rules, ["product_id"], order, k, "rule_rank").select(

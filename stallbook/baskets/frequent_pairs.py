@@ -56,47 +56,51 @@ class FrequentPairs:
 
     def __init__(self, baskets: Baskets, min_baskets: int):
         self._min_baskets = min_baskets
-        products = pinned(_frequent_products(baskets, min_baskets))
-        members = lookup(baskets.items, products, "product_id", spread_by="basket_id")
-        self._sightings = _sightings(members)
+        self._items = baskets.items
+        self._products = pinned(_frequent_products(baskets, min_baskets))
 
     def counts(self) -> DataFrame:
         """Each pair's ``shared_baskets``, beside the ``rare_baskets`` and ``common_baskets``."""
-        pair = [column for column in self._sightings.columns if column != "basket_id"]
+        sightings = _sightings(self._items, self._products)
+        pair = [column for column in sightings.columns if column != "basket_id"]
         shared = F.count("*") + F.zeroifnull(F.array_size("shelved"))
         return (
-            self._sightings.groupBy(*pair)
+            sightings.groupBy(*pair)
             .agg(shared.alias("shared_baskets"))
             .where(F.col("shared_baskets") >= self._min_baskets)
         )
 
-    def rules(self) -> DataFrame:
-        """Each pair both ways: ``product_id`` and ``other_product_id`` with ``shared_baskets``.
+    def occurrences(self, counts: DataFrame) -> DataFrame:
+        """One ``(basket_id, rare_id, common_id)`` for each basket of each pair in ``counts``.
 
-        ``baskets`` and ``other_baskets`` count the baskets that each of the two is in, and
-        ``shelved_baskets`` the shared ones that are among the largest of both.
+        Only the products of those pairs are paired again. Pin the counts first.
         """
-
-        def direction(own: str, other: str) -> Column:
-            return F.struct(
-                F.col(f"{own}_id").alias("product_id"),
-                F.col(f"{other}_id").alias("other_product_id"),
-                F.col(f"{own}_baskets").alias("baskets"),
-                F.col(f"{other}_baskets").alias("other_baskets"),
-            )
-
-        both_ways = F.array(direction("rare", "common"), direction("common", "rare"))
-        shelved = F.zeroifnull(F.array_size("shelved")).alias("shelved_baskets")
-        return self.counts().select(F.inline(both_ways), "shared_baskets", shelved)
-
-    def occurrences(self, counts: DataFrame) -> DataFrame:
-        """One ``(basket_id, rare_id, common_id)`` for each basket of each pair in ``counts``."""
         pair = ["rare_id", "common_id"]
-        seen = self._sightings.select("basket_id", *pair)
+        paired = counts.select(F.explode(F.array(*pair)).alias("product_id")).distinct()
+        products = pinned(self._products.join(paired, "product_id"))
+        seen = _sightings(self._items, products).select("basket_id", *pair)
         frequent = lookup(seen, counts.select(pair), pair, "left_semi", spread_by="basket_id")
         return frequent.unionByName(counts.select(F.explode("shelved").alias("basket_id"), *pair))
 
 
+def both_ways(counts: DataFrame) -> DataFrame:
+    """Each counted pair twice: ``product_id`` and ``other_product_id`` with ``shared_baskets``.
+
+    ``baskets`` and ``other_baskets`` count the baskets that each of the two is in.
+    """
+
+    def direction(own: str, other: str) -> Column:
+        return F.struct(
+            F.col(f"{own}_id").alias("product_id"),
+            F.col(f"{other}_id").alias("other_product_id"),
+            F.col(f"{own}_baskets").alias("baskets"),
+            F.col(f"{other}_baskets").alias("other_baskets"),
+        )
+
+    directions = F.array(direction("rare", "common"), direction("common", "rare"))
+    return counts.select(F.inline(directions), "shared_baskets")
+
+
 def _frequent_products(baskets: Baskets, min_baskets: int) -> DataFrame:
     """The products in enough ``baskets``, each with its ``shelf`` of basket ids or null."""
     shelved = top_per_group(
@@ -117,9 +121,10 @@ def _frequent_products(baskets: Baskets, min_baskets: int) -> DataFrame:
     )
 
 
-def _sightings(members: DataFrame) -> DataFrame:
+def _sightings(items: DataFrame, products: DataFrame) -> DataFrame:
     """Each pair in each basket that not both have shelved, with the baskets that both have."""
     is_shelved = F.array_contains("shelf", F.col("basket_id")).eqNullSafe(True)
+    members = lookup(items, products, "product_id", spread_by="basket_id")
     members = members.withColumn("is_open", ~is_shelved)
     left, right = (F.struct(f"{side}.baskets", f"{side}.product_id") for side in ("left", "right"))
     rare, common = F.least(left, right), F.greatest(left, right)

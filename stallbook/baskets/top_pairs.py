@@ -12,15 +12,20 @@ of n(a) * n(b) over all baskets. Two bounds on that sum take linear work:
 Only names that these bounds leave a chance are counted, and the result is exact.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup
+from stallbook.operators.pairs import join_tiles
 from stallbook.operators.windows import OrderedGroups
 from stallbook.sales.star import SalesStar
 from stallbook.sources.scratch import pinned
 
 FIRST_CONTENDERS = 128
+# A large basket is counted in tiles of so many products by about so many anchor names.
+TILE_SIDE = 64
+
+_TILE = ("basket_id", "run", "band")
 
 
 def basket_pairs(
@@ -34,14 +39,13 @@ def basket_pairs(
     pair is the one to beat. If the ceiling of any other name reaches it, all pairs that could
     beat it are counted, so the result never depends on that number.
     """
-    products = star.products.select("product_key", "product_id", "product_name")
-    lines = star.facts.select("basket_id", "product_key", "transaction_id").dropna()
-    repeats = pinned(_repeated_names(lines, products))
-    bounds = _ceilings(lines, products, repeats)
+    products = pinned(star.products.select("product_key", "product_id", "product_name"))
+    items = _pairable_items(star.facts, products)
+    bounds = pinned(_bounds(items, products))
 
     highest = bounds.orderBy(F.desc("ceiling"), "product_name").take(first_contenders + 1)
     leading = F.col("product_name").isin([row.product_name for row in highest[:first_contenders]])
-    best = _best_pairs(lines, products.where(leading).withColumn("is_anchor", F.lit(True)), k)
+    best = _best_pairs(items, products.where(leading).withColumn("is_anchor", F.lit(True)), k)
     if len(highest) <= first_contenders:
         return best
 
@@ -53,70 +57,129 @@ def basket_pairs(
 
     wins_ties = F.col("product_name") <= (kth.product_a if kth else "")
     is_anchor = (F.col("weight") > count_to_beat) | ((F.col("weight") == count_to_beat) & wins_ties)
-    weighed = _with_weights(bounds.where(F.col("ceiling") >= count_to_beat), repeats)
-    contenders = pinned(weighed.select("product_name", is_anchor.alias("is_anchor")))
+    hopeful = bounds.where(F.col("ceiling") >= count_to_beat)
+    contenders = hopeful.select("product_name", is_anchor.alias("is_anchor"))
     contending = lookup(products, contenders, "product_name", spread_by="product_id")
-    return _best_pairs(lines, contending, k)
+    return _best_pairs(items, contending, k)
 
 
-def _repeated_names(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """The ``count`` of a name's lines in a basket, wherever it is above one.
+def _pairable_items(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``lines`` of each product in each basket that has several products, from one scan.
 
-    Names travel as hashes. Should two share one, that only raises their bounds.
+    ``name_lines`` are those of its name in the basket, and ``most`` those of any name. Names travel
+    as hashes. Should two share one, that only raises their bounds.
     """
-    hashed = products.select("product_key", _name_hash())
+    hashed = products.select("product_key", F.xxhash64("product_name").alias("name_hash"))
+    sold = pinned(
+        facts.select("basket_id", "product_key")
+        .dropna()
+        .groupBy("basket_id", "product_key")
+        .agg(F.count("*").alias("lines"))
+    )
+    items = lookup(sold, hashed, "product_key", spread_by="basket_id")
+    names = pinned(
+        items.groupBy("basket_id", "name_hash").agg(
+            F.sum("lines").alias("name_lines"), F.count("*").alias("products")
+        )
+    )
+    baskets = (
+        names.groupBy("basket_id")
+        .agg(F.max("name_lines").alias("most"), F.sum("products").alias("products"))
+        .where(F.col("products") > 1)
+        .drop("products")
+    )
+    namesakes = pinned(names.where(F.col("products") > 1).drop("products"))
+    paired = lookup(items, baskets, "basket_id", spread_by="product_key", keys_like=sold)
+    key = ["basket_id", "name_hash"]
+    counted = lookup(paired, namesakes, key, "left", spread_by="product_key", keys_like=items)
+    name_lines = F.coalesce("name_lines", "lines")
+    return pinned(counted.withColumn("name_lines", name_lines).drop("name_hash"))
+
+
+def _bounds(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Each name's ``ceiling`` and ``weight``."""
+    lines = F.col("lines").cast("decimal(18,0)")
+    by_product = items.groupBy("product_key").agg(
+        F.sum(lines * F.col("most")).alias("ceiling"),
+        F.sum(lines * F.col("name_lines")).alias("weight"),
+    )
     return (
-        lookup(lines, hashed, "product_key", spread_by="transaction_id")
-        .groupBy("basket_id", "name_hash")
-        .count()
-        .where(F.col("count") > 1)
+        by_product.join(products, "product_key")
+        .groupBy("product_name")
+        .agg(F.sum("ceiling").alias("ceiling"), F.sum("weight").alias("weight"))
     )
 
 
-def _ceilings(lines: DataFrame, products: DataFrame, repeats: DataFrame) -> DataFrame:
-    """Each name's ``ceiling`` and number of ``lines``."""
-    most = repeats.groupBy("basket_id").agg(F.max("count").alias("most"))
-    return (
-        lookup(lines, most, "basket_id", "left", spread_by="transaction_id")
-        .groupBy("product_key")
-        .agg(F.sum(F.coalesce("most", F.lit(1))).alias("ceiling"), F.count("*").alias("lines"))
-        .join(products, "product_key")
-        .groupBy("product_name")
-        .agg(F.sum("ceiling").alias("ceiling"), F.sum("lines").alias("lines"))
+def _meetings(items: DataFrame, contenders: DataFrame) -> DataFrame:
+    """Each contending product of a basket beside each ``anchor`` name there, tile by tile.
+
+    A tile is a ``run`` of products in id order and a ``band`` of anchors. ``anchor_lines`` are the
+    anchor's lines in the whole basket, and ``earlier`` those in the runs before this one.
+    """
+    contending = lookup(items, pinned(contenders), "product_key", spread_by="basket_id")
+    contending = contending.withColumn("item", F.xxhash64("basket_id", "product_id"))
+    by_id = OrderedGroups(contending, ["basket_id"], [F.col("product_id")], "item")
+    run = F.floor((F.col("place") - 1) / TILE_SIDE).alias("run")
+    held = pinned(
+        by_id.row_number("place").select(
+            "basket_id", "product_id", "product_name", "is_anchor", "lines", run
+        )
+    )
+
+    in_order = Window.partitionBy("basket_id", "anchor").orderBy("own_run")
+    in_runs = pinned(
+        held.where("is_anchor")
+        .groupBy("basket_id", F.col("product_name").alias("anchor"), F.col("run").alias("own_run"))
+        .agg(F.sum("lines").alias("own_lines"))
+        .withColumns(
+            {
+                "through": F.sum("own_lines").over(in_order),
+                "next_run": F.lead("own_run").over(in_order),
+                "anchor_lines": F.sum("own_lines").over(Window.partitionBy("basket_id", "anchor")),
+            }
+        )
+    )
+    is_first = F.col("through") == F.col("own_lines")
+    large = pinned(
+        held.where(F.col("run") > 0)
+        .unionByName(in_runs.where(is_first), allowMissingColumns=True)
+        .groupBy("basket_id")
+        .agg((F.max("run") + 1).alias("runs"), F.ceil(F.count("anchor") / TILE_SIDE).alias("bands"))
+        .where(F.col("runs") * F.col("bands") > 1)
     )
+    tiles = large.agg(F.zeroifnull(F.sum(F.col("runs") * F.col("bands")))).first()[0]
 
+    def shaped(rows: DataFrame, spread_by: str) -> DataFrame:
+        joined = lookup(rows, large, "basket_id", "left", spread_by=spread_by)
+        return joined.fillna(1, ["runs", "bands"])
 
-def _with_weights(bounds: DataFrame, repeats: DataFrame) -> DataFrame:
-    count = F.col("count").cast("decimal(19,0)")
-    surplus = repeats.groupBy("name_hash").agg(F.sum(count * (count - 1)).alias("surplus"))
-    return (
-        bounds.select("*", _name_hash())
-        .join(surplus, "name_hash", "left")
-        .withColumn("weight", F.col("lines") + F.zeroifnull("surplus"))
+    every_band = F.explode(F.sequence(F.lit(0), F.col("bands") - 1))
+    # An anchor's row also stands for the runs without it, up to its next row.
+    its_runs = F.sequence(
+        F.when(is_first, 0).otherwise(F.col("own_run")), F.coalesce("next_run", "runs") - 1
+    )
+    not_yet = F.when(F.col("run") <= F.col("own_run"), F.col("own_lines")).otherwise(0)
+    members = shaped(held, "product_id").select(*held.columns, every_band.alias("band"))
+    anchors = (
+        shaped(in_runs, "anchor")
+        .withColumn("run", F.explode(its_runs))
+        .withColumn("band", F.pmod(F.hash("anchor"), "bands"))
+        .select(*_TILE, "anchor", "anchor_lines", (F.col("through") - not_yet).alias("earlier"))
     )
+    if not tiles:
+        return members.join(anchors, list(_TILE))
+    return join_tiles(members, anchors, _TILE, tiles * TILE_SIDE**2)
 
 
-def _best_pairs(lines: DataFrame, contenders: DataFrame, k: int) -> DataFrame:
+def _best_pairs(items: DataFrame, contenders: DataFrame, k: int) -> DataFrame:
     """The top name pairs of the contending products in which at least one name ``is_anchor``.
 
     No two products are ever matched, as very many can share a name. A product meets each anchor
     name of its basket once, and a running sum in id order tells how many of that name's lines
-    come before it and how many after.
+    come before it and how many after. Each tile is summed up in the task that makes it.
     """
-    held = (
-        lookup(lines, pinned(contenders), "product_key", spread_by="transaction_id")
-        .groupBy("basket_id", "product_id", "product_name", "is_anchor")
-        .agg(F.count("*").alias("lines"))
-        .withColumn("item", F.xxhash64("basket_id", "product_id"))
-    )
-    anchors = (
-        held.where("is_anchor")
-        .groupBy("basket_id", F.col("product_name").alias("anchor"))
-        .agg(F.sum("lines").alias("anchor_lines"))
-    )
-    met = pinned(lookup(held, anchors, "basket_id", spread_by="item"))
     own = F.when(F.col("product_name") == F.col("anchor"), F.col("lines")).otherwise(0)
-    by_id = OrderedGroups(met, ["basket_id", "anchor"], [F.col("product_id")], "item")
+    by_id = Window.partitionBy(*_TILE, "anchor").orderBy("product_id")
 
     def pairs(first: str, second: str, partners: Column) -> Column:
         return F.struct(
@@ -130,7 +193,8 @@ def _best_pairs(lines: DataFrame, contenders: DataFrame, k: int) -> DataFrame:
     after = F.when(~F.col("is_anchor"), F.col("anchor_lines") - F.col("so_far"))
     both = F.array(pairs("anchor", "product_name", before), pairs("product_name", "anchor", after))
     return (
-        by_id.running_sum(own, "so_far")
+        _meetings(items, contenders)
+        .withColumn("so_far", F.col("earlier") + F.sum(own).over(by_id))
         .select(F.inline(both))
         .where(F.col("pairs") > 0)
         .groupBy("product_a", "product_b")
@@ -140,9 +204,5 @@ def _best_pairs(lines: DataFrame, contenders: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _name_hash() -> Column:
-    return F.xxhash64("product_name").alias("name_hash")
-
-
 def _ranking() -> list[Column]:
     return [F.desc("co_occurrence"), F.asc("product_a"), F.asc("product_b")]

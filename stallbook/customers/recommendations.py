@@ -1,14 +1,15 @@
 """Recommending products from what others bought together with a customer's own purchases.
 
-A product scores by the confidence of each rule that leads to it from something the customer
-bought, plus a little for its popularity, which also fills the list where rules are lacking.
+Products are together if one customer bought them on one day, a *visit*; basket ids are optional, so
+the model does not rely on them. A product scores by the confidence of each rule that leads to it
+from something the customer bought, plus its popularity, which fills the list where rules lack.
 Only rule targets and the most popular products are scored, never all products for everyone.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.baskets.frequent_pairs import Baskets, FrequentPairs
+from stallbook.baskets.frequent_pairs import SMALL_BASKET, Baskets, FrequentPairs, both_ways
 from stallbook.catalog.views import is_active, listings
 from stallbook.operators.joins import lookup, union_all
 from stallbook.operators.keys import assign_keys
@@ -17,24 +18,31 @@ from stallbook.session import side_by_side
 from stallbook.sources.scratch import pinned
 
 # What it takes for a pair of products to count as a rule and not as chance.
-MIN_SHARED_BASKETS = 2
+MIN_SHARED_VISITS = 2
 MIN_CONFIDENCE = 0.05
-# Added to a product's baskets, so that a rule seen only a few times carries less weight.
-SHRINKAGE_BASKETS = 5
+CHANCE_DEVIATIONS = 2
+# Added to a product's visits, so that a rule seen only a few times carries less weight.
+SHRINKAGE_VISITS = 5
+# The larger a visit, the less it says about any two of its products. At this size it counts half.
+HALF_WEIGHT_SIZE = 16
 POPULARITY_WEIGHT = 0.5
 
 _RANKS_PER_BLOCK = 4096
 
 
-def score_candidates(history: DataFrame, products: DataFrame, k: int) -> DataFrame:
+def score_candidates(
+    history: DataFrame, products: DataFrame, k: int, small_basket: int = SMALL_BASKET
+) -> DataFrame:
     """Every product that can be among a customer's ``k`` best, by ``score`` or by ``popularity``.
 
     Candidates are active, occur in ``history`` and are new to the customer. ``popularity`` ranks
-    them from 1 by their number of buyers.
+    them from 1 by their number of buyers. ``small_basket`` affects the cost alone.
     """
     history = history.dropna(subset="customer_id")
     (bought, popular), rules = side_by_side(
-        history.sparkSession, lambda: _purchases(history, products), lambda: pinned(_rules(history))
+        history.sparkSession,
+        lambda: _purchases(history, products),
+        lambda: pinned(_rules(history, small_basket)),
     )
     by_rules = lookup(bought, rules, "product_id", spread_by="customer_id").select(
         "customer_id", F.col("other_product_id").alias("product_id"), "weight"
@@ -97,17 +105,34 @@ def _purchases(history: DataFrame, products: DataFrame) -> tuple[DataFrame, Data
     return bought, pinned(assign_keys(shares, "popularity", ["order", "product_id"]).drop("order"))
 
 
-def _rules(history: DataFrame) -> DataFrame:
-    """The rules with their confidence as a decimal, whose sums do not depend on their order.
+def _rules(history: DataFrame, small_basket: int) -> DataFrame:
+    """The rules with their confidence: the share of weighted visits beyond what chance explains.
 
-    A bulk order that is the largest basket of both products is no evidence that they go together.
+    Weights are decimals, whose sums do not depend on their order.
     """
-    evidence = F.col("shared_baskets") - F.col("shelved_baskets")
-    weight = evidence / (F.col("baskets") + SHRINKAGE_BASKETS)
+    visit = F.xxhash64("customer_id", "sale_date")
+    visits = Baskets(history.withColumn("basket_id", visit), small_basket)
+    worth = (1 / (1 + (F.col("count") / HALF_WEIGHT_SIZE) ** 2)).cast("decimal(19,18)")
+    sizes = pinned(visits.items.groupBy("basket_id").count().withColumn("worth", worth))
+    size = F.col("count").cast("double")
+    pairings = (F.col("worth") * size * (size - 1)).cast("decimal(12,6)")
+    all_pairings, all_items = sizes.agg(F.sum(pairings), F.sum("count")).first()
+    chance = float(all_pairings) / all_items**2 if all_items else 0.0
+
+    pairs = FrequentPairs(visits, MIN_SHARED_VISITS)
+    counts, pair = pinned(pairs.counts()), ["rare_id", "common_id"]
+    occurrences = pairs.occurrences(counts).withColumn("pair", F.xxhash64(*pair))
+    evidence = (
+        lookup(occurrences, sizes, "basket_id", spread_by="pair")
+        .groupBy(*pair)
+        .agg(F.sum("worth").alias("shared_baskets"))
+    )
+    expected = F.col("baskets") * chance * F.col("other_baskets")
+    surplus = F.col("shared_baskets") - expected - CHANCE_DEVIATIONS * F.sqrt(expected)
+    weight = surplus / (F.col("baskets") + SHRINKAGE_VISITS)
     return (
-        FrequentPairs(Baskets(history), MIN_SHARED_BASKETS)
-        .rules()
-        .where((evidence >= MIN_SHARED_BASKETS) & (weight >= MIN_CONFIDENCE))
+        both_ways(counts.drop("shared_baskets").join(evidence, pair))
+        .where(weight >= MIN_CONFIDENCE)
         .select("product_id", "other_product_id", weight.cast("decimal(8,7)").alias("weight"))
     )
 

@@ -1,10 +1,11 @@
 """Predicting who buys again, by logistic regression on recency and frequency.
 
 The model learns from the same question asked one horizon earlier, whose answer is known by the
-cutoff. So no sale from the cutoff on has any bearing on a score, not even as a label.
+cutoff. So no sale from the cutoff on has any bearing on a score, not even as a label. A history too
+short for that is split in the middle, and the answer is stretched to the whole horizon.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -30,11 +31,10 @@ def predict_repeat_purchases(
     ``score`` is the probability that they buy within the horizon, ``bought_again`` whether they
     did, and ``recent_sales`` their number of sales in as many months before the cutoff.
     """
-    earlier = shift_month(cutoff, -horizon_months)
     known = sales.where(F.col("sale_date") < cutoff)
     score, histories = side_by_side(
         sales.sparkSession,
-        lambda: _learn_score(pinned(_histories(known, customers, earlier, horizon_months))),
+        lambda: _score(known, customers, cutoff, horizon_months),
         lambda: pinned(_histories(sales, customers, cutoff, horizon_months)),
     )
     return histories.select("customer_id", "recent_sales", "bought_again", score.alias("score"))
@@ -87,11 +87,25 @@ def _histories(
     )
 
 
+def _score(known: DataFrame, customers: DataFrame, cutoff: date, horizon_months: int) -> Column:
+    """The probability of buying within the horizon, learned from the sales ``known`` by the cutoff."""
+    earlier = shift_month(cutoff, -horizon_months)
+    day = F.greatest(F.datediff("sale_date", F.lit(earlier)), F.lit(0))
+    middle = known.dropna(subset="customer_id").agg(F.median(day)).first()[0] or 0
+    asked_on = earlier + timedelta(int(middle))
+    chance = _learn_score(pinned(_histories(known, customers, asked_on, horizon_months)))
+    return 1 - (1 - chance) ** ((cutoff - earlier) / (cutoff - asked_on))
+
+
 def _learn_score(examples: DataFrame) -> Column:
-    """The fitted probability, as an expression over the ``FEATURES``."""
+    """The fitted probability, as an expression over the ``FEATURES``.
+
+    If the examples do not have both outcomes, the odds simply grow with the recent sales.
+    """
     total, returned = examples.agg(F.count("*"), F.count_if("bought_again")).first()
     if returned in (0, total):
-        return F.lit((returned + 1) / (total + 2))
+        odds = (F.col("recent_sales") + 1) * (returned + 1) / (total - returned + 1)
+        return odds / (1 + odds)
 
     scaled = {name: F.log1p(name) for name in FEATURES}
     training = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(

@@ -1,13 +1,32 @@
 """Pairing chosen members of a group with the others, without giving a large group to one task."""
 
+from collections.abc import Sequence
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup
-from stallbook.operators.sizing import SAMPLES_PER_TASK, thinned
+from stallbook.operators.sizing import SAMPLES_PER_TASK, TaskSize, thinned
 from stallbook.sources.scratch import pinned
 
-TILE_ROWS = 1024
+TILE_ROWS = 256
+# A task may make so many times the rows that it would read: they are reduced as they are made.
+PAIRS_PER_ROW = 4
+MAX_TASKS = 100_000
+
+
+def join_tiles(left: DataFrame, right: DataFrame, tile: Sequence[str], pairs: int) -> DataFrame:
+    """Join on ``tile`` in as many tasks as its output of about so many ``pairs`` needs.
+
+    Adaptive execution goes by a join's input, and would merge small tiles into one task. It leaves
+    a stated number of partitions alone.
+    """
+    size = TaskSize.of(left.sparkSession)
+    usual = max(2 * size.parallelism, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(usual, min(ceil(pairs / (PAIRS_PER_ROW * size.most_rows)), MAX_TASKS))
+    left, right = (side.repartition(tasks, *tile) for side in (left, right))
+    return left.join(right.hint("merge"), list(tile))
 
 
 def anchored_pairs(
@@ -23,17 +42,18 @@ def anchored_pairs(
     by ``tile_rows``, which are joined independently.
     """
     sides = {"left": members.where(anchor), "right": members}
-    large = _large_groups(members, group, member, anchor, tile_rows)
+    large = pinned(_large_groups(members, group, member, anchor, tile_rows))
+    tiles = large.agg(F.sum(F.greatest("left_bands", F.lit(1)) * F.col("right_bands"))).first()[0]
     tile = [group]
-    if not large.isEmpty():
-        large = pinned(large)
+    if tiles:
         sides = {side: _in_tiles(rows, large, group, member, side) for side, rows in sides.items()}
         tile += ["left_band", "right_band"]
 
     packed = F.struct(*members.drop(group).columns)
     left, right = (rows.select(*tile, packed.alias(side)) for side, rows in sides.items())
+    met = join_tiles(left, right, tile, tiles * tile_rows**2) if tiles else left.join(right, tile)
     once = ~F.col("right")[anchor] | (F.col("left")[member] < F.col("right")[member])
-    return left.join(right, tile).where(once).select(group, "left", "right")
+    return met.where(once).select(group, "left", "right")
 
 
 def _large_groups(

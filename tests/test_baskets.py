@@ -14,7 +14,7 @@ from stallbook.sales.star import SalesStar
 from stallbook.sources.exports import Exports
 from stallbook.sources.scratch import pinned
 from stallbook.sql import statement
-from tests.support import TINY, assert_matches_sql, rows_of
+from tests.support import TINY, assert_matches_sql, one_product_shop, rows_of, sale
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +122,35 @@ def test_top_pairs_do_not_depend_on_how_many_are_tried_first(spark, first_conten
     star = SalesStar.from_exports(Exports(spark, TINY), 2026)
     best = top_pairs.basket_pairs(star, first_contenders=first_contenders)
     assert_matches_sql(best, statement("baskets/basket_pairs"), TINY)
+
+
+@pytest.mark.parametrize("other_basket_size", [1, 2])
+def test_a_basket_of_equally_good_names_is_spread_and_never_stored_as_pairs(
+    spark, tmp_path, monkeypatch, other_basket_size
+):
+    size, listed = 400, {"store_id": 1, "category_id": 1, "price": "5"}
+    folder = one_product_shop(
+        tmp_path,
+        products=[{"id": n, "name": f"name {n * 7 % 397}", **listed} for n in range(size)],
+        sales_transactions=[sale(n, product_id=n, basket_id=-1) for n in range(size)]
+        + [sale(size + n, product_id=n, basket_id=n // other_basket_size) for n in range(size)],
+    )
+    stored, shares, join_tiles = [], [], top_pairs.join_tiles
+
+    def counting_rows(rows):
+        table = pinned(rows)
+        stored.append(table.count())
+        return table
+
+    def counting_tasks(*arguments):
+        met = join_tiles(*arguments)
+        sizes = [count for _, count in met.groupBy(F.spark_partition_id()).count().collect()]
+        shares.append(max(sizes) / sum(sizes))
+        return met
+
+    monkeypatch.setattr(top_pairs, "pinned", counting_rows)
+    monkeypatch.setattr(top_pairs, "join_tiles", counting_tasks)
+    result = top_pairs.basket_pairs(SalesStar.from_exports(Exports(spark, folder), 2026))
+    assert_matches_sql(result, statement("baskets/basket_pairs"), folder)
+    assert max(stored) <= 2 * size
+    assert max(shares) <= 0.5

@@ -62,6 +62,14 @@ def test_repeat_purchase_scores_beat_recent_sales(spark, warehouse):
     assert dict(rows_of(warehouse.read(jobs.REPEAT_PURCHASE_QUALITY))) == pytest.approx(areas)
 
 
+def test_repeat_purchase_scores_match_recent_sales_on_a_short_history(spark):
+    shop = Exports(spark, SMALL)
+    sales = shop.sales.where("sale_date >= '2026-05-01'")
+    scored = repeat_purchase.predict_repeat_purchases(sales, shop.customers, date(2026, 7, 1), 2)
+    _, recent, outcomes, scores = zip(*scored.collect(), strict=True)
+    assert area_under_roc(scores, outcomes) >= area_under_roc(recent, outcomes)
+
+
 def test_repeat_purchase_scores_depend_on_earlier_sales_alone(spark):
     shop, cutoff = Exports(spark, SMALL), date(2026, 7, 1)
 
@@ -122,17 +130,33 @@ def test_recommendations_beat_popularity_on_the_held_out_month(spark, warehouse)
     assert dict(rows_of(warehouse.read(jobs.RECOMMENDATION_QUALITY))) == hits
 
 
-def test_a_bulk_order_makes_no_rule(spark):
-    baskets = {1: range(50), 2: [0, 1], 3: [0, 2], 4: [0, 2], 5: [0], 6: [1], 7: [1]}
-    history = [
-        sale(0, customer_id=number, basket_id=number, product_id=product)
-        for number, products in baskets.items()
-        for product in products
-    ]
+def test_a_bulk_order_weighs_less_by_degrees_whatever_the_cost_setting(spark):
     products = frame(spark, PRODUCTS, [{"id": n, "status": "active"} for n in (1, 2)])
-    candidates = recommendations.score_candidates(frame(spark, SALES, history), products, 10)
-    scores = dict(rows_of(candidates.where("customer_id = 5"), "product_id", "score"))
-    assert scores[2] > scores[1] == pytest.approx(recommendations.POPULARITY_WEIGHT * 4 / 7)
+
+    def scores(bulk_size, small_basket):
+        visits = [range(bulk_size), *[[0, 1], [0, 2]] * 2, [0, 2], [0], [1]]
+        visits += [[100 + n] for n in range(600)]
+        history = [
+            sale(0, customer_id=number, product_id=product)
+            for number, bought in enumerate(visits)
+            for product in bought
+        ]
+        sales = frame(spark, SALES, history)
+        candidates = recommendations.score_candidates(sales, products, 10, small_basket)
+        return dict(rows_of(candidates.where("customer_id = 6"), "product_id", "score"))
+
+    shelved = scores(33, small_basket=32)
+    assert shelved[2] > shelved[1] > recommendations.MIN_CONFIDENCE
+    assert shelved == scores(33, small_basket=1000)
+    assert shelved == pytest.approx(scores(32, small_basket=32), rel=0.02)
+
+
+def test_recommendations_beat_popularity_without_basket_ids(spark):
+    shop, purchases = Exports(spark, SMALL), Purchases(SMALL)
+    history = shop.sales.where("sale_date < '2026-08-01'").drop("basket_id")
+    picks = recommendations.best_picks(recommendations.score_candidates(history, shop.products, 10), 10)
+    popular = {customer: purchases.candidates(customer)[:10] for customer in purchases.before}
+    assert purchases.hits(purchases.checked_picks(picks)) > purchases.hits(popular)
 
 
 def test_recommendations_are_complete_on_scant_data(spark, scant_dir, either_plan):

@@ -80,7 +80,8 @@ def test_each_pair_with_an_anchor_is_formed_once(spark, either_plan, tile_rows):
     ]
 
 
-def test_one_large_group_is_paired_by_many_tasks(spark):
-    members = pinned(spark.range(400).selectExpr("id", "0 AS team", "true AS anchor"))
-    with settings(spark, large_table_settings(200) | FIXED_SHUFFLES):
+@pytest.mark.parametrize("tuning", [{}, large_table_settings(200) | FIXED_SHUFFLES])
+def test_one_large_group_is_paired_by_many_tasks(spark, tuning):
+    members = pinned(spark.range(400).selectExpr("id", "0 AS team", "true AS anchor").coalesce(1))
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"} | tuning):
         assert largest_share(anchored_pairs(members, "team", "id", "anchor", 32)) < 1 / 6
