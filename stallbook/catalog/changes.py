@@ -4,13 +4,16 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stallbook.catalog.live import ADDED_SALES, REMOVED_ROWS, LiveTables, note_export, store
 from stallbook.catalog.tree import delete_subtrees
 from stallbook.operators.cascade import cascade_delete
 from stallbook.operators.constraints import count_broken_rows
+from stallbook.operators.merge import absent
 from stallbook.session import side_by_side
 from stallbook.sources.exports import Exports
-from stallbook.sources.schema import Field, Table
+from stallbook.sources.schema import Table
 from stallbook.sources.tables import (
     CATEGORIES,
     INVENTORY,
@@ -19,17 +22,7 @@ from stallbook.sources.tables import (
     SALES,
     STORES,
 )
-from stallbook.sources.warehouse import Change, Snapshot, Warehouse
-
-REMOVED_ROWS = Table(
-    "removed_rows",
-    (Field("table_name", "string"), Field("row_id", "bigint"), Field("store_id", "bigint")),
-)
-
-
-def current(snapshot: Snapshot, exports: Exports, name: str) -> DataFrame:
-    """An operational table as the warehouse holds it, or its export until it is first stored."""
-    return snapshot.read(name) if name in snapshot.tables else exports.read(name)
+from stallbook.sources.warehouse import Change, Warehouse
 
 
 def load_operational_tables(warehouse: Warehouse, exports: Exports) -> dict[str, int]:
@@ -56,26 +49,36 @@ def load_operational_tables(warehouse: Warehouse, exports: Exports) -> dict[str,
                 partial(change.append, table, incoming[table.name]) for table in OPERATIONAL_TABLES
             )
             side_by_side(change.spark, *appends)
+            for table in OPERATIONAL_TABLES:
+                note_export(change, exports, table)
     return broken
 
 
 def delete_stores(change: Change, exports: Exports, store_ids: DataFrame) -> DataFrame:
     """Delete stores with their products, stock records and sales; return the removed rows."""
-    read = partial(current, change, exports)
-    deletion = cascade_delete((STORES, PRODUCTS, INVENTORY, SALES), read, store_ids)
+    live = LiveTables.of(change, exports)
+    tables = {table: live.base(table) for table in (STORES, PRODUCTS, INVENTORY, SALES)}
+    if ADDED_SALES in change:
+        tables[ADDED_SALES] = absent(change.read(ADDED_SALES), tables[SALES], "id")
+    deletion = cascade_delete(list(tables), {t.name: rows for t, rows in tables.items()}.get, store_ids)
+    log = deletion.removed.replace(ADDED_SALES.name, SALES.name, "table_name")
     *_, removed = side_by_side(
         change.spark,
-        *(partial(change.replace, table, rows) for table, rows in deletion.remaining.items()),
-        lambda: change.append(REMOVED_ROWS, deletion.removed.toDF(*REMOVED_ROWS.columns)),
+        *(partial(store, change, exports, *remaining) for remaining in deletion.remaining.items()),
+        lambda: change.append(REMOVED_ROWS, log.toDF(*REMOVED_ROWS.columns)),
     )
     return removed
 
 
 def delete_categories(change: Change, exports: Exports, category_ids: DataFrame) -> DataFrame:
     """Delete the requested subtrees that no product uses; return each request's outcome."""
-    read = partial(current, change, exports)
-    outcomes, remaining = delete_subtrees(read(CATEGORIES.name), read(PRODUCTS.name), category_ids)
-    change.replace(CATEGORIES, remaining)
+    live = LiveTables.of(change, exports)
+    categories = live.categories
+    outcomes, remaining = delete_subtrees(categories, live.products, category_ids)
+    store(change, exports, CATEGORIES, remaining)
+    removed = absent(categories, change.read(CATEGORIES), "id")
+    log = removed.select(F.lit(CATEGORIES.name), "id", F.lit(None))
+    change.append(REMOVED_ROWS, log.toDF(*REMOVED_ROWS.columns))
     return outcomes
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.catalog import changes, layouts, new_listings, prices, stock, tree
+from stallbook.catalog.live import open_shop
 from stallbook.defaults import MONTH, RUN_TIME, YEAR
 from stallbook.functions.dates import Period
 from stallbook.operators.counts import row_counts
@@ -142,7 +143,7 @@ def catalog_clustered_write(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Write copies of products and stock sorted for lookups, and total them per lookup id."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    layouts.write_layouts(warehouse, Exports(spark, source_dir))
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
+    layouts.write_layouts(warehouse, shop)
     written = warehouse.snapshot()
     return union_all(layout.totals(written) for layout in layouts.LAYOUTS)

@@ -1,30 +1,25 @@
 """Inserting products that arrive without an id, under all the rules of the products table."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.catalog.changes import current
+from stallbook.catalog.live import INSERTED_LISTINGS, REMOVED_ROWS, LiveTables, ensure_stored
 from stallbook.catalog.views import category_names, listings, store_names
 from stallbook.operators.constraints import Problem, breaks_any, rules_of
-from stallbook.operators.joins import lookup, lookup_each
+from stallbook.operators.joins import lookup, lookup_each, union_all
 from stallbook.operators.keys import assign_keys, highest_key
 from stallbook.operators.merge import absent, apply_defaults
 from stallbook.operators.quarantine import REASON, accepted, quarantine
 from stallbook.session import side_by_side
 from stallbook.sources.exports import Exports
-from stallbook.sources.schema import Field, Table
 from stallbook.sources.scratch import pinned
-from stallbook.sources.tables import CATEGORIES, DELIVERY_ID, PRODUCT_FEED, PRODUCTS, STORES
+from stallbook.sources.tables import PRODUCT_FEED, PRODUCTS
 from stallbook.sources.warehouse import Change, Snapshot
 
 REFUSED_LISTINGS = "refused_listings"
 
-# Which message became which product, so that none is inserted twice and no id is given twice.
-INSERTED_LISTINGS = Table("inserted_listings", (DELIVERY_ID, Field("product_id", "bigint")))
-
 
 def screen_listings(
     messages: DataFrame, products: DataFrame, stores: DataFrame, categories: DataFrame
@@ -61,15 +56,14 @@ def insert_listings(
     change: Change, exports: Exports, messages: DataFrame, run_time: datetime
 ) -> None:
     """Append product messages to the stored products under new ids; quarantine refused ones."""
-    read = partial(current, change, exports)
-    if PRODUCTS not in change:
-        change.replace(PRODUCTS, exports.products)
+    live = LiveTables.of(change, exports)
+    ensure_stored(change, exports, PRODUCTS)
     change.create(INSERTED_LISTINGS)
     products, earlier = change.read(PRODUCTS), change.read(INSERTED_LISTINGS)
 
     unseen = absent(messages.distinct(), earlier, "delivery_id")
-    screened = pinned(screen_listings(unseen, products, read(STORES.name), read(CATEGORIES.name)))
-    last_id = highest_key(products.select("id").union(earlier.select("product_id")), "id")
+    screened = pinned(screen_listings(unseen, products, live.stores, live.categories))
+    last_id = highest_key(_ids_in_use(live), "product_id")
     new = assign_keys(accepted(screened).drop("product_id"), "id", ["delivery_id"], last_id + 1)
     side_by_side(
         change.spark,
@@ -79,6 +73,17 @@ def insert_listings(
     )
 
 
+def _ids_in_use(live: LiveTables) -> DataFrame:
+    """Every id that a product has or had, or that stock or a sale names, lest a new one adopt it."""
+    stored = live.snapshot
+    naming = [listings(stored.read(PRODUCTS)), stored.read(INSERTED_LISTINGS)]
+    naming += [live.inventory, live.sales]
+    if REMOVED_ROWS in stored:
+        removed = stored.read(REMOVED_ROWS).where(F.col("table_name") == PRODUCTS.name)
+        naming.append(removed.withColumnRenamed("row_id", "product_id"))
+    return union_all(rows.select("product_id") for rows in naming)
+
+
 def listing_outcomes(snapshot: Snapshot) -> DataFrame:
     """Each message's outcome and, if it was inserted, its product's stored values."""
     inserted = snapshot.read(INSERTED_LISTINGS)

@@ -14,9 +14,13 @@ WITH checked AS (
     SELECT *, count(sku) OVER (PARTITION BY sku, flaw ORDER BY delivery_id) > 1 AS too_late,
            flaw IS NULL AND NOT too_late AS inserted
     FROM checked
+), ids_in_use AS (
+    SELECT id FROM products
+    UNION ALL SELECT product_id FROM inventory
+    UNION ALL SELECT product_id FROM sales_transactions
 )
 SELECT delivery_id, coalesce(flaw, if(too_late, 'duplicate_sku', 'inserted')) AS outcome,
-       if(inserted, (SELECT greatest(max(id), 0) FROM products)
+       if(inserted, (SELECT greatest(max(id), 0) FROM ids_in_use)
                     + row_number() OVER (PARTITION BY inserted ORDER BY delivery_id), NULL)
            AS product_id,
        if(inserted, status, NULL) AS status,

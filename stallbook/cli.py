@@ -8,7 +8,7 @@ from inspect import getdoc, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.plans.compaction import MAX_LOADS, compact
+from stallbook.plans.compaction import compact
 from stallbook.registry import Job, all_jobs
 from stallbook.sources.exports import Exports
 from stallbook.sources.views import register_views
@@ -36,7 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     tidy = commands.add_parser("compact", help=getdoc(_compact), description=getdoc(_compact))
     tidy.add_argument("warehouse_dir")
-    tidy.add_argument("--max-loads", type=int, default=MAX_LOADS, help="default: %(default)s")
+    tidy.add_argument("--max-loads", type=int, default=1, help="default: %(default)s")
     tidy.add_argument("--keep-versions", type=int, default=2, help="default: %(default)s")
     tidy.set_defaults(run=_compact)
     return parser

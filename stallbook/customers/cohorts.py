@@ -1,15 +1,19 @@
 """Customers who buy across stores, who have just registered, and who keep coming back."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.catalog.prices import is_above_category_mean, with_category_mean
 from stallbook.catalog.views import listings, store_names
 from stallbook.functions.dates import Period, month_start
 from stallbook.functions.money import money_sum, sale_amount
+from stallbook.mart.pending import current_products
+from stallbook.mart.tables import DIM_CATEGORY, DIM_CUSTOMER
 from stallbook.operators.joins import lookup
 from stallbook.sales.operational import placed_sales
+from stallbook.sales.star import SalesStar
 from stallbook.sources.exports import Exports
+from stallbook.sources.warehouse import Snapshot
 
 MIN_PURCHASES = 2
 
@@ -22,39 +26,45 @@ def cross_store_customers(
     A purchase is a basket, or a sale without one. ``premium_share`` is the share of units whose
     product is listed above the mean active price of its category.
     """
-    lines = _sales_with_premium(exports, period).select(
-        "customer_id",
-        "basket_id",
-        F.lit(1).alias("sales"),
-        F.col("quantity_sold").alias("units"),
-        F.when(F.col("is_premium"), F.col("quantity_sold")).otherwise(0).alias("premium_units"),
-        F.col("unit_price_at_sale").alias("price_total"),
-        sale_amount().alias("revenue"),
-        F.col("store_id").alias("lowest_store"),
-        F.col("store_id").alias("highest_store"),
-    )
-    amounts = ("sales", "units", "premium_units", "price_total", "revenue")
-    figures = [
-        *(F.sum(name).alias(name) for name in amounts),
-        F.min("lowest_store").alias("lowest_store"),
-        F.max("highest_store").alias("highest_store"),
-    ]
-    purchases = F.sum(F.when(F.col("basket_id").isNull(), F.col("sales")).otherwise(1))
-    is_repeat = F.col("purchases") >= min_purchases
-    is_spread = F.col("lowest_store") < F.col("highest_store")
     return (
-        lines.groupBy("customer_id", "basket_id")
-        .agg(*figures)
-        .groupBy("customer_id")
-        .agg(purchases.alias("purchases"), *figures)
+        _buyers(_sales_with_premium(exports, period), "customer_id", "store_id", min_purchases)
         .join(exports.customers, "customer_id", "left_semi")
-        .groupBy(F.when(is_repeat & is_spread, "cross_store").otherwise("other").alias("cohort"))
+        .groupBy(F.when(F.col("is_cross_store"), "cross_store").otherwise("other").alias("cohort"))
         .agg(
             F.count("*").alias("customers"),
             F.sum("purchases").alias("purchases"),
             money_sum("revenue").alias("revenue"),
             (F.sum("price_total").cast("double") / F.sum("sales")).alias("avg_unit_price"),
-            F.try_divide(F.sum("premium_units"), F.sum("units")).alias("premium_share"),
+            _premium_share(F.lit(True)).alias("premium_share"),
+        )
+    )
+
+
+def cross_store_demographics(
+    mart: Snapshot, period: Period, min_purchases: int = MIN_PURCHASES
+) -> DataFrame:
+    """The cohorts of ``cross_store_customers`` per current city and age group, from a mart alone."""
+    products = current_products(mart).select("product_key", "product_id", "category_id", "price", "status")
+    categories = mart.read(DIM_CATEGORY).selectExpr("category_id AS id", "category_name AS name")
+    marked = with_category_mean(products, categories).select(
+        "product_key", is_above_category_mean().alias("is_premium")
+    )
+    facts = SalesStar.from_mart(mart).during(period).facts.dropna(subset="customer_key")
+    sales = lookup(facts, marked, "product_key", spread_by="transaction_id", sized_like=products)
+    sales = sales.withColumnRenamed("unit_price", "unit_price_at_sale")
+    crosses = F.col("is_cross_store")
+    return (
+        mart.read(DIM_CUSTOMER)
+        .join(_buyers(sales, "customer_key", "store_key", min_purchases), "customer_key", "left")
+        .groupBy("city", "age_group")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count(crosses).alias("buyers"),
+            F.count_if(crosses).alias("cross_store_buyers"),
+            F.zeroifnull(money_sum("revenue")).alias("revenue"),
+            F.zeroifnull(money_sum(F.when(crosses, F.col("revenue")))).alias("cross_store_revenue"),
+            _premium_share(crosses).alias("cross_store_premium_share"),
+            _premium_share(~crosses).alias("other_premium_share"),
         )
     )
 
@@ -140,6 +150,41 @@ def customer_retention(exports: Exports, period: Period) -> DataFrame:
     )
 
 
+def _buyers(sales: DataFrame, customer: str, store: str, min_purchases: int) -> DataFrame:
+    """Each customer's totals over sales marked ``is_premium``, and ``is_cross_store``."""
+    lines = sales.select(
+        customer,
+        "basket_id",
+        F.lit(1).alias("sales"),
+        F.col("quantity_sold").alias("units"),
+        F.when(F.col("is_premium"), F.col("quantity_sold")).otherwise(0).alias("premium_units"),
+        F.col("unit_price_at_sale").alias("price_total"),
+        sale_amount().alias("revenue"),
+        F.col(store).alias("lowest_store"),
+        F.col(store).alias("highest_store"),
+    )
+    amounts = ("sales", "units", "premium_units", "price_total", "revenue")
+    figures = [
+        *(F.sum(name).alias(name) for name in amounts),
+        F.min("lowest_store").alias("lowest_store"),
+        F.max("highest_store").alias("highest_store"),
+    ]
+    purchases = F.sum(F.when(F.col("basket_id").isNull(), F.col("sales")).otherwise(1))
+    is_repeat = F.col("purchases") >= min_purchases
+    is_spread = F.col("lowest_store") < F.col("highest_store")
+    return (
+        lines.groupBy(customer, "basket_id")
+        .agg(*figures)
+        .groupBy(customer)
+        .agg(purchases.alias("purchases"), *figures)
+        .withColumn("is_cross_store", is_repeat & is_spread)
+    )
+
+
+def _premium_share(among: Column) -> Column:
+    return F.try_divide(*(F.sum(F.when(among, F.col(name))) for name in ("premium_units", "units")))
+
+
 def _sales_with_premium(exports: Exports, period: Period) -> DataFrame:
     """The ``placed_sales`` that name a customer, with their store and ``is_premium``."""
     products = exports.products.select("id", "store_id", "category_id", "price", "status")

@@ -1,17 +1,21 @@
 """Customer analyses, each run on a folder of exports. ``month`` is the last month of data."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog.live import open_shop
 from stallbook.customers import cohorts, recommendations, repeat_purchase, segments
-from stallbook.defaults import MONTH, YEAR
+from stallbook.defaults import MONTH, UPDATE_TIME, YEAR
 from stallbook.functions.dates import Period
+from stallbook.mart.loads import ensure_customer_mart
+from stallbook.mart.upserts import upsert_customers
 from stallbook.sources.exports import Exports
 from stallbook.sources.schema import Table
 from stallbook.sources.scratch import pinned
-from stallbook.sources.warehouse import Change, Warehouse
+from stallbook.sources.warehouse import Change
 
 REPEAT_PURCHASE_QUALITY = "repeat_purchase_quality"
 RECOMMENDATIONS = "recommendations"
@@ -34,6 +38,25 @@ def cross_store_customers(
     return cohorts.cross_store_customers(Exports(spark, source_dir), period, min_purchases)
 
 
+def customer_mart_demographics(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    year: int = YEAR,
+    month: int = MONTH,
+    months: int = 3,
+    run_time: datetime = UPDATE_TIME,
+) -> DataFrame:
+    """Merge account changes into the mart, and tell from it who buys across stores, and how dearly."""
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
+    ensure_customer_mart(warehouse, shop, year)
+    with warehouse.change() as change:
+        upsert_customers(change, shop.customer_feed, run_time)
+    period = Period.months(year, month, months)
+    return cohorts.cross_store_demographics(warehouse.snapshot(), period)
+
+
 def cross_store_buying_patterns(
     spark: SparkSession,
     source_dir: str,
@@ -77,10 +100,10 @@ def repeat_purchase_prediction(
     months: int = 2,
 ) -> DataFrame:
     """Score who will buy in the last ``months``, which are held out, and report the accuracy."""
-    shop = Exports(spark, source_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     cutoff = Period.months(year, month, months).first
     scored = repeat_purchase.predict_repeat_purchases(shop.sales, shop.customers, cutoff, months)
-    with Warehouse(spark, warehouse_dir).change() as change:
+    with warehouse.change() as change:
         _report(change, REPEAT_PURCHASE_QUALITY, repeat_purchase.prediction_quality(scored))
     return scored
 
@@ -95,11 +118,12 @@ def customer_recommendations(
     k: int = 10,
 ) -> DataFrame:
     """Store each customer's picks for ``month``, which is held out, and report how many hit."""
-    shop, held_out = Exports(spark, source_dir), Period.months(year, month)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
+    held_out = Period.months(year, month)
     history = shop.sales.where(F.col("sale_date") < held_out.first)
     candidates = pinned(recommendations.score_candidates(history, shop.products, k))
     picks = recommendations.best_picks(candidates, k)
-    with Warehouse(spark, warehouse_dir).change() as change:
+    with warehouse.change() as change:
         stored = change.replace(Table.like(RECOMMENDATIONS, picks), picks)
         hits = recommendations.count_hits(
             shop.sales.where(held_out.covers("sale_date")),

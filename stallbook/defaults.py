@@ -8,3 +8,5 @@ from datetime import datetime
 YEAR = 2026
 MONTH = 8
 RUN_TIME = datetime(2026, 10, 1)
+# For the jobs that update what a run at ``RUN_TIME`` has loaded.
+UPDATE_TIME = datetime(2026, 10, 2)

@@ -23,6 +23,32 @@ def contents(mart: Snapshot) -> DataFrame:
     return dimensions.unionByName(fact, allowMissingColumns=True)
 
 
+def months(mart: Snapshot) -> DataFrame:
+    """Each month of the calendar, with its ``days`` and the totals and key range of its facts."""
+    by_day = mart.read(FACT_SALES).groupBy(DIM_TIME.key)
+    daily = by_day.agg(
+        F.count("*").alias("sales"),
+        F.sum("quantity_sold").alias("quantity"),
+        money_sum("total_amount").alias("revenue"),
+        F.min(FACT_SALES.key).alias("lowest"),
+        F.max(FACT_SALES.key).alias("highest"),
+    )
+    return (
+        mart.read(DIM_TIME)
+        .join(daily, DIM_TIME.key, "left")
+        .groupBy("year", "month")
+        .agg(
+            F.count("*").cast("int").alias("days"),
+            F.zeroifnull(F.sum("sales")).alias("sales"),
+            F.zeroifnull(F.sum("quantity")).alias("total_quantity"),
+            F.zeroifnull(money_sum("revenue")).alias("total_revenue"),
+            F.min("lowest").alias("lowest_sales_key"),
+            F.max("highest").alias("highest_sales_key"),
+        )
+        .orderBy("year", "month")
+    )
+
+
 def customer_coverage(mart: Snapshot) -> DataFrame:
     """Per month of a mart that tracks customers: its sales, those with a customer, and buyers."""
     return (

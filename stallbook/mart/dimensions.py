@@ -70,6 +70,7 @@ def extend_calendar(change: Change, period: Period) -> None:
     change.create(DIM_TIME)
     days = absent(calendar_rows(change.spark, period), change.read(DIM_TIME), "full_date")
     append_with_keys(change, DIM_TIME, days, ["full_date"])
+    require_valid(change.read(DIM_TIME), DIM_TIME)
 
 
 def years_with_sales(sales: DataFrame) -> Period | None:

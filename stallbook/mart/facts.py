@@ -1,10 +1,11 @@
 """The sales fact: its full load, its appends, and the sales that it leaves out."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.catalog.live import record_sales
 from stallbook.catalog.views import category_names, listings, store_names
 from stallbook.functions.dates import Period, month_start
 from stallbook.functions.money import MONEY_TOTAL, checked_money, sale_amount
@@ -22,18 +23,22 @@ from stallbook.mart.tables import (
 from stallbook.operators.constraints import require_valid
 from stallbook.operators.joins import lookup, lookup_each
 from stallbook.operators.keys import LAST_KEY, append_with_keys, assign_keys
+from stallbook.operators.layout import clustered
 from stallbook.operators.merge import absent, apply_defaults, first_per_key
 from stallbook.operators.quarantine import accepted, quarantine
 from stallbook.sales.deliveries import screen_deliveries
 from stallbook.session import side_by_side
+from stallbook.sources.exports import Exports
 from stallbook.sources.schema import Table
-from stallbook.sources.scratch import pinned
+from stallbook.sources.scratch import pinned, scratch_scope
 from stallbook.sources.warehouse import Change, Snapshot
 
 REFUSED_DELIVERIES = "refused_deliveries"
 
 # The note that holds the last sales key of the full load; facts with later keys were appended.
 RELOADED_THROUGH = "reloaded_through"
+# The notes that hold the years whose sales the fact takes. The calendar may well be longer.
+_FIRST_YEAR, _LAST_YEAR = "first_year", "last_year"
 
 # Facts are numbered in the order they are stored in, so one shuffle gives both keys and layout:
 # a folder per month, and within it files that each cover a narrow range of stores.
@@ -45,42 +50,84 @@ def transactions(sales: DataFrame) -> DataFrame:
     return sales.withColumnRenamed("id", "transaction_id")
 
 
-def reload_facts(change: Change, sales: DataFrame) -> None:
-    """Replace the fact with the ``transactions`` that the dimensions cover; keys start at 1."""
-    table, rows = _with_tracked_customer(change, _fact_rows(change, sales), sales)
-    stored = change.replace(table, assign_keys(rows, table.key, FACT_ORDER))
+def period_of(mart: Snapshot) -> Period:
+    """The whole years whose sales the fact takes. One stored without them goes by its calendar."""
+    first, last = (mart.note(FACT_SALES, note) for note in (_FIRST_YEAR, _LAST_YEAR))
+    if first is None:
+        first, last = mart.read(DIM_TIME).agg(F.min("year"), F.max("year")).first()
+    return Period(date(first, 1, 1), date(last, 12, 31))
+
+
+def set_period(change: Change, period: Period) -> None:
+    change.set_note(FACT_SALES, _FIRST_YEAR, period.first.year)
+    change.set_note(FACT_SALES, _LAST_YEAR, period.last.year)
+
+
+def reload_facts(change: Change, sales: DataFrame, period: Period) -> None:
+    """Replace the fact with the period's ``transactions`` that the dimensions cover, from key 1.
+
+    The sales are read and joined once, and the stored fact is read once to validate it.
+    """
+    sales = sales.where(period.covers("sale_date"))
+    with scratch_scope(change.spark):
+        table, rows = _with_tracked_customer(change, _fact_rows(change, sales), sales)
+        joined = pinned(rows.select(table.columns[1:]))
+        stored = change.replace(table, assign_keys(joined, table.key, FACT_ORDER))
+        last_key = joined.count()
     require_valid(stored, table, change.read)
-    last_key = stored.count()
     change.set_note(FACT_SALES, LAST_KEY, last_key)
     change.set_note(FACT_SALES, RELOADED_THROUGH, last_key)
+    set_period(change, period)
 
 
 def append_facts(change: Change, sales: DataFrame) -> DataFrame:
-    """Append the ``transactions``, one row per id, that the fact lacks; return the new facts."""
+    """Append the ``transactions`` of its period, one per id, that the fact lacks; return those."""
+    sales = sales.where(period_of(change).covers("sale_date"))
     unseen = absent(sales, change.read(FACT_SALES), "transaction_id")
-    table, rows = _with_tracked_customer(change, _fact_rows(change, unseen), sales)
-    added = append_with_keys(change, table, pinned(rows), FACT_ORDER)
+    with scratch_scope(change.spark):
+        table, rows = _with_tracked_customer(change, _fact_rows(change, unseen), sales)
+        added = append_with_keys(change, table, pinned(rows), FACT_ORDER)
     require_valid(added, table, change.read)
     return added
 
 
-def append_deliveries(change: Change, feed: DataFrame) -> DataFrame:
+def append_deliveries(change: Change, exports: Exports, feed: DataFrame) -> DataFrame:
     """Append each new transaction's first loadable message, and return the new facts.
 
-    Messages that break a rule, or that the dimensions do not cover, are quarantined.
+    They are added to the live sales too, so summaries and rebuilds count them. Messages that break
+    a rule, or that the mart does not cover, are quarantined.
     """
-    years = change.read(DIM_TIME).agg(F.collect_set("year")).first()[0]
+    period = period_of(change)
+    years = range(period.first.year, period.last.year + 1)
     placed = change.read(DIM_PRODUCT).dropna(subset=["store_id", "category_id"])
     screened = pinned(screen_deliveries(feed, placed.select("product_id"), years))
     earliest = first_per_key(accepted(screened), "transaction_id", "delivery_id")
-    added, _ = side_by_side(
+    added, *_ = side_by_side(
         change.spark,
         lambda: append_facts(change, earliest),
+        lambda: record_sales(change, exports, earliest),
         lambda: quarantine(change, REFUSED_DELIVERIES, screened, "delivery_id"),
     )
     return added
 
 
+def backfill_customers(change: Change, sales: DataFrame) -> None:
+    """Give the stored facts that lack one the key of their ``transactions``' customer.
+
+    Every fact stays, with all its other keys. The mart must track customers.
+    """
+    table, key = FACT_SALES.with_fields(CUSTOMER_KEY), CUSTOMER_KEY.name
+    customers = _key_pairs(change, DIM_CUSTOMER).withColumnRenamed(key, "found_key")
+    buyers = sales.select("transaction_id", "customer_id")
+    found = lookup(buyers, customers, "customer_id", spread_by="transaction_id")
+    filled = change.read(table).join(found, "transaction_id", "left")
+    with scratch_scope(change.spark):
+        rows = pinned(table.typed(filled.withColumn(key, F.coalesce(key, "found_key"))))
+        laid_out = clustered(rows, FACT_ORDER[:-1], FACT_ORDER[-1])
+        stored = change.replace_partitions(table, laid_out, change.tables[table.name].partitions)
+    require_valid(stored, table, change.read)
+
+
 def track_customers(change: Change, customers: DataFrame, run_time: datetime) -> None:
     """Give new customers a dimension row, and have facts loaded from now on carry their key.
 

@@ -5,16 +5,18 @@ A job that changes or reads a stored table first loads it if the warehouse does
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog.live import open_shop
 from stallbook.catalog.views import category_names, store_names
-from stallbook.defaults import MONTH, RUN_TIME, YEAR
+from stallbook.defaults import MONTH, RUN_TIME, UPDATE_TIME, YEAR
 from stallbook.functions.dates import Period
 from stallbook.mart import audits, dimensions, facts, loads, upserts
+from stallbook.mart.pending import current_products, merge_pending
 from stallbook.mart.tables import (
-    CUSTOMER_KEY,
     DIM_CATEGORY,
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -26,22 +28,31 @@ from stallbook.mart.tables import (
 from stallbook.operators.counts import row_counts
 from stallbook.operators.keys import highest_key
 from stallbook.operators.merge import apply_defaults
+from stallbook.sales import reports
 from stallbook.sales.star import SalesStar
-from stallbook.sources.exports import Exports
+from stallbook.session import side_by_side
 from stallbook.sources.schema import Table
 from stallbook.sources.warehouse import Warehouse
 
 _SOURCE_IDS = ("product_id", "store_id", "category_id")
 
+# The reports that have no period of their own, and so grow with the mart.
+_ALL_TIME_REPORTS = (
+    reports.monthly_category_sales,
+    reports.category_average_price,
+    reports.weekday_sales,
+    reports.price_versus_volume,
+)
+
 
 def dim_time_load(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
     """Store the year's calendar, then widen it to all years that have sales."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     with warehouse.change() as change:
         dimensions.extend_calendar(change, Period.year(year))
-        if sold := dimensions.years_with_sales(Exports(spark, source_dir).sales):
+        if sold := dimensions.years_with_sales(shop.sales):
             dimensions.extend_calendar(change, sold)
     return warehouse.read(DIM_TIME)
 
@@ -50,24 +61,27 @@ def dim_store_load(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Give every store its row and key in the store dimension."""
-    rows = dimensions.store_rows(Exports(spark, source_dir).stores)
-    return _first_load(Warehouse(spark, warehouse_dir), DIM_STORE, rows)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
+    rows = dimensions.store_rows(shop.stores)
+    return _first_load(warehouse, DIM_STORE, rows)
 
 
 def dim_category_load(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Give every category its row and key in the category dimension, beside its parent's name."""
-    rows = dimensions.category_rows(Exports(spark, source_dir).categories)
-    return _first_load(Warehouse(spark, warehouse_dir), DIM_CATEGORY, rows)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
+    rows = dimensions.category_rows(shop.categories)
+    return _first_load(warehouse, DIM_CATEGORY, rows)
 
 
 def dim_product_load(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Give every product its row and key in the product dimension, with store and category."""
-    rows = loads.product_dimension_rows(Exports(spark, source_dir))
-    return _first_load(Warehouse(spark, warehouse_dir), DIM_PRODUCT, rows)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
+    _first_load(warehouse, DIM_PRODUCT, loads.product_dimension_rows(shop))
+    return current_products(warehouse.snapshot()).select(DIM_PRODUCT.columns)
 
 
 def dim_customer_load(
@@ -78,15 +92,16 @@ def dim_customer_load(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Give every registered customer a row and key in the customer dimension."""
-    rows = apply_defaults(Exports(spark, source_dir).customers, DIM_CUSTOMER, run_time)
-    return _first_load(Warehouse(spark, warehouse_dir), DIM_CUSTOMER, rows)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
+    rows = apply_defaults(shop.customers, DIM_CUSTOMER, run_time)
+    return _first_load(warehouse, DIM_CUSTOMER, rows)
 
 
 def dim_store_upsert(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Apply store edits to the store dimension, and show what happened to each store."""
-    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     dim_store_load(spark, source_dir, warehouse_dir=warehouse.folder)
     return _merge(warehouse, DIM_STORE, upserts.upsert_stores, shop.catalog_edits)
 
@@ -95,7 +110,7 @@ def dim_category_upsert(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Apply category edits to the category dimension, and show which categories are new."""
-    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     dim_category_load(spark, source_dir, warehouse_dir=warehouse.folder)
     merged = _merge(
         warehouse, DIM_CATEGORY, upserts.upsert_categories, shop.catalog_edits, shop.categories
@@ -107,12 +122,28 @@ def dim_product_upsert(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Apply the product feed to the product dimension, and show what happened to each product."""
-    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     dim_product_load(spark, source_dir, warehouse_dir=warehouse.folder)
     names = store_names(shop.stores), category_names(shop.categories)
     return _merge(warehouse, DIM_PRODUCT, upserts.upsert_products, shop.product_feed, *names)
 
 
+def dim_customer_upsert(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_time: datetime = UPDATE_TIME,
+) -> DataFrame:
+    """Apply the customer feed to the customer dimension, and show what happened to each account."""
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
+    before = dim_customer_load(spark, source_dir, warehouse_dir=warehouse.folder)
+    upsert = partial(upserts.upsert_customers, run_time=run_time)
+    merged = _merge(warehouse, DIM_CUSTOMER, upsert, shop.customer_feed)
+    old_keys = before.select("customer_id", F.col(DIM_CUSTOMER.key).alias("previous_key"))
+    return merged.join(old_keys, "customer_id", "left").select(*merged.columns, "previous_key")
+
+
 def mart_rebuild(
     spark: SparkSession,
     source_dir: str,
@@ -123,7 +154,7 @@ def mart_rebuild(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Load the whole mart afresh in place of any earlier one, and count each table's rows."""
-    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     with warehouse.change(run_id) as change:
         loads.rebuild_mart(change, shop, shop.sales, year, run_time)
     return row_counts(warehouse.snapshot().read, (table.name for table in MART_TABLES))
@@ -133,7 +164,8 @@ def mart_row_counts(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
     """Count the rows of the mart as it stands, and total its facts, without changing it."""
-    mart = loads.ensure_mart(Warehouse(spark, warehouse_dir), Exports(spark, source_dir), year)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
+    mart = loads.ensure_mart(warehouse, shop, year)
     return audits.contents(mart)
 
 
@@ -141,7 +173,7 @@ def fact_sales_load(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
     """Rebuild the mart, and list its facts with the source ids that their keys stand for."""
-    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     with warehouse.change() as change:
         loads.rebuild_mart(change, shop, shop.sales, year)
     mart = warehouse.snapshot()
@@ -155,11 +187,11 @@ def fact_sales_rejects(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
     """Store and list the sales that the mart has no place for, with the reason for each."""
-    shop = Exports(spark, source_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     rejects = facts.rejected_sales(
         shop.sales, shop.products, shop.stores, shop.categories, Period.year(year)
     )
-    with Warehouse(spark, warehouse_dir).change() as change:
+    with warehouse.change() as change:
         return change.replace(Table.like("rejected_sales", rejects), rejects)
 
 
@@ -167,10 +199,10 @@ def fact_sales_append(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
     """Add the feed's new transactions to the fact, and list the facts that were added."""
-    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     loads.ensure_mart(warehouse, shop, year)
     with warehouse.change() as change:
-        added = facts.append_deliveries(change, shop.sales_feed)
+        added = facts.append_deliveries(change, shop, shop.sales_feed)
     return facts.with_natural_keys(added, change, DIM_CATEGORY, DIM_STORE, DIM_PRODUCT).select(
         "sales_key",
         "transaction_id",
@@ -190,12 +222,11 @@ def fact_customer_backfill(
     year: int = YEAR,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Rebuild the mart with customer keys, which later loads keep up; show how many have one."""
-    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
-    with warehouse.change() as change:
-        change.create(FACT_SALES)
-        change.add_column(FACT_SALES, CUSTOMER_KEY)
-        loads.rebuild_mart(change, shop, shop.sales, year, run_time)
+    """Give all facts their customer key, which later loads keep up; show how many have one."""
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
+    if not loads.ensure_customer_mart(warehouse, shop, year, run_time):
+        with warehouse.change() as change:
+            loads.backfill_customers(change, shop, run_time)
     return audits.customer_coverage(warehouse.snapshot())
 
 
@@ -208,13 +239,46 @@ def mart_incremental_load(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Apply all feeds to the mart at once, and set old against new sales by store and category."""
-    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     loads.ensure_mart(warehouse, shop, year)
     with warehouse.change() as change:
         loads.update_mart(change, shop, run_time)
     return audits.growth_since_rebuild(warehouse.snapshot())
 
 
+def mart_sync(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    year: int = YEAR,
+    run_time: datetime = UPDATE_TIME,
+) -> DataFrame:
+    """Update the mart from a newer full export, keeping its keys and history; count its rows."""
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
+    loads.ensure_mart(warehouse, shop, year)
+    with warehouse.change() as change:
+        loads.sync_mart(change, shop, run_time)
+    return audits.contents(warehouse.snapshot())
+
+
+def mart_history_backfill(
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
+) -> DataFrame:
+    """Widen the mart to all years with sales, store the all-time reports, and show each month."""
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
+    loads.ensure_mart(warehouse, shop, year)
+
+    def store(report: Callable[[SalesStar], DataFrame]) -> None:
+        rows = report(SalesStar.from_mart(change))
+        change.replace(Table.like(report.__name__, rows), rows)
+
+    with warehouse.change() as change:
+        loads.widen_mart(change, shop.sales)
+        side_by_side(spark, *(partial(store, report) for report in _ALL_TIME_REPORTS))
+    return audits.months(warehouse.snapshot())
+
+
 def fact_preview(
     spark: SparkSession,
     source_dir: str,
@@ -224,7 +288,8 @@ def fact_preview(
     rows: int = 5,
 ) -> DataFrame:
     """Spell out the first few facts, to check a load by eye."""
-    mart = loads.ensure_mart(Warehouse(spark, warehouse_dir), Exports(spark, source_dir), year)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
+    mart = loads.ensure_mart(warehouse, shop, year)
     return audits.preview(mart, rows)
 
 
@@ -237,7 +302,8 @@ def fact_clustered_write(
     month: int = MONTH,
 ) -> DataFrame:
     """Store the fact by month and store, and total one month per day and store from its files."""
-    mart = loads.ensure_mart(Warehouse(spark, warehouse_dir), Exports(spark, source_dir), year)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
+    mart = loads.ensure_mart(warehouse, shop, year)
     in_month = SalesStar.from_mart(mart).during(Period.months(year, month))
     return in_month.totals("sale_date", "store_id").select(
         "sale_date", "store_id", "sales", "revenue"
@@ -248,8 +314,8 @@ def source_mart_reconciliation(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
     """Hold the mart against the operational sales, store by store and month by month."""
-    shop = Exports(spark, source_dir)
-    mart = loads.ensure_mart(Warehouse(spark, warehouse_dir), shop, year)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
+    mart = loads.ensure_mart(warehouse, shop, year)
     return audits.reconcile(mart, shop.sales, shop.products, shop.stores)
 
 
@@ -265,6 +331,7 @@ def _merge(
     warehouse: Warehouse, dimension: Table, upsert: Callable[..., DataFrame], *inputs: DataFrame
 ) -> DataFrame:
     with warehouse.change() as change:
+        merge_pending(change)
         last_old_key = highest_key(change.read(dimension), dimension.key)
         applied = upsert(change, *inputs)
     return upserts.with_merge_result(dimension, warehouse.read(dimension), applied, last_old_key)

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from stallbook.catalog.views import category_names, listings, store_names
 from stallbook.defaults import RUN_TIME
 from stallbook.functions.dates import Period
-from stallbook.mart import dimensions, facts, upserts
+from stallbook.mart import dimensions, facts, history, upserts
+from stallbook.mart.pending import PENDING_PRODUCTS, merge_pending
 from stallbook.mart.tables import (
+    CATEGORY_TREE,
+    CUSTOMER_KEY,
     DIM_CATEGORY,
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -17,6 +20,7 @@ from stallbook.mart.tables import (
     DIM_TIME,
     FACT_SALES,
 )
+from stallbook.operators.merge import apply_defaults
 from stallbook.session import side_by_side
 from stallbook.sources.exports import Exports
 from stallbook.sources.schema import Table
@@ -41,19 +45,18 @@ def rebuild_mart(
     """
     rebuild_dimensions(change, exports, year)
     _add_new_customers(change, exports, run_time)
-    in_calendar = facts.transactions(sales).where(Period.year(year).covers("sale_date"))
-    change.once(FACT_SALES.name, lambda: facts.reload_facts(change, in_calendar))
+    reload = partial(facts.reload_facts, change, facts.transactions(sales), Period.year(year))
+    change.once(FACT_SALES.name, reload)
     change.drop(MONTHLY_STORE_CATEGORY_SALES)
+    history.record_load(change, run_time, afresh=True)
 
 
 def rebuild_dimensions(change: Change, exports: Exports, year: int) -> None:
     """The first half of ``rebuild_mart``. The stored facts do not fit the keys that it assigns."""
-    rows_of = {
-        DIM_TIME: dimensions.calendar_rows(change.spark, Period.year(year)),
-        DIM_STORE: dimensions.store_rows(exports.stores),
-        DIM_CATEGORY: dimensions.category_rows(exports.categories),
-        DIM_PRODUCT: product_dimension_rows(exports),
-    }
+    calendar = dimensions.calendar_rows(change.spark, Period.year(year))
+    rows_of = {DIM_TIME: calendar, **_catalog_rows(exports)}
+    change.drop(CATEGORY_TREE)
+    change.drop(PENDING_PRODUCTS)
 
     def load(table: Table) -> None:
         change.once(table.name, lambda: dimensions.load_dimension(change, table, rows_of[table]))
@@ -62,13 +65,66 @@ def rebuild_dimensions(change: Change, exports: Exports, year: int) -> None:
 
 
 def ensure_mart(warehouse: Warehouse, exports: Exports, year: int) -> Snapshot:
-    """The stored mart, built first if the warehouse has none."""
-    if FACT_SALES not in warehouse:
-        with warehouse.change() as change:
+    """The stored mart, built first if the warehouse has none. One without ``year`` is refused."""
+    with warehouse.change() as change:
+        if FACT_SALES not in change:
             rebuild_mart(change, exports, exports.sales, year)
+        period = facts.period_of(change)
+        if not period.first.year <= year <= period.last.year:
+            raise ValueError(f"the mart runs from {period.first} to {period.last}, not in {year}")
+        merge_pending(change)
     return warehouse.snapshot()
 
 
+def ensure_customer_mart(
+    warehouse: Warehouse, exports: Exports, year: int, run_time: datetime = RUN_TIME
+) -> bool:
+    """As ``ensure_mart``, but with customer keys on the facts. Tells whether it had to add them."""
+    was_tracking = facts.tracks_customers(warehouse.snapshot())
+    if FACT_SALES not in warehouse:
+        with warehouse.change() as change:
+            change.create(FACT_SALES.with_fields(CUSTOMER_KEY))
+            rebuild_mart(change, exports, exports.sales, year, run_time)
+    elif not facts.tracks_customers(ensure_mart(warehouse, exports, year)):
+        with warehouse.change() as change:
+            backfill_customers(change, exports, run_time)
+    return not was_tracking
+
+
+def backfill_customers(change: Change, exports: Exports, run_time: datetime) -> None:
+    """Load the customers that the mart lacks, and give its stored facts their keys."""
+    facts.track_customers(change, exports.customers, run_time)
+    facts.backfill_customers(change, facts.transactions(exports.sales))
+
+
+def sync_mart(change: Change, exports: Exports, run_time: datetime) -> None:
+    """Update the mart from whole operational tables, without a feed and without changing a key.
+
+    Every dimension row that a rebuild would give is upserted, and its unseen facts are appended.
+    Stored facts, and rows that the tables no longer have, stay as they are.
+    """
+    rows_of = _catalog_rows(exports)
+    if facts.tracks_customers(change):
+        rows_of[DIM_CUSTOMER] = apply_defaults(exports.customers, DIM_CUSTOMER, run_time)
+    side_by_side(
+        change.spark,
+        *(partial(upserts.merge_into, change, table, rows) for table, rows in rows_of.items()),
+        partial(upserts.edit_tree, change, exports.categories, exports.categories),
+    )
+    facts.append_facts(change, facts.transactions(exports.sales))
+    history.record_load(change, run_time)
+
+
+def widen_mart(change: Change, sales: DataFrame) -> None:
+    """Extend calendar and fact to every year of ``sales``. Stored rows keep their keys."""
+    held, sold = facts.period_of(change), dimensions.years_with_sales(sales)
+    if sold is None or (held.first <= sold.first and sold.last <= held.last):
+        return
+    dimensions.extend_calendar(change, sold)
+    facts.set_period(change, Period(min(held.first, sold.first), max(held.last, sold.last)))
+    facts.append_facts(change, facts.transactions(sales).where(~held.covers("sale_date")))
+
+
 def update_mart(change: Change, exports: Exports, run_time: datetime = RUN_TIME) -> None:
     """Apply the three feeds: stores and categories, then the products in them, then their sales.
 
@@ -83,7 +139,16 @@ def update_mart(change: Change, exports: Exports, run_time: datetime = RUN_TIME)
         change, exports.product_feed, change.read(DIM_STORE), change.read(DIM_CATEGORY)
     )
     _add_new_customers(change, exports, run_time)
-    facts.append_deliveries(change, exports.sales_feed)
+    facts.append_deliveries(change, exports, exports.sales_feed)
+    history.record_load(change, run_time)
+
+
+def _catalog_rows(exports: Exports) -> dict[Table, DataFrame]:
+    return {
+        DIM_STORE: dimensions.store_rows(exports.stores),
+        DIM_CATEGORY: dimensions.category_rows(exports.categories),
+        DIM_PRODUCT: product_dimension_rows(exports),
+    }
 
 
 def _add_new_customers(change: Change, exports: Exports, run_time: datetime) -> None:

@@ -2,7 +2,7 @@
 
 from stallbook.functions.money import MONEY
 from stallbook.sources.schema import Field, ForeignKey, Table
-from stallbook.sources.tables import CUSTOMERS
+from stallbook.sources.tables import CATEGORIES, CUSTOMERS
 
 DIM_TIME = Table(
     "dim_time",
@@ -46,6 +46,9 @@ DIM_CATEGORY = Table(
     unique=(("category_key",), ("category_id",)),
 )
 
+# The categories with their parents' ids, after all edits that the dimension has had.
+CATEGORY_TREE = CATEGORIES.named("dim_category_tree")
+
 DIM_PRODUCT = Table(
     "dim_product",
     (
@@ -56,7 +59,7 @@ DIM_PRODUCT = Table(
         Field("store_name", "string"),
         Field("store_id", "bigint"),
         Field("category_id", "bigint"),
-        Field("price", MONEY),
+        Field("price", MONEY, minimum=0),
         Field("status", "string"),
         Field("created_at", "timestamp_ntz"),
     ),
@@ -92,8 +95,8 @@ FACT_SALES = Table(
         _key_of(DIM_TIME),
         _key_of(DIM_CATEGORY),
         Field("quantity_sold", "int", required=True, minimum=1),
-        Field("unit_price", MONEY, required=True),
-        Field("total_amount", MONEY, required=True),
+        Field("unit_price", MONEY, required=True, minimum=0),
+        Field("total_amount", MONEY, required=True, minimum=0),
         Field("discount_amount", MONEY, default=0),
         Field("transaction_id", "bigint"),
         Field("sale_date", "date", required=True),

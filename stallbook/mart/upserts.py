@@ -7,47 +7,73 @@ returns the messages that it applied.
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.mart.dimensions import category_rows, product_rows
-from stallbook.mart.tables import DIM_CATEGORY, DIM_PRODUCT, DIM_STORE, natural_key
+from stallbook.mart.tables import (
+    CATEGORY_TREE,
+    DIM_CATEGORY,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIM_STORE,
+    natural_key,
+)
 from stallbook.operators.constraints import first_broken, require_valid, rules_of
-from stallbook.operators.merge import last_per_key, upsert
+from stallbook.operators.merge import apply_defaults, last_per_key, upsert
 from stallbook.operators.quarantine import REASON, accepted, quarantine
 from stallbook.session import side_by_side
 from stallbook.sources.schema import Field, Table
 from stallbook.sources.scratch import pinned
-from stallbook.sources.tables import CATALOG_EDITS, CATEGORIES, PRODUCT_FEED, STORES
+from stallbook.sources.tables import CATALOG_EDITS, CATEGORIES, CUSTOMERS, PRODUCT_FEED, STORES
 from stallbook.sources.warehouse import Change
 
 REFUSED_STORE_EDITS = "refused_store_edits"
 REFUSED_CATEGORY_EDITS = "refused_category_edits"
 REFUSED_PRODUCT_CHANGES = "refused_product_changes"
+REFUSED_ACCOUNT_CHANGES = "refused_account_changes"
+
+# What a dimension's row keeps from its first load, whatever is sent later.
+FIRST_LOADED = {
+    DIM_STORE: ["created_at"],
+    DIM_CATEGORY: ["level"],
+    DIM_PRODUCT: ["created_at"],
+    DIM_CUSTOMER: ["registration_date", "etl_created_at"],
+}
 
 
 def upsert_stores(change: Change, edits: DataFrame) -> DataFrame:
     """Apply ``put_store`` edits. A known store keeps its creation time."""
-    puts = edits.where(F.col("edit_kind") == "put_store")
-    checked = [STORES["name"], STORES["phone"]]
-    latest = _latest_sound(change, REFUSED_STORE_EDITS, puts, CATALOG_EDITS["store_id"], checked)
-    merge_into(change, DIM_STORE, latest.withColumnRenamed("name", "store_name"), keep="created_at")
+    latest = latest_store_edits(change, edits)
+    merge_into(change, DIM_STORE, latest.withColumnRenamed("name", "store_name"))
     return latest
 
 
 def upsert_categories(change: Change, edits: DataFrame, categories: DataFrame) -> DataFrame:
     """Apply ``put_category`` edits. A known category keeps its level.
 
-    The whole edited tree is merged, so that a new name also reaches the category's children.
+    ``categories`` is the tree that the dimension was loaded from, needed until its first merge.
     """
-    puts = edits.where(F.col("edit_kind") == "put_category")
-    latest = _latest_sound(
-        change, REFUSED_CATEGORY_EDITS, puts, CATALOG_EDITS["category_id"], [CATEGORIES["name"]]
-    )
-    edited = latest.withColumnRenamed("category_id", "id").select(CATEGORIES.columns)
-    tree = categories.join(edited, "id", "left_anti").unionByName(edited)
-    merge_into(change, DIM_CATEGORY, category_rows(tree), keep="level")
+    latest = latest_category_edits(change, edits)
+    tree = edit_tree(change, latest.withColumnRenamed("category_id", "id"), categories)
+    # The whole tree is merged, so that a new name also reaches the category's children.
+    merge_into(change, DIM_CATEGORY, category_rows(tree))
+    return latest
+
+
+def edit_tree(change: Change, edited: DataFrame, categories: DataFrame) -> DataFrame:
+    """Put categories into the stored tree, which starts out as ``categories``, and return it."""
+    tree = change.read(CATEGORY_TREE) if CATEGORY_TREE in change else categories
+    edited = edited.select(CATEGORY_TREE.columns)
+    return change.replace(CATEGORY_TREE, tree.join(edited, "id", "left_anti").unionByName(edited))
+
+
+def upsert_customers(change: Change, feed: DataFrame, run_time: datetime) -> DataFrame:
+    """Apply account changes. A known customer keeps their registration date and load time."""
+    latest = latest_accounts(change, feed)
+    merge_into(change, DIM_CUSTOMER, apply_defaults(latest, DIM_CUSTOMER, run_time))
     return latest
 
 
@@ -59,10 +85,27 @@ def upsert_products(
     A known product keeps its creation time.
     """
     latest = latest_product_states(change, feed)
-    merge_into(change, DIM_PRODUCT, product_rows(latest, stores, categories), keep="created_at")
+    merge_into(change, DIM_PRODUCT, product_rows(latest, stores, categories))
     return latest
 
 
+def latest_store_edits(change: Change, edits: DataFrame) -> DataFrame:
+    puts = edits.where(F.col("edit_kind") == "put_store")
+    checked = [STORES["name"], STORES["phone"]]
+    return _latest_sound(change, REFUSED_STORE_EDITS, puts, CATALOG_EDITS["store_id"], checked)
+
+
+def latest_category_edits(change: Change, edits: DataFrame) -> DataFrame:
+    puts = edits.where(F.col("edit_kind") == "put_category")
+    key = CATALOG_EDITS["category_id"]
+    return _latest_sound(change, REFUSED_CATEGORY_EDITS, puts, key, [CATEGORIES["name"]])
+
+
+def latest_accounts(change: Change, feed: DataFrame) -> DataFrame:
+    key, *checked = CUSTOMERS.fields
+    return _latest_sound(change, REFUSED_ACCOUNT_CHANGES, feed, key, checked)
+
+
 def latest_product_states(change: Change, feed: DataFrame) -> DataFrame:
     """Each product's last message that is fit for the dimension; the unfit are quarantined."""
     checked = [PRODUCT_FEED["name"], PRODUCT_FEED["price"], PRODUCT_FEED["status"]]
@@ -72,9 +115,9 @@ def latest_product_states(change: Change, feed: DataFrame) -> DataFrame:
     return latest.withColumnRenamed("name", "product_name")
 
 
-def merge_into(change: Change, dimension: Table, batch: DataFrame, keep: str) -> None:
-    """Upsert one row per natural key, overwriting every attribute but ``keep``, and validate."""
-    overwritten = [column for column in dimension.columns[2:] if column != keep]
+def merge_into(change: Change, dimension: Table, batch: DataFrame) -> None:
+    """Upsert one row per natural key, overwriting all but what is ``FIRST_LOADED``; validate."""
+    overwritten = [name for name in dimension.columns[2:] if name not in FIRST_LOADED[dimension]]
     stored = change.read(dimension).select(dimension.columns)
     merged = upsert(stored, batch, natural_key(dimension), overwritten, dimension.key)
     require_valid(change.replace(dimension, merged), dimension)

@@ -103,15 +103,16 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def broken_rules(rows: DataFrame, table: Table, read: TableReader | None = None) -> list[str]:
-    """The names of the table's rules that any row breaks. ``read`` gives the tables referred to."""
-    evidence = dict(_offending_keys(rows, table, read))
+    """The names of the table's rules that any row breaks. ``read`` gives the tables referred to.
+
+    One scan checks the row rules, the references and the integer keys. Other keys take one each.
+    """
+    found = [_broken_in_one_scan(rows, table, read)]
     for key in table.unique:
-        if [table[column].type for column in key] == ["bigint"]:
-            evidence[rule_name(Problem.DUPLICATE, *key)] = _crowded_words(rows, *key)
-    rules = rules_of(table.fields)
-    on_rows = rows.where(breaks_any(rules)).select(first_broken(rules).alias("rule"))
-    on_keys = [found.select(F.lit(name).alias("rule")) for name, found in evidence.items()]
-    return sorted(union_all([on_rows, *on_keys]).agg(F.collect_set("rule")).first()[0])
+        if not _is_integer_key(table, key):
+            name = rule_name(Problem.DUPLICATE, *key)
+            found.append(duplicate_keys(rows, key).select(F.lit(name).alias("rule")))
+    return sorted(union_all(found).agg(F.collect_set("rule")).first()[0])
 
 
 def require_valid(rows: DataFrame, table: Table, read: TableReader | None = None) -> None:
@@ -175,17 +176,49 @@ def _unknown_values(rows: DataFrame, field: Field, read: TableReader) -> DataFra
     return used.join(targets, field.name, "left_anti")
 
 
-def _crowded_words(rows: DataFrame, key: str) -> DataFrame:
-    """The runs of 64 integer keys that have more rows than different keys.
+def _is_integer_key(table: Table, key: Sequence[str]) -> bool:
+    return [table[column].type for column in key] == ["bigint"]
+
+
+def _broken_in_one_scan(rows: DataFrame, table: Table, read: TableReader | None) -> DataFrame:
+    """A ``rule`` for each sign of a broken row rule, reference or integer key.
 
-    There is one exactly if a key repeats. Keys that lie close together, as generated ones do,
-    shrink to a bit each ahead of the shuffle.
+    Each check marks its values in words of 64 bits, so values that lie close together, as keys do,
+    shrink to a bit each ahead of the shuffle. A key repeats if a word has more rows than bits. A
+    reference is unknown if it sets a bit that its targets do not. A row rule marks only offenders.
     """
-    bit = F.expr(f"shiftleft(1L, int(`{key}` & 63))")
-    words = rows.groupBy(F.shiftright(key, 6)).agg(
-        (F.count(key) > F.bit_count(F.bit_or(bit))).alias("is_crowded")
+    keys = [key[0] for key in table.unique if _is_integer_key(table, key)]
+    references = [field for field in table.fields if field.refers_to]
+    checks = [
+        *((rule_name(Problem.DUPLICATE, key), F.col(key)) for key in keys),
+        *((rule_name(Problem.UNKNOWN, field.name), F.col(field.name)) for field in references),
+    ]
+    offence = F.lit(None)
+    if rules := rules_of(table.fields):
+        offence = F.coalesce(*(F.when(r.is_broken, len(checks) + n) for n, r in enumerate(rules)))
+    names = [name for name, _ in checks] + [rule.name for rule in rules]
+
+    def mark(check: Column, value: Column, is_target: bool = False) -> list[Column]:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
+        no_bit = F.lit(None).cast("bigint")
+        used, known = (no_bit, bit) if is_target else (bit, no_bit)
+        return [check.cast("int"), F.shiftright(value.cast("bigint"), 6), used, known]
+
+    own = [part for n, (_, value) in enumerate(checks) for part in mark(F.lit(n), value)]
+    marks = [rows.select(F.stack(F.lit(len(checks) + 1), *own, *mark(offence, F.lit(0))))]
+    for n, field in enumerate(references, start=len(keys)):
+        marks.append(_targets(field, read).select(mark(F.lit(n), F.col(field.name), True)))
+
+    repeats = F.count("used") > F.bit_count(F.bit_or("used"))
+    strays = F.bit_or("used").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("known")))) != 0
+    return (
+        union_all(frame.toDF("check", "word", "used", "known") for frame in marks)
+        .where(F.col("check").isNotNull())
+        .groupBy("check", "word")
+        .agg(F.when(F.col("check") < len(keys), repeats).otherwise(strays).alias("is_broken"))
+        .where("is_broken")
+        .select(F.get(F.lit(names).cast("array<string>"), "check").alias("rule"))
     )
-    return words.where("is_crowded")
 
 
 def _targets(field: Field, read: TableReader) -> DataFrame:

@@ -1,39 +1,57 @@
-"""Merging the many small folders that appends and streams leave in a warehouse."""
+"""Merging the many small files that appends and streams leave in a warehouse."""
 
-from collections import Counter
 from dataclasses import replace
+from math import ceil
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.mart.facts import FACT_ORDER
 from stallbook.mart.tables import FACT_SALES
-from stallbook.operators.layout import clustered
 from stallbook.sources.schema import Table
 from stallbook.sources.warehouse import Change, Warehouse
 
-MAX_LOADS = 16
+FILE_BYTES = 128 << 20
 
+_ORDERS = {FACT_SALES.name: FACT_ORDER}
 
-def compact(warehouse: Warehouse, max_loads: int = MAX_LOADS) -> list[str]:
-    """Rewrite each partition, or unpartitioned table, that is spread over too many loads.
 
-    No row changes. The fact regains its layout, and other tables are sorted by their first
-    column. Returns the names of the tables that were rewritten in whole or in part.
+def compact(warehouse: Warehouse, max_loads: int = 1, file_bytes: int = FILE_BYTES) -> list[str]:
+    """Rewrite each partition, or unpartitioned table, whose small files can at least be halved.
+
+    Those spread over no more than ``max_loads`` loads are left alone. No row changes, and all tables
+    are published together. The fact regains its layout, and other tables are sorted by their
+    leading columns. Returns the names of the tables that were rewritten in whole or in part.
     """
     with warehouse.change() as change:
-        return [name for name in list(change.tables) if _compact_table(change, name, max_loads)]
+        names = list(change.tables)
+        return [name for name in names if _compact_table(change, name, max_loads, file_bytes)]
 
 
-def _compact_table(change: Change, name: str, max_loads: int) -> bool:
+def _compact_table(change: Change, name: str, max_loads: int, file_bytes: int) -> bool:
     stored = change.tables[name]
-    crowded = [value for value, loads in Counter(stored.partitions).items() if loads > max_loads]
+    if len(stored.folders) <= max_loads:
+        return False
+    crowded = dict(_crowded_partitions(change.files(name), max_loads, file_bytes).collect())
     if not crowded:
         return False
+
     rows = change.read(name)
     table = replace(Table.like(name, rows), partition_by=stored.partition_by)
-    order = [table.key]
+    order = table.columns[:2]
     if table.partition_by:
-        rows = rows.where(F.col(table.partition_by).isin(crowded))
-        order = FACT_ORDER if name == FACT_SALES.name else [table.partition_by, table.key]
-    change.replace_partitions(table, clustered(rows, order[:-1], order[-1]), crowded)
+        rows = rows.where(F.col(table.partition_by).isin(*crowded))
+        order = _ORDERS.get(name, [table.partition_by, *order])
+    # The row's hash lets a value that very many rows share span several files.
+    files = ceil(sum(crowded.values()) / file_bytes)
+    ranged = rows.repartitionByRange(files, *order, F.xxhash64(*table.columns))
+    change.replace_partitions(table, ranged.sortWithinPartitions(*order), crowded)
     return True
+
+
+def _crowded_partitions(files: DataFrame, max_loads: int, file_bytes: int) -> DataFrame:
+    """Each ``partition`` that is worth rewriting, with its ``bytes``."""
+    can_halve = F.count("*") >= 2 * F.ceil(F.sum("bytes") / file_bytes)
+    is_crowded = (F.count_distinct("load") > max_loads) & can_halve
+    sizes = files.groupBy("partition").agg(F.sum("bytes"), is_crowded.alias("is_crowded"))
+    return sizes.where("is_crowded").drop("is_crowded")

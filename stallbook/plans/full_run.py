@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook.baskets.top_pairs import basket_pairs
 from stallbook.catalog import prices, stock
+from stallbook.catalog.live import open_shop
 from stallbook.defaults import MONTH, RUN_TIME, YEAR
 from stallbook.functions.dates import Period
 from stallbook.mart.loads import rebuild_mart
@@ -20,9 +21,9 @@ from stallbook.sales.star import SalesStar
 from stallbook.session import side_by_side
 from stallbook.sources.exports import Exports
 from stallbook.sources.schema import Table
-from stallbook.sources.warehouse import Change, Warehouse
+from stallbook.sources.warehouse import Change
 from stallbook.staging import offers
-from stallbook.staging.loads import UNREADABLE_IMPORTS, quarantine_unreadable
+from stallbook.staging.loads import UNREADABLE_IMPORTS, current_queue, quarantine_unreadable
 from stallbook.summaries import refresh
 from stallbook.summaries.tables import (
     MONTHLY_STORE_CATEGORY_SALES,
@@ -49,7 +50,7 @@ def warehouse_full_run(
     Until the run is complete, readers see the previous one. Restarted under the same ``run_id``,
     it keeps the outputs that it had finished and produces only the rest.
     """
-    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     with warehouse.change(run_id) as change:
         from_mart, from_exports = side_by_side(
             spark,
@@ -70,10 +71,10 @@ def warehouse_full_run(
     )
 
 
-def operational_reports(shop: Exports) -> Reports:
-    """The standard reports that read the exports, by name."""
+def operational_reports(shop: Exports, staging: DataFrame) -> Reports:
+    """The standard reports that read the operational tables, by name."""
     products, stores, categories = shop.products, shop.stores, shop.categories
-    inventory, staging = shop.inventory, shop.staging
+    inventory = shop.inventory
     return {
         "store_inventory_value": lambda: stock.store_inventory_value(products, stores, inventory),
         "pending_imports": lambda: offers.pending_imports(staging),
@@ -108,14 +109,15 @@ def sales_reports(star: SalesStar, month: Period) -> Reports:
 
 
 def _write_operational_outputs(change: Change, shop: Exports) -> list[str]:
+    staging = current_queue(change, shop)
     others = {
         MONTHLY_STORE_SALES.name: partial(refresh.recompute_monthly_store_sales, change, shop),
         STORE_CATEGORY_INVENTORY.name: partial(
             refresh.recompute_store_category_inventory, change, shop, shop.products
         ),
-        UNREADABLE_IMPORTS: partial(quarantine_unreadable, change, shop.staging),
+        UNREADABLE_IMPORTS: partial(quarantine_unreadable, change, staging),
     }
-    return _write(change, others, operational_reports(shop))
+    return _write(change, others, operational_reports(shop, staging))
 
 
 def _write_mart_outputs(

@@ -11,6 +11,7 @@ from stallbook.customers import jobs as customers
 from stallbook.mart import jobs as mart
 from stallbook.monitoring import jobs as monitoring
 from stallbook.plans.full_run import warehouse_full_run
+from stallbook.plans.live_run import live_warehouse_run
 from stallbook.quality import jobs as quality
 from stallbook.sales import jobs as sales
 from stallbook.staging import jobs as staging
@@ -25,11 +26,11 @@ _MODULES = (
 
 
 def all_jobs() -> dict[str, Job]:
-    """The full run and the public functions of the ``jobs`` modules.
+    """The two whole runs and the public functions of the ``jobs`` modules.
 
     Each takes a session, an input folder and keyword options, and returns a DataFrame.
     """
-    return {warehouse_full_run.__name__: warehouse_full_run} | {
+    return {run.__name__: run for run in (warehouse_full_run, live_warehouse_run)} | {
         name: job
         for module in _MODULES
         for name, job in vars(module).items()

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stallbook.catalog.views import category_names, placed_listings, store_names
 from stallbook.functions.dates import Period, month_start
 from stallbook.functions.money import MONEY_TOTAL, sale_amount
-from stallbook.mart.tables import DIM_CATEGORY, DIM_PRODUCT, DIM_STORE, FACT_SALES
+from stallbook.mart.pending import current_products
+from stallbook.mart.tables import DIM_CATEGORY, DIM_STORE, FACT_SALES
 from stallbook.operators.joins import add_up, lookup_totals
 from stallbook.sources.exports import Exports
 from stallbook.sources.warehouse import Snapshot, Warehouse
@@ -18,7 +19,7 @@ _AMOUNTS = ("sales", "units", "revenue", "price_total")
 
 @dataclass(frozen=True)
 class SalesStar:
-    """The mart's sales: those of one year whose product, store and category all exist.
+    """The mart's sales: those of its years whose product, store and category all exist.
 
     Read from a stored mart, the facts carry all their keys. Read from the exports, source ids
     stand in for keys, and the facts reach their store and category through ``products``. That
@@ -43,7 +44,7 @@ class SalesStar:
     def from_mart(cls, mart: Snapshot) -> "SalesStar":
         return cls(
             mart.read(FACT_SALES),
-            mart.read(DIM_PRODUCT).select("product_key", "product_id", "product_name", "price"),
+            current_products(mart).select("product_key", "product_id", "product_name", "price"),
             mart.read(DIM_STORE).select("store_key", "store_id", "store_name"),
             mart.read(DIM_CATEGORY).select("category_key", "category_id", "category_name"),
         )

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.sources import tables
 from stallbook.sources.files import Folder
@@ -27,6 +28,16 @@ class Exports:
         folder = Folder(self.spark, self.folder)
         return [table for name, table in _BY_NAME.items() if folder.exists(f"{name}.parquet")]
 
+    def edition(self, *wanted: Table) -> int | None:
+        """A number that changes when the tables' files do; none if none of them is exported."""
+        folder = Folder(self.spark, self.folder)
+        names = (f"{table.name}.parquet" for table in wanted)
+        paths = [f"{self.folder}/{name}" for name in names if folder.exists(name)]
+        if not paths:
+            return None
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup="true")
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
     def stream(self, table: Table, files_per_batch: int) -> DataFrame:
         """The table as a stream that takes up each of its files once."""
         # A file stream refuses the path of a single file, but accepts a pattern matching one.
@@ -74,6 +85,10 @@ class Exports:
     def catalog_edits(self) -> DataFrame:
         return self.read(tables.CATALOG_EDITS)
 
+    @property
+    def customer_feed(self) -> DataFrame:
+        return self.read(tables.CUSTOMER_FEED)
+
     @property
     def index_usage(self) -> DataFrame:
         return self.read(tables.INDEX_USAGE)

@@ -207,12 +207,15 @@ SESSION_ACTIVITY = Table(
     ),
 )
 
+CUSTOMER_FEED = Table("customer_feed", (DELIVERY_ID, *CUSTOMERS.fields, _RECEIVED_AT))
+
 EXPORTED_TABLES = (
     *OPERATIONAL_TABLES,
     CUSTOMERS,
     SALES_FEED,
     PRODUCT_FEED,
     CATALOG_EDITS,
+    CUSTOMER_FEED,
     INDEX_USAGE,
     SESSION_ACTIVITY,
 )

@@ -1,5 +1,8 @@
 """The tables as Spark SQL views, for questions that no job answers."""
 
+from stallbook.catalog.live import LIVE_TABLES, LiveTables
+from stallbook.mart.pending import PENDING_PRODUCTS, current_products
+from stallbook.mart.tables import DIM_PRODUCT
 from stallbook.sources.exports import Exports
 from stallbook.sources.warehouse import Warehouse
 
@@ -10,9 +13,13 @@ def register_views(exports: Exports, warehouse: Warehouse | None = None) -> None
     A stored table takes the place of an export of the same name. The views stay on the version
     that is current now.
     """
-    for table in exports.present():
-        exports.read(table).createOrReplaceTempView(table.name)
+    views = {table.name: exports.read(table) for table in exports.present()}
     if warehouse:
         snapshot = warehouse.snapshot()
-        for name in snapshot.tables:
-            snapshot.read(name).createOrReplaceTempView(name)
+        live = LiveTables.of(snapshot, exports)
+        views |= {name: snapshot.read(name) for name in snapshot.tables}
+        views |= {table.name: live.read(table) for table in LIVE_TABLES if table.name in views}
+        if PENDING_PRODUCTS in snapshot:
+            views[DIM_PRODUCT.name] = current_products(snapshot)
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)

@@ -22,6 +22,7 @@ from itertools import compress
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.sources.files import Folder
 from stallbook.sources.schema import Field, Table
@@ -70,6 +71,16 @@ class Snapshot:
         """A number that a load published with the table, such as the last key it generated."""
         return self.tables[table.name].notes.get(note)
 
+    def files(self, name: str) -> DataFrame:
+        """The ``load``, ``partition`` and ``bytes`` of each data file that a table's readers need."""
+        paths = [f"{self._root.path}/tables/{name}/{folder}" for folder in self.tables[name].folders]
+        place = r"/load_id=([^/]*)/(?:[^/=]*=([^/]*)/)?[^/]*$"
+        return self.spark.read.load(paths, "binaryFile", recursiveFileLookup="true").select(
+            F.regexp_extract("path", place, 1).alias("load"),
+            F.regexp_extract("path", place, 2).alias("partition"),
+            F.col("length").alias("bytes"),
+        )
+
     def _read(self, name: str, stored: StoredTable) -> DataFrame:
         table = Table(name, tuple(Field(*column) for column in stored.types.items()))
         if not stored.folders:

@@ -5,11 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.catalog.changes import current
+from stallbook.catalog.live import open_shop
 from stallbook.defaults import RUN_TIME
 from stallbook.sources.exports import Exports
 from stallbook.sources.landing import landed_records
-from stallbook.sources.tables import STAGING
 from stallbook.sources.warehouse import Warehouse
 from stallbook.staging import loads, offers
 from stallbook.streaming.runner import FILES_PER_BATCH, run_stream
@@ -30,6 +29,26 @@ def staging_file_ingest(
     return loads.landing_outcomes(warehouse.snapshot())
 
 
+def supplier_import_run(
+    spark: SparkSession,
+    landing_dir: str,
+    *,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Take a landing folder's new files through staging to product rows; account for each record.
+
+    ``source_dir`` has the categories. Staging is published first and all the rest together, so a
+    run that was stopped is simply repeated.
+    """
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
+    staging_file_ingest(spark, landing_dir, warehouse_dir=warehouse.folder, run_time=run_time)
+    with warehouse.change() as change:
+        loads.import_pending(change, shop.categories, run_time)
+    return loads.import_outcomes(warehouse.snapshot())
+
+
 def pending_imports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Peek at the name and price of the offers that are waiting in staging."""
     return offers.pending_imports(Exports(spark, source_dir).staging)
@@ -46,7 +65,7 @@ def clean_imports(
     """Store the waiting offers typed and without negative numbers; quarantine the unreadable."""
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.change() as change:
-        loads.store_cleaned(change, Exports(spark, source_dir).staging)
+        loads.store_cleaned(change, loads.current_queue(change, Exports(spark, source_dir)))
     return warehouse.read(loads.CLEANED_IMPORTS)
 
 
@@ -59,7 +78,7 @@ def process_staging(
 ) -> DataFrame:
     """Settle every waiting offer as a success or a failure, and list the state of the queue."""
     with Warehouse(spark, warehouse_dir).change() as change:
-        queue = current(change, Exports(spark, source_dir), STAGING.name)
+        queue = loads.current_queue(change, Exports(spark, source_dir))
         settled = loads.process_queue(change, queue, run_time)
     return settled.select("id", "status", "error_message", "processed_at")
 
@@ -68,7 +87,7 @@ def imports_to_products(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the waiting offers as product rows, with their category; quarantine the unfit."""
-    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     with warehouse.change() as change:
-        loads.store_as_products(change, shop.staging, shop.categories)
+        loads.store_as_products(change, loads.current_queue(change, shop), shop.categories)
     return warehouse.read(loads.IMPORTED_PRODUCTS)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.payloads import is_json
-from stallbook.operators.keys import append_with_keys
-from stallbook.operators.merge import append_absent, apply_defaults
+from stallbook.operators.keys import LAST_KEY, append_with_keys, highest_key
+from stallbook.operators.merge import absent, append_absent, apply_defaults
 from stallbook.operators.quarantine import REASON, accepted, quarantine
 from stallbook.session import side_by_side
+from stallbook.sources.exports import Exports
 from stallbook.sources.schema import Field, Table
 from stallbook.sources.scratch import pinned
 from stallbook.sources.tables import STAGING
@@ -22,8 +23,35 @@ IMPORTED_PRODUCTS = "imported_products"
 UNFIT_IMPORTS = "unfit_imports"
 REFUSED_RECORDS = "refused_records"
 
-# The id that a landed record had at its sender.
+# The id that a record had at its sender, if it was staged under another.
 SOURCE_ID = Field("source_id", "bigint")
+# True for a record from the landing folder, and null for one from an export.
+LANDED = Field("landed", "boolean")
+
+
+def current_queue(change: Change, exports: Exports) -> DataFrame:
+    """The staging table: its export until one is stored, and then that with the export's new rows.
+
+    An exported row whose id a landed record has taken is staged under a new one.
+    """
+    if STAGING not in change:
+        return exports.staging
+    if STAGING not in exports.present():
+        return change.read(STAGING)
+
+    stored = change.read(STAGING)
+    exported = stored
+    if LANDED.name in stored.columns:
+        own_id = F.coalesce(SOURCE_ID.name, "id").alias("id")
+        exported = stored.where(F.col(LANDED.name).isNull()).select(own_id)
+    unseen = pinned(absent(exports.staging, exported, "id"))
+    if not unseen.isEmpty():
+        change.append(STAGING, absent(unseen, stored, "id"))
+        change.set_note(STAGING, LAST_KEY, highest_key(change.read(STAGING), "id"))
+        if LANDED.name in stored.columns:
+            displaced = unseen.join(stored, "id", "left_semi").withColumnRenamed("id", SOURCE_ID.name)
+            append_with_keys(change, STAGING.with_fields(SOURCE_ID), displaced, [SOURCE_ID.name])
+    return change.read(STAGING)
 
 
 def stage_records(change: Change, records: DataFrame, run_time: datetime) -> None:
@@ -39,11 +67,12 @@ def stage_records(change: Change, records: DataFrame, run_time: datetime) -> Non
     refused = screened.dropna(subset=REASON).drop("_record")
     change.create(STAGING)
     change.add_column(STAGING, SOURCE_ID)
-    rows = apply_defaults(accepted(screened), STAGING, run_time)
+    change.add_column(STAGING, LANDED)
+    rows = apply_defaults(accepted(screened), STAGING, run_time).withColumn(LANDED.name, F.lit(True))
     side_by_side(
         change.spark,
         lambda: append_with_keys(
-            change, STAGING.with_fields(SOURCE_ID), rows, [SOURCE_ID.name, "_record"]
+            change, STAGING.with_fields(SOURCE_ID, LANDED), rows, [SOURCE_ID.name, "_record"]
         ),
         lambda: change.append(Table.like(REFUSED_RECORDS, refused), refused),
     )
@@ -52,13 +81,42 @@ def stage_records(change: Change, records: DataFrame, run_time: datetime) -> Non
 def landing_outcomes(snapshot: Snapshot) -> DataFrame:
     """Every landed record, and for an accepted one the id, status and time it was staged with."""
     record = [SOURCE_ID.name, "source_system", "raw_data"]
-    staged = snapshot.read(STAGING).select(
+    landed = snapshot.read(STAGING).where(LANDED.name)
+    staged = landed.select(
         *record, F.lit(True).alias("accepted"), "id", "status", "imported_at"
     )
     refused = snapshot.read(REFUSED_RECORDS).select(*record, F.lit(False).alias("accepted"))
     return staged.unionByName(refused, allowMissingColumns=True)
 
 
+def import_outcomes(snapshot: Snapshot) -> DataFrame:
+    """What became of every landed record, and the product row that it gave, if any."""
+    product = ["name", "price", "stock_quantity", "category_id"]
+    products = snapshot.read(IMPORTED_PRODUCTS).select("import_id", *product)
+    outcome = F.coalesce(
+        "error_message", F.when(F.col("import_id").isNull(), "unusable").otherwise("imported")
+    )
+    staged = (
+        snapshot.read(STAGING)
+        .where(LANDED.name)
+        .join(products, F.col("id") == F.col("import_id"), "left")
+        .select(SOURCE_ID.name, outcome.alias("outcome"), "processed_at", *product)
+    )
+    refused = snapshot.read(REFUSED_RECORDS).select(SOURCE_ID.name, F.col(REASON).alias("outcome"))
+    return staged.unionByName(refused, allowMissingColumns=True)
+
+
+def import_pending(change: Change, categories: DataFrame, run_time: datetime) -> None:
+    """Turn the stored queue's pending offers into product rows and settle them, in one change."""
+    queue = change.read(STAGING)
+    if not queue.where(offers.is_pending()).isEmpty():
+        side_by_side(
+            change.spark,
+            lambda: store_as_products(change, queue, categories),
+            lambda: process_queue(change, queue, run_time),
+        )
+
+
 def process_queue(change: Change, staging: DataFrame, run_time: datetime) -> DataFrame:
     """Store ``staging``, with any further columns, after settling its pending rows."""
     return change.replace(Table.like(STAGING.name, staging), offers.processed(staging, run_time))

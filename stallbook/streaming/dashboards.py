@@ -3,21 +3,27 @@
 Those merges are commutative and associative, so batch sizes and arrival order do not matter.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.catalog.stock import MOVING_AVERAGE_RECORDS
 from stallbook.functions.money import MONEY_TOTAL
 from stallbook.operators.accumulate import accumulate
+from stallbook.operators.joins import add_up
+from stallbook.operators.layout import gathered
 from stallbook.operators.windows import top_per_group
 from stallbook.sales.star import SalesStar
 from stallbook.sources.schema import Field, Table
+from stallbook.sources.scratch import pinned
 from stallbook.sources.warehouse import Change, Snapshot
 from stallbook.summaries import definitions
 from stallbook.summaries.tables import MONTHLY_STORE_SALES
 
 LIVE_STORE_SALES = MONTHLY_STORE_SALES.named("live_monthly_store_sales")
 
+# A product has a row for each batch since the table was last merged; readers add them up.
 LIVE_PRODUCT_SALES = Table(
     "live_monthly_product_sales",
     (
@@ -27,7 +33,6 @@ LIVE_PRODUCT_SALES = Table(
         Field("total_sold", "bigint"),
         Field("total_revenue", MONEY_TOTAL),
     ),
-    unique=(("sale_month", "product_name", "store_name"),),
     partition_by="sale_month",
 )
 
@@ -49,6 +54,7 @@ LIVE_STOCK = Table(
     ),
 )
 _MERGED_ROWS = "rows_when_last_merged"
+_LIST_LENGTH = "list_length"
 
 
 def add_store_sales(
@@ -60,25 +66,32 @@ def add_store_sales(
 
 
 def add_product_sales(change: Change, batch: SalesStar, k: int) -> None:
-    """Add a batch of sales to the totals per product, and rank the months that it touched anew."""
-    amounts = {"units": "total_sold", "revenue": "total_revenue"}
-    totals = batch.totals("sale_month", "product_name", "store_name")
-    increments = totals.withColumnsRenamed(amounts)
-    touched = accumulate(change, LIVE_PRODUCT_SALES, increments, amounts.values())
+    """Append a batch's totals per product, and rank anew those that can now be among the best.
+
+    Units only grow, so a month's best ``k`` are among its earlier best and the batch's products.
+    """
+    group, amounts = LIVE_PRODUCT_SALES.columns[:3], LIVE_PRODUCT_SALES.columns[3:]
+    totals = batch.totals(*group).withColumnsRenamed(dict(zip(("units", "revenue"), amounts)))
+    added = change.append(LIVE_PRODUCT_SALES, gathered(totals, "sale_month"))
+
+    contending, settled = change.read(LIVE_PRODUCT_SALES), LIVE_TOP_PRODUCTS.empty(change.spark)
+    if LIVE_TOP_PRODUCTS in change and change.note(LIVE_TOP_PRODUCTS, _LIST_LENGTH) == k:
+        touched = F.col("sale_month").isin(added.agg(F.collect_set("sale_month")).first()[0])
+        best = change.read(LIVE_TOP_PRODUCTS)
+        contenders = pinned(best.select(group).union(added.select(group)))
+        contending = contending.where(touched).join(contenders, group, "left_semi")
+        settled = best.where(~touched)
     order = [F.desc("total_sold"), "product_name", "store_name"]
-    ranking = top_per_group(touched, ["sale_month"], order, k, "sales_rank")
-    if LIVE_TOP_PRODUCTS in change:
-        untouched = change.read(LIVE_TOP_PRODUCTS).join(ranking, "sale_month", "left_anti")
-        ranking = ranking.unionByName(untouched)
-    change.replace(LIVE_TOP_PRODUCTS, ranking)
+    ranking = top_per_group(add_up(contending, amounts), ["sale_month"], order, k, "sales_rank")
+    change.replace(LIVE_TOP_PRODUCTS, ranking.unionByName(settled))
+    change.set_note(LIVE_TOP_PRODUCTS, _LIST_LENGTH, k)
+    _merge_if_doubled(
+        change, LIVE_PRODUCT_SALES, lambda rows: gathered(add_up(rows, amounts), "sale_month")
+    )
 
 
 def add_stock_records(change: Change, inventory: DataFrame) -> None:
-    """Append a batch's count and last few records for each of its products.
-
-    Readers merge a product's rows. The table itself is rewritten only once it has doubled, which
-    keeps the cost of a batch in proportion to the batch.
-    """
+    """Append a batch's count and last few records for each of its products; readers merge them."""
     undated = F.col("last_updated").isNull().alias("undated")
     records = inventory.select(
         "product_id", F.struct(undated, "last_updated", "id", "quantity").alias("record")
@@ -90,14 +103,7 @@ def add_stock_records(change: Change, inventory: DataFrame) -> None:
     )
     counts = inventory.groupBy("product_id").agg(F.count("*").alias("records"))
     change.append(LIVE_STOCK, counts.join(latest, "product_id"))
-
-    stored = change.read(LIVE_STOCK)
-    merged_rows = change.note(LIVE_STOCK, _MERGED_ROWS)
-    if merged_rows is None:
-        change.set_note(LIVE_STOCK, _MERGED_ROWS, stored.count())
-    elif stored.count() > 2 * merged_rows:
-        merged = change.replace(LIVE_STOCK, _one_row_per_product(stored))
-        change.set_note(LIVE_STOCK, _MERGED_ROWS, merged.count())
+    _merge_if_doubled(change, LIVE_STOCK, _one_row_per_product)
 
 
 def stock_trend(snapshot: Snapshot) -> DataFrame:
@@ -113,6 +119,15 @@ def stock_trend(snapshot: Snapshot) -> DataFrame:
     )
 
 
+def _merge_if_doubled(change: Change, table: Table, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Rewrite a table once it has doubled, which keeps a batch's cost in proportion to the batch."""
+    stored, merged_rows = change.read(table), change.note(table, _MERGED_ROWS)
+    if merged_rows is None:
+        change.set_note(table, _MERGED_ROWS, stored.count())
+    elif stored.count() > 2 * merged_rows:
+        change.set_note(table, _MERGED_ROWS, change.replace(table, merge(stored)).count())
+
+
 def _one_row_per_product(stock: DataFrame) -> DataFrame:
     newest_first = F.sort_array(F.flatten(F.collect_list("latest")), asc=False)
     return stock.groupBy("product_id").agg(

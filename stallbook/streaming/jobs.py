@@ -6,9 +6,11 @@ table. Given an interval for ``every``, it keeps running instead.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallbook.catalog.live import open_shop
 from stallbook.catalog.views import category_names, placed_listings, store_names
 from stallbook.defaults import YEAR
 from stallbook.mart.jobs import dim_product_load
+from stallbook.mart.pending import current_products
 from stallbook.mart.tables import DIM_PRODUCT
 from stallbook.sales.star import SalesStar
 from stallbook.session import side_by_side
@@ -32,7 +34,7 @@ def stream_clean_imports(
     every: str | None = None,
 ) -> DataFrame:
     """Clean staged offers as they come in, setting the unreadable aside."""
-    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
 
     def step(change: Change, staging: DataFrame) -> None:
         cleaned = offers.cleaned(offers.screen_pending(staging))
@@ -55,7 +57,7 @@ def stream_fact_sales(
     year: int = YEAR,
 ) -> DataFrame:
     """Turn the sales feed into facts as it comes in, one per transaction."""
-    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
 
     def step(change: Change, feed: DataFrame) -> None:
         placed = placed_listings(shop.products, shop.stores, shop.categories)
@@ -74,7 +76,7 @@ def stream_dim_product_upsert(
     every: str | None = None,
 ) -> DataFrame:
     """Merge the product feed into the product dimension as it comes in."""
-    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     dim_product_load(spark, source_dir, warehouse_dir=warehouse.folder)
 
     def step(change: Change, feed: DataFrame) -> None:
@@ -82,7 +84,7 @@ def stream_dim_product_upsert(
         live_products.merge_product_changes(change, feed, *names)
 
     merged = _follow(shop, PRODUCT_FEED, warehouse, DIM_PRODUCT.name, step, every)
-    return merged.read(DIM_PRODUCT).select(DIM_PRODUCT.columns)
+    return current_products(merged).select(DIM_PRODUCT.columns)
 
 
 def stream_monthly_store_sales(
@@ -93,7 +95,7 @@ def stream_monthly_store_sales(
     every: str | None = None,
 ) -> DataFrame:
     """Keep each store's monthly totals up to date as sales come in."""
-    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     table = dashboards.LIVE_STORE_SALES
 
     def step(change: Change, sales: DataFrame) -> None:
@@ -112,7 +114,7 @@ def stream_top_products(
     k: int = 10,
 ) -> DataFrame:
     """Keep each month's best-seller list up to date as sales come in."""
-    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     table = dashboards.LIVE_TOP_PRODUCTS
 
     def step(change: Change, sales: DataFrame) -> None:
@@ -129,7 +131,7 @@ def stream_stock_trend(
     every: str | None = None,
 ) -> DataFrame:
     """Keep each product's last stock count and moving average up to date as counts come in."""
-    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     name = dashboards.LIVE_STOCK.name
     return dashboards.stock_trend(
         _follow(shop, INVENTORY, warehouse, name, dashboards.add_stock_records, every)

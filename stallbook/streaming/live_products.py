@@ -4,44 +4,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.mart.dimensions import product_rows
+from stallbook.mart.pending import APPLIED, FROM_FEED, PENDING_PRODUCTS, merge_pending
 from stallbook.mart.tables import DIM_PRODUCT
-from stallbook.mart.upserts import latest_product_states, merge_into
+from stallbook.mart.upserts import latest_product_states
+from stallbook.operators.constraints import require_valid
+from stallbook.operators.joins import union_all
+from stallbook.operators.keys import LAST_KEY, assign_keys, highest_key
 from stallbook.operators.merge import near_batch
-from stallbook.sources.schema import Field
+from stallbook.sources.scratch import pinned
 from stallbook.sources.warehouse import Change
 
-# The delivery that a row shows, which a straggler from before it must not overwrite.
-_APPLIED = Field("applied_delivery", "bigint")
-# Whether the stream introduced the product. Its creation time then follows the winning delivery,
-# or it would depend on which delivery happened to arrive first.
-_FROM_FEED = Field("from_feed", "boolean")
-
-LIVE_DIM_PRODUCT = DIM_PRODUCT.with_fields(_APPLIED, _FROM_FEED)
+# The dimension is rewritten once its pending rows exceed this share of it.
+MAX_PENDING_SHARE = 0.1
 
 
 def merge_product_changes(
     change: Change, feed: DataFrame, stores: DataFrame, categories: DataFrame
 ) -> None:
-    """Merge a batch of the product feed, naming products as ``product_rows`` does."""
-    change.add_column(DIM_PRODUCT, _APPLIED)
-    change.add_column(DIM_PRODUCT, _FROM_FEED)
-    latest = latest_product_states(change, feed)
-    stored = near_batch(change.read(DIM_PRODUCT), latest, "product_id").select(
-        "product_id", F.struct(_APPLIED.name, _FROM_FEED.name, "created_at").alias("stored")
+    """Append the rows that a batch of the product feed changes, named as ``product_rows`` does.
+
+    Read the result with ``current_products``. Over time, a batch costs in proportion to its size.
+    """
+    key = DIM_PRODUCT.key
+    if PENDING_PRODUCTS not in change:
+        change.add_column(DIM_PRODUCT, APPLIED)
+        change.add_column(DIM_PRODUCT, FROM_FEED)
+        change.create(PENDING_PRODUCTS)
+        change.set_note(PENDING_PRODUCTS, LAST_KEY, highest_key(change.read(DIM_PRODUCT), key))
+
+    newer = _newer_states(change, latest_product_states(change, feed))
+    rows = pinned(product_rows(newer, stores, categories))
+    last_key, is_new = change.note(PENDING_PRODUCTS, LAST_KEY), F.col(key).isNull()
+    inserted = assign_keys(rows.where(is_new).drop(key), key, ["product_id"], last_key + 1)
+    added = change.append(PENDING_PRODUCTS, rows.where(~is_new).unionByName(inserted))
+    require_valid(added, DIM_PRODUCT)
+    change.set_note(PENDING_PRODUCTS, LAST_KEY, max(last_key, highest_key(added, key)))
+
+    if change.read(PENDING_PRODUCTS).count() > MAX_PENDING_SHARE * change.read(DIM_PRODUCT).count():
+        merge_pending(change)
+
+
+def _newer_states(change: Change, latest: DataFrame) -> DataFrame:
+    """The messages that come after what their products show, with the key of each known one."""
+    state = F.struct(APPLIED.name, FROM_FEED.name, "created_at", DIM_PRODUCT.key)
+    versions = union_all(
+        near_batch(change.read(table), latest, "product_id")
+        for table in (DIM_PRODUCT, PENDING_PRODUCTS)
     )
+    stored = versions.groupBy("product_id").agg(F.max(state).alias("stored"))
     known = F.col("stored")
-    from_feed = known.isNull() | known[_FROM_FEED.name].eqNullSafe(True)
-    newer = (
+    from_feed = known.isNull() | known[FROM_FEED.name].eqNullSafe(True)
+    return (
         latest.join(stored, "product_id", "left")
-        .where(known[_APPLIED.name].isNull() | (known[_APPLIED.name] < F.col("delivery_id")))
+        .where(known[APPLIED.name].isNull() | (known[APPLIED.name] < F.col("delivery_id")))
         .withColumns(
             {
-                _APPLIED.name: F.col("delivery_id"),
-                _FROM_FEED.name: from_feed,
+                DIM_PRODUCT.key: known[DIM_PRODUCT.key],
+                APPLIED.name: F.col("delivery_id"),
+                FROM_FEED.name: from_feed,
                 "created_at": F.when(from_feed, F.col("created_at")).otherwise(known["created_at"]),
             }
         )
-    )
-    merge_into(
-        change, LIVE_DIM_PRODUCT, product_rows(newer, stores, categories), keep=_FROM_FEED.name
+        .drop("stored")
     )

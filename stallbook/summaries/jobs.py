@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog.live import open_shop
 from stallbook.defaults import YEAR
 from stallbook.functions.dates import month_number
 from stallbook.mart.tables import FACT_SALES
@@ -24,8 +25,8 @@ def store_category_inventory(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the stock summary per store and category, and read it from the top value down."""
-    shop = Exports(spark, source_dir)
-    summary = _store_stock_summary(Warehouse(spark, warehouse_dir), shop, shop.products)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
+    summary = _store_stock_summary(warehouse, shop, shop.products)
     return summary.orderBy(F.desc("total_value"), "store_id", "category_id")
 
 
@@ -33,7 +34,7 @@ def store_category_inventory_refresh(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Refresh the stock summary with the feed's prices and statuses; show it before and after."""
-    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     if STORE_CATEGORY_INVENTORY not in warehouse:
         _store_stock_summary(warehouse, shop, shop.products)
     key = ["store_id", "category_id"]
@@ -60,7 +61,7 @@ def monthly_store_sales_refresh(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Take in the feed's sales, catch the monthly summary up, and show its earlier revenue too."""
-    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     if MONTHLY_STORE_SALES not in warehouse:
         with warehouse.change() as change:
             refresh.recompute_monthly_store_sales(change, shop)
@@ -82,7 +83,8 @@ def monthly_store_category_sales(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
     """Store the mart's sales per store, category and month unless they are stored; read them."""
-    summary = _mart_summary(Warehouse(spark, warehouse_dir), Exports(spark, source_dir), year)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
+    summary = _mart_summary(warehouse, shop, year)
     return summary.orderBy("store_name", "category_name", "year", month_number("month_name"))
 
 
@@ -95,11 +97,11 @@ def store_sales_lookup(
     store_name: str | None = None,
 ) -> DataFrame:
     """Look one store up in the stored mart summary; by default the one with the lowest id."""
-    shop = Exports(spark, source_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     if store_name is None:
         store_name = shop.stores.agg(F.min_by("name", "id")).first()[0]
     return (
-        _mart_summary(Warehouse(spark, warehouse_dir), shop, year)
+        _mart_summary(warehouse, shop, year)
         .where(F.col("store_name") == store_name)
         .orderBy("year", "month_name", "category_name")
     )
@@ -109,7 +111,7 @@ def refresh_summaries(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
     """Recompute all three summaries, publish them together, and count their rows."""
-    shop, warehouse = Exports(spark, source_dir), Warehouse(spark, warehouse_dir)
+    shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     star = _mart_sales(warehouse, shop, year)
     with warehouse.change() as change:
         side_by_side(
@@ -137,6 +139,7 @@ def _mart_summary(warehouse: Warehouse, shop: Exports, year: int) -> DataFrame:
 
 
 def _mart_sales(warehouse: Warehouse, shop: Exports, year: int) -> SalesStar:
-    """From the warehouse's mart, or from the exports if it holds nothing but summaries."""
-    mart_dir = warehouse.folder if FACT_SALES in warehouse else None
-    return SalesStar.open(shop.spark, shop.folder, mart_dir, year)
+    """From the warehouse's mart, or from the operational tables if it has none."""
+    if FACT_SALES in warehouse:
+        return SalesStar.open(shop.spark, shop.folder, warehouse.folder, year)
+    return SalesStar.from_exports(shop, year)

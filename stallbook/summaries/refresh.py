@@ -5,11 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.catalog.live import ADDED_SALES, LiveTables, record_sales
 from stallbook.catalog.views import listings
 from stallbook.operators.accumulate import accumulate
 from stallbook.operators.constraints import first_broken, require_valid, rules_of
 from stallbook.operators.layout import gathered
-from stallbook.operators.merge import absent, first_per_key, last_per_key, overwrite
+from stallbook.operators.merge import first_per_key, last_per_key, overwrite
 from stallbook.operators.quarantine import accepted, quarantine
 from stallbook.sales.deliveries import screen_deliveries
 from stallbook.sales.star import SalesStar
@@ -17,11 +18,10 @@ from stallbook.session import side_by_side
 from stallbook.sources.exports import Exports
 from stallbook.sources.schema import Table
 from stallbook.sources.scratch import pinned
-from stallbook.sources.tables import PRODUCT_FEED, SALES
+from stallbook.sources.tables import PRODUCT_FEED, PRODUCTS, SALES, STORES
 from stallbook.sources.warehouse import Change
 from stallbook.summaries import definitions
 from stallbook.summaries.tables import (
-    ADDED_SALES,
     MONTHLY_STORE_CATEGORY_SALES,
     MONTHLY_STORE_SALES,
     STORE_CATEGORY_INVENTORY,
@@ -31,6 +31,8 @@ REFUSED_SALES = "refused_sales"
 
 # The note that holds the last version whose added sales are in the monthly summary.
 SUMMED_THROUGH = "summed_through"
+# The note that holds the state of the other sales, the products and the stores behind it.
+SUMMED_FROM = "summed_from"
 
 
 def recompute_store_category_inventory(
@@ -49,37 +51,39 @@ def recompute_monthly_store_category_sales(change: Change, star: SalesStar) -> N
 
 def add_sales(change: Change, exports: Exports, feed: DataFrame) -> None:
     """Record the first valid message of each unseen transaction. No summary changes yet."""
-    change.create(ADDED_SALES)
-    seen = exports.sales.select("id").union(change.read(ADDED_SALES).select("id"))
-    screened = pinned(screen_deliveries(feed, listings(exports.products).select("product_id")))
+    products = listings(LiveTables.of(change, exports).products)
+    screened = pinned(screen_deliveries(feed, products.select("product_id")))
     earliest = first_per_key(accepted(screened), "transaction_id", "delivery_id")
-    new = absent(earliest.withColumnRenamed("transaction_id", "id"), seen, "id")
     side_by_side(
         change.spark,
-        lambda: change.append(ADDED_SALES, new.withColumn("added_in", F.lit(change.version + 1))),
+        lambda: record_sales(change, exports, earliest),
         lambda: quarantine(change, REFUSED_SALES, screened, "delivery_id"),
     )
 
 
 def recompute_monthly_store_sales(change: Change, exports: Exports) -> None:
-    """Compute the monthly summary from all sales: the exported and any added beyond them."""
-    sales = exports.sales
-    if ADDED_SALES in change:
-        sales = sales.union(absent(change.read(ADDED_SALES), sales, "id").select(SALES.columns))
-    rows = definitions.monthly_store_sales(sales, exports.products, exports.stores)
+    """Compute the monthly summary from all live sales, the added ones included."""
+    live = LiveTables.of(change, exports)
+    state = live.state(SALES, PRODUCTS, STORES)
+    rows = definitions.monthly_store_sales(live.sales, live.products, live.stores)
     _store(change, MONTHLY_STORE_SALES, gathered(rows, MONTHLY_STORE_SALES.partition_by))
+    change.set_note(MONTHLY_STORE_SALES, SUMMED_FROM, state)
     change.set_note(MONTHLY_STORE_SALES, SUMMED_THROUGH, change.version + 1)
 
 
 def catch_up_monthly_store_sales(change: Change, exports: Exports) -> None:
-    """Fold the sales added since the last refresh into the months they belong to, however old.
+    """Bring the monthly summary up to what a recomputation would give.
 
-    This reads no earlier sale. It equals a recomputation as long as the exports are those that
-    the summary was computed from; after a new export, recompute.
+    If sales were only added, they are folded into their months, however old, and no earlier sale
+    is read. After a new export or a deletion, the summary is recomputed.
     """
+    live = LiveTables.of(change, exports)
+    if change.note(MONTHLY_STORE_SALES, SUMMED_FROM) != live.state(SALES, PRODUCTS, STORES):
+        recompute_monthly_store_sales(change, exports)
+        return
     summed_through = change.note(MONTHLY_STORE_SALES, SUMMED_THROUGH)
     added = change.read(ADDED_SALES).where(F.col("added_in") > summed_through)
-    increments = definitions.monthly_store_sales(added, exports.products, exports.stores)
+    increments = definitions.monthly_store_sales(added, live.products, live.stores)
     amounts = definitions.MONTHLY_STORE_AMOUNTS.values()
     require_valid(accumulate(change, MONTHLY_STORE_SALES, increments, amounts), MONTHLY_STORE_SALES)
     change.set_note(MONTHLY_STORE_SALES, SUMMED_THROUGH, change.version + 1)

@@ -1,13 +1,7 @@
 -- with catalog/store_listings
--- with sales/valid_deliveries
-WITH added AS (
-    SELECT DISTINCT ON (transaction_id) product_id, sale_date, quantity_sold, amount, true AS is_new
-    FROM valid_deliveries
-    WHERE product_id IN (SELECT id FROM products)
-      AND transaction_id NOT IN (SELECT id FROM sales_transactions)
-    ORDER BY delivery_id
-), sales AS (
-    SELECT * FROM added
+-- with sales/added_sales
+WITH sales AS (
+    SELECT product_id, sale_date, quantity_sold, amount, true AS is_new FROM added_sales
     UNION ALL
     SELECT product_id, sale_date, quantity_sold,
            unit_price_at_sale::DECIMAL(38, 2) * quantity_sold, false

@@ -2,7 +2,6 @@
 
 from stallbook.functions.money import MONEY_TOTAL
 from stallbook.sources.schema import Field, Table
-from stallbook.sources.tables import SALES
 
 STORE_CATEGORY_INVENTORY = Table(
     "store_category_inventory",
@@ -47,6 +46,3 @@ MONTHLY_STORE_CATEGORY_SALES = Table(
 )
 
 SUMMARIES = (STORE_CATEGORY_INVENTORY, MONTHLY_STORE_SALES, MONTHLY_STORE_CATEGORY_SALES)
-
-# ``added_in`` is the warehouse version that a sale came with.
-ADDED_SALES = SALES.named("added_sales").with_fields(Field("added_in", "bigint"))

@@ -233,4 +233,15 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             }
             for _ in range(200)
         ],
+        "customer_feed": feed(
+            40,
+            lambda: {
+                "customer_id": pick([None, -1, 1, 2, 3, 404, 405]),
+                "full_name": pick([None, "🎁" * 255, "🎁" * 256, *NAMES]),
+                "email": pick([None, "a@shop.test"]),
+                "city": pick([None, "Port", "port", "Port ", "c" * 101]),
+                "registration_date": pick([None, *DAYS]),
+                "age_group": pick([None, "50+", "any", "any", "a" * 21]),
+            },
+        ),
     }

@@ -6,10 +6,11 @@ from datetime import datetime
 
 import pytest
 
+from stallbook.quality.jobs import check_types
 from stallbook.sources.exports import Exports
 from stallbook.sources.tables import STAGING
 from stallbook.staging import jobs, loads
-from tests.support import contents_of, rows_of
+from tests.support import contents_of, one_product_shop, rows_of, stop
 
 VALID = ['{"a": "x,\\"y\\"\\\\"}', ' {\r\n\t"a": "گل 🎁"\r}\n ', '""', "null", "[1]\r", '"#"']
 # Deliberately corrupted.
@@ -96,3 +97,61 @@ def test_each_pending_row_is_either_used_or_quarantined(
     both = used.select(used.columns[0]).union(warehouse.read(quarantine).select("id"))
     pending = Exports(spark, awkward_dir).staging.where("status = 'pending'")
     assert rows_of(both) == rows_of(pending, "id")
+
+
+def offer(number, name='"lamp"', extra="0"):
+    payload = f'{{"extra": {extra}, "product_name": {name}, "price": {number}}}'
+    return {"id": number, "status": "pending", "raw_data": payload}
+
+
+def test_the_size_of_a_payload_does_not_make_it_invalid(spark, tmp_path):
+    extras = ["9" * 1001, "[" * 5000 + "]" * 5000]
+    offers = [offer(number, '"12 lamps"', extra) for number, extra in enumerate(extras, 1)]
+    folder = one_product_shop(tmp_path, staging_raw_imports=offers)
+    expected = [("12 lamps", 1), ("12 lamps", 2)]
+    assert rows_of(jobs.clean_imports(spark, folder), "product_name", "raw_price") == expected
+    products = jobs.imports_to_products(spark, folder).where("stock_quantity = 0")
+    assert rows_of(products, "name", "price") == expected
+    assert check_types(spark, folder).isEmpty()
+
+
+def test_a_name_that_is_no_string_keeps_the_spelling_of_its_numbers(spark, tmp_path):
+    others = ["1.50", "12345678901234567890.5", "1e400", "-0", '[1.0,"2.0",{"a-1":-2E3}]', "true"]
+    strings = ["1.50", '"7" \\ 8.0', "[x"]
+    offers = [offer(number, name) for number, name in enumerate([*others, *map(json.dumps, strings)])]
+    folder = one_product_shop(tmp_path, staging_raw_imports=offers)
+    names = rows_of(jobs.pending_imports(spark, folder), "id", "extracted_name")
+    assert names == list(enumerate(others + strings))
+    assert {row.name for row in jobs.imports_to_products(spark, folder).collect()} == set(strings)
+
+
+def test_landed_and_newly_exported_offers_share_one_queue(spark, warehouse, tmp_path):
+    place = {"warehouse_dir": warehouse.folder}
+    land_csv(tmp_path / "landing/a.csv", [(70, "sheet", offer(70)["raw_data"])], "\n")
+    jobs.staging_file_ingest(spark, str(tmp_path / "landing"), **place)
+    first = one_product_shop(tmp_path / "1", staging_raw_imports=[offer(1)])
+    assert rows_of(jobs.clean_imports(spark, first, **place), "id", "raw_price") == [(1, 70), (2, 1)]
+    jobs.process_staging(spark, first, **place)
+
+    newer = one_product_shop(tmp_path / "2", staging_raw_imports=[offer(1), offer(5)])
+    assert rows_of(jobs.imports_to_products(spark, newer, **place), "import_id") == [(5,)]
+    queue = jobs.process_staging(spark, newer, **place, run_time=datetime(2026, 10, 2))
+    assert [(row[0], row[-1].day) for row in rows_of(queue)] == [(1, 1), (2, 1), (5, 2)]
+
+
+def test_a_stopped_import_run_is_finished_by_the_next(spark, warehouse, tmp_path, monkeypatch):
+    payloads = [offer(1)["raw_data"], offer(2, "7")["raw_data"], "[]", "{"]
+    land_csv(tmp_path / "landing/a.csv", [(n, "sheet", p) for n, p in enumerate(payloads)], "\n")
+    options = {"source_dir": one_product_shop(tmp_path / "shop"), "warehouse_dir": warehouse.folder}
+
+    def outcomes():
+        result = jobs.supplier_import_run(spark, str(tmp_path / "landing"), **options)
+        return [outcome for _, outcome in rows_of(result, "source_id", "outcome")]
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(loads, "process_queue", stop)
+        outcomes()
+    assert outcomes() == ["imported", "unusable", "not_object", "not_json"]
+    version = warehouse.snapshot().version
+    assert len(outcomes()) == 4
+    assert warehouse.snapshot().version == version

@@ -9,6 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stallbook.catalog.views import category_names, store_names
+from stallbook.mart.jobs import dim_product_load
+from stallbook.mart.pending import PENDING_PRODUCTS, current_products
+from stallbook.mart.tables import DIM_PRODUCT
+from stallbook.sales.star import SalesStar
+from stallbook.sources.exports import Exports
 from stallbook.sources.schema import Field, Table
 from stallbook.sources.tables import (
     EXPORTED_TABLES,
@@ -19,9 +25,9 @@ from stallbook.sources.tables import (
     STAGING,
 )
 from stallbook.sql import statement_for
-from stallbook.streaming import dashboards, jobs, runner
+from stallbook.streaming import dashboards, jobs, live_products, runner
 from tests.awkward_shop import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, frame, rows_of
+from tests.support import arrow_table, assert_matches_sql, frame, one_product_shop, rows_of, sale
 
 # Each job with the table that it streams, and its generated key if it has one.
 STREAMS = [
@@ -140,3 +146,45 @@ def test_a_batch_that_fails_midway_leaves_nothing_and_is_applied_again(spark, wa
     apply(spark.range(2), 0)
     apply(spark.range(2), 0)
     assert rows_of(warehouse.read(numbers)) == [(0,), (1,)]
+
+
+@pytest.fixture
+def shop(spark, tmp_path):
+    listed = {"store_id": 1, "category_id": 1, "price": "5"}
+    products = [{"id": n, "name": f"product {n}", **listed} for n in range(1, 31)]
+    return Exports(spark, one_product_shop(tmp_path / "shop", products=products))
+
+
+def test_small_batches_leave_the_product_dimension_in_place(spark, warehouse, shop):
+    files = dim_product_load(spark, shop.folder, warehouse_dir=warehouse.folder).inputFiles()
+    names = store_names(shop.stores), category_names(shop.categories)
+
+    def renamed_after(*deliveries):
+        feed = [
+            {"delivery_id": number, "product_id": product, "name": f"new {number}", "price": "1"}
+            for number, product in deliveries
+        ]
+        with warehouse.change() as change:
+            live_products.merge_product_changes(change, frame(spark, PRODUCT_FEED, feed), *names)
+        renamed = current_products(warehouse.snapshot()).where("price = 1")
+        return rows_of(renamed, "product_key", "product_name")
+
+    assert renamed_after((5, 2), (6, 99)) == [(2, "new 5"), (31, "new 6")]
+    assert renamed_after((4, 2), (7, 99)) == [(2, "new 5"), (31, "new 7")]
+    assert warehouse.read(DIM_PRODUCT).inputFiles() == files
+    assert renamed_after((8, 98)) == [(2, "new 5"), (31, "new 7"), (32, "new 8")]
+    assert PENDING_PRODUCTS not in warehouse
+
+
+def test_one_sale_changes_the_best_sellers_without_rewriting_the_totals(spark, warehouse, shop):
+    def best_after(*sales):
+        star = SalesStar.from_exports(shop, 2026, frame(spark, SALES, sales))
+        with warehouse.change() as change:
+            dashboards.add_product_sales(change, star, 1)
+        return rows_of(warehouse.read(dashboards.LIVE_TOP_PRODUCTS), "product_name", "total_sold")
+
+    august = [sale(n, product_id=n, quantity_sold=n) for n in range(1, 6)]
+    assert best_after(*august, sale(6, sale_date="2026-07-01")) == [("product 1", 1), ("product 5", 5)]
+    files = set(warehouse.read(dashboards.LIVE_PRODUCT_SALES).inputFiles())
+    assert best_after(sale(7, product_id=4, quantity_sold=2)) == [("product 1", 1), ("product 4", 6)]
+    assert files < set(warehouse.read(dashboards.LIVE_PRODUCT_SALES).inputFiles())
