@@ -60,7 +60,8 @@ def delete_stores(change: Change, exports: Exports, store_ids: DataFrame) -> Dat
     tables = {table: live.base(table) for table in (STORES, PRODUCTS, INVENTORY, SALES)}
     if ADDED_SALES in change:
         tables[ADDED_SALES] = absent(change.read(ADDED_SALES), tables[SALES], "id")
-    deletion = cascade_delete(list(tables), {t.name: rows for t, rows in tables.items()}.get, store_ids)
+    by_name = {table.name: rows for table, rows in tables.items()}
+    deletion = cascade_delete(list(tables), by_name.get, store_ids)
     log = deletion.removed.replace(ADDED_SALES.name, SALES.name, "table_name")
     *_, removed = side_by_side(
         change.spark,

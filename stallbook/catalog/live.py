@@ -21,7 +21,7 @@ from stallbook.sources.warehouse import Change, Snapshot, Warehouse
 
 LIVE_TABLES = (STORES, CATEGORIES, PRODUCTS, INVENTORY, SALES)
 
-# The one record of accepted feed sales. ``added_in`` is the warehouse version that a sale came with.
+# The one record of accepted feed sales. ``added_in`` is the version that a sale came with.
 ADDED_SALES = SALES.named("added_sales").with_fields(Field("added_in", "bigint"))
 
 # Which message became which product, so that none is inserted twice and no id is given twice.
@@ -53,7 +53,8 @@ class LiveTables(Exports):
             return super().read(table)
         rows = self.base(live)
         if live == SALES and ADDED_SALES in self.snapshot:
-            return rows.union(absent(self.snapshot.read(ADDED_SALES), rows, "id").select(rows.columns))
+            added = self.snapshot.read(ADDED_SALES).select(rows.columns)
+            return rows.union(absent(added, rows, "id"))
         return rows
 
     def base(self, table: Table) -> DataFrame:
@@ -82,9 +83,10 @@ class LiveTables(Exports):
 
     def is_stored(self, table: Table) -> bool:
         """Whether the warehouse holds the table, and no newer export of it is at hand."""
-        if table not in self.snapshot or self.snapshot.note(table, _FROM_EXPORT) is None:
+        if table not in self.snapshot or not self.snapshot.tables[table.name].folders:
             return False
-        return self.edition(table) in (None, self.snapshot.note(table, _FROM_EXPORT))
+        noted = self.snapshot.note(table, _FROM_EXPORT)
+        return noted is None or self.edition(table) in (None, noted)
 
     def state(self, *tables: Table) -> int:
         """A number that changes whenever the ``base`` of any of the tables may have."""
@@ -119,7 +121,8 @@ def note_export(change: Change, exports: Exports, table: Table) -> None:
 def record_sales(change: Change, exports: Exports, deliveries: DataFrame) -> None:
     """Add accepted feed messages, one per transaction, unless the sale is known or was deleted."""
     live = LiveTables.of(change, exports)
-    sales = live.never_removed(deliveries.withColumnRenamed("transaction_id", "id"), "id", SALES.name)
+    sent = deliveries.withColumnRenamed("transaction_id", "id")
+    sales = live.never_removed(sent, "id", SALES.name)
     change.create(ADDED_SALES)
     seen = live.base(SALES).select("id").union(change.read(ADDED_SALES).select("id"))
     new = absent(sales, seen, "id").withColumn("added_in", F.lit(change.version + 1))

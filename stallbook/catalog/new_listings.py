@@ -74,7 +74,7 @@ def insert_listings(
 
 
 def _ids_in_use(live: LiveTables) -> DataFrame:
-    """Every id that a product has or had, or that stock or a sale names, lest a new one adopt it."""
+    """Every id that a product has or had, or that a stock record or a sale names."""
     stored = live.snapshot
     naming = [listings(stored.read(PRODUCTS)), stored.read(INSERTED_LISTINGS)]
     naming += [live.inventory, live.sales]

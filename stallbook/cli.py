@@ -2,38 +2,48 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from inspect import getdoc, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.plans.compaction import compact
+from stallbook.plans.views import register_views
 from stallbook.registry import Job, all_jobs
 from stallbook.sources.exports import Exports
-from stallbook.sources.views import register_views
 from stallbook.sources.warehouse import Warehouse
 
 _OPTION_PARSERS = {int: int, float: float, datetime: datetime.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+    run(build_parser(), argv)
+
+
+def run(parser: argparse.ArgumentParser, argv: Sequence[str] | None = None) -> None:
+    arguments = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("stallbook").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"stallbook {arguments.pop('command')}").getOrCreate()
     arguments.pop("run")(spark, **arguments)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="stallbook", description="Marketplace analytics on Spark."
-    )
+def parser_for(
+    jobs: Mapping[str, Job], program: str, description: str
+) -> tuple[argparse.ArgumentParser, argparse.Action]:
+    """A parser with a command for each job, and its commands, to add others to."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, job in (all_jobs() | {"sql": sql}).items():
+    for name, job in jobs.items():
         summary = getdoc(job).splitlines()[0]
         _add_job_arguments(commands.add_parser(name, help=summary, description=getdoc(job)), job)
+    return parser, commands
 
+
+def build_parser() -> argparse.ArgumentParser:
+    jobs = all_jobs() | {"sql": sql}
+    parser, commands = parser_for(jobs, "stallbook", "Marketplace analytics on Spark.")
     tidy = commands.add_parser("compact", help=getdoc(_compact), description=getdoc(_compact))
     tidy.add_argument("warehouse_dir")
     tidy.add_argument("--max-loads", type=int, default=1, help="default: %(default)s")

@@ -43,8 +43,10 @@ def cross_store_customers(
 def cross_store_demographics(
     mart: Snapshot, period: Period, min_purchases: int = MIN_PURCHASES
 ) -> DataFrame:
-    """The cohorts of ``cross_store_customers`` per current city and age group, from a mart alone."""
-    products = current_products(mart).select("product_key", "product_id", "category_id", "price", "status")
+    """The cohorts of ``cross_store_customers`` per city and age group, from a mart alone."""
+    products = current_products(mart).select(
+        "product_key", "product_id", "category_id", "price", "status"
+    )
     categories = mart.read(DIM_CATEGORY).selectExpr("category_id AS id", "category_name AS name")
     marked = with_category_mean(products, categories).select(
         "product_key", is_above_category_mean().alias("is_premium")

@@ -48,7 +48,7 @@ def customer_mart_demographics(
     months: int = 3,
     run_time: datetime = UPDATE_TIME,
 ) -> DataFrame:
-    """Merge account changes into the mart, and tell from it who buys across stores, and how dearly."""
+    """Merge account changes into the mart, and tell from it who buys across stores."""
     shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     ensure_customer_mart(warehouse, shop, year)
     with warehouse.change() as change:

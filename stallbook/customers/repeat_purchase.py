@@ -88,7 +88,7 @@ def _histories(
 
 
 def _score(known: DataFrame, customers: DataFrame, cutoff: date, horizon_months: int) -> Column:
-    """The probability of buying within the horizon, learned from the sales ``known`` by the cutoff."""
+    """The chance of buying within the horizon, learned from the sales ``known`` by the cutoff."""
     earlier = shift_month(cutoff, -horizon_months)
     day = F.greatest(F.datediff("sale_date", F.lit(earlier)), F.lit(0))
     middle = known.dropna(subset="customer_id").agg(F.median(day)).first()[0] or 0

@@ -18,7 +18,11 @@ from stallbook.sources.warehouse import Change, Snapshot
 
 MART_LOADS = Table(
     "mart_loads",
-    (Field("table_name", "string"), Field("last_key", "bigint"), Field("run_time", "timestamp_ntz")),
+    (
+        Field("table_name", "string"),
+        Field("last_key", "bigint"),
+        Field("run_time", "timestamp_ntz"),
+    ),
 )
 
 
@@ -26,7 +30,7 @@ def record_load(change: Change, run_time: datetime, afresh: bool = False) -> Non
     """Note each mart table's last key as of this load. After a rebuild, start ``afresh``."""
     dimensions = [t for t in (*MART_TABLES, DIM_CUSTOMER) if t in change and t != FACT_SALES]
     fact = [F.lit(FACT_SALES.name), F.lit(change.note(FACT_SALES, LAST_KEY))]
-    last_keys = [change.read(table).agg(F.lit(table.name), F.max(table.key)) for table in dimensions]
+    last_keys = [change.read(each).agg(F.lit(each.name), F.max(each.key)) for each in dimensions]
     last_keys.append(change.spark.range(1, numPartitions=1).select(fact))
     rows = union_all(frame.toDF("table_name", "last_key") for frame in last_keys)
     write = change.replace if afresh else change.append
@@ -34,7 +38,7 @@ def record_load(change: Change, run_time: datetime, afresh: bool = False) -> Non
 
 
 def load_time(mart: Snapshot, table: Table) -> Column:
-    """For a row of a mart table, the time of the run that inserted it. Reads a row for each load."""
+    """For a row of a mart table, the time of the run that inserted it. Reads a row per load."""
     loads = mart.read(MART_LOADS).where(F.col("table_name") == table.name).dropna()
     marks = sorted(loads.groupBy("last_key").agg(F.min("run_time")).collect())
     times = (F.when(F.col(table.key) <= last_key, wall_clock(time)) for last_key, time in marks)

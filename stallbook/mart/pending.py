@@ -1,4 +1,4 @@
-"""Changed product rows that wait beside the dimension, so that a small batch need not rewrite it."""
+"""Changed product rows that wait beside the dimension, so a small batch need not rewrite it."""
 
 from pyspark.sql import DataFrame
 

@@ -199,7 +199,8 @@ def _broken_in_one_scan(rows: DataFrame, table: Table, read: TableReader | None)
     names = [name for name, _ in checks] + [rule.name for rule in rules]
 
     def mark(check: Column, value: Column, is_target: bool = False) -> list[Column]:
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
+        place = value.bitwiseAND(63).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
         no_bit = F.lit(None).cast("bigint")
         used, known = (no_bit, bit) if is_target else (bit, no_bit)
         return [check.cast("int"), F.shiftright(value.cast("bigint"), 6), used, known]

@@ -23,8 +23,9 @@ def join_tiles(left: DataFrame, right: DataFrame, tile: Sequence[str], pairs: in
     a stated number of partitions alone.
     """
     size = TaskSize.of(left.sparkSession)
-    usual = max(2 * size.parallelism, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    tasks = max(usual, min(ceil(pairs / (PAIRS_PER_ROW * size.most_rows)), MAX_TASKS))
+    usual = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = min(ceil(pairs / (PAIRS_PER_ROW * size.most_rows)), MAX_TASKS)
+    tasks = max(2 * size.parallelism, usual, needed)
     left, right = (side.repartition(tasks, *tile) for side in (left, right))
     return left.join(right.hint("merge"), list(tile))
 

@@ -19,8 +19,8 @@ _ORDERS = {FACT_SALES.name: FACT_ORDER}
 def compact(warehouse: Warehouse, max_loads: int = 1, file_bytes: int = FILE_BYTES) -> list[str]:
     """Rewrite each partition, or unpartitioned table, whose small files can at least be halved.
 
-    Those spread over no more than ``max_loads`` loads are left alone. No row changes, and all tables
-    are published together. The fact regains its layout, and other tables are sorted by their
+    Those spread over no more than ``max_loads`` loads are left alone. No row changes, and all
+    tables are published together. The fact regains its layout, and other tables are sorted by their
     leading columns. Returns the names of the tables that were rewritten in whole or in part.
     """
     with warehouse.change() as change:

@@ -29,7 +29,7 @@ def live_warehouse_run(
     year: int = YEAR,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Apply the feeds to the live tables, rebuild all that rests on them, and show before and after.
+    """Apply the feeds to the live tables, rebuild what rests on them; show before and after.
 
     Sales come first, then listings, then deleted stores and categories. Each step is published by
     itself and passes over what it has already done, so a run that was stopped is simply repeated.

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from inspect import isfunction
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -30,9 +31,14 @@ def all_jobs() -> dict[str, Job]:
 
     Each takes a session, an input folder and keyword options, and returns a DataFrame.
     """
-    return {run.__name__: run for run in (warehouse_full_run, live_warehouse_run)} | {
+    runs = (warehouse_full_run, live_warehouse_run)
+    return {run.__name__: run for run in runs} | jobs_in(*_MODULES)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    return {
         name: job
-        for module in _MODULES
+        for module in modules
         for name, job in vars(module).items()
         if isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -72,8 +72,9 @@ class Snapshot:
         return self.tables[table.name].notes.get(note)
 
     def files(self, name: str) -> DataFrame:
-        """The ``load``, ``partition`` and ``bytes`` of each data file that a table's readers need."""
-        paths = [f"{self._root.path}/tables/{name}/{folder}" for folder in self.tables[name].folders]
+        """The ``load``, ``partition`` and ``bytes`` of each of a table's data files."""
+        base = f"{self._root.path}/tables/{name}"
+        paths = [f"{base}/{folder}" for folder in self.tables[name].folders]
         place = r"/load_id=([^/]*)/(?:[^/=]*=([^/]*)/)?[^/]*$"
         return self.spark.read.load(paths, "binaryFile", recursiveFileLookup="true").select(
             F.regexp_extract("path", place, 1).alias("load"),

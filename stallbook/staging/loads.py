@@ -49,7 +49,8 @@ def current_queue(change: Change, exports: Exports) -> DataFrame:
         change.append(STAGING, absent(unseen, stored, "id"))
         change.set_note(STAGING, LAST_KEY, highest_key(change.read(STAGING), "id"))
         if LANDED.name in stored.columns:
-            displaced = unseen.join(stored, "id", "left_semi").withColumnRenamed("id", SOURCE_ID.name)
+            clashing = unseen.join(stored, "id", "left_semi")
+            displaced = clashing.withColumnRenamed("id", SOURCE_ID.name)
             append_with_keys(change, STAGING.with_fields(SOURCE_ID), displaced, [SOURCE_ID.name])
     return change.read(STAGING)
 
@@ -68,7 +69,8 @@ def stage_records(change: Change, records: DataFrame, run_time: datetime) -> Non
     change.create(STAGING)
     change.add_column(STAGING, SOURCE_ID)
     change.add_column(STAGING, LANDED)
-    rows = apply_defaults(accepted(screened), STAGING, run_time).withColumn(LANDED.name, F.lit(True))
+    landed = accepted(screened).withColumn(LANDED.name, F.lit(True))
+    rows = apply_defaults(landed, STAGING, run_time)
     side_by_side(
         change.spark,
         lambda: append_with_keys(

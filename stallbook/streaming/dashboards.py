@@ -119,8 +119,10 @@ def stock_trend(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def _merge_if_doubled(change: Change, table: Table, merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Rewrite a table once it has doubled, which keeps a batch's cost in proportion to the batch."""
+def _merge_if_doubled(
+    change: Change, table: Table, merge: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Rewrite a table once it has doubled, which keeps each batch's cost in proportion."""
     stored, merged_rows = change.read(table), change.note(table, _MERGED_ROWS)
     if merged_rows is None:
         change.set_note(table, _MERGED_ROWS, stored.count())

@@ -154,7 +154,8 @@ def test_a_bulk_order_weighs_less_by_degrees_whatever_the_cost_setting(spark):
 def test_recommendations_beat_popularity_without_basket_ids(spark):
     shop, purchases = Exports(spark, SMALL), Purchases(SMALL)
     history = shop.sales.where("sale_date < '2026-08-01'").drop("basket_id")
-    picks = recommendations.best_picks(recommendations.score_candidates(history, shop.products, 10), 10)
+    candidates = recommendations.score_candidates(history, shop.products, 10)
+    picks = recommendations.best_picks(candidates, 10)
     popular = {customer: purchases.candidates(customer)[:10] for customer in purchases.before}
     assert purchases.hits(purchases.checked_picks(picks)) > purchases.hits(popular)
 

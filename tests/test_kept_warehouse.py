@@ -43,7 +43,9 @@ def run(spark, warehouse):
 
 
 def test_a_refresh_sums_a_newer_export_and_otherwise_only_the_feed(run, tmp_path, monkeypatch):
-    first = one_product_shop(tmp_path / "1", sales_transactions=[sale(1)], sales_feed=[delivered(2)])
+    first = one_product_shop(
+        tmp_path / "1", sales_transactions=[sale(1)], sales_feed=[delivered(2)]
+    )
     second = one_product_shop(
         tmp_path / "2", sales_transactions=[sale(1), sale(2), sale(3)], sales_feed=[delivered(3)]
     )
@@ -64,7 +66,8 @@ def test_category_edits_build_on_earlier_batches(run, tmp_path):
         [category_edit(3, 3, "spades", parent_id=2)],
     ]
     for number, edits in enumerate(batches):
-        merged = run(mart.dim_category_upsert, one_product_shop(tmp_path / str(number), catalog_edits=edits))
+        folder = one_product_shop(tmp_path / str(number), catalog_edits=edits)
+        merged = run(mart.dim_category_upsert, folder)
     assert rows_of(merged, "category_key", "category_name", "parent_category_name") == [
         (1, "cookware", None),
         (2, "garden", None),

@@ -118,7 +118,7 @@ def test_the_size_of_a_payload_does_not_make_it_invalid(spark, tmp_path):
 def test_a_name_that_is_no_string_keeps_the_spelling_of_its_numbers(spark, tmp_path):
     others = ["1.50", "12345678901234567890.5", "1e400", "-0", '[1.0,"2.0",{"a-1":-2E3}]', "true"]
     strings = ["1.50", '"7" \\ 8.0', "[x"]
-    offers = [offer(number, name) for number, name in enumerate([*others, *map(json.dumps, strings)])]
+    offers = [offer(*numbered) for numbered in enumerate([*others, *map(json.dumps, strings)])]
     folder = one_product_shop(tmp_path, staging_raw_imports=offers)
     names = rows_of(jobs.pending_imports(spark, folder), "id", "extracted_name")
     assert names == list(enumerate(others + strings))
@@ -130,7 +130,8 @@ def test_landed_and_newly_exported_offers_share_one_queue(spark, warehouse, tmp_
     land_csv(tmp_path / "landing/a.csv", [(70, "sheet", offer(70)["raw_data"])], "\n")
     jobs.staging_file_ingest(spark, str(tmp_path / "landing"), **place)
     first = one_product_shop(tmp_path / "1", staging_raw_imports=[offer(1)])
-    assert rows_of(jobs.clean_imports(spark, first, **place), "id", "raw_price") == [(1, 70), (2, 1)]
+    cleaned = jobs.clean_imports(spark, first, **place)
+    assert rows_of(cleaned, "id", "raw_price") == [(1, 70), (2, 1)]
     jobs.process_staging(spark, first, **place)
 
     newer = one_product_shop(tmp_path / "2", staging_raw_imports=[offer(1), offer(5)])

@@ -184,7 +184,8 @@ def test_one_sale_changes_the_best_sellers_without_rewriting_the_totals(spark, w
         return rows_of(warehouse.read(dashboards.LIVE_TOP_PRODUCTS), "product_name", "total_sold")
 
     august = [sale(n, product_id=n, quantity_sold=n) for n in range(1, 6)]
-    assert best_after(*august, sale(6, sale_date="2026-07-01")) == [("product 1", 1), ("product 5", 5)]
+    of_july = ("product 1", 1)
+    assert best_after(*august, sale(6, sale_date="2026-07-01")) == [of_july, ("product 5", 5)]
     files = set(warehouse.read(dashboards.LIVE_PRODUCT_SALES).inputFiles())
-    assert best_after(sale(7, product_id=4, quantity_sold=2)) == [("product 1", 1), ("product 4", 6)]
+    assert best_after(sale(7, product_id=4, quantity_sold=2)) == [of_july, ("product 4", 6)]
     assert files < set(warehouse.read(dashboards.LIVE_PRODUCT_SALES).inputFiles())
