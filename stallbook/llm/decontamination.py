@@ -1,8 +1,8 @@
 """Keeping benchmark items out of training data.
 
 The benchmark is indexed in blocks of bounded size, and each block is broadcast for one pass over
-the documents, which are never shuffled. Most benchmarks are a single block. ``EditBudget`` says what
-counts as a leak.
+the documents, which are never shuffled. Most benchmarks are a single block. ``EditBudget`` says
+what counts as a leak.
 
 Texts and items of any length are searched whole. Null and empty ones never match, and repeated
 items count once. Every document row is judged by itself, be it repeated or without an id. With an

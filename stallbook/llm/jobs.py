@@ -14,7 +14,6 @@ from stallbook.llm.vector_search import neighbors_of_every
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_50k.tiktoken"
-FOLDS = 5
 
 
 def token_counts(
@@ -49,12 +48,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's toxicity and offending sentences, by a model that never saw a fifth of them."""
-    scored = toxicity.with_toxicity(_texts(spark, folder), toxicity_model(spark, folder))
-    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
-    return scored.select(
-        "doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "offending"
-    )
+    """Each document's toxicity and offending sentences; a fifth of the labels are held out."""
+    scored = toxicity.with_toxicity(_texts(spark, folder), toxicity.train_on_corpus(spark, folder))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", toxicity.is_held_out(), "score", predicted, "offending")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,15 +94,5 @@ def line_dedup(spark: SparkSession, folder: str, *, min_documents: int = 10) ->
     )
 
 
-def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
-    """A model trained on the folder's labels, except for the fold that is held out to judge it."""
-    labels = read_table(spark, folder, "labels").where(~_is_held_out())
-    return toxicity.train_toxicity(_texts(spark, folder), labels)
-
-
-def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
-
-
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

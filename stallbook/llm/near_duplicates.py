@@ -45,7 +45,8 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
     """
     returns = "fingerprint binary, buckets array<bigint>"
     sketch = per_row(docs.sparkSession, method.sketch, returns)
-    sketched = pinned(with_fields(docs.select(*identity(), "text"), sketch(whole_text())).drop("text"))
+    identified = docs.select(*identity(), "text")
+    sketched = pinned(with_fields(identified, sketch(whole_text())).drop("text"))
 
     place = F.struct(F.col("doc_id").isNull().alias("has_no_id"), *IDENTITY)
     texts = pinned(
@@ -167,7 +168,7 @@ def _pairs_across_classes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
 
 
 def _rarest_shingles(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """``shingle``, ``node``, ``component``, ``length`` and ``room`` for each text's rarest shingles.
+    """Each text's rarest shingles, with its ``node``, ``component``, ``length`` and ``room``.
 
     Put all shingles in order of rarity. If this one is the first that a text shares with a partner,
     only it and the later ones can match. ``room`` is the longest partner for which they suffice.

@@ -93,7 +93,9 @@ class OrderMinHash:
         return shingle_hashes(np.frombuffer(packed, WORD_TYPE), self.shingle_words)
 
 
-def banded_matches(left: np.ndarray, right: np.ndarray, band: int, width: int = _STRIP_WIDTH) -> int:
+def banded_matches(
+    left: np.ndarray, right: np.ndarray, band: int, width: int = _STRIP_WIDTH
+) -> int:
     """The matches in the best alignment, if that stays within ``band`` of the diagonal; never more.
 
     The table is filled in strips of columns, each only in the rows that the band crosses. A strip's

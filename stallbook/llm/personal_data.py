@@ -20,7 +20,7 @@ from stallbook.llm.weak_supervision import WeakModel, fit_weak_model
 
 # The labelers, and how reliable each is presumed to be until the corpus says otherwise.
 LABELERS = {"regex": 0.75, "checksum": 0.95, "gazetteer": 0.8, "context": 0.85}
-# What the classifier sees besides the votes: a pattern, and the part of a match that it is tried on.
+# What the classifier sees besides the votes: a part of a match, and a pattern to try on it.
 TRAITS = (
     ("before", r"[:=] ?[\"']?\z"),
     ("before", r"(?:^|[.!?] |\n)\z"),
@@ -104,7 +104,8 @@ def redacted(docs: DataFrame) -> DataFrame:
 
         def piece(span: Column, n: Column) -> Column:
             tag = F.concat(F.lit("["), span["kind"], F.lit("]"))
-            return F.when(span["start"] >= reach[n], F.concat(stretch(reach[n], span["start"]), tag))
+            resume, start = reach[n], span["start"]
+            return F.when(start >= resume, F.concat(stretch(resume, start), tag))
 
         rest = stretch(F.element_at(reach, -1), F.size(characters))
         return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
@@ -153,7 +154,7 @@ def _proposed(text: Column, rule: Rule) -> Column:
 
 
 def _signs(rule: Rule, passes: Column, **parts: Column) -> Column:
-    """A 0 or 1 for each labeler's vote in favour, for each one's vote against, and for each trait."""
+    """A 0 or 1 for each labeler's vote in favour, each one's vote against, and each trait."""
 
     def any_of(words: str) -> str:
         return rf"(?iu)(?<!\p{{L}})(?:{'|'.join(words.split())})(?!\p{{L}})"
@@ -186,7 +187,7 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
     def widen(totals: Column, doublings: Column) -> Column:
         distance = F.call_function("shiftleft", F.lit(1), doublings)
         return F.transform(
-            totals, lambda total, n: combine(total, F.coalesce(F.get(totals, n - distance), F.lit(0)))
+            totals, lambda total, n: F.coalesce(combine(total, F.get(totals, n - distance)), total)
         )
 
     passes = F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int"))

@@ -30,7 +30,9 @@ ORGANISATION_WORDS = """
     license ltd museum park public republic reserved river school software states university
 """
 # Words that stand before a name without being part of it.
-NAME_CUES = "called contact dear dr frau herr madame monsieur mr mrs ms name prof señor señora signed"
+NAME_CUES = """
+    called contact dear dr frau herr madame monsieur mr mrs ms name prof señor señora signed
+"""
 REFERENCE_CUES = "invoice isbn order part ref serial sku ticket tracking"
 
 

@@ -89,7 +89,7 @@ class QGramIndex:
         self._may_have[self._grams >> self._shift] = True
 
     def leaks(self, codes: np.ndarray) -> Iterator[tuple[object, int, int, int, float]]:
-        """Per item found: its id, start and end in ``codes``, fewest edits and the share matched."""
+        """Per item found: its id, start and end in ``codes``, fewest edits and share matched."""
         found = np.empty((4, 0), np.int64)
         for positions, places in self._hits(codes):
             bands, windows = self._candidates(positions, places)
@@ -103,8 +103,8 @@ class QGramIndex:
         for item in set(self._item_at[found[0]].tolist()):
             windows, edits, starts, ends = found[:, self._item_at[found[0]] == item]
             matched = np.minimum(np.diff(windows), self._windows[item]).sum() + self._windows[item]
-            share = matched / self._lengths[item]
-            yield self._ids[item], int(starts.min()), int(ends.max()), int(edits.min()), float(share)
+            share = float(matched / self._lengths[item])
+            yield self._ids[item], int(starts.min()), int(ends.max()), int(edits.min()), share
 
     def _hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The shared q-grams, as positions in the text and places in the items."""

@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from stallbook.llm.chaining import Anchor, aligned_passages, collinear_chains
 from stallbook.llm.corpus import spare_name, whole_text, with_text
-from stallbook.llm.words import combined, packed_words, shingle_hashes, word_hashes
+from stallbook.llm.words import packed_words, shingle_hashes, word_hashes
 from stallbook.llm.workers import per_row
 from stallbook.operators.joins import lookup
 from stallbook.sources.scratch import pinned
 
 # Seeds match by 64 bits. Between them, an alignment overlooks one changed word in 65,536.
 _WORD_TYPE = np.dtype("<u2")
-_NO_CONTEXT = 0
+# The hash of a run that the end of the text cuts short.
+_CUT_SHORT = 0
 
 
 @dataclass(frozen=True)
@@ -57,26 +58,29 @@ class PassageSearch:
         """The least that the seeds of such a repeat span. Shorter chains are not aligned."""
         return max(self.context_words - self.window + 1, self.seed_words)
 
-    def seeds(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-        """The seeds' hashes, their positions, and hashes of the context that starts with each."""
+    def seeds(self, text: str) -> tuple[np.ndarray, ...] | None:
+        """The seeds' hashes and positions, and hashes of two longer runs that start with each."""
         words = word_hashes(text)
-        if len(words) < self.context_words + self.window - 1:
+        if len(words) < self.min_words:
             return None
         kmers = shingle_hashes(words, self.seed_words)
         least = sliding_window_view(kmers, self.window).argmin(axis=1)
         least += np.arange(len(least))
         positions = least[np.diff(least, prepend=-1) > 0]
 
-        last = self.context_words - self.seed_words
-        offsets = np.array([*range(0, last, self.seed_words), last])
-        contexts = combined(*kmers.take(offsets[:, None] + positions, mode="clip"))
-        contexts = np.where(positions + last < len(kmers), contexts.astype(np.int32), _NO_CONTEXT)
+        def run_hashes(size: int) -> np.ndarray:
+            last = size - self.seed_words
+            offsets = np.array([*range(0, last, self.seed_words), last], np.uint32)
+            parts = kmers.take(offsets[:, None] + positions, mode="clip")
+            return ((2 * offsets + 1) @ parts).astype(np.int32) * (positions + last < len(kmers))
+
+        contexts, passages = run_hashes(self.context_words), run_hashes(self.min_words)
         # A word repeated on and on would be a seed at every position; once a window is enough.
         news = np.ones(len(positions), bool)
-        news[1:] = (contexts[1:] != contexts[:-1]) | (contexts[1:] == _NO_CONTEXT)
+        news[1:] = (passages[1:] != passages[:-1]) | (passages[1:] == _CUT_SHORT)
         news[1:] |= positions[1:] // self.window != positions[:-1] // self.window
-        positions = positions[news]
-        return kmers[positions].view(np.int64), positions.astype(np.int32), contexts[news]
+        found = kmers[positions].view(np.int64), positions.astype(np.int32), contexts, passages
+        return tuple(values[news] for values in found)
 
     def chains(self, anchors: list[list[int]]) -> list[list[Anchor]]:
         return [
@@ -105,9 +109,10 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     ``source_start_word``, ``source_end_word`` and ``similarity``. Words are counted from 0, and
     ends are exclusive. Passages may overlap, if their parts first occur in different documents.
 
-    An exact repeat is always found, unless the first place that holds its opening
-    ``context_words`` holds too little of the rest, and the same goes for each later seed. A fuzzy
-    one is found if a few of its seeds are intact. Repeats within one document are not reported.
+    An exact repeat of ``min_words + window - 1`` words is always found. A shorter one is missed
+    only if, for each of its seeds, some still earlier place has the ``context_words`` from there
+    but no whole passage. A fuzzy one is found if a few of its seeds are intact. Repeats within one
+    document are not reported.
 
     Texts of any length are searched whole; null, empty and short ones have no passages. Rows
     without an id take no part. Rows that share an id are one document, and each chain is aligned
@@ -160,23 +165,26 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 def _anchors(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Matches of ``length`` words, at ``x`` in ``doc_id`` and at ``y`` in ``source_doc_id``.
 
-    A seed's first occurrence may be a stock phrase in an unrelated text. Where the context differs
-    from it, the seed is therefore also matched to its first occurrence in the same context.
+    A seed's first occurrence may be a stock phrase in an unrelated text. Where the ``context`` or
+    the whole ``passage`` that starts with it differs from the one there, the seed is therefore also
+    matched to the first occurrence of that longer run.
     """
-    returns = "seed array<bigint>, x array<int>, context array<int>"
+    returns = "seed array<bigint>, x array<int>, context array<int>, passage array<int>"
     find_seeds = per_row(texts.sparkSession, search.seeds, returns)
     seeds = pinned(
         texts.select("doc_id", find_seeds("text").alias("seeds"))
         .select("doc_id", "seeds.*")
-        .select("doc_id", F.inline(F.arrays_zip("seed", "x", "context")))
+        .select("doc_id", F.inline(F.arrays_zip("seed", "x", "context", "passage")))
     )
     repeats = pinned(_with_first(seeds, "seed"))
-    has_context = F.col("context") != _NO_CONTEXT
-    same_context = has_context & (F.col("context") == F.col("first.context"))
-    strays = repeats.where(has_context & ~same_context).drop("first")
+    differing = (F.nullif(run, F.col(f"first.{run}")) for run in ("context", "passage"))
+    strays = repeats.withColumn("run", F.explode(F.array(*differing))).drop("first")
+    rematched = _with_first(strays.where(F.col("run") != _CUT_SHORT), "seed", "run").drop("run")
+
+    same_context = (F.col("context") != _CUT_SHORT) & (F.col("context") == F.col("first.context"))
     length = F.when(same_context, search.context_words).otherwise(search.seed_words)
     return (
-        repeats.unionByName(_with_first(strays, "seed", "context"))
+        repeats.unionByName(rematched)
         .where("doc_id != first.doc_id")
         .withColumns({"source_doc_id": F.col("first.doc_id"), "y": F.col("first.x")})
         .select("doc_id", "source_doc_id", "x", "y", length.alias("length"))
@@ -185,7 +193,7 @@ def _anchors(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
 def _with_first(seeds: DataFrame, *key: str) -> DataFrame:
     """The seeds that are not the first with their key, each with that ``first`` one."""
-    place = F.struct("doc_id", "x", "context")
+    place = F.struct("doc_id", "x", "context", "passage")
     firsts = seeds.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("count"))
     repeated = pinned(firsts.where("count > 1").drop("count"))
     return lookup(seeds, repeated, key, spread_by="doc_id").where(place != F.col("first"))

@@ -13,15 +13,16 @@ from math import exp, expm1, log1p
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.llm.corpus import spare_name, whole_text, with_fields
+from stallbook.llm.corpus import read_table, spare_name, whole_text, with_fields
 from stallbook.llm.noisy_or import BIAS, fit_noisy_or
 from stallbook.llm.workers import Memo, per_row, ship_library
 from stallbook.sources.scratch import pinned
 
 THRESHOLD = 0.5
+FOLDS = 5
 STEM_LENGTHS = (3, 4, 5, 6)
 # A feature whose link to the label has this G statistic gets a penalty of 1; stronger ones less.
 UNIT_EVIDENCE = 4.0
@@ -94,6 +95,18 @@ def train_toxicity(
     return ToxicityModel(leak, {name: w for name, w in zip(evidence, weights.tolist()) if w > 0})
 
 
+def train_on_corpus(spark: SparkSession, folder: str) -> ToxicityModel:
+    """Fit a model to a folder's ``documents`` and ``labels``, except those that are held out."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return train_toxicity(read_table(spark, folder, "documents"), labels)
+
+
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the fold that is kept for judging a model."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
+    return (fold == 0).alias("held_out")
+
+
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with each whole text's ``score`` from 0 to 1 and its ``offending`` sentences.
 
@@ -147,7 +160,8 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             (toxic if is_toxic else clean).update(present)
         names = list(toxic.keys() | clean.keys())
         counts = (pa.array([seen.get(n, 0) for n in names], pa.int64()) for seen in (toxic, clean))
-        yield pa.record_batch([pa.array(names, pa.string()), *counts], ["feature", "toxic", "clean"])
+        columns = [pa.array(names, pa.string()), *counts]
+        yield pa.record_batch(columns, ["feature", "toxic", "clean"])
 
 
 def _bag(numbers_of: Memo, text: str) -> list[list[int]]:

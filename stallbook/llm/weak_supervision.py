@@ -45,7 +45,9 @@ def fit_weak_model(signs: np.ndarray, counts: np.ndarray, presumed: np.ndarray)
     return WeakModel(tuple(reliabilities.tolist()), bias, tuple(weights))
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, presumed: np.ndarray) -> np.ndarray:
+def estimate_reliabilities(
+    votes: np.ndarray, counts: np.ndarray, presumed: np.ndarray
+) -> np.ndarray:
     """How often each labeler is right when it votes, by expectation-maximisation.
 
     Votes are 1, -1, or 0 to abstain. The model is Dawid and Skene's (1979), with one reliability

@@ -52,7 +52,8 @@ def test_the_filter_loses_no_match_and_invents_none(monkeypatch, alphabet, in_pa
 @pytest.mark.parametrize("chars_per_block", [1_000_000, 300])
 def test_leaks_are_found_and_placed_among_awkward_rows(spark, chars_per_block):
     question, other, brief = prose(1, 40), prose(2, 40), "Wie groß ist der Mond wirklich?"
-    items = [(1, question), (1, question), (2, other), (None, brief), (4, None), (5, ""), (6, "said")]
+    items = [(1, question), (1, question), (2, other), (None, brief)]
+    items += [(4, None), (5, ""), (6, "said")]
     misspelt = "".join("é" if n % 20 == 10 else c for n, c in enumerate(other))
     leaking = [
         (100, f"🙂 Über:  {question}. More"),

@@ -1,7 +1,6 @@
 import random
 from collections import Counter, defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from stallbook.llm.line_dedup import keep_bitmaps, without_repeated_lines

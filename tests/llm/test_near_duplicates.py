@@ -54,7 +54,8 @@ def test_verification_agrees_with_the_full_alignment():
         alphabet = words(1, chance.choice([2, 200]))
         one = chance.choices(alphabet, k=chance.randint(6, 90))
         other = edited(one, chance.randint(0, 3), chance, alphabet)
-        verdict = OrderMinHash().are_similar(*(packed_words(WORD_TYPE, " ".join(w)) for w in (one, other)))
+        packed = (packed_words(WORD_TYPE, " ".join(text)) for text in (one, other))
+        verdict = OrderMinHash().are_similar(*packed)
         assert verdict == (similarity(one, other) >= Fraction(4, 5))
         verdicts[verdict] += 1
     assert min(verdicts[True], verdicts[False]) > 50

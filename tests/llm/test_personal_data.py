@@ -85,7 +85,8 @@ def test_votes_add_spans_and_spare_lookalikes(spark):
         "Tel: 030 555 0100, or (202) 555-0143": "Tel: [local_phone], or [local_phone]",
         "SSN 000-12-3456, born on 1990-02-03": "SSN [national_id], born on [birth_date]",
         "Pay GB82 WEST 1234 5698 7654 32 today": "Pay [bank_account] today",
-        "password=notreal123 and jo [at] post [dot] test": "password=[credential] and [spelled_email]",
+        "password=notreal123": "password=[credential]",
+        "or jo [at] post [dot] test": "or [spelled_email]",
         "+4222222222222 or +1 (202) 555-0143!": "[phone] or [phone]!",
     }
     spared = [

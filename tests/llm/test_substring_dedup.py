@@ -50,9 +50,8 @@ def test_exact_fuzzy_and_common_passages_are_placed(spark, either_plan):
     phrases = [words(6 + n, 20) for n in range(3)]
     mosaic = [word for phrase in phrases for word in phrase]
     bodies = [*phrases, exact, exact, short, short, fuzzy, changed, mosaic, mosaic, *[common] * 80]
-    rows = [
-        (n, " ".join(words(100 + n, n) + body + words(300 + n, 40))) for n, body in enumerate(bodies)
-    ]
+    padded = (words(100 + n, n) + body + words(300 + n, 40) for n, body in enumerate(bodies))
+    rows = list(enumerate(map(" ".join, padded)))
     found = sorted(map(tuple, repeated_passages(documents(spark, rows)).collect()))
     assert found == [
         (4, 4, 54, 3, 3, 53, 1.0),
@@ -62,6 +61,15 @@ def test_exact_fuzzy_and_common_passages_are_placed(spark, either_plan):
     ]
 
 
+def test_a_repeat_is_found_although_every_part_of_it_came_earlier(spark):
+    passage = words(1, 65)
+    bodies = [passage[start : start + 45] for start in range(0, 21, 4)]
+    bodies += [["again"] * 40, passage, passage, ["again"] * 50, ["again"] * 50]
+    rows = [(n, f"{' '.join(body)} {prose(100 + n, 30)}") for n, body in enumerate(bodies)]
+    found = covered_words(repeated_passages(documents(spark, rows)).collect())
+    assert found == {8: set(range(65)), 10: set(range(50))}
+
+
 def test_every_exact_repeat_in_the_sample_is_covered(spark):
     docs = read_table(spark, SMALL, "documents")
     first_holder, expected = {}, defaultdict(set)

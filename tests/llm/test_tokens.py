@@ -27,7 +27,7 @@ def library_encoding(ranks: dict[bytes, int] | str) -> tiktoken.Encoding:
     if isinstance(ranks, str):
         with open(ranks, "rb") as lines:
             ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def ids_of(packed: bytes) -> list[int]:
@@ -131,7 +131,7 @@ def test_awkward_rows_make_the_round_trip(spark, vocabulary, true_ids):
 def test_bytes_that_are_not_utf8_are_replaced(spark, vocabulary):
     docs = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF62' AS string) AS text")
     row = byte_bpe.decoded(byte_bpe.encoded(docs, vocabulary).drop("text"), vocabulary).first()
-    assert row.decoded.decode() == "a�b"
+    assert row.decoded.decode() == "a\ufffdb"
 
 
 def test_ids_outside_the_vocabulary_decode_to_null(spark, vocabulary):

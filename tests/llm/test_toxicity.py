@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stallbook.llm import jobs
 from stallbook.llm.corpus import read_table
-from stallbook.llm.toxicity import train_toxicity, with_toxicity, without_toxic
+from stallbook.llm.toxicity import train_on_corpus, train_toxicity, with_toxicity, without_toxic
 from tests.llm.texts import assert_extras_kept, awkward_rows, documents, words
 from tests.support import DATA_DIR, TINY
 
@@ -72,5 +72,5 @@ def test_held_out_labels_have_no_influence(spark, tmp_path):
     labels = read_table(spark, TINY, "labels").select("doc_id", "toxic").collect()
     flipped = [(n, toxic ^ (crc32(str(n).encode()) % 5 == 0)) for n, toxic in labels]
     spark.createDataFrame(flipped, LABELS).write.parquet(str(tmp_path / "labels.parquet"))
-    one, other = (jobs.toxicity_model(spark, folder) for folder in (TINY, str(tmp_path)))
+    one, other = (train_on_corpus(spark, folder) for folder in (TINY, str(tmp_path)))
     assert one.weights and (one.leak, one.weights) == (other.leak, other.weights)

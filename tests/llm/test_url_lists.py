@@ -30,7 +30,8 @@ def replayed(entries: list[tuple], url: str, time: datetime) -> tuple:
     covering = []
     for (name, pattern), action in state.items():
         domain, *prefix = pattern.split("/")
-        if action != "remove" and f".{host}".endswith(f".{domain}") and path[: len(prefix)] == prefix:
+        covers = f".{host}".endswith(f".{domain}") and path[: len(prefix)] == prefix
+        if covers and action != "remove":
             covering.append((-len(domain), -len(pattern), action == "allow", name, pattern))
     *_, allows, name, pattern = min(covering, default=(True, None, None))
     return not allows, name, pattern

@@ -14,9 +14,9 @@ AWKWARD_TEXTS = [
     " ",
     "\n\n \t\r\n",
     "It's 12,345.6 o'clock, we'll've  said   \n\n  twice ",
-    "naïve Straße İstanbul ǅ é ١٢٣ ½ 日本語のテキスト 🙂👩‍👩‍👧",
-    "controls \x00\x1c\x1d\x1e\x1f\x7f\x85\xa0 ​﻿�￿ end",
-    "newer than some Unicode tables: a՘b 1\U00011de02 Ᲊx \U000323b0\U0010ffff",
+    "naïve Straße İstanbul ǅ e\u0301 ١٢٣ ½ 日本語のテキスト 🙂👩\u200d👩\u200d👧",
+    "controls \x00\x1c\x1d\x1e\x1f\x7f\x85\xa0\u2028\u200b\ufeff\ufffd\uffff end",
+    "newer than some Unicode tables: a\u0558b 1\U00011de02 \u1c89x \U000323b0\U0010ffff",
     "one<|endoftext|>two <|endoftext|> <|endoftext|><|endoftext|<|endoftext|>",
     "a" * 30_000,
     "ab" * 9_000 + " " * 5_000 + "7" * 3_000 + "!?" * 2_000,
