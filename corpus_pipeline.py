@@ -13,13 +13,13 @@ from stallbook.llm.decontamination import without_leaks
 from stallbook.llm.line_dedup import without_repeated_lines
 from stallbook.llm.near_duplicates import without_near_duplicates
 from stallbook.llm.pretokens import vocabulary_path
-from stallbook.llm.toxicity import without_toxic
+from stallbook.llm.toxicity import train_on_corpus, without_toxic
 from stallbook.sources.scratch import pinned
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the corpus's labels finds toxic."""
-    return without_toxic(docs, jobs.toxicity_model(spark, sf_dir))
+    return without_toxic(docs, train_on_corpus(spark, sf_dir))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
