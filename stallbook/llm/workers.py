@@ -17,6 +17,10 @@ from stallbook.sources.scratch import session_folder
 
 # So many rows of a batch exist as Python objects at a time.
 ROWS_AT_ONCE = 128
+# Both the executor and its worker hold several copies of a batch, all of them outside the heap.
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Memo(dict):
@@ -41,12 +45,16 @@ def per_row(
 ) -> Callable[..., Column]:
     """A column function that calls ``function`` with the values of its arguments in each row.
 
+    A session that sets no size for Arrow batches gets ``BATCH_BYTES``.
+
     Args:
         returns: The type of the result in DDL. Structs are returned as tuples.
         model: Passed ahead of the values, if given. It is broadcast, so its size must be bounded,
             and each worker keeps its copy from one task to the next.
     """
     ship_library(spark.sparkContext)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     shared = None if model is None else spark.sparkContext.broadcast(model)
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
