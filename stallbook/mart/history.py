@@ -27,14 +27,18 @@ MART_LOADS = Table(
 
 
 def record_load(change: Change, run_time: datetime, afresh: bool = False) -> None:
-    """Note each mart table's last key as of this load. After a rebuild, start ``afresh``."""
+    """Note the last key of each table that has grown. After a rebuild, start ``afresh``."""
     dimensions = [t for t in (*MART_TABLES, DIM_CUSTOMER) if t in change and t != FACT_SALES]
     fact = [F.lit(FACT_SALES.name), F.lit(change.note(FACT_SALES, LAST_KEY))]
     last_keys = [change.read(each).agg(F.lit(each.name), F.max(each.key)) for each in dimensions]
     last_keys.append(change.spark.range(1, numPartitions=1).select(fact))
     rows = union_all(frame.toDF("table_name", "last_key") for frame in last_keys)
-    write = change.replace if afresh else change.append
-    write(MART_LOADS, rows.withColumn("run_time", wall_clock(run_time)).coalesce(1))
+    if afresh:
+        change.drop(MART_LOADS)
+    if MART_LOADS in change:
+        rows = rows.join(change.read(MART_LOADS), rows.columns, "left_anti")
+    marks = rows.dropna().withColumn("run_time", wall_clock(run_time))
+    change.append(MART_LOADS, marks.coalesce(1))
 
 
 def load_time(mart: Snapshot, table: Table) -> Column:

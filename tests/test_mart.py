@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from stallbook.functions.dates import Period
 from stallbook.mart import dimensions, facts, jobs, upserts
+from stallbook.mart.history import MART_LOADS
 from stallbook.mart.tables import DIM_CUSTOMER, DIM_STORE, FACT_SALES, MART_TABLES
 from stallbook.operators.constraints import ConstraintViolation
 from stallbook.plans import full_run
@@ -123,7 +124,8 @@ def test_an_incremental_load_is_all_or_nothing_and_can_be_repeated(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(facts, "quarantine", stop)
         load()
-    assert set(warehouse.snapshot().tables) == {table.name for table in MART_TABLES}
+    rebuilt = (*MART_TABLES, MART_LOADS)
+    assert set(warehouse.snapshot().tables) == {table.name for table in rebuilt}
 
     assert_matches_sql(load(), statement_for(jobs.mart_incremental_load), awkward_dir)
     once = contents_of(warehouse)
