@@ -39,8 +39,9 @@ def basket_pairs(
     pair is the one to beat. If the ceiling of any other name reaches it, all pairs that could
     beat it are counted, so the result never depends on that number.
     """
-    products = pinned(star.products.select("product_key", "product_id", "product_name"))
-    items = _pairable_items(star.facts, products)
+    products = star.products.select("product_key", "product_id", "product_name")
+    lines = star.facts.select("basket_id", "product_key").dropna()
+    items = pinned(lines.groupBy(*lines.columns).agg(F.count("*").alias("lines")))
     bounds = pinned(_bounds(items, products))
 
     highest = bounds.orderBy(F.desc("ceiling"), "product_name").take(first_contenders + 1)
@@ -60,53 +61,32 @@ def basket_pairs(
     hopeful = bounds.where(F.col("ceiling") >= count_to_beat)
     contenders = hopeful.select("product_name", is_anchor.alias("is_anchor"))
     contending = lookup(products, contenders, "product_name", spread_by="product_id")
-    return _best_pairs(items, contending, k)
+    return _best_pairs(items, pinned(contending), k)
 
 
-def _pairable_items(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """The ``lines`` of each product in each basket that has several products, from one scan.
+def _bounds(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Each name's ``ceiling`` and ``weight``, over the baskets that have several products.
 
-    ``name_lines`` are those of its name in the basket, and ``most`` those of any name. Names travel
-    as hashes. Should two share one, that only raises their bounds.
+    Names travel as hashes. Should two share one, that only raises their bounds.
     """
-    hashed = products.select("product_key", F.xxhash64("product_name").alias("name_hash"))
-    sold = pinned(
-        facts.select("basket_id", "product_key")
-        .dropna()
-        .groupBy("basket_id", "product_key")
-        .agg(F.count("*").alias("lines"))
-    )
-    items = lookup(sold, hashed, "product_key", spread_by="basket_id")
-    names = pinned(
-        items.groupBy("basket_id", "name_hash").agg(
-            F.sum("lines").alias("name_lines"), F.count("*").alias("products")
-        )
+    hashed = products.withColumn("name_hash", F.xxhash64("product_name"))
+    hash_of = hashed.select("product_key", "name_hash")
+    names = (
+        lookup(items, hash_of, "product_key", spread_by="basket_id")
+        .groupBy("basket_id", "name_hash")
+        .agg(F.sum("lines").alias("lines"), F.count("*").alias("products"))
     )
     baskets = (
         names.groupBy("basket_id")
-        .agg(F.max("name_lines").alias("most"), F.sum("products").alias("products"))
-        .where(F.col("products") > 1)
-        .drop("products")
+        .agg(F.max("lines").alias("most"), F.sum("products").alias("size"))
+        .where(F.col("size") > 1)
     )
-    namesakes = pinned(names.where(F.col("products") > 1).drop("products"))
-    paired = lookup(items, baskets, "basket_id", spread_by="product_key", keys_like=sold)
-    key = ["basket_id", "name_hash"]
-    counted = lookup(paired, namesakes, key, "left", spread_by="product_key", keys_like=items)
-    name_lines = F.coalesce("name_lines", "lines")
-    return pinned(counted.withColumn("name_lines", name_lines).drop("name_hash"))
-
-
-def _bounds(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Each name's ``ceiling`` and ``weight``."""
     lines = F.col("lines").cast("decimal(18,0)")
-    by_product = items.groupBy("product_key").agg(
-        F.sum(lines * F.col("most")).alias("ceiling"),
-        F.sum(lines * F.col("name_lines")).alias("weight"),
-    )
     return (
-        by_product.join(products, "product_key")
-        .groupBy("product_name")
-        .agg(F.sum("ceiling").alias("ceiling"), F.sum("weight").alias("weight"))
+        lookup(names, baskets, "basket_id", spread_by="name_hash", sized_like=items)
+        .groupBy("name_hash")
+        .agg(F.sum(lines * F.col("most")).alias("ceiling"), F.sum(lines * lines).alias("weight"))
+        .join(hashed.select("name_hash", "product_name").distinct(), "name_hash")
     )
 
 
@@ -116,15 +96,23 @@ def _meetings(items: DataFrame, contenders: DataFrame) -> DataFrame:
     A tile is a ``run`` of products in id order and a ``band`` of anchors. ``anchor_lines`` are the
     anchor's lines in the whole basket, and ``earlier`` those in the runs before this one.
     """
-    contending = lookup(items, pinned(contenders), "product_key", spread_by="basket_id")
+    held = pinned(lookup(items, contenders, "product_key", spread_by="basket_id"))
+    if not held.groupBy("basket_id").count().where(F.col("count") > TILE_SIDE).isEmpty():
+        return _meetings_in_tiles(held)
+    anchors = (
+        held.where("is_anchor")
+        .groupBy("basket_id", F.col("product_name").alias("anchor"))
+        .agg(F.sum("lines").alias("anchor_lines"))
+    )
+    one_tile = dict.fromkeys(("run", "band", "earlier"), F.lit(0))
+    return held.repartition("basket_id").join(anchors, "basket_id").withColumns(one_tile)
+
+
+def _meetings_in_tiles(contending: DataFrame) -> DataFrame:
     contending = contending.withColumn("item", F.xxhash64("basket_id", "product_id"))
     by_id = OrderedGroups(contending, ["basket_id"], [F.col("product_id")], "item")
-    run = F.floor((F.col("place") - 1) / TILE_SIDE).alias("run")
-    held = pinned(
-        by_id.row_number("place").select(
-            "basket_id", "product_id", "product_name", "is_anchor", "lines", run
-        )
-    )
+    run = F.floor((F.col("place") - 1) / TILE_SIDE)
+    held = pinned(by_id.row_number("place").withColumn("run", run).drop("item", "place"))
 
     in_order = Window.partitionBy("basket_id", "anchor").orderBy("own_run")
     in_runs = pinned(
@@ -147,7 +135,7 @@ def _meetings(items: DataFrame, contenders: DataFrame) -> DataFrame:
         .agg((F.max("run") + 1).alias("runs"), F.ceil(F.count("anchor") / TILE_SIDE).alias("bands"))
         .where(F.col("runs") * F.col("bands") > 1)
     )
-    tiles = large.agg(F.zeroifnull(F.sum(F.col("runs") * F.col("bands")))).first()[0]
+    tiles = large.agg(F.sum(F.col("runs") * F.col("bands"))).first()[0]
 
     def shaped(rows: DataFrame, spread_by: str) -> DataFrame:
         joined = lookup(rows, large, "basket_id", "left", spread_by=spread_by)
@@ -166,8 +154,6 @@ def _meetings(items: DataFrame, contenders: DataFrame) -> DataFrame:
         .withColumn("band", F.pmod(F.hash("anchor"), "bands"))
         .select(*_TILE, "anchor", "anchor_lines", (F.col("through") - not_yet).alias("earlier"))
     )
-    if not tiles:
-        return members.join(anchors, list(_TILE))
     return join_tiles(members, anchors, _TILE, tiles * TILE_SIDE**2)
 
 
