@@ -4,6 +4,7 @@ import io
 from collections.abc import Callable, Iterator
 from functools import cache, partial
 from pathlib import Path
+from threading import Lock
 from zipfile import ZipFile
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ ROWS_AT_ONCE = 128
 BATCH_BYTES = 4 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_shipping = Lock()
 
 
 class Memo(dict):
@@ -72,9 +74,14 @@ def per_row(
     return lambda *columns: udf(F.struct(*columns))
 
 
-@cache
 def ship_library(context: SparkContext) -> None:
     """Send this library to the executors, so that it need only be installed where a job starts."""
+    with _shipping:
+        _ship_once(context)
+
+
+@cache
+def _ship_once(context: SparkContext) -> None:
     package = Path(__file__).parents[1]
     if not package.is_dir():
         return
