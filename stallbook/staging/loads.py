@@ -111,7 +111,7 @@ def import_outcomes(snapshot: Snapshot) -> DataFrame:
 def import_pending(change: Change, categories: DataFrame, run_time: datetime) -> None:
     """Turn the stored queue's pending offers into product rows and settle them, in one change."""
     queue = change.read(STAGING)
-    if not queue.where(offers.is_pending()).isEmpty():
+    if IMPORTED_PRODUCTS not in change.tables or not queue.where(offers.is_pending()).isEmpty():
         side_by_side(
             change.spark,
             lambda: store_as_products(change, queue, categories),
