@@ -177,9 +177,10 @@ def _anchors(texts: DataFrame, search: PassageSearch) -> DataFrame:
         .select("doc_id", F.inline(F.arrays_zip("seed", "x", "context", "passage")))
     )
     repeats = pinned(_with_first(seeds, "seed"))
-    differing = (F.nullif(run, F.col(f"first.{run}")) for run in ("context", "passage"))
-    strays = repeats.withColumn("run", F.explode(F.array(*differing))).drop("first")
-    rematched = _with_first(strays.where(F.col("run") != _CUT_SHORT), "seed", "run").drop("run")
+    differing = F.array(*(F.nullif(run, F.col(f"first.{run}")) for run in ("context", "passage")))
+    runs = F.array_remove(F.array_compact(differing), _CUT_SHORT)
+    strays = pinned(repeats.withColumn("run", F.explode(runs)).drop("first"))
+    rematched = _with_first(strays, "seed", "run").drop("run")
 
     same_context = (F.col("context") != _CUT_SHORT) & (F.col("context") == F.col("first.context"))
     length = F.when(same_context, search.context_words).otherwise(search.seed_words)
