@@ -109,6 +109,26 @@ def aligned_passages(
     return passages
 
 
+def exact_stretches(
+    chain: Iterable[Anchor], words: Sequence[int], source: Sequence[int]
+) -> dict[Passage, list[int]]:
+    """The longest stretches without an edit through the anchors, each with its anchors' ``x``."""
+    stretches: dict[Passage, list[int]] = {}
+    last = None
+    for x, y, _ in chain:
+        diagonal = y - x
+        if last is None or x >= last.x_end or diagonal != last.y_start - last.x_start:
+            lowest, highest = max(-diagonal, 0), min(len(words), len(source) - diagonal)
+            start = end = x
+            while start > lowest and words[start - 1] == source[start - 1 + diagonal]:
+                start -= 1
+            while end < highest and words[end] == source[end + diagonal]:
+                end += 1
+            last = Passage(start, end, start + diagonal, end + diagonal, 0)
+        stretches.setdefault(last, []).append(x)
+    return stretches
+
+
 def _bridged(first: Passage, second: Passage) -> Passage:
     if second.x_start <= first.x_start:
         return second

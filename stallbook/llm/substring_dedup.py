@@ -4,6 +4,9 @@ Each text is reduced to seeds: the least k-mer of words in every window. A seed
 its first occurrence in the corpus, so a passage in a million documents makes a million matches and
 not their pairs. The matches between two documents are chained, and only the words around a chain
 are fetched to align it.
+
+Two documents may leave their common source in the same way, and so share more than either does
+with it. The few runs of words that cross such a parting are joined once more, which finds the rest.
 """
 
 import re
@@ -12,20 +15,31 @@ from functools import partial
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from stallbook.llm.chaining import Anchor, aligned_passages, collinear_chains
+from xxhash import xxh3_64_intdigest
+
+from stallbook.llm.chaining import (
+    Anchor,
+    Passage,
+    aligned_passages,
+    collinear_chains,
+    exact_stretches,
+)
 from stallbook.llm.corpus import spare_name, whole_text, with_text
 from stallbook.llm.words import packed_words, shingle_hashes, word_hashes
 from stallbook.llm.workers import per_row
 from stallbook.operators.joins import lookup
 from stallbook.sources.scratch import pinned
 
-# Seeds match by 64 bits. Between them, an alignment overlooks one changed word in 65,536.
-_WORD_TYPE = np.dtype("<u2")
+# Seeds match by 64 bits. Between them, an alignment overlooks one changed word in four billion.
+_WORD_TYPE = np.dtype("<u4")
 # The hash of a run that the end of the text cuts short.
 _CUT_SHORT = 0
+_ALIGNMENT = (
+    "passages array<struct<start_word int, end_word int, source_start_word int,"
+    " source_end_word int, similarity double>>, partings array<struct<run bigint, x int>>"
+)
 
 
 @dataclass(frozen=True)
@@ -89,17 +103,49 @@ class PassageSearch:
             if max(anchor.x + anchor.length for anchor in chain) - chain[0].x >= self.min_span
         ]
 
-    def passages(self, chain: list[list[int]], excerpt: dict, source: dict) -> list[tuple]:
-        """The long passages along a chain, given the ``start`` and ``words`` around both sides."""
+    def align(
+        self, chain: list[list[int]], excerpt: dict, source: dict, within_document: bool
+    ) -> tuple[list[tuple], list[tuple[int, int]]]:
+        """The long passages along a chain, and the hash and start of each run that parts from it.
+
+        ``excerpt`` and ``source`` hold the ``start`` and ``words`` around the chain's two sides.
+        """
         dx, dy = excerpt["start"], source["start"]
-        anchors = (Anchor(x - dx, y - dy, length) for x, y, length in chain)
         sides = [np.frombuffer(side["words"], _WORD_TYPE).tolist() for side in (excerpt, source)]
-        inside = (a for a in anchors if a.x < len(sides[0]) and a.y < len(sides[1]))
-        return [
+        anchors = (Anchor(x - dx, y - dy, length) for x, y, length in chain)
+        inside = [a for a in anchors if a.x < len(sides[0]) and a.y < len(sides[1])]
+        stretches = exact_stretches((a for a in inside if a.length == self.context_words), *sides)
+        starts = self._parting_starts(stretches, sides[0])
+        partings = [(_run_hash(excerpt["words"], x, self.min_words), x + dx) for x in starts]
+        if within_document:
+            return [], partings
+
+        found = aligned_passages(inside, *sides, self.min_similarity)
+        found += [
+            stretch
+            for stretch in stretches
+            if not any(p.x_start <= stretch.x_start and stretch.x_end <= p.x_end for p in found)
+        ]
+        passages = [
             (p.x_start + dx, p.x_end + dx, p.y_start + dy, p.y_end + dy, p.similarity)
-            for p in aligned_passages(inside, *sides, self.min_similarity)
+            for p in found
             if p.x_end - p.x_start >= self.min_words
         ]
+        return passages, partings
+
+    def _parting_starts(self, stretches: dict[Passage, list[int]], words: list[int]) -> set[int]:
+        """Where the runs of ``min_words`` start that leave the stretch of their first seed."""
+        starts = set()
+        for stretch, seeds in stretches.items():
+            first, last = max(seeds[0] - self.window + 1, 0), seeds[-1]
+            kmers = [words[x : x + self.seed_words] for x in range(last, last + self.window)]
+            # A seed that recurs within a window stands for those recurrences too.
+            if kmers[0] in kmers[1:]:
+                last += self.window - 1
+            beyond = min(last, len(words) - self.min_words) + 1
+            starts.update(range(first, min(stretch.x_start, beyond)))
+            starts.update(range(max(first, stretch.x_end - self.min_words + 1), beyond))
+        return starts
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -109,10 +155,8 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     ``source_start_word``, ``source_end_word`` and ``similarity``. Words are counted from 0, and
     ends are exclusive. Passages may overlap, if their parts first occur in different documents.
 
-    An exact repeat of ``min_words + window - 1`` words is always found. A shorter one is missed
-    only if, for each of its seeds, some still earlier place has the ``context_words`` from there
-    but no whole passage. A fuzzy one is found if a few of its seeds are intact. Repeats within one
-    document are not reported.
+    Every word of an exact repeat of ``min_words`` lies in some passage. A fuzzy repeat is found if
+    a few of its seeds are intact. Repeats within one document are not reported.
 
     Texts of any length are searched whole; null, empty and short ones have no passages. Rows
     without an id take no part. Rows that share an id are one document, and each chain is aligned
@@ -133,17 +177,18 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
         .select("doc_id", "source_doc_id", F.explode("chains").alias("chain"))
         .withColumn("chain_id", F.monotonically_increasing_id())
     )
-    align = per_row(
-        spark,
-        search.passages,
-        "array<struct<start_word int, end_word int, source_start_word int, source_end_word int,"
-        " similarity double>>",
+    align = per_row(spark, search.align, _ALIGNMENT)
+    alignment = align("chain", "excerpt", "source", F.col("doc_id") == F.col("source_doc_id"))
+    aligned = pinned(
+        chains.join(_excerpts(texts, chains, search), "chain_id")
+        .select("doc_id", "source_doc_id", alignment.alias("alignment"))
+        .select("doc_id", "source_doc_id", "alignment.*")
     )
+    passages = aligned.select("doc_id", "source_doc_id", F.inline("passages"))
+    partings = aligned.select("doc_id", F.inline("partings"))
     source = F.struct("source_doc_id", "source_start_word", "source_end_word", "similarity")
     return (
-        chains.join(_excerpts(texts, chains, search), "chain_id")
-        .select("doc_id", "source_doc_id", align("chain", "excerpt", "source").alias("passages"))
-        .select("doc_id", "source_doc_id", F.inline("passages"))
+        passages.unionByName(_shared_partings(partings, passages, search.min_words))
         .groupBy("doc_id", "start_word", "end_word")
         .agg(F.min(source).alias("earliest"))
         .select("doc_id", "start_word", "end_word", "earliest.*")
@@ -167,7 +212,8 @@ def _anchors(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
     A seed's first occurrence may be a stock phrase in an unrelated text. Where the ``context`` or
     the whole ``passage`` that starts with it differs from the one there, the seed is therefore also
-    matched to the first occurrence of that longer run.
+    matched to the first occurrence of that longer run. Within one document only whole contexts
+    match, for the sake of their partings.
     """
     returns = "seed array<bigint>, x array<int>, context array<int>, passage array<int>"
     find_seeds = per_row(texts.sparkSession, search.seeds, returns)
@@ -186,7 +232,7 @@ def _anchors(texts: DataFrame, search: PassageSearch) -> DataFrame:
     length = F.when(same_context, search.context_words).otherwise(search.seed_words)
     return (
         repeats.unionByName(rematched)
-        .where("doc_id != first.doc_id")
+        .where((F.col("doc_id") != F.col("first.doc_id")) | same_context)
         .withColumns({"source_doc_id": F.col("first.doc_id"), "y": F.col("first.x")})
         .select("doc_id", "source_doc_id", "x", "y", length.alias("length"))
     )
@@ -194,12 +240,41 @@ def _anchors(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
 def _with_first(seeds: DataFrame, *key: str) -> DataFrame:
     """The seeds that are not the first with their key, each with that ``first`` one."""
-    place = F.struct("doc_id", "x", "context", "passage")
+    place = F.struct("doc_id", "x", *seeds.drop("doc_id", "x", *key).columns)
     firsts = seeds.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("count"))
     repeated = pinned(firsts.where("count > 1").drop("count"))
     return lookup(seeds, repeated, key, spread_by="doc_id").where(place != F.col("first"))
 
 
+def _shared_partings(partings: DataFrame, passages: DataFrame, length: int) -> DataFrame:
+    """As passages, the parting runs that an earlier document has and no known passage holds."""
+    runs = (
+        _with_first(partings, "run")
+        .where("doc_id != first.doc_id")
+        .select(
+            "doc_id",
+            F.col("x").alias("start_word"),
+            F.col("first.doc_id").alias("source_doc_id"),
+            (F.col("first.x") - F.col("x")).alias("diagonal"),
+        )
+    )
+    start, end, diagonal = F.col("start_word"), F.col("end_word"), F.col("diagonal")
+    known_end = F.max(end).over(Window.partitionBy("doc_id").orderBy(start))
+    track = "doc_id", "source_doc_id", "diagonal"
+    streak = start - F.dense_rank().over(Window.partitionBy(*track).orderBy(start))
+    return (
+        runs.unionByName(passages.select("doc_id", start, end), allowMissingColumns=True)
+        .withColumn("known_end", F.coalesce(known_end, F.lit(0)))
+        .where(diagonal.isNotNull() & (start + length > F.col("known_end")))
+        .withColumn("streak", streak)
+        .groupBy(*track, "streak")
+        .agg(F.min(start).alias("start_word"), (F.max(start) + length).alias("end_word"))
+        .withColumns({"source_start_word": start + diagonal, "source_end_word": end + diagonal})
+        .withColumn("similarity", F.lit(1.0))
+        .select(passages.columns)
+    )
+
+
 def _excerpts(texts: DataFrame, chains: DataFrame, search: PassageSearch) -> DataFrame:
     """For each ``chain_id``, the words around it: its document's ``excerpt`` and the ``source``."""
 
@@ -210,7 +285,7 @@ def _excerpts(texts: DataFrame, chains: DataFrame, search: PassageSearch) -> Dat
             F.col(doc_id).alias("doc_id"),
             F.lit(axis).alias("axis"),
             start.alias("start"),
-            (last[axis] + last[2] + search.min_words - start).alias("count"),
+            (last[axis] + last[2] + search.window + search.min_words - start).alias("count"),
         )
 
     sides = F.array(request("doc_id", 0), request("source_doc_id", 1))
@@ -230,6 +305,11 @@ def _excerpts(texts: DataFrame, chains: DataFrame, search: PassageSearch) -> Dat
     )
 
 
+def _run_hash(packed: bytes, start: int, length: int) -> int:
+    size = _WORD_TYPE.itemsize
+    return xxh3_64_intdigest(packed[size * start : size * (start + length)]) >> 1
+
+
 def _cut(text: str | None, ranges: list[list[int]] | None) -> str | None:
     """``text`` without the words in the sorted ranges, nor the white space that follows them."""
     if text is None:

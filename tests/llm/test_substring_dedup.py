@@ -15,6 +15,17 @@ def covered_words(passages: list) -> dict[int, set[int]]:
     return covered
 
 
+def repeated_words(rows: list) -> dict[int, set[int]]:
+    """By brute force, the words in any run of 50 that an earlier document has too."""
+    first_holder, repeated = {}, defaultdict(set)
+    for doc_id, text in sorted(rows):
+        own = text.lower().split()
+        for start in range(len(own) - 49):
+            if first_holder.setdefault(hash(tuple(own[start : start + 50])), doc_id) != doc_id:
+                repeated[doc_id].update(range(start, start + 50))
+    return repeated
+
+
 def test_the_fenwick_tree_knows_every_prefix():
     chance, tree, stored = random.Random(9), PrefixMaxima(37, (0,)), [(0,)] * 37
     for _ in range(300):
@@ -70,14 +81,36 @@ def test_a_repeat_is_found_although_every_part_of_it_came_earlier(spark):
     assert found == {8: set(range(65)), 10: set(range(50))}
 
 
+def test_the_shortest_repeats_are_not_hidden_by_earlier_near_misses(spark):
+    bodies = []
+    for length in range(50, 65):
+        passage = words(length, length)
+        parts = [passage[start : start + 49] for start in range(length - 48)]
+        in_one_text = [word for part in parts for word in (*part, f"after-{part[0]}")]
+        bodies += [*parts, passage, passage] if length % 2 else [in_one_text + passage, passage]
+    padded = (words(1000 + n, 20) + body + words(2000 + n, 20) for n, body in enumerate(bodies))
+    rows = list(enumerate(map(" ".join, padded)))
+    expected = repeated_words(rows)
+    assert len(expected) == 15
+    assert covered_words(repeated_passages(documents(spark, rows)).collect()) == expected
+
+
+def test_every_exact_repeat_in_a_patchwork_is_covered(spark):
+    chance, rows = random.Random(13), []
+    stock = [words(1, 90), words(2, 90), *(words(2 + n, n) * (90 // n) for n in (1, 2, 5, 9, 15))]
+    for doc_id in range(300):
+        patches = (chance.choice(stock)[chance.randrange(40) :] for _ in range(3))
+        own = [word for patch in patches for word in patch[: chance.randint(30, 58)]]
+        rows.append((doc_id, " ".join(own)))
+    expected = repeated_words(rows)
+    covered = covered_words(repeated_passages(documents(spark, rows)).collect())
+    assert len(expected) > 100
+    assert [doc_id for doc_id, repeated in expected.items() if repeated - covered[doc_id]] == []
+
+
 def test_every_exact_repeat_in_the_sample_is_covered(spark):
     docs = read_table(spark, SMALL, "documents")
-    first_holder, expected = {}, defaultdict(set)
-    for doc_id, text in sorted(docs.select("doc_id", "text").collect()):
-        own = text.lower().split()
-        for start in range(len(own) - 49):
-            if first_holder.setdefault(hash(tuple(own[start : start + 50])), doc_id) != doc_id:
-                expected[doc_id].update(range(start, start + 50))
+    expected = repeated_words(docs.select("doc_id", "text").collect())
     covered = covered_words(repeated_passages(docs).collect())
     assert expected and all(repeated <= covered[doc_id] for doc_id, repeated in expected.items())
 
