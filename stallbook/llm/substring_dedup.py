@@ -37,8 +37,8 @@ _WORD_TYPE = np.dtype("<u4")
 # The hash of a run that the end of the text cuts short.
 _CUT_SHORT = 0
 _ALIGNMENT = (
-    "passages array<struct<start_word int, end_word int, source_start_word int,"
-    " source_end_word int, similarity double>>, partings array<struct<run bigint, x int>>"
+    "passage array<struct<start_word int, end_word int, source_start_word int,"
+    " source_end_word int, similarity double>>, parting array<struct<run bigint, x int>>"
 )
 
 
@@ -183,9 +183,10 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
         chains.join(_excerpts(texts, chains, search), "chain_id")
         .select("doc_id", "source_doc_id", alignment.alias("alignment"))
         .select("doc_id", "source_doc_id", "alignment.*")
+        .select("doc_id", "source_doc_id", F.inline(F.arrays_zip("passage", "parting")))
     )
-    passages = aligned.select("doc_id", "source_doc_id", F.inline("passages"))
-    partings = aligned.select("doc_id", F.inline("partings"))
+    passages = aligned.select("doc_id", "source_doc_id", "passage.*").where("end_word IS NOT NULL")
+    partings = aligned.select("doc_id", "parting.*").where("run IS NOT NULL")
     source = F.struct("source_doc_id", "source_start_word", "source_end_word", "similarity")
     return (
         passages.unionByName(_shared_partings(partings, passages, search.min_words))
