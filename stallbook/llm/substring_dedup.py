@@ -240,10 +240,10 @@ def _anchors(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _with_first(seeds: DataFrame, *key: str) -> DataFrame:
-    """The seeds that are not the first with their key, each with that ``first`` one."""
+    """The later seeds of each key that several documents have, each with the ``first`` one."""
     place = F.struct("doc_id", "x", *seeds.drop("doc_id", "x", *key).columns)
-    firsts = seeds.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    repeated = pinned(firsts.where("count > 1").drop("count"))
+    firsts = seeds.groupBy(*key).agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
+    repeated = pinned(firsts.where(F.col("first.doc_id") != F.col("last")).drop("last"))
     return lookup(seeds, repeated, key, spread_by="doc_id").where(place != F.col("first"))
 
 
