@@ -66,7 +66,7 @@ def set_period(change: Change, period: Period) -> None:
 def reload_facts(change: Change, sales: DataFrame, period: Period) -> None:
     """Replace the fact with the period's ``transactions`` that the dimensions cover, from key 1.
 
-    The sales are read and joined once, and the stored fact is read once to validate it.
+    The sales are joined once, and the stored fact is read once to validate it.
     """
     sales = sales.where(period.covers("sale_date"))
     with scratch_scope(change.spark):
