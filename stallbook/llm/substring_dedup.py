@@ -7,6 +7,9 @@ are fetched to align it.
 
 Two documents may leave their common source in the same way, and so share more than either does
 with it. The few runs of words that cross such a parting are joined once more, which finds the rest.
+
+That settles exact repeats, but edits can break all those seeds. The words that are still in no
+passage therefore go through the exhaustive search of ``fuzzy_repeats``.
 """
 
 import re
@@ -27,19 +30,22 @@ from stallbook.llm.chaining import (
     exact_stretches,
 )
 from stallbook.llm.corpus import spare_name, whole_text, with_text
+from stallbook.llm.fuzzy_repeats import WORD_TYPE, FuzzySearch
 from stallbook.llm.words import packed_words, shingle_hashes, word_hashes
 from stallbook.llm.workers import per_row
 from stallbook.operators.joins import lookup
 from stallbook.sources.scratch import pinned
 
-# Seeds match by 64 bits. Between them, an alignment overlooks one changed word in four billion.
-_WORD_TYPE = np.dtype("<u4")
+# A seed with more occurrences is compared in tiles of about so many on either side.
+PLACES_PER_TILE = 10_000
+
 # The hash of a run that the end of the text cuts short.
 _CUT_SHORT = 0
-_ALIGNMENT = (
-    "passage array<struct<start_word int, end_word int, source_start_word int,"
-    " source_end_word int, similarity double>>, parting array<struct<run bigint, x int>>"
+_PASSAGES = (
+    "array<struct<start_word int, end_word int, source_start_word int, source_end_word int,"
+    " similarity double>>"
 )
+_ALIGNMENT = f"passage {_PASSAGES}, parting array<struct<run bigint, x int>>"
 
 
 @dataclass(frozen=True)
@@ -48,7 +54,8 @@ class PassageSearch:
 
     Attributes:
         min_similarity: One minus the word edits per word of the longer side.
-        window: One of every so many consecutive k-mers is a seed.
+        window: One of every so many consecutive k-mers is a seed for exact repeats. The seeds for
+            fuzzy ones follow from ``min_words`` and ``min_similarity``.
         max_gap: How far apart two seeds of one passage may be.
     """
 
@@ -61,6 +68,12 @@ class PassageSearch:
     def __post_init__(self):
         if self.context_words < self.seed_words:
             raise ValueError("the shortest passage must hold a whole window of k-mers")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("need 0 < min_similarity <= 1")
+
+    @property
+    def fuzzy(self) -> FuzzySearch:
+        return FuzzySearch(self.min_words, self.min_similarity)
 
     @property
     def context_words(self) -> int:
@@ -111,7 +124,7 @@ class PassageSearch:
         ``excerpt`` and ``source`` hold the ``start`` and ``words`` around the chain's two sides.
         """
         dx, dy = excerpt["start"], source["start"]
-        sides = [np.frombuffer(side["words"], _WORD_TYPE).tolist() for side in (excerpt, source)]
+        sides = [np.frombuffer(side["words"], WORD_TYPE).tolist() for side in (excerpt, source)]
         anchors = (Anchor(x - dx, y - dy, length) for x, y, length in chain)
         inside = [a for a in anchors if a.x < len(sides[0]) and a.y < len(sides[1])]
         stretches = exact_stretches((a for a in inside if a.length == self.context_words), *sides)
@@ -133,6 +146,26 @@ class PassageSearch:
         ]
         return passages, partings
 
+    def fuzzy_chains(self, anchors: list[list[int]]) -> list[list[Anchor]]:
+        return collinear_chains(map(Anchor._make, anchors), self.max_gap)
+
+    def align_fuzzy(self, chain: list[list[int]], excerpt: dict, source: dict) -> list[tuple]:
+        """Passages that hold all anchors of a chain, each of which is known to lie in one."""
+        dx, dy, fuzzy = excerpt["start"], source["start"], self.fuzzy
+        sides = [np.frombuffer(side["words"], WORD_TYPE).tolist() for side in (excerpt, source)]
+        anchors = (Anchor(x - dx, y - dy, length) for x, y, length in chain)
+        inside = [a for a in anchors if a.x < len(sides[0]) and a.y < len(sides[1])]
+        found = aligned_passages(inside, *sides, self.min_similarity)
+        found = [p for p in found if p.x_end - p.x_start >= self.min_words]
+        for run, (x, *_) in exact_stretches(inside, *sides).items():
+            if not any(p.x_start <= run.x_start and run.x_end <= p.x_end for p in found):
+                if passage := fuzzy.passage_through(*sides, x, x + run.y_start - run.x_start):
+                    found.append(passage)
+        return [
+            (p.x_start + dx, p.x_end + dx, p.y_start + dy, p.y_end + dy, p.similarity)
+            for p in found
+        ]
+
     def _parting_starts(self, stretches: dict[Passage, list[int]], words: list[int]) -> set[int]:
         """Where the runs of ``min_words`` start that leave the stretch of their first seed."""
         starts = set()
@@ -155,8 +188,10 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     ``source_start_word``, ``source_end_word`` and ``similarity``. Words are counted from 0, and
     ends are exclusive. Passages may overlap, if their parts first occur in different documents.
 
-    Every word of an exact repeat of ``min_words`` lies in some passage. A fuzzy repeat is found if
-    a few of its seeds are intact. Repeats within one document are not reported.
+    Every word of an exact repeat of ``min_words`` lies in some passage. A fuzzy repeat has
+    ``min_words`` in both documents and starts and ends with words that they share. It gets a row
+    wherever its edits fall and whichever earlier document has it, but may be reported without ends
+    that are mostly edits. Repeats within one document are not reported.
 
     Texts of any length are searched whole; null, empty and short ones have no passages. Rows
     without an id take no part. Rows that share an id are one document, and each chain is aligned
@@ -180,7 +215,7 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     align = per_row(spark, search.align, _ALIGNMENT)
     alignment = align("chain", "excerpt", "source", F.col("doc_id") == F.col("source_doc_id"))
     aligned = pinned(
-        chains.join(_excerpts(texts, chains, search), "chain_id")
+        chains.join(_excerpts(texts, chains, search.min_words, search.window), "chain_id")
         .select("doc_id", "source_doc_id", alignment.alias("alignment"))
         .select("doc_id", "source_doc_id", "alignment.*")
         .select("doc_id", "source_doc_id", F.inline(F.arrays_zip("passage", "parting")))
@@ -188,8 +223,14 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     passages = aligned.select("doc_id", "source_doc_id", "passage.*").where("end_word IS NOT NULL")
     partings = aligned.select("doc_id", "parting.*").where("run IS NOT NULL")
     source = F.struct("source_doc_id", "source_start_word", "source_end_word", "similarity")
+    known = pinned(passages.unionByName(_shared_partings(partings, passages, search.min_words)))
+    pair = Window.partitionBy("doc_id", "source_doc_id")
+    ahead = pair.orderBy("start_word", F.desc("end_word"), source)
+    covered = F.max("end_word").over(ahead.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        passages.unionByName(_shared_partings(partings, passages, search.min_words))
+        known.unionByName(_fuzzy_passages(texts, known, search))
+        .withColumn("covered", F.coalesce(covered, F.lit(0)))
+        .where("end_word > covered")
         .groupBy("doc_id", "start_word", "end_word")
         .agg(F.min(source).alias("earliest"))
         .select("doc_id", "start_word", "end_word", "earliest.*")
@@ -276,24 +317,111 @@ def _shared_partings(partings: DataFrame, passages: DataFrame, length: int) -> D
     )
 
 
-def _excerpts(texts: DataFrame, chains: DataFrame, search: PassageSearch) -> DataFrame:
+def _fuzzy_passages(texts: DataFrame, known: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages through the short seeds that no ``known`` passage holds."""
+    spark, fuzzy = texts.sparkSession, search.fuzzy
+    match = per_row(spark, fuzzy.matches, "array<struct<own int, source int>>")
+    place = F.struct("doc_id", "x", "open", "is_source", "before", "words")
+
+    def anchor(pair: Column) -> Column:
+        own, source = (F.col("places")[pair[side]] for side in ("own", "source"))
+        return F.struct(
+            own["doc_id"].alias("doc_id"),
+            source["doc_id"].alias("source_doc_id"),
+            F.array(own["x"], source["x"], F.lit(fuzzy.seed_words)).alias("anchor"),
+        )
+
+    chain = per_row(spark, search.fuzzy_chains, "array<array<array<int>>>")
+    chains = pinned(
+        _in_tiles(_surroundings(texts, known, fuzzy))
+        .groupBy("seed", "tile")
+        .agg(F.sort_array(F.collect_list(place)).alias("places"))
+        .withColumn("pairs", match("places"))
+        .select(F.inline(F.transform("pairs", anchor)))
+        .groupBy("doc_id", "source_doc_id")
+        .agg(F.collect_set("anchor").alias("anchors"))
+        .select("doc_id", "source_doc_id", chain("anchors").alias("chains"))
+        .select("doc_id", "source_doc_id", F.explode("chains").alias("chain"))
+        .withColumn("chain_id", F.monotonically_increasing_id())
+    )
+    align = per_row(spark, search.align_fuzzy, _PASSAGES)
+    return (
+        chains.join(_excerpts(texts, chains, fuzzy.reach), "chain_id")
+        .select("doc_id", "source_doc_id", align("chain", "excerpt", "source").alias("passages"))
+        .select("doc_id", "source_doc_id", F.inline("passages"))
+    )
+
+
+def _surroundings(texts: DataFrame, known: DataFrame, fuzzy: FuzzySearch) -> DataFrame:
+    """The ``words`` around every occurrence of the short seeds at which an open match starts."""
+    spark = texts.sparkSession
+    ranges = F.collect_set(F.array("start_word", "end_word")).alias("known")
+    returns = "seed array<bigint>, open array<boolean>, before array<int>"
+    find_seeds = per_row(spark, fuzzy.seeds, returns)
+    seeds = (
+        texts.join(known.groupBy("doc_id").agg(ranges), "doc_id", "left")
+        .select("doc_id", find_seeds("text", "known").alias("seeds"))
+        .select("doc_id", "seeds.*")
+        .select("doc_id", F.posexplode(F.arrays_zip("seed", "open", "before")).alias("x", "at"))
+        .select("doc_id", "x", "at.*")
+    )
+    shared = pinned(
+        seeds.groupBy("seed")
+        .agg(
+            F.count("*").alias("n_places"),
+            F.count_if("open").alias("n_open"),
+            (F.min("doc_id") < F.max(F.when(F.col("open"), F.col("doc_id")))).alias("repeated"),
+            ((F.min("before") != F.max("before")) | (F.min("before") == 0)).alias("starts"),
+        )
+        .where("repeated AND starts")
+        .drop("repeated", "starts")
+    )
+    places = pinned(lookup(seeds, shared, "seed", spread_by="doc_id"))
+    pack = per_row(spark, partial(packed_words, WORD_TYPE), "binary")
+    words = texts.select("doc_id", pack("text").alias("words"))
+    at, half = F.col("x") * WORD_TYPE.itemsize, fuzzy.reach * WORD_TYPE.itemsize
+    left = F.col("words").substr(F.greatest(at - half, F.lit(0)) + 1, F.least(at, F.lit(half)))
+    right = F.col("words").substr(at + 1, F.lit(half))
+    outside = F.lit(bytes(1))
+    return (
+        lookup(places, words, "doc_id", spread_by="x", sized_like=texts)
+        .where(at < F.length("words"))
+        .withColumn("words", F.concat(F.lpad(left, half, outside), F.rpad(right, half, outside)))
+    )
+
+
+def _in_tiles(places: DataFrame) -> DataFrame:
+    """Copies of ``places``, so that an ``open`` one meets each of its seed's in one ``tile``."""
+    height, width = (F.ceil(F.col(count) / PLACES_PER_TILE) for count in ("n_places", "n_open"))
+    row, column = (F.pmod(F.xxhash64("doc_id", "x"), size) for size in (height, width))
+    as_source = F.sequence(row * width, (row + 1) * width - 1)
+    as_open = F.sequence(column, column + (height - 1) * width, width)
+    tiles = F.when(F.col("open"), F.array_union(as_source, as_open)).otherwise(as_source)
+    return (
+        places.withColumn("tile", F.explode(tiles))
+        .withColumn("is_source", F.floor(F.col("tile") / width) == row)
+        .withColumn("open", F.col("open") & (F.col("tile") % width == column))
+    )
+
+
+def _excerpts(texts: DataFrame, chains: DataFrame, margin: int, window: int = 0) -> DataFrame:
     """For each ``chain_id``, the words around it: its document's ``excerpt`` and the ``source``."""
 
     def request(doc_id: str, axis: int) -> Column:
-        start = F.greatest(F.col("chain")[0][axis] - search.min_words, F.lit(0))
+        start = F.greatest(F.col("chain")[0][axis] - margin, F.lit(0))
         last = F.element_at("chain", -1)
         return F.struct(
             F.col(doc_id).alias("doc_id"),
             F.lit(axis).alias("axis"),
             start.alias("start"),
-            (last[axis] + last[2] + search.window + search.min_words - start).alias("count"),
+            (last[axis] + last[2] + window + margin - start).alias("count"),
         )
 
     sides = F.array(request("doc_id", 0), request("source_doc_id", 1))
     requests = pinned(chains.select("chain_id", F.inline(sides)))
-    pack = per_row(texts.sparkSession, partial(packed_words, _WORD_TYPE), "binary")
+    pack = per_row(texts.sparkSession, partial(packed_words, WORD_TYPE), "binary")
     words = texts.select("doc_id", pack("text").alias("words"))
-    size = _WORD_TYPE.itemsize
+    size = WORD_TYPE.itemsize
     wanted = F.col("words").substr(F.col("start") * size + 1, F.col("count") * size)
     return (
         lookup(requests, words, "doc_id", spread_by="chain_id", sized_like=texts)
@@ -307,7 +435,7 @@ def _excerpts(texts: DataFrame, chains: DataFrame, search: PassageSearch) -> Dat
 
 
 def _run_hash(packed: bytes, start: int, length: int) -> int:
-    size = _WORD_TYPE.itemsize
+    size = WORD_TYPE.itemsize
     return xxh3_64_intdigest(packed[size * start : size * (start + length)]) >> 1
 
 

@@ -1,6 +1,9 @@
 import random
 from collections import defaultdict
 
+import pytest
+
+from stallbook.llm import substring_dedup
 from stallbook.llm.chaining import Anchor, PrefixMaxima, aligned_passages, collinear_chains
 from stallbook.llm.corpus import read_table
 from stallbook.llm.substring_dedup import repeated_passages, without_passages
@@ -95,6 +98,54 @@ def test_the_shortest_repeats_are_not_hidden_by_earlier_near_misses(spark):
     assert covered_words(repeated_passages(documents(spark, rows)).collect()) == expected
 
 
+def test_every_fuzzy_repeat_is_found_wherever_its_edits_fall(spark):
+    # The passages and their corrupted copies are made up for the test.
+    chance, bodies = random.Random(14), []
+    for number in range(200):
+        source = words(number, chance.randint(50, 100))
+        edits = int(len(source) * chance.choice([0.05, 0.1, 0.15, 0.2]))
+        inner = edited(source[1:-1], edits, chance, words(500 + number, 30))
+        bodies += [source, [source[0], *inner, source[-1]]]
+    even, ends = words(800, 50), words(801, 100)
+    bodies += [even, ["changed" if n % 5 == 2 else word for n, word in enumerate(even)]]
+    bodies += [ends, ends[:40] + words(802, 20) + ends[60:]]
+    texts = [words(1000 + n, 20) + body + words(2000 + n, 20) for n, body in enumerate(bodies)]
+    expected = {
+        2 * n + 1
+        for n, pair in enumerate(zip(bodies[::2], bodies[1::2]))
+        if len(pair[1]) >= 50 and 5 * edit_distances(*pair)[-1] <= max(map(len, pair))
+    }
+    found = repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    assert len(expected) > 190
+    assert expected - {passage.doc_id for passage in found} == set()
+    for doc_id, start, end, source_id, source_start, source_end, similarity in found:
+        sides = texts[doc_id][start:end], texts[source_id][source_start:source_end]
+        longer = max(map(len, sides))
+        assert source_id == doc_id - 1 and end - start >= 50
+        assert 0.8 <= similarity <= (longer - edit_distances(*sides)[-1]) / longer
+
+
+def test_a_fuzzy_repeat_is_found_although_its_seeds_came_earlier_elsewhere(spark):
+    # The passage and its corrupted copy are made up for the test.
+    passage = words(1, 60)
+    bodies = [passage[:40], passage[20:], passage, [*passage[:30], "changed", *passage[31:]]]
+    padded = (words(100 + n, 20) + body + words(200 + n, 20) for n, body in enumerate(bodies))
+    found = repeated_passages(documents(spark, enumerate(map(" ".join, padded), 1))).collect()
+    assert found == [(4, 20, 80, 3, 20, 80, 59 / 60)]
+
+
+@pytest.mark.parametrize("places_per_tile", [10_000, 20])
+def test_no_number_of_near_misses_hides_a_fuzzy_repeat(spark, monkeypatch, places_per_tile):
+    monkeypatch.setattr(substring_dedup, "PLACES_PER_TILE", places_per_tile)
+    # The passage and its corrupted copy are made up for the test.
+    passage = words(1, 60)
+    copy = ["changed" if n % 7 == 5 else word for n, word in enumerate(passage)]
+    bodies = [*[passage[:38], passage[22:]] * 60, passage, copy]
+    padded = (words(100 + n, 20) + body + words(300 + n, 20) for n, body in enumerate(bodies))
+    found = repeated_passages(documents(spark, enumerate(map(" ".join, padded)))).collect()
+    assert found == [(121, 20, 80, 120, 20, 80, 52 / 60)]
+
+
 def test_every_exact_repeat_in_a_patchwork_is_covered(spark):
     chance, rows = random.Random(13), []
     stock = [words(1, 90), words(2, 90), *(words(2 + n, n) * (90 // n) for n in (1, 2, 5, 9, 15))]
