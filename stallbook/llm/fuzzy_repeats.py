@@ -16,6 +16,8 @@ from stallbook.llm.words import shingle_hashes, word_hashes
 
 # Seeds match by 64 bits. Between them, an alignment overlooks one changed word in four billion.
 WORD_TYPE = np.dtype("<u4")
+SOURCES_AT_ONCE = 256
+
 _ROUNDING = 1e-9
 
 
@@ -35,6 +37,11 @@ class FuzzySearch:
         lengths = range(self.min_words, self.reach + 1)
         return min(ceil((n - self.edits(n)) / (self.edits(n) + 1)) for n in lengths)
 
+    @cached_property
+    def _due(self) -> np.ndarray:
+        """How many of one word, of two and so on have to match."""
+        return self.min_similarity * np.arange(1, self.reach + 1, dtype=float)
+
     def edits(self, length: int) -> int:
         return int((1 - self.min_similarity) * length + _ROUNDING)
 
@@ -97,9 +104,10 @@ class FuzzySearch:
 
     def _sharing(self, words: np.ndarray, own: int, sources: np.ndarray) -> Iterator[int]:
         """The sources with a passage through the seed, unless earlier ones hold their exact run."""
-        reach, end, size = self.reach, self.reach, 2
+        reach = end = self.reach
         while len(sources):
-            batch, sources, size = sources[:size], sources[size:], 32 * size
+            batch, sources = sources[:SOURCES_AT_ONCE], sources[SOURCES_AT_ONCE:]
+            batch = batch[self._share_enough(words[own], words[batch])]
             if len(batch) > 2:
                 batch = batch[self._may_align(words[own], words[batch])]
             for source in batch.tolist():
@@ -128,24 +136,46 @@ class FuzzySearch:
         firsts, uses = np.empty((2, *words.shape), np.int32)
         firsts.ravel()[order], uses.ravel()[order] = bounds[:-1].repeat(sizes), sizes.repeat(sizes)
         uses[words == 0] = 0
-        common = uses > max(count // 16, 1)
-        due = self.min_similarity * np.arange(1, reach + 1)
+        common = uses > (rare_uses := max(count // 16, 1))
         for start in range(0, len(asking), 1024):
             rows = asking[start : start + 1024]
             sides = common[rows, reach - 1 :: -1], common[rows, reach:]
-            lacking = -self._best(*(np.where(s, s.cumsum(axis=1) - due, -np.inf) for s in sides))
-            if count >= 32:
-                lacking = -self._best(*(side.cumsum(axis=1) - due for side in sides))
-            for own, needed in zip(rows, lacking.tolist()):
+            scores = [side.cumsum(axis=1) - self._due for side in sides]
+            if rare_uses == 1:
+                # No other row has the rare words, so no passage ends with one.
+                scores = [np.where(side, score, -np.inf) for side, score in zip(sides, scores)]
+            for own, needed in zip(rows, (-self._best(*scores)).tolist()):
                 if needed <= 0:
                     yield own, np.arange(own)
-                elif count >= 32:
+                elif rare_uses > 1:
                     rare = (uses[own] > 1) & ~common[own]
                     lengths = uses[own, rare]
                     offsets = (firsts[own, rare] - lengths.cumsum() + lengths).repeat(lengths)
                     shared = np.bincount(holders[offsets + np.arange(len(offsets))])
                     yield own, (shared[:own] >= needed).nonzero()[0]
 
+    def _share_enough(self, own: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        """Which sources have enough words of ``own`` in order, counted outwards from the seed.
+
+        One integer holds both sides of all sources, each with spare bits that stop its carry. See
+        Hyyrö, "Bit-parallel LCS-length computation revisited" (2004).
+        """
+        reach, bits = self.reach, 64 * (self.reach // 64 + 1)
+        theirs = np.zeros((2, len(sources), bits), WORD_TYPE)
+        theirs[0, :, :reach], theirs[1, :, :reach] = sources[:, reach - 1 :: -1], sources[:, reach:]
+        ours = np.stack((own[reach - 1 :: -1], own[reach:]), axis=1)
+        equal = np.packbits(theirs == ours[:, :, None, None], bitorder="little").reshape(reach, -1)
+        unmatched = inside = int.from_bytes(np.packbits(theirs != 0, bitorder="little"), "little")
+        steps = []
+        for row in map(np.ndarray.tobytes, equal):
+            hits = unmatched & int.from_bytes(row, "little")
+            unmatched = ((unmatched + hits) | (unmatched ^ hits)) & inside
+            steps.append((unmatched ^ inside).to_bytes(len(row), "little"))
+        band = np.packbits(np.tri(reach, bits, self.edits(reach), bool), bitorder="little")
+        matched = np.frombuffer(b"".join(steps), np.uint64).reshape(reach, 2, len(sources), -1)
+        counts = np.bitwise_count(matched & band.view(np.uint64).reshape(reach, 1, 1, -1))
+        return self._best(*sum(counts.T, -self._due).transpose(1, 0, 2)) >= 0
+
     def _may_align(self, own: np.ndarray, sources: np.ndarray) -> np.ndarray:
         """Which sources are few enough edits away, from a banded table for all of them at once."""
         reach, most = self.reach, self.edits(self.reach)
