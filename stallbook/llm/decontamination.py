@@ -1,8 +1,8 @@
 """Keeping benchmark items out of training data.
 
-The benchmark is indexed in blocks of bounded size, and each block is broadcast for one pass over
-the documents, which are never shuffled. Most benchmarks are a single block. ``EditBudget`` says
-what counts as a leak.
+The executors normalize the benchmark and write it to the shared folder in blocks of bounded size.
+Each block gets one pass over the documents, which are never shuffled, and a worker indexes one
+block at a time. Most benchmarks are a single block. ``EditBudget`` says what counts as a leak.
 
 Texts and items of any length are searched whole. Null and empty ones never match, and repeated
 items count once. Every document row is judged by itself, be it repeated or without an id. With an
@@ -11,7 +11,12 @@ empty benchmark all documents are clean, and no documents give no rows.
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache, partial
+from uuid import uuid4
 
+import numpy as np
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +24,8 @@ from stallbook.llm.corpus import spare_name, whole_text
 from stallbook.llm.qgram_filter import EditBudget, QGramIndex, normalized
 from stallbook.llm.workers import per_row
 from stallbook.operators.joins import union_all
-from stallbook.sources.scratch import pinned
+from stallbook.operators.windows import OrderedGroups
+from stallbook.sources.scratch import pinned, session_folder
 
 # The index of a block takes about 45 bytes for each character.
 CHARS_PER_BLOCK = 2_000_000
@@ -65,25 +71,56 @@ def _searches(benchmark: DataFrame, budget: EditBudget, chars_per_block: int) ->
         f"array<struct<item_id {id_type}, start_char int, end_char int, edits int,"
         " item_share double>>"
     )
-    for indexes in _indexed_blocks(benchmark, budget, chars_per_block):
-        yield per_row(benchmark.sparkSession, find_leaks, returns, indexes)(whole_text())
-
-
-def _indexed_blocks(
-    benchmark: DataFrame, budget: EditBudget, chars_per_block: int
-) -> Iterator[list[QGramIndex]]:
-    """At least one block, each of at most ``chars_per_block`` characters or else a single item."""
-    by_gram_size, size = defaultdict(list), 0
-    for item_id, text in benchmark.select("item_id", whole_text()).distinct().toLocalIterator():
-        codes, _ = normalized(text)
-        if len(codes) < budget.min_chars:
-            continue
-        if size and size + len(codes) > chars_per_block:
-            yield [QGramIndex(items, budget) for items in by_gram_size.values()]
-            by_gram_size, size = defaultdict(list), 0
-        by_gram_size[budget.gram_size(len(codes))].append((item_id, codes))
-        size += len(codes)
-    yield [QGramIndex(items, budget) for items in by_gram_size.values()]
+    for block in _shipped_blocks(benchmark, budget, chars_per_block) or [None]:
+        search = partial(_leaks_in_block, block, budget)
+        yield per_row(benchmark.sparkSession, search, returns)(whole_text())
+
+
+def _shipped_blocks(benchmark: DataFrame, budget: EditBudget, chars_per_block: int) -> list[str]:
+    """The names of files that tasks can open, each of at most ``chars_per_block`` plus one item."""
+    spark = benchmark.sparkSession
+    normalize = per_row(spark, _packed_codes, "binary")
+    chars = (F.length("codes") / np.dtype(np.uint32).itemsize).cast("bigint")
+    items = pinned(
+        benchmark.select("item_id", whole_text().alias("text"))
+        .distinct()
+        .select("item_id", normalize("text").alias("codes"))
+        .where(chars >= budget.min_chars)
+        .withColumn("row_id", F.monotonically_increasing_id())
+    )
+    # Executors that start later fetch every file ever added, so these outlast any scratch scope.
+    path = f"{session_folder(spark).path}/benchmark-{uuid4().hex}"
+    blocks = (
+        OrderedGroups(items, [], [], "row_id")
+        .running_sum(chars, "end")
+        .groupBy(F.floor((F.col("end") - chars) / chars_per_block).alias("block"))
+        .agg(F.collect_list(F.struct("item_id", "codes")).alias("items"))
+    )
+    blocks.write.option("maxRecordsPerFile", 1).parquet(path)
+    written = spark.read.schema(blocks.schema).parquet(path)
+    names = sorted(name for (name,) in written.select("_metadata.file_name").collect())
+    for name in names:
+        spark.sparkContext.addFile(f"{path}/{name}")
+    return names
+
+
+def _packed_codes(text: str) -> bytes:
+    return normalized(text)[0].astype(np.uint32).tobytes()
+
+
+def _leaks_in_block(block: str | None, budget: EditBudget, text: str) -> list[tuple]:
+    return find_leaks(_indexes(block, budget), text) if block else []
+
+
+@lru_cache(maxsize=1)
+def _indexes(block: str, budget: EditBudget) -> list[QGramIndex]:
+    by_gram_size = defaultdict(list)
+    with pq.ParquetFile(SparkFiles.get(block)) as file:
+        (items,) = file.read(use_threads=False)["items"].to_pylist()
+    for item in items:
+        codes = np.frombuffer(item["codes"], np.uint32)
+        by_gram_size[budget.gram_size(len(codes))].append((item["item_id"], codes))
+    return [QGramIndex(alike, budget) for alike in by_gram_size.values()]
 
 
 def find_leaks(indexes: list[QGramIndex], text: str) -> list[tuple]:

@@ -76,6 +76,21 @@ def test_leaks_are_found_and_placed_among_awkward_rows(spark, chars_per_block):
     assert_extras_kept(kept)
 
 
+def test_only_the_workers_index_the_benchmark(spark, monkeypatch, either_plan):
+    indexed_here, build = [], QGramIndex.__init__
+
+    def recording(index, items, budget):
+        indexed_here.extend(items)
+        build(index, items, budget)
+
+    monkeypatch.setattr(QGramIndex, "__init__", recording)
+    items = [(n, prose(n, 20)) for n in range(30)]
+    docs, benchmark = documents(spark, items), spark.createDataFrame(items, ITEMS)
+    leaks = benchmark_leaks(docs, benchmark, chars_per_block=1000).collect()
+    assert sorted(leak[:2] for leak in leaks) == [(n, n) for n in range(30)]
+    assert not indexed_here
+
+
 def test_a_repetitive_text_meets_a_repetitive_item():
     index = QGramIndex([(1, normalized("ha" * 60)[0])], EditBudget())
     assert [leak[3:] for leak in find_leaks([index], "ha" * 20_000)] == [(0, 1.0)]
