@@ -8,7 +8,7 @@ from stallbook.llm.chaining import Anchor, PrefixMaxima, aligned_passages, colli
 from stallbook.llm.corpus import read_table
 from stallbook.llm.substring_dedup import repeated_passages, without_passages
 from tests.llm.texts import assert_extras_kept, documents, edit_distances, edited, prose, words
-from tests.support import SMALL
+from tests.support import SMALL, calls_to
 
 
 def covered_words(passages: list) -> dict[int, set[int]]:
@@ -146,6 +146,18 @@ def test_no_number_of_near_misses_hides_a_fuzzy_repeat(spark, monkeypatch, place
     assert found == [(121, 20, 80, 120, 20, 80, 52 / 60)]
 
 
+def test_short_seeds_that_no_other_document_has_stay_out_of_the_join(spark, monkeypatch):
+    lookups = calls_to(monkeypatch, substring_dedup, "lookup")
+    # The passage and its corrupted copy are made up for the test.
+    passage = words(1, 60)
+    copy = ["changed" if n % 7 == 5 else word for n, word in enumerate(passage)]
+    texts = map(" ".join, (passage + words(2, 2000), copy + words(3, 2000)))
+    found = repeated_passages(documents(spark, enumerate(texts))).collect()
+    assert found == [(1, 0, 60, 0, 0, 60, 52 / 60)]
+    (seeds,) = (rows for rows, _, key in lookups if key == "seed")
+    assert seeds.count() < 200
+
+
 def test_every_exact_repeat_in_a_patchwork_is_covered(spark):
     chance, rows = random.Random(13), []
     stock = [words(1, 90), words(2, 90), *(words(2 + n, n) * (90 // n) for n in (1, 2, 5, 9, 15))]

@@ -106,6 +106,18 @@ def stop(*_arguments, **_options):
     raise InterruptedError
 
 
+def calls_to(monkeypatch, module, name: str) -> list[tuple]:
+    """A list that gets the positional arguments of each call of a module's function."""
+    calls, function = [], getattr(module, name)
+
+    def recorded(*arguments, **options):
+        calls.append(arguments)
+        return function(*arguments, **options)
+
+    monkeypatch.setattr(module, name, recorded)
+    return calls
+
+
 def contents_of(warehouse: Warehouse) -> dict[str, list[tuple]]:
     snapshot = warehouse.snapshot()
     return {name: rows_of(snapshot.read(name)) for name in snapshot.tables}
