@@ -2,7 +2,9 @@
 
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -22,6 +24,7 @@ from stallbook.summaries.jobs import monthly_store_category_sales
 from stallbook.summaries.tables import MONTHLY_STORE_CATEGORY_SALES
 from tests.support import (
     assert_matches_sql,
+    calls_to,
     contents_of,
     frame,
     one_product_shop,
@@ -69,6 +72,23 @@ def test_every_sale_is_either_loaded_or_rejected(spark, awkward_dir, stored):
     assert rejects.select("reason").distinct().count() == 4
 
 
+def test_facts_are_ordered_without_their_derived_columns_and_stored_densely(
+    spark, warehouse, awkward_dir, stored, large_plan, monkeypatch
+):
+    numberings = calls_to(monkeypatch, facts, "assign_keys")
+    jobs.mart_rebuild(spark, awkward_dir, warehouse_dir=warehouse.folder)
+    ((shuffled, *_),) = numberings
+    assert not {"time_key", "total_amount", "discount_amount"} & set(shuffled.columns)
+    assert rows_of(warehouse.read(FACT_SALES)) == rows_of(stored.read(FACT_SALES))
+
+    paths = list(Path(warehouse.folder, "tables", FACT_SALES.name).rglob("*.parquet"))
+    assert paths
+    for file in map(pq.ParquetFile, paths):
+        keys = file.read()[FACT_SALES.key].to_pylist()
+        assert keys == list(range(keys[0], keys[-1] + 1))
+        assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
 def test_reading_one_month_opens_only_its_files(stored):
     august = SalesStar.from_mart(stored.snapshot()).during(Period.months(2026, 8)).facts
     august.collect()
