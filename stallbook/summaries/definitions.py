@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from stallbook.catalog.stock import stock_totals
 from stallbook.catalog.views import category_names, store_names
 from stallbook.functions.dates import month_name
-from stallbook.operators.joins import lookup
-from stallbook.operators.layout import clustered
+from stallbook.operators.joins import add_up, lookup
 from stallbook.sales.operational import store_month_totals
 from stallbook.sales.star import SalesStar
 
@@ -33,9 +32,21 @@ def monthly_store_sales(sales: DataFrame, products: DataFrame, stores: DataFrame
 
 
 def monthly_store_category_sales(star: SalesStar) -> DataFrame:
-    """The mart's sales per store name, category name and month, laid out for store lookups."""
-    totals = star.totals("store_name", "category_name", "sale_month")
-    return clustered(totals, ["store_name", "category_name"], "sale_month").select(
+    """The mart's sales per store name, category name and month, laid out for store lookups.
+
+    Sales are totalled by their keys. The long names travel only in the shuffle that gives the
+    layout, which also brings together the stores and categories that share a name.
+    """
+    keyed = star.totals("store_key", "category_key", "sale_month")
+    names = {
+        "category_key": star.categories.select("category_key", "category_name"),
+        "store_key": star.stores.select("store_key", "store_name"),
+    }
+    for key, dimension in names.items():
+        keyed = keyed.join(dimension, key)
+    order, amounts = ["store_name", "category_name", "sale_month"], ["sales", "units", "revenue"]
+    totals = add_up(keyed.select(*order, *amounts).repartitionByRange(*order), amounts)
+    return totals.sortWithinPartitions(*order).select(
         "store_name",
         "category_name",
         F.year("sale_month").alias("year"),

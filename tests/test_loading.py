@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from stallbook.operators.constraints import (
     ConstraintViolation,
@@ -17,6 +18,7 @@ from stallbook.operators.merge import (
     last_per_key,
     upsert,
 )
+from stallbook.sources.schema import Field, Table
 from stallbook.sources.scratch import pinned
 from stallbook.sources.tables import CATEGORIES, PRODUCTS, STORES
 from tests.support import final_plan, frame, rows_of, settings
@@ -107,3 +109,11 @@ def test_a_row_that_breaks_several_rules_counts_once(spark, parents, either_plan
         product(3, category_id=9),
     ]
     assert count_broken_rows(frame(spark, PRODUCTS, rows), PRODUCTS, parents) == 5
+
+
+def test_keys_that_only_share_a_hash_are_no_duplicates(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    table = Table("names", (Field("name", "string"),), unique=(("name",),))
+    names = frame(spark, table, [{"name": name} for name in ("cup", "pot", None, None)])
+    assert broken_rules(names, table) == []
+    assert broken_rules(names.union(names), table) == ["duplicate:name"]

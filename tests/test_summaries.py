@@ -2,10 +2,11 @@
 
 import pytest
 
+from stallbook.sales.star import SalesStar
 from stallbook.sources.exports import Exports
-from stallbook.summaries import jobs, refresh
+from stallbook.summaries import definitions, jobs, refresh
 from stallbook.summaries.tables import MONTHLY_STORE_SALES, STORE_CATEGORY_INVENTORY
-from tests.support import TINY, one_product_shop, rows_of, sale, stop
+from tests.support import TINY, final_plan, one_product_shop, rows_of, sale, stop
 
 
 def test_catching_up_equals_recomputing(spark, warehouse, awkward_dir):
@@ -76,3 +77,17 @@ def test_the_mart_summary_is_left_alone_until_it_is_refreshed(spark, warehouse,
     assert read(TINY) == first
     jobs.refresh_summaries(spark, TINY, warehouse_dir=warehouse.folder)
     assert read(TINY) == rows_of(jobs.monthly_store_category_sales(spark, TINY)) != first
+
+
+def test_namesakes_are_merged_in_the_one_shuffle_that_moves_names(spark, tmp_path, either_plan):
+    kettle = {"category_id": 1, "name": "kettle", "price": "5"}
+    shop = one_product_shop(
+        tmp_path / "shop",
+        stores=[{"id": n, "name": "corner shop"} for n in (1, 2)],
+        products=[{"id": n, "store_id": n, **kettle} for n in (1, 2)],
+        sales_transactions=[sale(1), sale(2, quantity_sold=2), sale(3, product_id=2)],
+    )
+    star = SalesStar.from_exports(Exports(spark, shop), 2026)
+    summary = definitions.monthly_store_category_sales(star)
+    assert rows_of(summary) == [("corner shop", "kitchen", 2026, "August   ", 20, 4, 3)]
+    assert final_plan(summary).count("partitioning(store_name") == 1
