@@ -28,23 +28,19 @@ SHELF_SIZE = 8
 class Baskets:
     """The baskets of some sales as sets of products, pinned for the several passes over them.
 
-    ``items`` has each ``(basket_id, product_id)`` once, and ``large`` the ``size`` of each basket
-    that has over ``small_basket`` products.
+    ``items`` has each ``(basket_id, product_id)`` once. ``sizes`` has the ``size`` of each basket
+    with several products, and ``large`` of each that has over ``small_basket``.
     """
 
     def __init__(self, sales: DataFrame, small_basket: int = SMALL_BASKET):
         self.items = pinned(sales.select("basket_id", "product_id").dropna().distinct())
-        # All small baskets fall into one row without an id, where they are only counted.
-        self._sizes = pinned(
-            self.items.groupBy("basket_id")
-            .count()
-            .groupBy(F.when(F.col("count") > small_basket, F.col("basket_id")).alias("basket_id"))
-            .agg(F.max("count").alias("size"), F.count("*").alias("baskets"))
-        )
-        self.large = self._sizes.select("basket_id", "size").dropna()
+        sizes = self.items.groupBy("basket_id").agg(F.count("*").alias("size"))
+        self.sizes = pinned(sizes.where(F.col("size") > 1))
+        self.large = pinned(self.sizes.where(F.col("size") > small_basket))
 
     def count(self) -> int:
-        return self._sizes.agg(F.zeroifnull(F.sum("baskets"))).first()[0]
+        further_items = self.sizes.agg(F.zeroifnull(F.sum(F.col("size") - 1))).first()[0]
+        return self.items.count() - further_items
 
 
 class FrequentPairs:
@@ -56,7 +52,7 @@ class FrequentPairs:
 
     def __init__(self, baskets: Baskets, min_baskets: int):
         self._min_baskets = min_baskets
-        self._items = baskets.items
+        self._items, self._sizes = baskets.items, baskets.sizes
         self._products = pinned(_frequent_products(baskets, min_baskets))
 
     def counts(self) -> DataFrame:
@@ -70,6 +66,26 @@ class FrequentPairs:
             .where(F.col("shared_baskets") >= self._min_baskets)
         )
 
+    def weighted_counts(self, worth: Column) -> DataFrame:
+        """As ``counts``, but ``shared_baskets`` sums each basket's ``worth``, in the same pass.
+
+        ``worth`` is computed from a basket's ``size``.
+        """
+        items = pinned(lookup(self._items, self._sizes, "basket_id", spread_by="product_id"))
+        sightings = _sightings(items, self._products, "left.size")
+        pair = ["rare_id", "common_id", "rare_baskets", "common_baskets"]
+        seen = pinned(
+            sightings.groupBy(*pair, "shelved")
+            .agg(F.count("*").alias("sightings"), F.sum(worth).alias("worth"))
+            .where(F.col("sightings") + F.zeroifnull(F.array_size("shelved")) >= self._min_baskets)
+        )
+        shelved = seen.select(
+            *pair, F.xxhash64(*pair).alias("pair"), F.explode("shelved").alias("basket_id")
+        )
+        unseen = lookup(shelved, self._sizes, "basket_id", spread_by="pair")
+        both = seen.select(*pair, "worth").union(unseen.select(*pair, worth))
+        return both.groupBy(*pair).agg(F.sum("worth").alias("shared_baskets"))
+
     def occurrences(self, counts: DataFrame) -> DataFrame:
         """One ``(basket_id, rare_id, common_id)`` for each basket of each pair in ``counts``.
 
@@ -121,7 +137,7 @@ def _frequent_products(baskets: Baskets, min_baskets: int) -> DataFrame:
     )
 
 
-def _sightings(items: DataFrame, products: DataFrame) -> DataFrame:
+def _sightings(items: DataFrame, products: DataFrame, *carried: str) -> DataFrame:
     """Each pair in each basket that not both have shelved, with the baskets that both have."""
     is_shelved = F.array_contains("shelf", F.col("basket_id")).eqNullSafe(True)
     members = lookup(items, products, "product_id", spread_by="basket_id")
@@ -135,4 +151,5 @@ def _sightings(items: DataFrame, products: DataFrame) -> DataFrame:
         rare["baskets"].alias("rare_baskets"),
         common["baskets"].alias("common_baskets"),
         F.array_intersect("left.shelf", "right.shelf").alias("shelved"),
+        *carried,
     )

@@ -14,7 +14,6 @@ from stallbook.mart.loads import ensure_customer_mart
 from stallbook.mart.upserts import upsert_customers
 from stallbook.sources.exports import Exports
 from stallbook.sources.schema import Table
-from stallbook.sources.scratch import pinned
 from stallbook.sources.warehouse import Change
 
 REPEAT_PURCHASE_QUALITY = "repeat_purchase_quality"
@@ -121,7 +120,7 @@ def customer_recommendations(
     shop, warehouse = open_shop(spark, source_dir, warehouse_dir)
     held_out = Period.months(year, month)
     history = shop.sales.where(F.col("sale_date") < held_out.first)
-    candidates = pinned(recommendations.score_candidates(history, shop.products, k))
+    candidates = recommendations.score_candidates(history, shop.products, k)
     picks = recommendations.best_picks(candidates, k)
     with warehouse.change() as change:
         stored = change.replace(Table.like(RECOMMENDATIONS, picks), picks)

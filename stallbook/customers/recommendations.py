@@ -15,6 +15,7 @@ from stallbook.operators.joins import lookup, union_all
 from stallbook.operators.keys import assign_keys
 from stallbook.operators.windows import top_per_group
 from stallbook.session import side_by_side
+from stallbook.sources.files import DENSE_CODEC
 from stallbook.sources.scratch import pinned
 
 # What it takes for a pair of products to count as a rule and not as chance.
@@ -44,25 +45,25 @@ def score_candidates(
         lambda: _purchases(history, products),
         lambda: pinned(_rules(history, small_basket)),
     )
-    by_rules = lookup(bought, rules, "product_id", spread_by="customer_id").select(
-        "customer_id", F.col("other_product_id").alias("product_id"), "weight"
-    )
-    by_popularity = lookup(
-        _leading_ranks(bought, k),
-        popular.select("popularity", "product_id"),
-        "popularity",
-        spread_by="customer_id",
-    )
-    affinities = (
-        by_rules.unionByName(by_popularity.drop("popularity"), allowMissingColumns=True)
-        .unionByName(bought.withColumn("is_own", F.lit(True)), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(F.zeroifnull(F.sum("weight")).alias("affinity"), F.count("is_own").alias("own"))
-        .where(F.col("own") == 0)
+    ranked = popular.withColumnRenamed("product_id", "other_product_id")
+    by_rule = lookup(rules, ranked, "other_product_id", spread_by="product_id")
+    # A link without a weight leads from a product to itself, and marks it as the customer's own.
+    to_itself = ranked.withColumn("product_id", F.col("other_product_id"))
+    links = pinned(by_rule.unionByName(to_itself, allowMissingColumns=True))
+    related = pinned(
+        lookup(bought, links, "product_id", spread_by="customer_id")
+        .withColumn("first", F.col("popularity") - (F.col("popularity") - 1) % _RANKS_PER_BLOCK)
+        .repartition("customer_id", "first")
+        .groupBy("customer_id", "first", *ranked.columns)
+        .agg(F.sum("weight").alias("affinity"), F.count_if(F.isnull("weight")).alias("own"))
+        .withColumnRenamed("other_product_id", "product_id"),
+        DENSE_CODEC,
     )
-    score = F.col("affinity") + POPULARITY_WEIGHT * F.col("buyer_share")
-    return lookup(affinities, popular, "product_id", spread_by="customer_id").select(
-        "customer_id", "product_id", score.alias("score"), "popularity"
+    score = F.zeroifnull("affinity") + POPULARITY_WEIGHT * F.col("buyer_share")
+    return (
+        related.where(F.col("own") == 0)
+        .unionByName(_most_popular_others(bought, related, popular, k), allowMissingColumns=True)
+        .select("customer_id", "product_id", score.alias("score"), "popularity")
     )
 
 
@@ -112,42 +113,43 @@ def _rules(history: DataFrame, small_basket: int) -> DataFrame:
     """
     visit = F.xxhash64("customer_id", "sale_date")
     visits = Baskets(history.withColumn("basket_id", visit), small_basket)
-    worth = (1 / (1 + (F.col("count") / HALF_WEIGHT_SIZE) ** 2)).cast("decimal(19,18)")
-    sizes = pinned(visits.items.groupBy("basket_id").count().withColumn("worth", worth))
-    size = F.col("count").cast("double")
-    pairings = (F.col("worth") * size * (size - 1)).cast("decimal(12,6)")
-    all_pairings, all_items = sizes.agg(F.sum(pairings), F.sum("count")).first()
-    chance = float(all_pairings) / all_items**2 if all_items else 0.0
-
-    pairs = FrequentPairs(visits, MIN_SHARED_VISITS)
-    counts, pair = pinned(pairs.counts()), ["rare_id", "common_id"]
-    occurrences = pairs.occurrences(counts).withColumn("pair", F.xxhash64(*pair))
-    evidence = (
-        lookup(occurrences, sizes, "basket_id", spread_by="pair")
-        .groupBy(*pair)
-        .agg(F.sum("worth").alias("shared_baskets"))
-    )
+    worth = (1 / (1 + (F.col("size") / HALF_WEIGHT_SIZE) ** 2)).cast("decimal(19,18)")
+    size = F.col("size").cast("double")
+    pairings = (worth * size * (size - 1)).cast("decimal(12,6)")
+    all_pairings = visits.sizes.agg(F.sum(pairings)).first()[0]
+    chance = float(all_pairings) / visits.items.count() ** 2 if all_pairings else 0.0
+
+    evidence = FrequentPairs(visits, MIN_SHARED_VISITS).weighted_counts(worth)
     expected = F.col("baskets") * chance * F.col("other_baskets")
     surplus = F.col("shared_baskets") - expected - CHANCE_DEVIATIONS * F.sqrt(expected)
     weight = surplus / (F.col("baskets") + SHRINKAGE_VISITS)
     return (
-        both_ways(counts.drop("shared_baskets").join(evidence, pair))
+        both_ways(evidence)
         .where(weight >= MIN_CONFIDENCE)
         .select("product_id", "other_product_id", weight.cast("decimal(8,7)").alias("weight"))
     )
 
 
-def _leading_ranks(bought: DataFrame, k: int) -> DataFrame:
-    """Per customer, enough of the first popularity ranks to hold ``k`` products new to them.
+def _most_popular_others(
+    bought: DataFrame, related: DataFrame, popular: DataFrame, k: int
+) -> DataFrame:
+    """Per customer, enough ``popular`` products beside the ``related`` ones to have ``k`` new ones.
 
-    They are laid out in blocks, so that those of a customer who bought everything spread out.
+    Ranks are searched in blocks, so that those of a customer who bought everything spread out.
+    The first block serves nearly everyone, and its products are few enough to broadcast.
     """
-    depth = F.col("count") + k
+    depth, rank = F.col("count") + k, F.col("popularity")
     first, last = F.col("first"), F.least(F.col("first") + _RANKS_PER_BLOCK - 1, depth)
-    return (
+    taken = related.groupBy("customer_id", "first").agg(F.collect_list(rank).alias("taken"))
+    free = F.array_except(F.sequence(first, last), F.coalesce("taken", F.array()))
+    ranks = pinned(
         bought.groupBy("customer_id")
         .count()
         .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_BLOCK))))
-        .repartition("customer_id", "first")
-        .select("customer_id", F.explode(F.sequence(first, last)).alias("popularity"))
+        .join(taken, ["customer_id", "first"], "left")
+        .select("customer_id", F.explode(F.slice(free, 1, k)).alias("popularity"))
     )
+    leads = rank <= _RANKS_PER_BLOCK
+    leading = ranks.where(leads).join(F.broadcast(popular.where(leads)), "popularity")
+    later = lookup(pinned(ranks.where(~leads)), popular, "popularity", spread_by="customer_id")
+    return leading.unionByName(later)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup
@@ -22,10 +22,7 @@ def join_tiles(left: DataFrame, right: DataFrame, tile: Sequence[str], pairs: in
     Adaptive execution goes by a join's input, and would merge small tiles into one task. It leaves
     a stated number of partitions alone.
     """
-    size = TaskSize.of(left.sparkSession)
-    usual = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    needed = min(ceil(pairs / (PAIRS_PER_ROW * size.most_rows)), MAX_TASKS)
-    tasks = max(2 * size.parallelism, usual, needed)
+    tasks = _tasks_for(left.sparkSession, pairs)
     left, right = (side.repartition(tasks, *tile) for side in (left, right))
     return left.join(right.hint("merge"), list(tile))
 
@@ -40,21 +37,35 @@ def anchored_pairs(
 
     The work is a group's anchors times its members, so callers prove as many members as they
     can to be neither. Whatever remains of a large group is cut into tiles of about ``tile_rows``
-    by ``tile_rows``, which are joined independently.
+    by ``tile_rows``, which are paired independently. One shuffle serves both sides of a tile.
     """
-    sides = {"left": members.where(anchor), "right": members}
+    members = members.dropna(subset=group)
     large = pinned(_large_groups(members, group, member, anchor, tile_rows))
     tiles = large.agg(F.sum(F.greatest("left_bands", F.lit(1)) * F.col("right_bands"))).first()[0]
-    tile = [group]
+    packed = F.struct(*members.drop(group).columns)
     if tiles:
-        sides = {side: _in_tiles(rows, large, group, member, side) for side, rows in sides.items()}
-        tile += ["left_band", "right_band"]
+        tile, tasks = [group, "tile"], _tasks_for(members.sparkSession, tiles * tile_rows**2)
+        placed = _in_tiles(members, large, group, member, anchor).repartition(tasks, *tile)
+    else:
+        tile, sides = [group], {"is_left": F.col(anchor), "is_right": F.lit(True)}
+        placed = members.repartition(group).withColumns(sides)
 
-    packed = F.struct(*members.drop(group).columns)
-    left, right = (rows.select(*tile, packed.alias(side)) for side, rows in sides.items())
-    met = join_tiles(left, right, tile, tiles * tile_rows**2) if tiles else left.join(right, tile)
+    lefts, rights = (F.collect_list(F.when(F.col(on), packed)) for on in ("is_left", "is_right"))
     once = ~F.col("right")[anchor] | (F.col("left")[member] < F.col("right")[member])
-    return met.where(once).select(group, "left", "right")
+    return (
+        placed.groupBy(*tile)
+        .agg(lefts.alias("lefts"), rights.alias("rights"))
+        .select(group, F.explode("lefts").alias("left"), "rights")
+        .select(group, "left", F.explode("rights").alias("right"))
+        .where(once)
+    )
+
+
+def _tasks_for(spark: SparkSession, pairs: int) -> int:
+    size = TaskSize.of(spark)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = min(ceil(pairs / (PAIRS_PER_ROW * size.most_rows)), MAX_TASKS)
+    return max(2 * size.parallelism, usual, needed)
 
 
 def _large_groups(
@@ -73,12 +84,21 @@ def _large_groups(
     )
 
 
-def _in_tiles(rows: DataFrame, large: DataFrame, group: str, member: str, own: str) -> DataFrame:
-    """Each row in one band of its own side, once for every band of the other side."""
-    other = "right" if own == "left" else "left"
-    own_bands, other_bands = (F.greatest(f"{side}_bands", F.lit(1)) for side in (own, other))
-    return lookup(rows, large, group, "left", spread_by=member).select(
-        *rows.columns,
-        F.pmod(F.hash(member), own_bands).alias(f"{own}_band"),
-        F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(f"{other}_band"),
+def _in_tiles(rows: DataFrame, large: DataFrame, group: str, member: str, anchor: str) -> DataFrame:
+    """Each row in every ``tile`` of its right band, and each anchor in those of its left too."""
+    height, width = (F.greatest(f"{side}_bands", F.lit(1)) for side in ("left", "right"))
+    row, column = (F.pmod(F.hash(member), bands) for bands in (height, width))
+    as_left = F.sequence(row * width, (row + 1) * width - 1)
+    as_right = F.sequence(column, column + (height - 1) * width, width)
+    as_both = F.array_union(as_left, as_right)
+    tiles = F.when(F.col(anchor) & (width > 1), as_both).otherwise(as_right)
+    return (
+        lookup(rows, large, group, "left", spread_by=member)
+        .withColumn("tile", F.explode(tiles))
+        .select(
+            *rows.columns,
+            "tile",
+            (F.col(anchor) & (F.floor(F.col("tile") / width) == row)).alias("is_left"),
+            (F.col("tile") % width == column).alias("is_right"),
+        )
     )

@@ -8,10 +8,20 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from stallbook.baskets import frequent_pairs
 from stallbook.customers import jobs, recommendations, repeat_purchase
 from stallbook.sources.exports import Exports
 from stallbook.sources.tables import PRODUCTS, SALES
-from tests.support import SMALL, assert_matches_sql, frame, one_product_shop, rows_of, run_sql, sale
+from tests.support import (
+    SMALL,
+    assert_matches_sql,
+    calls_to,
+    frame,
+    one_product_shop,
+    rows_of,
+    run_sql,
+    sale,
+)
 
 OUTCOMES = """
 SELECT customer_id,
@@ -176,6 +186,15 @@ def test_a_customer_who_owns_all_popular_products_gets_the_rest(spark, monkeypat
     assert rows_of(picks, "customer_id", "product_id") == [(1, 40), (1, 41), (1, 42)]
 
 
+def test_visits_are_paired_once_and_only_enough_popular_products_are_scored(spark, monkeypatch):
+    pairings = calls_to(monkeypatch, frequent_pairs, "anchored_pairs")
+    history = [sale(0, customer_id=n // 20, product_id=n) for n in range(40)]
+    products = frame(spark, PRODUCTS, [{"id": n, "status": "active"} for n in range(40)])
+    candidates = recommendations.score_candidates(frame(spark, SALES, history), products, 2)
+    assert rows_of(candidates, "customer_id", "product_id") == [(0, 20), (0, 21), (1, 0), (1, 1)]
+    assert len(pairings) == 1
+
+
 def test_segments_are_compact_and_settled(spark):
     result = jobs.customer_segments(spark, SMALL)
     assert_matches_sql(result.drop("segment"), HABITS, SMALL)
