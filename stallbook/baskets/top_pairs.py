@@ -46,7 +46,8 @@ def basket_pairs(
 
     highest = bounds.orderBy(F.desc("ceiling"), "product_name").take(first_contenders + 1)
     leading = F.col("product_name").isin([row.product_name for row in highest[:first_contenders]])
-    best = _best_pairs(items, products.where(leading).withColumn("is_anchor", F.lit(True)), k)
+    leaders = pinned(products.where(leading).withColumn("is_anchor", F.lit(True)))
+    best = _best_pairs(items, leaders, k)
     if len(highest) <= first_contenders:
         return best
 
@@ -71,19 +72,20 @@ def _bounds(items: DataFrame, products: DataFrame) -> DataFrame:
     """
     hashed = products.withColumn("name_hash", F.xxhash64("product_name"))
     hash_of = hashed.select("product_key", "name_hash")
-    names = (
-        lookup(items, hash_of, "product_key", spread_by="basket_id")
+    mixed = pinned(items.groupBy("basket_id").count().where(F.col("count") > 1).drop("count"))
+    paired = lookup(items, mixed, "basket_id", spread_by="product_key")
+    names = pinned(
+        lookup(paired, hash_of, "product_key", spread_by="basket_id", keys_like=items)
         .groupBy("basket_id", "name_hash")
-        .agg(F.sum("lines").alias("lines"), F.count("*").alias("products"))
-    )
-    baskets = (
-        names.groupBy("basket_id")
-        .agg(F.max("lines").alias("most"), F.sum("products").alias("size"))
-        .where(F.col("size") > 1)
+        .agg(F.sum("lines").alias("lines"))
     )
+    # Most baskets have one line of each name, and need no row to say so.
+    repeats = names.where(F.col("lines") > 1)
+    baskets = pinned(repeats.groupBy("basket_id").agg(F.max("lines").alias("most")))
     lines = F.col("lines").cast("decimal(18,0)")
     return (
-        lookup(names, baskets, "basket_id", spread_by="name_hash", sized_like=items)
+        lookup(names, baskets, "basket_id", "left", spread_by="name_hash")
+        .fillna(1, ["most"])
         .groupBy("name_hash")
         .agg(F.sum(lines * F.col("most")).alias("ceiling"), F.sum(lines * lines).alias("weight"))
         .join(hashed.select("name_hash", "product_name").distinct(), "name_hash")

@@ -10,11 +10,20 @@ from pyspark.sql import functions as F
 
 from stallbook.baskets import associations, top_pairs
 from stallbook.baskets.frequent_pairs import Baskets, FrequentPairs
+from stallbook.operators.sizing import fits_broadcast
 from stallbook.sales.star import SalesStar
 from stallbook.sources.exports import Exports
 from stallbook.sources.scratch import pinned
 from stallbook.sql import statement
-from tests.support import TINY, assert_matches_sql, one_product_shop, rows_of, sale
+from tests.support import (
+    TINY,
+    assert_matches_sql,
+    calls_to,
+    one_product_shop,
+    rows_of,
+    sale,
+    settings,
+)
 
 
 @pytest.fixture(scope="module")
@@ -154,3 +163,15 @@ def test_a_basket_of_equally_good_names_is_spread_and_never_stored_as_pairs(
     assert_matches_sql(result, statement("baskets/basket_pairs"), folder)
     assert max(stored) <= 2 * size
     assert max(shares) <= 0.5
+
+
+def test_the_leading_products_of_a_large_catalog_are_broadcast(
+    spark, giant_basket_sales, monkeypatch
+):
+    rankings = calls_to(monkeypatch, top_pairs, "_best_pairs")
+    names = "id AS product_key", "id AS product_id", "string(id) AS product_name"
+    facts = giant_basket_sales.where("basket_id > 0").withColumnRenamed("product_id", "product_key")
+    star = SalesStar(facts, pinned(spark.range(50_000).selectExpr(*names)), None, None)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert rows_of(top_pairs.basket_pairs(star, 2)) == [("0", "1", 4), ("0", "2", 4)]
+        assert [fits_broadcast(contenders) for _, contenders, _ in rankings] == [True]
