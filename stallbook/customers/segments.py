@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stallbook.catalog.views import listings
 from stallbook.functions.dates import Period
 from stallbook.operators.joins import lookup
+from stallbook.operators.sizing import TaskSize
 from stallbook.sources.scratch import pinned
 
 FEATURES = ("recency_days", "sales", "stores", "avg_unit_price")
@@ -16,15 +17,24 @@ SEED = 7
 MAX_ITERATIONS = 60
 # K-means stops once no center moves by more than this many standard deviations.
 TOLERANCE = 0.005
+# A pair of customer and store, with its totals, takes the memory of about so many shuffled rows.
+PAIR_COST_IN_ROWS = 3
 
 
 def buying_habits(sales: DataFrame, products: DataFrame, period: Period) -> DataFrame:
-    """The ``FEATURES`` of each customer with sales of existing products in the period."""
+    """The ``FEATURES`` of each customer with sales of existing products in the period.
+
+    There are nearly as many pairs of customer and store as sales, and a task holds all of its
+    pairs in memory. Many sales are therefore dealt to a number of tasks that grows with them.
+    """
     in_period = sales.where(period.covers("sale_date")).dropna(subset="customer_id")
     sellers = listings(products).select("product_id", "store_id")
+    placed = lookup(in_period, sellers, "product_id", spread_by="id")
+    size, load = TaskSize.of(sales.sparkSession), PAIR_COST_IN_ROWS * in_period.count()
+    if load > size.most_rows:
+        placed = placed.repartition(size.tasks_for(load), "customer_id", "store_id")
     return (
-        lookup(in_period, sellers, "product_id", spread_by="id")
-        .groupBy("customer_id")
+        placed.groupBy("customer_id")
         .agg(
             F.datediff(F.lit(period.last), F.max("sale_date")).alias("recency_days"),
             F.count("*").alias("sales"),
