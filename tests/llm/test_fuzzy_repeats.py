@@ -6,6 +6,7 @@ import pytest
 
 from stallbook.llm.fuzzy_repeats import WORD_TYPE, FuzzySearch
 from tests.llm.texts import edit_distances, edited
+from tests.support import calls_to
 
 SEARCH = FuzzySearch(15, 0.8)
 
@@ -73,3 +74,17 @@ def test_the_filters_lose_no_source(count):
         ]
         first = min((source for _, source in SEARCH.matches(places)), default=count - 1)
         assert not any(has_passage(rows[-1], row) for row in rows[:first])
+
+
+def test_texts_that_share_only_a_vocabulary_are_not_aligned(monkeypatch):
+    alignments = calls_to(monkeypatch, FuzzySearch, "_share_enough")
+    chance, search = random.Random(17), FuzzySearch(50, 0.8)
+    rows = np.array([chance.choices(range(5, 200), k=2 * search.reach) for _ in range(100)])
+    rows[:, search.reach : search.reach + 4] = [1, 2, 3, 4]
+    places = [
+        {"doc_id": n, "open": True, "is_source": True, "before": 0}
+        | {"words": row.astype(WORD_TYPE).tobytes()}
+        for n, row in enumerate([*rows, rows[40]])
+    ]
+    assert search.matches(places) == [(100, 40)]
+    assert [len(sources) for *_, sources in alignments] == [1]
