@@ -3,7 +3,7 @@
 from stallbook.mart import facts, loads
 from stallbook.mart.tables import FACT_SALES
 from stallbook.sources.exports import Exports
-from tests.support import calls_to, one_product_shop, rows_of, sale
+from tests.support import calls_to, one_product_shop, rows_of, sale, settings
 
 
 def test_sales_meet_their_customers_before_other_keys_widen_them(
@@ -20,3 +20,19 @@ def test_sales_meet_their_customers_before_other_keys_widen_them(
     assert keys == [(1, 1), (2, None), (3, None)]
     (shuffled,) = (rows for rows, _, key, *_ in lookups if key == "customer_id")
     assert [column for column in shuffled.columns if column.endswith("_key")] == []
+
+
+def test_sales_are_not_joined_to_a_large_customer_dimension(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    lookups = calls_to(monkeypatch, facts, "lookup")
+    shop = one_product_shop(
+        tmp_path / "shop",
+        sales_transactions=[sale(n, customer_id=n) for n in range(20_000)],
+        customer_accounts=[{"customer_id": 2 * n, "city": f"{n**3:x}"} for n in range(20_000)],
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        loads.ensure_customer_mart(warehouse, Exports(spark, shop), 2026)
+    keys = rows_of(warehouse.read(FACT_SALES), "transaction_id", "customer_key")
+    assert keys == [(n, None if n % 2 else n // 2 + 1) for n in range(20_000)]
+    assert [key for _, _, key, *_ in lookups] == ["product_id"]
