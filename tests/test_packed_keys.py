@@ -5,9 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from stallbook.operators.merge import absent_ids
 from stallbook.operators.packed_keys import PackedKeys
 from stallbook.sources.scratch import pinned
-from tests.support import final_plan, settings
+from tests.support import final_plan, rows_of, settings
 
 
 @pytest.fixture
@@ -44,3 +45,20 @@ def test_keys_are_packed_only_where_that_makes_them_small(spark, small_broadcast
     keyed = PackedKeys.if_useful(close, close, "id", "key").with_keys(close.select("id"))
     assert "ShuffleQueryStage" not in final_plan(keyed)
     assert PackedKeys.if_useful(scattered, scattered, "id", "key") is None
+
+
+def test_every_key_gets_its_id(spark, pairs):
+    id_of = {key: number for number, key in pairs}
+    asked = [None, *range(-70, 800)]
+    found = packed(spark, pairs).with_ids(spark.createDataFrame(zip(asked), "key bigint")).collect()
+    assert len(found) == len(asked)
+    assert dict(found) == {key: id_of.get(key) for key in asked}
+
+
+def test_a_batch_that_repeats_a_large_table_is_not_shuffled(spark, small_broadcasts):
+    stored = pinned(spark.range(-10_000, 30_000).where("id % 1000 != 0"))
+    odd = spark.createDataFrame(zip([-(2**63), 2**63 - 1, None]), "id bigint")
+    new = absent_ids(pinned(spark.range(-5_000, 30_100).union(odd)), stored, "id")
+    expected = [-(2**63), *range(-5_000, 30_000, 1000), *range(30_000, 30_100), 2**63 - 1, None]
+    assert rows_of(new) == list(zip(expected))
+    assert "ShuffleQueryStage" not in final_plan(new)
