@@ -3,7 +3,7 @@
 from dataclasses import replace
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stallbook.mart.facts import FACT_ORDER
@@ -12,6 +12,8 @@ from stallbook.sources.schema import Table
 from stallbook.sources.warehouse import Change, Warehouse
 
 FILE_BYTES = 128 << 20
+# What one task should sort. In memory, narrow rows take about ten times the room of their files.
+SORT_BYTES = 384 << 20
 
 _ORDERS = {FACT_SALES.name: FACT_ORDER}
 
@@ -21,7 +23,8 @@ def compact(warehouse: Warehouse, max_loads: int = 1, file_bytes: int = FILE_BYT
 
     Those spread over no more than ``max_loads`` loads are left alone. No row changes, and all
     tables are published together. The fact regains its layout, and other tables are sorted by their
-    leading columns. Returns the names of the tables that were rewritten in whole or in part.
+    leading columns. Files stay below ``file_bytes`` where that lets their rows be sorted in memory.
+    Returns the names of the tables that were rewritten in whole or in part.
     """
     with warehouse.change() as change:
         names = list(change.tables)
@@ -32,7 +35,8 @@ def _compact_table(change: Change, name: str, max_loads: int, file_bytes: int) -
     stored = change.tables[name]
     if len(stored.folders) <= max_loads:
         return False
-    crowded = dict(_crowded_partitions(change.files(name), max_loads, file_bytes).collect())
+    sizes = _crowded_partitions(change.files(name), max_loads, file_bytes).collect()
+    crowded = [size.partition for size in sizes]
     if not crowded:
         return False
 
@@ -42,16 +46,28 @@ def _compact_table(change: Change, name: str, max_loads: int, file_bytes: int) -
     if table.partition_by:
         rows = rows.where(F.col(table.partition_by).isin(*crowded))
         order = _ORDERS.get(name, [table.partition_by, *order])
+    tasks = _sorting_tasks(rows, sizes, file_bytes)
     # The row's hash lets a value that very many rows share span several files.
-    files = ceil(sum(crowded.values()) / file_bytes)
-    ranged = rows.repartitionByRange(files, *order, F.xxhash64(*table.columns))
+    ranged = rows.repartitionByRange(tasks, *order, F.xxhash64(*table.columns))
     change.replace_partitions(table, ranged.sortWithinPartitions(*order), crowded)
     return True
 
 
+def _sorting_tasks(rows: DataFrame, sizes: list[Row], file_bytes: int) -> int:
+    """Enough tasks to sort ``rows`` without spilling, as far as their files are still halved."""
+    stored_bytes = sum(size.bytes for size in sizes)
+    # A row takes eight bytes a column, and four times that for its header and its sort entry.
+    in_memory = stored_bytes + rows.count() * 8 * (len(rows.columns) + 4)
+    # A task writes one more file for each partition that starts within its range.
+    halving = sum(size.files for size in sizes) // 2 - (len(sizes) - 1)
+    return max(ceil(stored_bytes / file_bytes), min(ceil(in_memory / SORT_BYTES), halving))
+
+
 def _crowded_partitions(files: DataFrame, max_loads: int, file_bytes: int) -> DataFrame:
-    """Each ``partition`` that is worth rewriting, with its ``bytes``."""
+    """Each ``partition`` that is worth rewriting, with its ``bytes`` and number of ``files``."""
     can_halve = F.count("*") >= 2 * F.ceil(F.sum("bytes") / file_bytes)
     is_crowded = (F.count_distinct("load") > max_loads) & can_halve
-    sizes = files.groupBy("partition").agg(F.sum("bytes"), is_crowded.alias("is_crowded"))
+    sizes = files.groupBy("partition").agg(
+        is_crowded.alias("is_crowded"), F.sum("bytes").alias("bytes"), F.count("*").alias("files")
+    )
     return sizes.where("is_crowded").drop("is_crowded")

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stallbook.operators.keys import append_with_keys
+from stallbook.plans import compaction
 from stallbook.plans.compaction import compact
 from stallbook.session import side_by_side
 from stallbook.sources.schema import Field, Table
@@ -141,6 +142,22 @@ def test_compaction_merges_crowded_partitions_and_keeps_rows_and_notes(spark, wa
     assert warehouse.snapshot().version == tidy.version
 
 
+@pytest.mark.parametrize(("sort_bytes", "files"), [(128_000, 3), (1, 8)])
+def test_compaction_sorts_in_bounded_tasks_and_still_halves_the_files(
+    spark, warehouse, monkeypatch, sort_bytes, files
+):
+    monkeypatch.setattr(compaction, "SORT_BYTES", sort_bytes)
+    with warehouse.change() as change:
+        for first in range(2):
+            change.append(NUMBERS, spark.range(first, 8000, 2, numPartitions=8))
+
+    assert compact(warehouse) == ["numbers"]
+    in_files = [ids(spark.read.parquet(path)) for path in warehouse.read(NUMBERS).inputFiles()]
+    assert len(in_files) == files
+    assert [number for part in sorted(in_files) for number in part] == list(range(8000))
+    assert compact(warehouse) == []
+
+
 def test_stale_folders_exclude_kept_versions_and_unfinished_runs(spark, warehouse):
     def folder_of(rows):
         return Path(rows.inputFiles()[0]).parent.name
