@@ -1,5 +1,7 @@
 import random
+import time
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -158,6 +160,36 @@ def test_short_seeds_that_no_other_document_has_stay_out_of_the_join(spark, monk
     assert seeds.count() < 200
 
 
+def test_surroundings_are_compared_in_passes_that_lose_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "MIN_WORDS_PER_PASS", 30_000)
+    passes = calls_to(monkeypatch, substring_dedup, "_surroundings")
+    # The passages and their corrupted copies are made up for the test.
+    texts = []
+    for number in range(20):
+        passage = words(number, 60)
+        texts += [passage, ["changed" if n % 7 == 5 else word for n, word in enumerate(passage)]]
+    found = repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    assert sorted(found) == [(n + 1, 0, 60, n, 0, 60, 52 / 60) for n in range(0, 40, 2)]
+    sizes = [places.count() for places, *_ in passes]
+    assert 2 * max(sizes) < sum(sizes)
+
+
+def test_finished_steps_leave_no_shuffle_files_on_disk(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    passages = repeated_passages(documents(spark, enumerate([prose(1, 60)] * 2)))
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 5
+    while (left := shuffle_files() - before) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not left
+    assert passages.collect() == [(1, 0, 60, 0, 0, 60, 1.0)]
+
+
 def test_every_exact_repeat_in_a_patchwork_is_covered(spark):
     chance, rows = random.Random(13), []
     stock = [words(1, 90), words(2, 90), *(words(2 + n, n) * (90 // n) for n in (1, 2, 5, 9, 15))]
