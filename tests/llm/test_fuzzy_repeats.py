@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stallbook.llm.fuzzy_repeats import WORD_TYPE, FuzzySearch
@@ -44,6 +45,11 @@ def surroundings(chance: random.Random, count: int, vocabulary: range) -> list[l
     ]
 
 
+def open_place(doc_id: int, row: list[int], before: int = 0) -> dict:
+    words = np.array(row, WORD_TYPE).tobytes()
+    return {"doc_id": doc_id, "open": True, "is_source": True, "before": before, "words": words}
+
+
 def test_the_seed_length_follows_from_the_similarity():
     assert [FuzzySearch(50, least).seed_words for least in (0.7, 0.8, 0.9, 1)] == [3, 4, 8, 50]
 
@@ -88,3 +94,36 @@ def test_texts_that_share_only_a_vocabulary_are_not_aligned(monkeypatch):
     ]
     assert search.matches(places) == [(100, 40)]
     assert [len(sources) for *_, sources in alignments] == [1]
+
+
+def test_short_runs_of_one_word_are_not_compared_in_pairs(monkeypatch):
+    comparisons = calls_to(monkeypatch, FuzzySearch, "_hold_enough")
+    search, places = FuzzySearch(50, 0.8), []
+    for doc_id in range(30):
+        text = [100 + doc_id] * 125 + [1] * 30 + [200 + doc_id] * 125
+        places += [open_place(doc_id, text[x : x + 250], text[x + 124]) for x in range(27)]
+    assert search.matches(places) == []
+    assert sum(len(sources) for *_, sources in comparisons) < len(places)
+
+
+def test_a_tile_that_shares_only_its_seed_is_not_searched(monkeypatch):
+    searched = calls_to(monkeypatch, FuzzySearch, "matches")
+    rows = np.random.default_rng(19).integers(5, 5000, (50, 3, 250))
+    rows[:, :, 125:129] = [1, 2, 3, 4]
+    rows[20, 2, 100:160] = rows[20, 0, 100:160]
+    tiles = pa.array([[open_place(*place) for place in enumerate(tile)] for tile in rows])
+    assert FuzzySearch(50, 0.8).tile_matches(tiles) == [(62, 60)]
+    assert len(searched) == 1
+
+
+@pytest.mark.parametrize("vocabulary", [4, 10, 1000])
+def test_tiles_give_the_earliest_source_that_aligning_all_pairs_gives(vocabulary):
+    chance, tiles, expected = random.Random(20), [], {}
+    for start in range(0, 600, 6):
+        rows = surroundings(chance, 6, range(1, vocabulary))
+        tiles.append([open_place(*place) for place in enumerate(rows)])
+        for own, row in enumerate(rows):
+            for source in reversed(range(own)):
+                if SEARCH.passage_through(row, rows[source], SEARCH.reach, SEARCH.reach):
+                    expected[start + own] = start + source
+    assert expected and dict(reversed(SEARCH.tile_matches(pa.array(tiles)))) == expected

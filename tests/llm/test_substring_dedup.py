@@ -3,6 +3,7 @@ import time
 from collections import defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from stallbook.llm import substring_dedup
@@ -174,6 +175,16 @@ def test_surroundings_are_compared_in_passes_that_lose_no_repeat(spark, monkeypa
     assert 2 * max(sizes) < sum(sizes)
 
 
+@pytest.mark.parametrize("batch_size", [1, 4, 100])
+def test_a_tile_stays_whole_wherever_the_batches_end(monkeypatch, batch_size):
+    monkeypatch.setattr(substring_dedup, "TILES_AT_ONCE", 2)
+    sizes = {(1, 0): 9, (1, 1): 3, (2, 1): 1, (3, 0): 2, (4, 0): 6}
+    tiles = [[{"seed": seed, "tile": tile}] * size for (seed, tile), size in sizes.items()]
+    batches = pa.Table.from_pylist(sum(tiles, [])).to_batches(batch_size)
+    found = substring_dedup._whole_tiles(iter(batches))
+    assert [tile for some in found for tile in some.to_pylist()] == tiles
+
+
 def test_finished_steps_leave_no_shuffle_files_on_disk(spark):
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
 
